@@ -1 +1,5 @@
-"""Column expressions and SQL functions, all made of Spark's built-in functions."""
+"""Expressions and SQL functions, all made of Spark's built-in functions.
+
+Functions whose names end in `_sql` take and return SQL text. That lets one definition serve both the
+DataFrame operators and the functions that `sql.register_functions` offers to SQL users.
+"""

@@ -19,3 +19,8 @@ def from_wall_seconds(seconds: Column) -> Column:
 def month_start(time: Column | str) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(time, "month")
+
+
+def quarter_start(time: Column | str) -> Column:
+    """The first day of the quarter of a date or timestamp."""
+    return F.trunc(time, "quarter")

@@ -1,4 +1,4 @@
-"""Expressions on planar points and on rectangles with the bounds `x1`, `y1`, `x2`, `y2`."""
+"""Expressions on planar points, on cells, and on rectangles with the bounds `x1`, `y1`, `x2`, `y2`."""
 
 from collections.abc import Sequence
 
@@ -9,40 +9,21 @@ BOUNDS = ("x1", "y1", "x2", "y2")
 
 # Tiles are squares in nested levels. At level 0 their side is 2^-13 degrees, about 13 metres, and it
 # grows 2^3-fold per level. A rectangle belongs to the first level where it spans at most 2^2 sides.
-FINEST_TILE_BITS = 13
-LEVEL_BITS = 3
-SPAN_BITS = 2
+_FINEST_TILE_BITS = 13
+TILE_LEVEL_BITS = 3
+_SPAN_BITS = 2
 
-# Bounds are halved so that even the widest extent does not overflow.
-_EXTENT_BITS_SQL = "log2(greatest(x2 / 2 - x1 / 2, y2 / 2 - y1 / 2)) + 1"
-TILE_LEVEL_SQL = f"int(greatest(0, ceil(({_EXTENT_BITS_SQL} + {FINEST_TILE_BITS - SPAN_BITS}) / {LEVEL_BITS})))"
 
-_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
+def contains(bounds: Sequence[float] | None = None, lon: str = "lon", lat: str = "lat") -> Column:
+    """Whether a rectangle, by default the row's own, holds the row's point."""
+    corners = BOUNDS if bounds is None else [f"double('{bound}')" for bound in bounds]
+    return F.expr(contains_sql(corners, lon, lat))
 
 
-def cell_index(coordinate: Column, cell_size: Column | float) -> Column:
-    """The cell that holds a coordinate; an index beyond 32 bits becomes the nearest limit.
-
-    The division is in doubles, so a value on a cell edge can fall in the lower cell: 40.76 / 0.01
-    gives 4075.
-    """
-    index = F.floor(coordinate / cell_size)
-    return F.when(index < _INT_MIN, _INT_MIN).when(index > _INT_MAX, _INT_MAX).otherwise(index.cast("int"))
-
-
-def cells_within(index: Column, low: Column | int, high: Column | int, reach: int = 1) -> Column:
-    """How many cells of the axis `low..high` lie at most `reach` from a cell, itself included."""
-    index = index.cast("bigint")
-    return (F.least(index - low, F.lit(reach)) + F.least(high - index, F.lit(reach)) + 1).cast("int")
-
-
-def contains(bounds: Sequence[Column | float] | None = None, lon: str = "lon", lat: str = "lat") -> Column:
-    """Whether a rectangle, by default the row's own, holds the row's point.
-
-    Edges count as inside. Corners are never reordered, so an inverted rectangle holds nothing.
-    """
-    x1, y1, x2, y2 = map(F.col, BOUNDS) if bounds is None else bounds
-    return F.col(lon).between(x1, x2) & F.col(lat).between(y1, y2)
+def contains_sql(bounds: Sequence[str], lon: str, lat: str) -> str:
+    """Edges count as inside. Corners are never reordered, so an inverted rectangle holds nothing."""
+    x1, y1, x2, y2 = bounds
+    return f"({x1} <= {lon} AND {lon} <= {x2} AND {y1} <= {lat} AND {lat} <= {y2})"
 
 
 def is_upright() -> Column:
@@ -55,29 +36,38 @@ def area() -> Column:
     return F.expr("(x2 - x1) * (y2 - y1)")
 
 
-def squared_gap() -> Column:
-    """The squared distance from the row's point to its rectangle; 0 inside."""
-    dx, dy = F.expr("greatest(x1 - lon, 0D, lon - x2)"), F.expr("greatest(y1 - lat, 0D, lat - y2)")
-    return dx * dx + dy * dy
+def cell_index_sql(coordinate: str, cell_size: float) -> str:
+    """The cell that holds a coordinate; an index beyond 32 bits becomes the nearest limit.
+
+    The division is in doubles, so a value on a cell edge can fall in the lower cell: 40.76 / 0.01
+    gives 4075.
+    """
+    index, low, high = f"floor({coordinate} / {cell_size}D)", -(2**31), 2**31 - 1
+    return f"CASE WHEN {index} < {low} THEN {low} WHEN {index} > {high} THEN {high} ELSE int({index}) END"
+
+
+def cells_within_sql(index: str, low: str | int, high: str | int, reach: int = 1) -> str:
+    """How many cells of the axis `low..high` lie at most `reach` from a cell, itself included."""
+    return f"int(least(bigint({index}) - {low}, {reach}) + least({high} - bigint({index}), {reach}) + 1)"
 
 
-def tile_level() -> Column:
-    """The tile level of the row's rectangle."""
-    return F.expr(TILE_LEVEL_SQL)
+def tile_level_sql(bounds: Sequence[str]) -> str:
+    """The tile level of a rectangle. Its bounds are halved so that even the widest extent is finite."""
+    x1, y1, x2, y2 = bounds
+    extent_bits = f"log2(greatest({x2} / 2 - {x1} / 2, {y2} / 2 - {y1} / 2)) + 1"
+    return f"int(greatest(0, ceil(({extent_bits} + {_FINEST_TILE_BITS - _SPAN_BITS}) / {TILE_LEVEL_BITS})))"
 
 
-def tiles_per_degree(level: Column) -> Column:
-    """The scale of a tile level. It is a power of two, so scaling a coordinate is exact."""
-    return F.pow(2.0, FINEST_TILE_BITS - LEVEL_BITS * level)
+def tile_scale_sql(level: str | int) -> str:
+    """A level's tiles per degree. That is a power of two, so scaling a coordinate by it is exact."""
+    return f"pow(2, {_FINEST_TILE_BITS} - {TILE_LEVEL_BITS} * ({level}))"
 
 
-def pack_indices(*indices: Column | str) -> Column:
+def packed_key_sql(*indices: str) -> str:
     """One bigint that holds the low bits of each index, as a cheap join key.
 
     Nearby indices never share a key. Distant ones may, so the join still needs its exact test.
     """
     bits = 63 // len(indices)
-    key = F.lit(0).cast("bigint")
-    for index in indices:
-        key = F.shiftleft(key, bits) + F.pmod(index, F.lit(2**bits))
-    return key
+    parts = [f"shiftleft(({index}) & {2**bits - 1}L, {bits * place})" for place, index in enumerate(indices[::-1])]
+    return f"({' | '.join(parts)})"

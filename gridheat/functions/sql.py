@@ -7,8 +7,7 @@ generator such as `explode`; select the value first.
 
 from pyspark.sql import SparkSession
 
-from gridheat.functions.geometry import FINEST_TILE_BITS, LEVEL_BITS, TILE_LEVEL_SQL
-from gridheat.functions.text import TIME_PATTERN, numbers_pattern
+from gridheat.functions import geometry, statistics, text
 from gridheat.grid import CITY_MAP, DAY_OF_MONTH, Grid
 
 _REGISTERED_FOR = "spark.gridheat.sqlFunctionsRegisteredFor"
@@ -29,54 +28,65 @@ def register_functions(spark: SparkSession, area: Grid = CITY_MAP) -> list[str]:
         taken = [name for name in definitions if spark.catalog.functionExists(name)]
         if taken:
             raise ValueError(f"These SQL function names are already in use: {', '.join(taken)}")
-    for name, definition in definitions.items():
+    for name, (signature, body) in definitions.items():
         if registered_for != repr(area) or not spark.catalog.functionExists(name):
-            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition}")
+            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{signature} RETURN {body}")
     spark.conf.set(_REGISTERED_FOR, repr(area))
     return list(definitions)
 
 
-def _definitions(area: Grid) -> dict[str, str]:
+def _definitions(area: Grid) -> dict[str, tuple[str, str]]:
     """Each function's signature and body. A function comes after those that it calls."""
-
-    def numbers(text: str, count: int) -> str:
-        fields = f"CAST(slice(split({text}, ',', {count + 1}), 1, {count}) AS ARRAY<DOUBLE>)"
-        return f"CASE WHEN {text} RLIKE r'{numbers_pattern(count)}' THEN {fields} END"
-
-    finite = "greatest(array_max(n), -array_min(n)) < double('inf')"
-    block_size = " * ".join(
-        f"(least({name} - {axis.low}, 1) + least({axis.high} - {name}, 1) + 1)"
-        for name, axis in area.over(DAY_OF_MONTH).axes.items()
-    )
+    finite = text.all_finite_sql("n")
+    box = [f"box.{bound}" for bound in geometry.BOUNDS]
+    axes = area.over(DAY_OF_MONTH).axes
     return {
-        "strip_parens": "(text STRING) RETURNS STRING RETURN replace(replace(text, '('), ')')",
-        "point_of_numbers": f"""(n ARRAY<DOUBLE>) RETURNS {_POINT}
-            RETURN CASE WHEN {finite} THEN named_struct('lon', n[0], 'lat', n[1]) END""",
-        "box_of_numbers": f"""(n ARRAY<DOUBLE>) RETURNS {_BOX}
-            RETURN CASE WHEN {finite} THEN named_struct('x1', n[0], 'y1', n[1], 'x2', n[2], 'y2', n[3]) END""",
-        "parse_point": f"""(point STRING) RETURNS {_POINT}
-            RETURN point_of_numbers({numbers("replace(replace(point, '('), ')')", 2)})""",
-        "parse_rectangle": f"""(rectangle STRING) RETURNS {_BOX}
-            RETURN box_of_numbers({numbers("rectangle", 4)})""",
-        "parse_time": f"""(text STRING) RETURNS TIMESTAMP_NTZ
-            RETURN CASE WHEN text RLIKE r'{TIME_PATTERN}'
-                        THEN try_cast(substring_index(text, '.', 1) AS TIMESTAMP_NTZ) END""",
-        "box_contains": f"""(box {_BOX}, point {_POINT}) RETURNS BOOLEAN
-            RETURN box.x1 <= point.lon AND point.lon <= box.x2 AND box.y1 <= point.lat AND point.lat <= box.y2""",
-        "rect_contains": """(rectangle STRING, point STRING) RETURNS BOOLEAN
-            RETURN box_contains(parse_rectangle(rectangle), parse_point(point))""",
-        "tile_level": f"(x1 DOUBLE, y1 DOUBLE, x2 DOUBLE, y2 DOUBLE) RETURNS INT RETURN {TILE_LEVEL_SQL}",
-        "tile_index": f"""(coordinate DOUBLE, level INT) RETURNS BIGINT
-            RETURN floor(coordinate * pow(2, {FINEST_TILE_BITS} - {LEVEL_BITS} * level))""",
-        "cell_index": f"""(coordinate DOUBLE) RETURNS INT
-            RETURN CASE WHEN coordinate IS NOT NULL
-                        THEN least(greatest(floor(coordinate / {area.cell_size!r}D), {-(2**31)}), {2**31 - 1}) END""",
-        "cell_x": "(point STRING) RETURNS INT RETURN cell_index(parse_point(point).lon)",
-        "cell_y": "(point STRING) RETURNS INT RETURN cell_index(parse_point(point).lat)",
-        "cell_z": "(text STRING) RETURNS INT RETURN dayofmonth(parse_time(text))",
-        "cells_adjacent": """(x1 INT, y1 INT, z1 INT, x2 INT, y2 INT, z2 INT) RETURNS BOOLEAN
-            RETURN abs(bigint(x1) - x2) <= 1 AND abs(bigint(y1) - y2) <= 1 AND abs(bigint(z1) - z2) <= 1""",
-        "neighborhood_size": f"(x INT, y INT, z INT) RETURNS INT RETURN {block_size}",
-        "gi_star": """(total DOUBLE, k DOUBLE, mean DOUBLE, sd DOUBLE, n DOUBLE) RETURNS DOUBLE
-            RETURN coalesce(try_divide(total - mean * k, sd * sqrt(try_divide(n * k - k * k, n - 1))), 0)""",
+        "strip_parens": ("(text STRING) RETURNS STRING", text.strip_parens_sql("text")),
+        "point_of_numbers": (
+            f"(n ARRAY<DOUBLE>) RETURNS {_POINT}",
+            f"CASE WHEN {finite} THEN struct(n[0] AS lon, n[1] AS lat) END",
+        ),
+        "box_of_numbers": (
+            f"(n ARRAY<DOUBLE>) RETURNS {_BOX}",
+            f"CASE WHEN {finite} THEN struct(n[0] AS x1, n[1] AS y1, n[2] AS x2, n[3] AS y2) END",
+        ),
+        "parse_point": (
+            f"(text STRING) RETURNS {_POINT}",
+            f"point_of_numbers({text.leading_numbers_sql(text.strip_parens_sql('text'), 2)})",
+        ),
+        "parse_rectangle": (
+            f"(text STRING) RETURNS {_BOX}",
+            f"box_of_numbers({text.leading_numbers_sql('text', 4)})",
+        ),
+        "parse_time": ("(text STRING) RETURNS TIMESTAMP_NTZ", text.parse_time_sql("text")),
+        "box_contains": (
+            f"(box {_BOX}, lon DOUBLE, lat DOUBLE) RETURNS BOOLEAN",
+            geometry.contains_sql(box, "lon", "lat"),
+        ),
+        "rect_contains": (
+            "(rectangle STRING, point STRING) RETURNS BOOLEAN",
+            "box_contains(parse_rectangle(rectangle), parse_point(point).lon, parse_point(point).lat)",
+        ),
+        "tile_level": (f"(box {_BOX}) RETURNS INT", geometry.tile_level_sql(box)),
+        "tile_scale": ("(level INT) RETURNS DOUBLE", geometry.tile_scale_sql("level")),
+        "tile_key": (
+            "(level INT, tile_x BIGINT, tile_y BIGINT) RETURNS BIGINT",
+            geometry.packed_key_sql("level", "tile_x", "tile_y"),
+        ),
+        "cell_index": ("(coordinate DOUBLE) RETURNS INT", geometry.cell_index_sql("coordinate", area.cell_size)),
+        "cell_x": ("(point STRING) RETURNS INT", "cell_index(parse_point(point).lon)"),
+        "cell_y": ("(point STRING) RETURNS INT", "cell_index(parse_point(point).lat)"),
+        "cell_z": ("(text STRING) RETURNS INT", "dayofmonth(parse_time(text))"),
+        "cells_adjacent": (
+            "(x1 BIGINT, y1 BIGINT, z1 BIGINT, x2 BIGINT, y2 BIGINT, z2 BIGINT) RETURNS BOOLEAN",
+            "abs(x1 - x2) <= 1 AND abs(y1 - y2) <= 1 AND abs(z1 - z2) <= 1",
+        ),
+        "neighborhood_size": (
+            "(x INT, y INT, z INT) RETURNS INT",
+            " * ".join(geometry.cells_within_sql(name, axis.low, axis.high) for name, axis in axes.items()),
+        ),
+        "gi_star": (
+            "(total DOUBLE, k DOUBLE, mean DOUBLE, sd DOUBLE, n DOUBLE) RETURNS DOUBLE",
+            statistics.gi_star_sql("total", "k", "n"),
+        ),
     }

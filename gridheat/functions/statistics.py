@@ -15,37 +15,28 @@ def ratio_or_zero(dividend: Column, divisor: Column) -> Column:
     return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))
 
 
-def gi_star(
-    total: Column,
-    weights: Column,
-    mean: Column,
-    sd: Column,
-    n_units: Column | int,
-    squared_weights: Column | None = None,
-) -> Column:
+def gi_star_sql(total: str, weights: str, n_units: str | int, squared_weights: str | None = None) -> str:
     """The Getis-Ord Gi* statistic (Ord and Getis 1995), or 0 where it has no spread.
 
     `total` is the weighted sum of the values around a unit and `weights` the sum of those weights.
-    `squared_weights` is only needed if some weights are neither 0 nor 1. `mean` and the population
-    `sd` describe all `n_units` units.
+    `squared_weights` is only needed if some weights are neither 0 nor 1. The columns `mean` and `sd`
+    must hold the moments of all `n_units` units.
     """
-    n, weights = F.lit(n_units).cast("double"), weights.cast("double")
-    squares = weights if squared_weights is None else squared_weights
-    spread = sd * F.sqrt(F.try_divide(n * squares - weights * weights, n - 1))
-    return ratio_or_zero(total - mean * weights, spread)
+    n, k = f"double({n_units})", f"double({weights})"
+    spread = f"sd * sqrt(try_divide({n} * ({squared_weights or k}) - {k} * {k}, {n} - 1))"
+    return f"coalesce(try_divide({total} - mean * {k}, {spread}), 0)"
 
 
-def sum_of_products(left: Column, right: Column) -> Column:
-    """The sum of products of two whole-number columns, exact and free of overflow, as a decimal."""
-    return F.sum(left.cast("decimal(19,0)") * right.cast("decimal(19,0)"))
+def sum_of_products_sql(left: str, right: str) -> str:
+    """The sum of products of whole numbers as a double, added up exactly and free of overflow."""
+    return f"double(sum(CAST({left} AS DECIMAL(19)) * CAST({right} AS DECIMAL(19))))"
 
 
-def mean_and_sd(count: str, n_units: Column | int) -> list[Column]:
+def mean_and_sd(count: str, n_units: str | int) -> list[Column]:
     """The aggregates `mean` and population `sd` of `n_units` counts, of which zeros may have no row."""
-    value = F.col(count)
-    mean = F.sum(value) / n_units
-    variance = sum_of_products(value, value).cast("double") / n_units - mean * mean
-    return [mean.alias("mean"), F.sqrt(F.greatest(variance, F.lit(0.0))).alias("sd")]
+    mean = f"(sum({count}) / double({n_units}))"
+    variance = f"{sum_of_products_sql(count, count)} / double({n_units}) - {mean} * {mean}"
+    return [F.expr(f"{mean} AS mean"), F.expr(f"sqrt(greatest({variance}, 0)) AS sd")]
 
 
 def stable_sum(value: str) -> Column:
@@ -70,7 +61,8 @@ def two_sided_tail(score: Column) -> Column:
     square = score * score / 2
     nodes = [(step / 2) ** 2 for step in range(1, 13)]
     series = sum((math.exp(-node) / (square + node) for node in nodes), 0.5 / square)
-    trapezoid = x * F.exp(-square) / math.pi * series - 2 / F.expm1(4 * math.pi * x)
+    pole = F.when(x < 2 * math.pi, 2 / F.expm1(4 * math.pi * x)).otherwise(0.0)
+    trapezoid = x * F.exp(-square) / math.pi * series - pole
     taylor = 1 - 2 / math.sqrt(math.pi) * x * (1 - square / 3)
     return F.when(x < 1e-3, taylor).otherwise(trapezoid)
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 # Spark's casts accept more than these forms ("NaN", "1d", "0x1p3", a date alone), so text is
 # matched against a pattern before it is cast.
-NUMBER_PATTERN = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
-TIME_PATTERN = (
+_NUMBER_PATTERN = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
+_TIME_PATTERN = (
     r"^ *+(?!0000)[0-9]{4}-[0-9]{1,2}+-[0-9]{1,2}+ [0-9]{1,2}+:[0-9]{1,2}+:[0-9]{1,2}+(?:\.[0-9]++)?+ *+\z"
 )
 
@@ -14,30 +14,27 @@ TIME_PATTERN = (
 _FIELD_PATTERN = r'(?>(?:"[^"]*+")++(?=;|\z)|[^;]*+)'
 
 
-def numbers_pattern(count: int) -> str:
-    """A pattern for comma-separated text whose first `count` fields are numbers."""
-    return "^" + ",".join([NUMBER_PATTERN] * count) + r"(?:,|\z)"
-
-
-def strip_parens(text: Column | str) -> Column:
+def strip_parens_sql(text: str) -> str:
     """The text without any `(` or `)`."""
-    return F.replace(F.replace(text, F.lit("(")), F.lit(")"))
+    return f"replace(replace({text}, '('), ')')"
 
 
-def leading_numbers(text: Column, count: int) -> Column:
+def leading_numbers_sql(text: str, count: int) -> str:
     """The first `count` comma-separated fields as doubles. A number too large for a double is infinite."""
-    fields = F.slice(F.split(text, ",", count + 1), 1, count)
-    return F.when(text.rlike(numbers_pattern(count)), fields.cast("array<double>"))
+    pattern = "^" + ",".join([_NUMBER_PATTERN] * count) + r"(?:,|\z)"
+    fields = f"slice(split({text}, ',', {count + 1}), 1, {count})"
+    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN CAST({fields} AS ARRAY<DOUBLE>) END"
 
 
-def all_finite(numbers: Column | str) -> Column:
+def all_finite_sql(numbers: str) -> str:
     """Whether an array of doubles is free of infinite values."""
-    return F.greatest(F.array_max(numbers), F.negative(F.array_min(numbers))) < float("inf")
+    return f"greatest(array_max({numbers}), -array_min({numbers})) < double('inf')"
 
 
-def parse_time(text: Column) -> Column:
+def parse_time_sql(text: str) -> str:
     """Text like `2010-03-07 13:05:00` as a timestamp without zone, in whole seconds."""
-    return F.when(text.rlike(TIME_PATTERN), F.substring_index(text, ".", 1).try_cast("timestamp_ntz"))
+    whole_seconds = f"substring_index({text}, '.', 1)"
+    return f"CASE WHEN {text} RLIKE r'{_TIME_PATTERN}' THEN try_cast({whole_seconds} AS TIMESTAMP_NTZ) END"
 
 
 def parse_passengers(text: Column | str) -> Column:
@@ -58,9 +55,9 @@ def has_fields(line: Column, count: int) -> Column:
     return line.rlike(f"^(?:{_FIELD_PATTERN};){{{count - 1}}}")
 
 
-def unquote(field: Column | str) -> Column:
+def unquote(field: Column) -> Column:
     """The field without the pair of double quotes that wraps it, if there is one."""
-    return F.regexp_replace(field, r'(?s)^"(.*)"\z', "$1")
+    return F.when(field.like('"%"'), F.substring(field, 2, F.length(field) - 2)).otherwise(field)
 
 
 def ascii_lower(text: Column | str) -> Column:

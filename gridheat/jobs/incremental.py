@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridheat.functions.clock import month_start
+from gridheat.functions.clock import quarter_start
 from gridheat.grid import CITY_MAP, Grid
 from gridheat.operators.corrections import (
     STATEMENT_SCHEMA,
@@ -14,6 +14,7 @@ from gridheat.operators.corrections import (
 )
 from gridheat.operators.cube import add_counts, count_by_cell_and_date
 from gridheat.operators.parsing import parse_pickups
+from gridheat.operators.skew import balanced_join
 from gridheat.sources.store import StoredTable
 from gridheat.sources.tables import source_files
 
@@ -25,7 +26,7 @@ class DailyCube:
 
     def __init__(self, spark: SparkSession, path: str, grid: Grid = CITY_MAP) -> None:
         self._grid = grid
-        self._table = StoredTable(spark, path, DAILY_COUNT_SCHEMA, month_start("pickup_date"))
+        self._table = StoredTable(spark, path, DAILY_COUNT_SCHEMA, quarter_start("pickup_date"))
 
     def loaded_files(self) -> list[str]:
         """The names of the files that the counts include."""
@@ -61,12 +62,24 @@ class RestatedTrips:
 
     def load_trips(self, trips: DataFrame) -> None:
         """Add raw trips."""
-        self._table.merge(trip_statements(trips), latest_statements)
+        self._merge(trip_statements(trips))
 
     def apply_corrections(self, corrections: DataFrame) -> None:
         """Amend, add and void trips, unless a later correction has already done so."""
-        self._table.merge(correction_statements(corrections), latest_statements)
+        self._merge(correction_statements(corrections))
 
     def read(self) -> DataFrame:
         """The trips that are not void, with the `origin` of their pickup."""
         return restated_trips(self._table.read())
+
+    def _merge(self, statements: DataFrame) -> None:
+        """Rewrite the touched partitions. Only the trips that the statements are about are regrouped."""
+        touched = self._table.partitions_of(statements)
+        unchanged = self._table.read(touched)
+        if not unchanged.isEmpty():
+            named = statements.selectExpr("trip_id", "true AS is_named").distinct()
+            marked = balanced_join(unchanged, named, ["trip_id"], spread_by=["trip_id"], how="left")
+            statements = statements.unionByName(marked.where("is_named").drop("is_named"))
+            unchanged = marked.where("is_named IS NULL").drop("is_named")
+        changed = self._table.cluster(latest_statements(statements))
+        self._table.replace_clustered(unchanged.unionByName(changed), touched)

@@ -7,33 +7,44 @@ from gridheat.functions.clock import month_start
 from gridheat.operators.parsing import classify_lines, parse_pickups
 from gridheat.sources.tables import read_output
 
-PICKUP_SCHEMA = "source_file string, pickup_ts timestamp_ntz, lon double, lat double"
-QUARANTINE_SCHEMA = "source_file string, status string, raw_line string"
-PICKUP_STORE_SCHEMA = f"trip_id bigint, {PICKUP_SCHEMA}, month_start date"
+_PICKUP_SCHEMA = "pickup_ts timestamp_ntz, lon double, lat double"
+_INGESTED_SCHEMA = f"source_file string, status string, {_PICKUP_SCHEMA}, raw_line string, table string"
+_PICKUP_STORE_SCHEMA = f"trip_id bigint, source_file string, {_PICKUP_SCHEMA}, month_start date"
 
 
-def ingest_lines(lines: DataFrame, table: str, quarantine: str) -> None:
-    """Replace `table` with the pickups of all usable lines, and `quarantine` with the other lines.
+def route_lines(lines: DataFrame) -> DataFrame:
+    """Send each `raw_line` of a `source_file` to a `table`: parsed to `pickups`, or unchanged to `quarantine`."""
+    return classify_lines(lines.select("source_file", "raw_line")).withColumns(
+        {
+            "raw_line": F.expr("if(status = 'ok', NULL, raw_line)"),
+            "table": F.expr("if(status = 'ok', 'pickups', 'quarantine')"),
+        }
+    )
+
 
-    `lines` has `source_file` and `raw_line`. Quarantined lines are unchanged and carry their status.
+def ingest_lines(lines: DataFrame, output: str) -> None:
+    """Replace `<output>/table=pickups` and `<output>/table=quarantine` with the routed lines.
+
+    Both come from one write, so the lines are parsed once and the two tables are committed together.
     """
-    classified = classify_lines(lines.select("source_file", "raw_line"))
-    classified = classified.withColumn("raw_line", F.expr("if(status = 'ok', NULL, raw_line)")).persist()
-    try:
-        usable = classified.where("status = 'ok'").select("source_file", "pickup_ts", "lon", "lat")
-        usable.write.parquet(table, mode="overwrite")
-        rejected = classified.where("status != 'ok'").select("source_file", "status", "raw_line")
-        rejected.write.parquet(quarantine, mode="overwrite")
-    finally:
-        classified.unpersist()
+    route_lines(lines).write.partitionBy("table").save(output, "parquet", "overwrite", partitionOverwriteMode="static")
+
+
+def read_ingested(spark: SparkSession, output: str) -> DataFrame:
+    """Every line that either table holds: its `source_file` and `status`, and its pickup if it has one."""
+    return read_output(spark, output, _INGESTED_SCHEMA).drop("raw_line", "table")
+
+
+def read_ingested_pickups(spark: SparkSession, output: str) -> DataFrame:
+    """The typed table, ready for any operator."""
+    pickups = read_output(spark, output, _INGESTED_SCHEMA).where("`table` = 'pickups'")
+    return pickups.select("source_file", "pickup_ts", "lon", "lat")
 
 
-def read_ingested(spark: SparkSession, table: str, quarantine: str) -> DataFrame:
-    """Every line that either output holds: its `source_file` and `status`, and its pickup if it has one."""
-    usable = read_output(spark, table, PICKUP_SCHEMA).withColumn("status", F.lit("ok"))
-    rejected = read_output(spark, quarantine, QUARANTINE_SCHEMA)
-    both = usable.unionByName(rejected, allowMissingColumns=True)
-    return both.select("source_file", "status", "pickup_ts", "lon", "lat")
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that could not be used, and why."""
+    rejected = read_output(spark, output, _INGESTED_SCHEMA).where("`table` = 'quarantine'")
+    return rejected.select("source_file", "status", "raw_line")
 
 
 def build_pickup_store(trips: DataFrame, store: str) -> None:
@@ -45,12 +56,13 @@ def build_pickup_store(trips: DataFrame, store: str) -> None:
         "trip_id", "source_file", "pickup_ts", "lon", "lat", month_start("pickup_ts").alias("month_start")
     )
     # Rebalancing gives a quiet month one file and splits a busy one over many tasks.
-    pickups.hint("rebalance", "month_start").write.parquet(store, mode="overwrite", partitionBy="month_start")
+    writer = pickups.hint("rebalance", "month_start").write.partitionBy("month_start")
+    writer.save(store, "parquet", "overwrite", partitionOverwriteMode="static")
 
 
 def read_pickup_store(spark: SparkSession, store: str) -> DataFrame:
     """The stored pickups, ready for any operator. A filter on `month_start` skips the other folders."""
-    return read_output(spark, store, PICKUP_STORE_SCHEMA)
+    return read_output(spark, store, _PICKUP_STORE_SCHEMA)
 
 
 def describe_pickup_store(pickups: DataFrame) -> DataFrame:

@@ -12,59 +12,61 @@ from gridheat.operators.spatial_join import join_points
 
 # `JOIN zones ON rect_contains(rectangle, pickup_point)` gives the same rows, but tests every trip against
 # every zone. This is the equi-join on tiles that it should be written as for large tables. In both
-# statements, `explode(array(...))` keeps later filters from parsing the text again.
+# statements, `inline(array(...))` keeps Spark from computing what comes before it more than once.
 HOT_ZONES_STATEMENT = """
 WITH boxes AS (
-  SELECT rectangle, copies, box, tile_level(box.x1, box.y1, box.x2, box.y2) AS level
+  SELECT rectangle, copies, box, tile_level(box) AS level, tile_scale(tile_level(box)) AS scale
   FROM (
-    SELECT rectangle, copies, explode(array(box)) AS box
-    FROM (SELECT rectangle, count(*) AS copies, parse_rectangle(rectangle) AS box FROM {zones} GROUP BY rectangle)
+    SELECT rectangle, count(*) AS copies, parse_rectangle(rectangle) AS parsed FROM {zones} GROUP BY rectangle
   )
+  LATERAL VIEW inline(array(struct(parsed))) AS box
   WHERE box.x1 <= box.x2 AND box.y1 <= box.y2
 ), tiled_boxes AS (
-  SELECT rectangle, copies, box, level, tile_x, tile_y
+  SELECT rectangle, copies, box, tile_key(level, tile_x, tile_y) AS tile
+  FROM boxes
+  LATERAL VIEW explode(sequence(floor(box.x1 * scale), floor(box.x2 * scale))) AS tile_x
+  LATERAL VIEW explode(sequence(floor(box.y1 * scale), floor(box.y2 * scale))) AS tile_y
+), tiled_points AS (
+  SELECT lon, lat, tile_key(level, floor(lon * scale), floor(lat * scale)) AS tile
   FROM (
-    SELECT *, sequence(tile_index(box.x1, level), tile_index(box.x2, level)) AS xs,
-              sequence(tile_index(box.y1, level), tile_index(box.y2, level)) AS ys
-    FROM boxes
+    SELECT parse_point(pickup_point) AS point, (SELECT collect_set(struct(level, scale)) FROM boxes) AS levels
+    FROM {trips}
   )
-  LATERAL VIEW explode(xs) AS tile_x
-  LATERAL VIEW explode(ys) AS tile_y
-), tiled_points AS (
-  SELECT point, level, tile_index(point.lon, level) AS tile_x, tile_index(point.lat, level) AS tile_y
-  FROM (SELECT parse_point(pickup_point) AS parsed, (SELECT collect_set(level) FROM boxes) AS levels FROM {trips})
-  LATERAL VIEW inline(array(struct(parsed))) AS point
-  LATERAL VIEW explode(levels) AS level
+  LATERAL VIEW inline(array(point)) AS lon, lat
+  LATERAL VIEW inline(levels) AS level, scale
 )
 SELECT rectangle, sum(copies) AS no_of_points
-FROM tiled_points JOIN tiled_boxes USING (level, tile_x, tile_y)
-WHERE box_contains(box, point)
+FROM tiled_points JOIN tiled_boxes USING (tile)
+WHERE box_contains(box, lon, lat)
 GROUP BY rectangle
 """
 
 HOT_CELLS_STATEMENT = """
-WITH cube AS (
-  SELECT x, y, z, count(*) AS n_points
-  FROM (SELECT cell_x(pickup_point) AS i, cell_y(pickup_point) AS j, cell_z(pickup_time) AS k FROM {trips})
-  LATERAL VIEW inline(array(struct(i, j, k))) AS x, y, z
+WITH cells AS (
+  SELECT inline(array(struct(x, y, z)))
+  FROM (SELECT cell_x(pickup_point) AS x, cell_y(pickup_point) AS y, cell_z(pickup_time) AS z FROM {trips})
+), cube AS (
+  SELECT inline(array(struct(x, y, z, count(*) AS n_points)))
+  FROM cells
   WHERE x BETWEEN :min_x AND :max_x AND y BETWEEN :min_y AND :max_y AND z IS NOT NULL
   GROUP BY x, y, z
 ), moments AS (
   SELECT sum(n_points) / :n_cells AS mean,
-         sqrt(greatest(double(sum(CAST(n_points AS DECIMAL(19)) * n_points)) / :n_cells - mean * mean, 0)) AS sd
+         double(sum(CAST(n_points AS DECIMAL(19)) * n_points)) / :n_cells AS mean_square,
+         sqrt(greatest(mean_square - mean * mean, 0)) AS sd
   FROM cube
 ), visitors AS (
   SELECT * FROM cube
   LATERAL VIEW explode(sequence(x - 1, x + 1)) AS visited_x
   LATERAL VIEW explode(sequence(y - 1, y + 1)) AS visited_y
 ), blocks AS (
-  SELECT c.x, c.y, c.z, sum(v.n_points) AS block_points
+  SELECT c.x, c.y, c.z, sum(v.n_points) AS block_points, neighborhood_size(c.x, c.y, c.z) AS block_cells
   FROM cube AS c JOIN visitors AS v ON c.x = v.visited_x AND c.y = v.visited_y
   WHERE cells_adjacent(c.x, c.y, c.z, v.x, v.y, v.z)
   GROUP BY c.x, c.y, c.z
 ), hottest AS (
-  SELECT x, y, z, block_points, block_cells, gi_star(block_points, block_cells, m.mean, m.sd, :n_cells) AS score
-  FROM (SELECT *, neighborhood_size(x, y, z) AS block_cells, (SELECT struct(mean, sd) FROM moments) AS m FROM blocks)
+  SELECT * EXCEPT (m), gi_star(block_points, block_cells, m.mean, m.sd, :n_cells) AS score
+  FROM (SELECT *, (SELECT struct(mean, sd) FROM moments) AS m FROM blocks)
   ORDER BY score DESC, x DESC, y ASC, z DESC
   LIMIT :count
 )

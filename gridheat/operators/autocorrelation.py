@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridheat.functions.statistics import ratio_or_zero, sum_of_products
+from gridheat.functions.statistics import ratio_or_zero, sum_of_products_sql
 from gridheat.grid import MONTH_GRID, Grid
 from gridheat.operators.neighbors import block_size, with_block_totals
 from gridheat.operators.scoring import with_moments
@@ -32,16 +32,15 @@ def global_moran(cube: DataFrame, grid: Grid = MONTH_GRID, by: Sequence[str] = (
     Both sums over pairs are multiplied out, so that every term has an occupied cell's count as a factor
     and empty cells need no rows.
     """
-    count, others = F.col("n_points"), block_size(grid) - 1
-    sums = {
-        "total": F.sum(count),
-        "squares": sum_of_products(count, count),
-        "products": sum_of_products(count, F.expr("block_points - n_points")),
-        "paired_total": sum_of_products(count, others),
-        "paired_squares": sum_of_products(count, count * others),
+    factors = {
+        "total": "1",
+        "squares": "n_points",
+        "products": "block_points - n_points",
+        "paired_total": "others",
+        "paired_squares": "n_points * others",
     }
-    groups = with_block_totals(cube, grid, by).groupBy(*by)
-    summed = groups.agg(*(value.cast("double").alias(name) for name, value in sums.items()))
+    sums = [F.expr(f"{sum_of_products_sql('n_points', factor)} AS {name}") for name, factor in factors.items()]
+    summed = with_block_totals(cube, grid, by).withColumn("others", block_size(grid) - 1).groupBy(*by).agg(*sums)
 
     n, n_pairs = float(grid.n_cells), float(_adjacent_pairs(grid))
     mean = F.col("total") / n

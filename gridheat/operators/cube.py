@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridheat.functions.geometry import cell_index
+from gridheat.functions.geometry import cell_index_sql
 from gridheat.grid import CITY_MAP, MONTH_GRID, Grid
 from gridheat.operators.reuse import evaluate_once
 
 
 def assign_cells(points: DataFrame, grid: Grid = MONTH_GRID) -> DataFrame:
     """Add each row's cell `x`, `y` and, on a grid with a time axis, `z`, whether in the grid or not."""
-    indices = {"x": cell_index(F.col("lon"), grid.cell_size), "y": cell_index(F.col("lat"), grid.cell_size)}
+    indices = {
+        "x": F.expr(cell_index_sql("lon", grid.cell_size)),
+        "y": F.expr(cell_index_sql("lat", grid.cell_size)),
+    }
     if grid.z is not None:
         indices["z"] = grid.z.index(F.col("pickup_ts"))
     return points.withColumns(indices)

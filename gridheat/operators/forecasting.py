@@ -3,8 +3,6 @@
 from dataclasses import replace
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from gridheat.operators.skew import spread_evenly
 from gridheat.sources.folders import checkpoint
 
 _HISTORY_DAYS = 364
-_HISTORY_MONTHS = 12
+_NEWTON_STEPS = 50
 
 
 def _mean_of_last(days: int) -> str:
@@ -38,6 +36,9 @@ _DEMAND_INPUTS = {
     "same_weekday": _mean_of_weekday(12),
 }
 
+# What the chance of a hot month is judged by: in how many of so many months before it a condition held.
+_HOT_PLACE_TALLIES = [("is_hot", 1), ("is_hot", 3), ("is_hot", 12), ("scores_high", 12), ("occupied", 12)]
+
 
 def forecast_demand(pickups: DataFrame, grid: Grid = CITY_MAP, period: Period = STUDY_PERIOD) -> DataFrame:
     """The `actual` and the `predicted` pickups, one day ahead, of each known place in the last year.
@@ -70,33 +71,19 @@ def forecast_hot_places(
     """
     scores = monthly_scores(monthly_counts(pickups, grid, period), all_cells(pickups.sparkSession, grid), grid, period)
     flagged = spread_evenly(scores, "x", "y").selectExpr(
-        "x", "y", "month", "n_points > 0 AS occupied", f"score > {threshold} AS high", f"score > {threshold / 2} AS warm"
+        "*", "n_points > 0 AS occupied", f"score > {threshold} AS scores_high", "occupied AND scores_high AS is_hot"
     )
     by_month = Window.partitionBy("x", "y").orderBy("month")
-    tallies = [("is_hot", 1), ("is_hot", 3), ("high", 3)] + [
-        (flag, _HISTORY_MONTHS) for flag in ("is_hot", "high", "warm", "occupied")
-    ]
-    log_odds = [
-        F.log((times + 0.5) / (months - times + 0.5))
-        for flag, months in tallies
-        for times in [F.count_if(flag).over(by_month.rowsBetween(-months, -1))]
-    ]
-    a_year_ago = F.lag("is_hot", 12).over(by_month).cast("double")
-    examples = checkpoint(
-        flagged.withColumn("is_hot", F.expr("occupied AND high"))
-        .select("x", "y", "month", "is_hot", F.array(*log_odds, a_year_ago).alias("inputs"))
-        .where(f"month >= {_HISTORY_MONTHS}")
-    )
+    log_odds = []
+    for condition, months in _HOT_PLACE_TALLIES:
+        times = F.count_if(condition).over(by_month.rowsBetween(-months, -1))
+        log_odds.append(F.log((times + 0.5) / (months - times + 0.5)))
+    inputs = F.array(F.lit(1.0), F.lag("is_hot", 12).over(by_month).cast("double"), *log_odds)
+    examples = checkpoint(flagged.select("x", "y", "month", "is_hot", inputs.alias("inputs")).where("month >= 12"))
+
     is_training = F.col("month") < _training_years(period).n_months
-    # Inputs are tallies, so the examples collapse to a table of cases whose size does not depend on the
-    # grid. Keeping it in one fixed order makes the fit exactly repeatable.
-    cases = examples.where(is_training).groupBy("inputs", "is_hot").count()
-    ordered = cases.repartition(1).sortWithinPartitions("inputs", "is_hot")
-    training = ordered.select(array_to_vector(F.col("inputs")).alias("features"), F.expr("double(is_hot) AS label"), "count")
-    model = LogisticRegression(weightCol="count", regParam=1e-5, maxIter=30, family="binomial").fit(training)
-
-    margin = sum(weight * F.get("inputs", index) for index, weight in enumerate(model.coefficients.toArray().tolist()))
-    probability = 1 / (1 + F.exp(-margin - model.intercept))
+    weights = _fit_odds(examples.where(is_training))
+    probability = 1 / (1 + F.exp(-sum(weight * F.get("inputs", index) for index, weight in enumerate(weights))))
     return examples.where(~is_training).select(
         "x", "y", period.date_of_month("month").alias("month_start"), "is_hot", probability.alias("probability")
     )
@@ -138,3 +125,20 @@ def _fit_mix(examples: DataFrame) -> dict[str, float]:
         del used[solution.argmin()]
     # The last digits of the sums depend on row order; the weights should not.
     return dict(zip(names, np.around(weights, 4).tolist()))
+
+
+def _fit_odds(examples: DataFrame) -> list[float]:
+    """The weights of a lightly penalised logistic regression of `is_hot` on `inputs`, by Newton's method.
+
+    Inputs are small tallies, so Spark reduces any number of examples to at most 70,304 distinct cases.
+    """
+    cases = sorted(examples.groupBy("inputs", "is_hot").count().collect())
+    inputs, is_hot, counts = (np.array(column) for column in zip(*cases))
+    weights, penalty = np.zeros(inputs.shape[1]), 0.1 * np.eye(inputs.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        chance = 1 / (1 + np.exp(-inputs @ weights))
+        gradient = inputs.T @ (counts * (chance - is_hot)) + penalty @ weights
+        curvature = inputs.T * (counts * chance * (1 - chance)) @ inputs + penalty
+        step = np.linalg.solve(curvature, gradient)
+        weights -= step / max(1, np.abs(step).max())
+    return weights.tolist()

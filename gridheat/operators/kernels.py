@@ -6,6 +6,7 @@ reason this module imports nothing else of the package.
 
 import math
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -66,37 +67,48 @@ def count_pairs_in_disc(cells: pa.Table, radius: int) -> float:
     return math.fsum(counts[own].astype(float) * nearby)
 
 
-def sum_within_reach(
-    sources: list[np.ndarray], weights: np.ndarray, probes: list[np.ndarray], reaches: list[float]
-) -> np.ndarray:
-    """For each probe, the weight of the sources that differ from it by at most the reach on every axis.
+def count_in_rectangles(rectangles: pa.Table, points: pa.Table) -> np.ndarray:
+    """For each rectangle, the total `n_points` of the points inside it."""
+
+    def covered(axis: str, values: np.ndarray) -> list[np.ndarray]:
+        low, high = ("x1", "x2") if axis == "lon" else ("y1", "y2")
+        return [np.searchsorted(values, rectangles[low], "left"), np.searchsorted(values, rectangles[high], "right")]
+
+    return _count_in_ranges(points, ["lon", "lat"], covered)
 
-    `sources` and `probes` hold one array per axis. No pairs are formed: this is range counting on nested
-    wavelet matrices, at a cost per row that is a power of a logarithm.
-    """
-    order = np.argsort(sources[0], kind="stable")
-    start, stop = _range_in_reach(sources[0][order], probes[0], reaches[0])
-    ranks, bounds = [], []
-    for values, centres, reach in zip(sources[1:], probes[1:], reaches[1:]):
-        distinct, rank = np.unique(values[order], return_inverse=True)
-        ranks.append(rank)
-        bounds.append(np.stack(_range_in_reach(distinct, centres, reach)))
-    return _sum_in_boxes(ranks, weights[order], start, stop, bounds)
 
+def count_within_reach(reaches: dict[str, float], centres: pa.Table, points: pa.Table) -> np.ndarray:
+    """For each centre, the total `n_points` of the points that differ by at most the reach on every axis."""
 
-def _range_in_reach(values: np.ndarray, centres: np.ndarray, reach: float) -> list[np.ndarray]:
-    """Start and stop of the sorted values within reach of each centre.
+    # The search compares differences: `centre + reach` is rounded, and would misjudge values at the limit.
+    def covered(axis: str, values: np.ndarray) -> list[np.ndarray]:
+        middle, reach, ends = centres[axis].to_numpy(), reaches[axis], []
+        for is_before in (lambda gap: gap < -reach, lambda gap: gap <= reach):
+            end = np.zeros(len(middle), np.int64)
+            for bit in reversed(range(len(values).bit_length())):
+                further = np.minimum(end + (1 << bit), len(values))
+                end = np.where(is_before(values[further - 1] - middle), further, end)
+            ends.append(end)
+        return ends
 
-    The search compares differences: `centre + reach` is rounded, and would misjudge values at the limit.
+    return _count_in_ranges(points, list(reaches), covered)
+
+
+def _count_in_ranges(
+    points: pa.Table, axes: list[str], covered: Callable[[str, np.ndarray], list[np.ndarray]]
+) -> np.ndarray:
+    """Range counting on nested wavelet matrices, at a cost per row that is a power of a logarithm.
+
+    `covered` gives the start and stop of every box within an axis's sorted values.
     """
-    ends = []
-    for is_before in (lambda gap: gap < -reach, lambda gap: gap <= reach):
-        end = np.zeros(len(centres), np.int64)
-        for bit in reversed(range(len(values).bit_length())):
-            further = np.minimum(end + (1 << bit), len(values))
-            end = np.where(is_before(values[further - 1] - centres), further, end)
-        ends.append(end)
-    return ends
+    first = points[axes[0]].to_numpy()
+    order = np.argsort(first)
+    ranks, bounds = [], []
+    for axis in axes[1:]:
+        distinct, rank = np.unique(points[axis].to_numpy()[order], return_inverse=True)
+        ranks.append(rank)
+        bounds.append(np.stack(covered(axis, distinct)))
+    return _sum_in_boxes(ranks, points["n_points"].to_numpy()[order], *covered(axes[0], first[order]), bounds)
 
 
 def _sum_in_boxes(

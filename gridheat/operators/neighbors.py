@@ -1,12 +1,11 @@
 """Neighbourhoods on a sparse grid. A cell's *block* is itself and the cells at most one step away."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridheat.functions.geometry import cells_within, pack_indices
+from gridheat.functions.geometry import cells_within_sql, packed_key_sql
 from gridheat.grid import MONTH_GRID, Axis, Grid
 from gridheat.operators.cube import in_grid
 
@@ -42,12 +41,11 @@ def block_size(grid: Grid = MONTH_GRID, reach: int = 1) -> Column:
 
     In three dimensions a block has 27 inside the grid, 18 on a face, 12 on an edge and 8 at a corner.
     """
-    return math.prod(
-        F.lit(min(2 * reach + 1, axis.size))
-        if axis.wraps
-        else cells_within(F.col(name), axis.low, axis.high, reach)
+    spans = [
+        str(min(2 * reach + 1, axis.size)) if axis.wraps else cells_within_sql(name, axis.low, axis.high, reach)
         for name, axis in grid.axes.items()
-    )
+    ]
+    return F.expr(" * ".join(spans))
 
 
 def steps_apart(grid: Grid) -> Column:
@@ -88,14 +86,13 @@ def _pairs_by_tile(cells: DataFrame, grid: Grid, by: Sequence[str], reach: int)
     That shuffles 3.4 copies of a cell on average for a three-dimensional block, where sending it to each
     neighbour would take 27. A tile has a fixed number of cells, so no key can be hot.
     """
-    home = pack_indices(*(F.shiftright(name, _TILE_BITS) for name in grid.axes))
+    home = F.expr(packed_key_sql(*(f"shiftright({name}, {_TILE_BITS})" for name in grid.axes)))
     visitors = cells
     for name, axis in grid.axes.items():
         visitors = visitors.selectExpr("*", f"explode({_tiles_in_reach(name, axis, reach)}) AS _tile_{name}")
-    visitors = visitors.select(
-        pack_indices(*(f"_tile_{name}" for name in grid.axes)).alias("_tile"),
-        *by,
-        *(F.expr(f"`{name}` AS `neighbor_{name}`") for name in cells.columns if name not in by),
+    visitors = visitors.selectExpr(
+        packed_key_sql(*(f"_tile_{name}" for name in grid.axes)) + " AS _tile",
+        *(f"`{name}`" if name in by else f"`{name}` AS `neighbor_{name}`" for name in cells.columns),
     )
     pairs = cells.withColumn("_tile", home).join(visitors.hint("merge"), ["_tile", *by])
     return pairs.where(steps_apart(grid) <= reach)

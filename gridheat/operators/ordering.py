@@ -1,7 +1,7 @@
 """Top lists, positions and running aggregates that never sort a whole table in one task."""
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,18 +60,12 @@ def running_minimum(
     return _running(rows, order, minimums, by, F.min, F.least)
 
 
-def split_in_order(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
-    """Up to `count` consecutive slices of similar size, by a number or time column without nulls."""
-    shares = [index / count for index in range(1, count)]
-    if not shares:
-        return [rows]
-    quantiles = rows.agg(F.percentile_approx(column, shares, 100).cast("array<string>")).first()[0]
-    if not quantiles:
-        return [rows]
-    value = F.col(column)
-    cuts = [F.lit(cut).cast(rows.schema[column].dataType) for cut in dict.fromkeys(quantiles)]
-    inner = [(value > low) & (value <= high) for low, high in pairwise(cuts)]
-    return [rows.where(within) for within in (value <= cuts[0], *inner, value > cuts[-1])]
+def slice_number(rows: DataFrame, column: str, count: int) -> Column:
+    """Which of `count` consecutive slices of similar size a row is in, by a number or time without nulls."""
+    shares = [index / count for index in range(1, count + 1)]
+    ends = rows.agg(F.percentile_approx(column, shares, 100).cast("array<string>")).first()[0] or []
+    cuts = [F.lit(end).cast(rows.schema[column].dataType) for end in ends[:-1]]
+    return sum(((F.col(column) > cut).cast("int") for cut in cuts), F.lit(0))
 
 
 def _running(

@@ -7,7 +7,7 @@ names the value, `skip` drops the row, and `keep` leaves nulls in the typed colu
 from collections.abc import Sequence
 from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridheat.functions import text
@@ -25,7 +25,7 @@ def parse_points(
     into: Sequence[str] = ("lon", "lat"),
 ) -> DataFrame:
     """Add the two coordinates of point text like `(-73.91,40.65)`."""
-    parsed = _with_numbers(rows, text.strip_parens(column), into)
+    parsed = _with_numbers(rows, text.strip_parens_sql(f"`{column}`"), into)
     return _settle(parsed, {column: into}, on_malformed)
 
 
@@ -33,7 +33,7 @@ def parse_times(
     rows: DataFrame, on_malformed: OnMalformed = "fail", column: str = "pickup_time"
 ) -> DataFrame:
     """Add `pickup_ts` from time text like `2010-03-07 13:05:00`."""
-    parsed = rows.withColumn("pickup_ts", text.parse_time(F.col(column)))
+    parsed = rows.withColumn("pickup_ts", F.expr(text.parse_time_sql(f"`{column}`")))
     return _settle(parsed, {column: ["pickup_ts"]}, on_malformed)
 
 
@@ -44,8 +44,8 @@ def parse_pickups(
     time: str = "pickup_time",
 ) -> DataFrame:
     """Add `lon`, `lat` and `pickup_ts` from a point column and a time column."""
-    parsed = _with_numbers(trips, text.strip_parens(point), ["lon", "lat"])
-    parsed = parsed.withColumn("pickup_ts", text.parse_time(F.col(time)))
+    parsed = _with_numbers(trips, text.strip_parens_sql(f"`{point}`"), ["lon", "lat"])
+    parsed = parsed.withColumn("pickup_ts", F.expr(text.parse_time_sql(f"`{time}`")))
     return _settle(parsed, {point: ["lon", "lat"], time: ["pickup_ts"]}, on_malformed)
 
 
@@ -53,7 +53,7 @@ def parse_rectangles(
     rows: DataFrame, on_malformed: OnMalformed = "fail", column: str = "rectangle"
 ) -> DataFrame:
     """Add the bounds of rectangle text `x1,y1,x2,y2` as they stand, without reordering corners."""
-    return _settle(_with_numbers(rows, F.col(column), BOUNDS), {column: BOUNDS}, on_malformed)
+    return _settle(_with_numbers(rows, f"`{column}`", BOUNDS), {column: BOUNDS}, on_malformed)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -64,11 +64,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("raw_line")
     time_field, point_field = (TRIP_FIELDS.index(name) + 1 for name in ("pickup_time", "pickup_point"))
-    fields = lines.where(F.trim(line) != "").withColumns(
-        {
-            "_time": text.unquote(text.line_field(line, time_field)),
-            "_point": text.unquote(text.line_field(line, point_field)),
-        }
+    quoted = {"_time": text.line_field(line, time_field), "_point": text.line_field(line, point_field)}
+    fields = (
+        lines.where(F.trim(line) != "")
+        .withColumns(quoted)
+        .withColumns({name: text.unquote(F.col(name)) for name in quoted})
     )
     without_point = F.when(text.has_fields(line, point_field), "bad_point").otherwise("short_line")
     status = F.when(F.isnull("lon"), without_point).when(F.isnull("pickup_ts"), "bad_time").otherwise("ok")
@@ -77,12 +77,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(*lines.columns, "status", *map(F.expr, pickup))
 
 
-def _with_numbers(rows: DataFrame, source: Column, names: Sequence[str]) -> DataFrame:
-    split = rows.withColumn("_text", source).withColumn(
-        "_numbers", text.leading_numbers(F.col("_text"), len(names))
-    )
-    finite = text.all_finite("_numbers")
-    values = {name: F.when(finite, F.get("_numbers", index)) for index, name in enumerate(names)}
+def _with_numbers(rows: DataFrame, text_sql: str, names: Sequence[str]) -> DataFrame:
+    numbers = text.leading_numbers_sql("_text", len(names))
+    split = rows.selectExpr("*", f"{text_sql} AS _text").selectExpr("*", f"{numbers} AS _numbers")
+    finite = text.all_finite_sql("_numbers")
+    values = {name: F.expr(f"if({finite}, _numbers[{index}], NULL)") for index, name in enumerate(names)}
     return split.withColumns(values).drop("_text", "_numbers")
 
 

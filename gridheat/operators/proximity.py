@@ -1,19 +1,21 @@
 """Counting pairs of pickups that are close together, without listing the pairs."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridheat import settings
 from gridheat.functions.clock import wall_seconds
-from gridheat.operators.kernels import count_pairs_in_disc, sum_within_reach
-from gridheat.operators.reuse import evaluate_once
-from gridheat.operators.skew import balanced_join, salted_join, spread_evenly, total_bytes
+from gridheat.functions.geometry import packed_key_sql
+from gridheat.operators.kernels import count_pairs_in_disc, count_within_reach
+from gridheat.operators.range_counting import count_in_buckets
+from gridheat.operators.skew import balanced_join, spread_evenly, total_bytes
 from gridheat.sources.folders import checkpoint
 
-_EVENT = ["lon", "lat", "second"]
-# A bucket is this many reaches long on every axis, so an event looks into 3.4 buckets on average.
+# A bucket is this many reaches long on every axis, so a pickup is within reach of 3.4 on average.
 _BUCKET_REACHES = 4
 
 # With this many cells to a radius, moving two points to their cells' centres changes their distance
@@ -22,39 +24,29 @@ _CELLS_PER_RADIUS = 15
 _PATCH_BITS = 9
 
 
-def count_companions(
-    pickups: DataFrame,
-    degrees: float = 0.001,
-    seconds: int = 300,
-    crowded: int = 1000,
-    chunk_rows: int = 100_000,
-) -> DataFrame:
-    """Add `n_companions`: how many other rows lie within `degrees` on both axes and within `seconds`.
+def count_companions(pickups: DataFrame, degrees: float = 0.001, seconds: int = 300) -> DataFrame:
+    """Add to distinct rows `n_companions`: the others within `degrees` on both axes and within `seconds`.
 
-    Rows at one place and time become one weighted event, and events are put in space-time buckets. In
-    a bucket with at most `crowded` events, a join compares them directly. A larger one is cut into
-    chunks of about `chunk_rows`, which are searched by range counting. Both ways are exact.
+    Every pickup lives in one space-time bucket and visits those that it is within reach of. In a quiet
+    bucket a join compares residents with visitors. In a crowded one, visitors at the same place and
+    time are merged, and are then counted by range counting without forming pairs. Both ways are exact.
     """
-    reaches = dict(zip(_EVENT, (degrees, degrees, seconds)))
-    rows = checkpoint(pickups.withColumn("second", wall_seconds(F.col("pickup_ts"))))
-    events = evaluate_once(rows.groupBy(*_EVENT).agg(F.count("*").alias("weight")))
-    residents, visitors = _bucket_events(events, reaches)
-
-    sizes = residents.groupBy("bucket").count().where(F.col("count") > crowded)
-    crowds = checkpoint(sizes.select("bucket", F.ceil(F.col("count") / chunk_rows).alias("chunks")))
+    reaches = {"lon": degrees, "lat": degrees, "_second": seconds}
+    places = {axis: f"{axis} / {_BUCKET_REACHES * reach}D" for axis, reach in reaches.items()}
+    rows = checkpoint(pickups.withColumn("_second", wall_seconds(F.col("pickup_ts"))))
+    residents = rows.withColumn("_bucket", F.expr(packed_key_sql(*(f"floor({place})" for place in places.values()))))
+    visitors = _visit_buckets(rows, places)
+
+    sizes = residents.groupBy("_bucket").agg(F.count("*").alias("_crowd"))
+    crowds = checkpoint(sizes.where(F.col("_crowd") > settings.max_partners(pickups.sparkSession)))
     crowd_bytes = crowds.agg(total_bytes(crowds)).first()[0]
     if crowd_bytes == 0:
-        found = _weights_by_join(visitors, residents, reaches)
+        counted = _count_by_join(residents, visitors, reaches)
     else:
-        residents, visitors = (
-            balanced_join(side, crowds, ["bucket"], _EVENT, "left", crowd_bytes) for side in (residents, visitors)
-        )
-        is_crowd = F.isnotnull("chunks")
-        sparse = _weights_by_join(visitors.where(~is_crowd), residents.where(~is_crowd), reaches)
-        dense = _weights_by_range_counting(visitors.where(is_crowd), residents.where(is_crowd), reaches, chunk_rows)
-        found = sparse.union(dense)
-    companions = found.groupBy(*_EVENT).agg((F.sum("weight") - 1).alias("n_companions"))
-    return salted_join(rows, checkpoint(companions), _EVENT, pickups.columns).select(*pickups.columns, "n_companions")
+        sides = [balanced_join(side, crowds, ["_bucket"], rows.columns, "left", crowd_bytes) for side in (residents, visitors)]
+        quiet, crowded = ([side.where(f"_crowd IS {test}").drop("_crowd") for side in sides] for test in ("NULL", "NOT NULL"))
+        counted = _count_by_join(*quiet, reaches).union(_count_by_ranges(*crowded, reaches))
+    return counted.selectExpr(*pickups.columns, "_count - 1 AS n_companions")
 
 
 def pair_distance_curve(points: DataFrame, radii_milli: Sequence[int] = (2, 5, 10, 20, 50, 100)) -> DataFrame:
@@ -92,54 +84,25 @@ def pair_distance_curve(points: DataFrame, radii_milli: Sequence[int] = (2, 5, 1
     )
 
 
-def _bucket_events(events: DataFrame, reaches: dict[str, float]) -> tuple[DataFrame, DataFrame]:
-    """Each event in its own `bucket`, and each event in every bucket that its reach extends to."""
-    visitors, home = events.drop("weight"), []
+def _visit_buckets(rows: DataFrame, places: dict[str, str]) -> DataFrame:
+    """Each row once for every `_bucket` that it is within reach of, given its place in bucket lengths."""
     # The margin is a hair over one reach, so that rounding never hides a bucket.
     margin = 1.001 / _BUCKET_REACHES
-    for axis, reach in reaches.items():
-        place = F.col(axis) / float(_BUCKET_REACHES * reach)
-        home.append(F.floor(place))
-        buckets = F.sequence(F.floor(place - margin), F.floor(place + margin))
-        visitors = visitors.withColumn(f"_{axis}", F.explode(buckets))
-    visited = F.xxhash64(*(f"_{axis}" for axis in reaches))
-    return events.withColumn("bucket", F.xxhash64(*home)), visitors.select(*_EVENT, visited.alias("bucket"))
-
-
-def _weights_by_join(visitors: DataFrame, residents: DataFrame, reaches: dict[str, float]) -> DataFrame:
-    """A row with the `weight` of each resident that a visitor of its bucket can reach."""
-    others = residents.selectExpr("bucket", "weight", *(f"{axis} AS other_{axis}" for axis in _EVENT))
-    pairs = visitors.join(others.hint("merge"), "bucket")
-    for axis, reach in reaches.items():
-        pairs = pairs.where(F.expr(f"abs({axis} - other_{axis})") <= reach)
-    return pairs.select(*_EVENT, "weight")
-
-
-def _weights_by_range_counting(
-    visitors: DataFrame, residents: DataFrame, reaches: dict[str, float], chunk_rows: int
-) -> DataFrame:
-    """A row with the `weight` that a visitor can reach in each chunk of its bucket's residents."""
-    queues = checkpoint(visitors.groupBy("bucket").agg(F.ceil(F.count("*") / (4 * chunk_rows)).alias("queues")))
-    size = queues.agg(total_bytes(queues)).first()[0]
-    dealt = f"xxhash64({', '.join(_EVENT)})"
-    visitors = balanced_join(visitors, queues, ["bucket"], _EVENT, lookup_bytes=size).selectExpr(
-        "bucket", *_EVENT, "0L AS weight", f"pmod({dealt}, queues) AS queue", "explode(sequence(0, chunks - 1)) AS chunk"
-    )
-    residents = balanced_join(residents, queues, ["bucket"], _EVENT, lookup_bytes=size).selectExpr(
-        "bucket", *_EVENT, "weight", "explode(sequence(0, queues - 1)) AS queue", f"pmod({dealt}, chunks) AS chunk"
-    )
+    visits = rows
+    for axis, place in places.items():
+        buckets = f"sequence(floor({place} - {margin}), floor({place} + {margin}))"
+        visits = visits.selectExpr("*", f"explode({buckets}) AS _bucket_{axis}")
+    return visits.selectExpr(*rows.columns, packed_key_sql(*(f"_bucket_{axis}" for axis in places)) + " AS _bucket")
+
+
+def _count_by_join(residents: DataFrame, visitors: DataFrame, reaches: dict[str, float]) -> DataFrame:
+    others = visitors.selectExpr("_bucket", *(f"{axis} AS _other_{axis}" for axis in reaches))
+    in_reach = " AND ".join(f"abs({axis} - _other_{axis}) <= {reach}D" for axis, reach in reaches.items())
+    pairs = residents.join(others.hint("merge"), "_bucket").where(in_reach)
+    return pairs.groupBy(*residents.columns).agg(F.count("*").alias("_count"))
+
 
-    def search(group: pa.Table) -> pa.Table:
-        is_visitor = group["weight"].to_numpy() == 0
-        asking, sources = group.filter(is_visitor).select(list(reaches)), group.filter(~is_visitor)
-        weights = sum_within_reach(
-            [sources[axis].to_numpy() for axis in reaches],
-            sources["weight"].to_numpy(),
-            [asking[axis].to_numpy() for axis in reaches],
-            list(reaches.values()),
-        )
-        return asking.append_column("weight", [weights])
-
-    task = ["bucket", "queue", "chunk"]
-    groups = spread_evenly(visitors.unionByName(residents), *task).groupBy(*task)
-    return groups.applyInArrow(search, "lon double, lat double, second bigint, weight bigint")
+def _count_by_ranges(residents: DataFrame, visitors: DataFrame, reaches: dict[str, float]) -> DataFrame:
+    events = visitors.groupBy("_bucket", *reaches).agg(F.count("*").alias("n_points"))
+    partial_counts = count_in_buckets(residents, events, "_bucket", partial(count_within_reach, reaches))
+    return partial_counts.groupBy(*residents.columns).agg(F.sum("_count").alias("_count"))

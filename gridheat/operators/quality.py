@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridheat.functions.bitsets import bit_sql, word_sql
 from gridheat.functions.clock import month_start
 from gridheat.functions.geometry import BOUNDS
 from gridheat.grid import CITY_MAP, Grid
@@ -30,9 +31,9 @@ def audit_trips(trips: DataFrame, grid: Grid = CITY_MAP) -> DataFrame:
     totals = [F.sum(name).alias(name) for name in (*tallies, "n_trips")]
     first_bad = F.min("first_bad_trip").alias("first_bad_trip")
     # Distinct ids are counted as bits, 64 consecutive ids to a row, which shrinks the shuffle as much.
-    words = flagged.groupBy("source_file", "month", F.shiftright("trip_id", 6)).agg(
+    words = flagged.groupBy("source_file", "month", F.expr(word_sql("trip_id"))).agg(
         *(F.expr(f"count_if({test}) AS {name}") for name, test in tallies.items()),
-        F.expr("bit_count(bit_or(shiftleft(1L, int(trip_id & 63)))) AS n_trips"),
+        F.expr(f"bit_count(bit_or({bit_sql('trip_id')})) AS n_trips"),
         F.expr("min(if(lon IS NULL OR pickup_ts IS NULL, trip_id, NULL)) AS first_bad_trip"),
     )
     months = words.groupBy("source_file", "month").agg(*totals, first_bad)

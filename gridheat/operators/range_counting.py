@@ -1,0 +1,53 @@
+"""Counting within buckets that are too crowded to compare everything in them with everything else."""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from gridheat import settings
+from gridheat.operators.skew import balanced_join, spread_evenly, total_bytes
+from gridheat.sources.folders import checkpoint
+
+
+def count_in_buckets(
+    questions: DataFrame, sources: DataFrame, bucket: str, count: Callable[[pa.Table, pa.Table], np.ndarray]
+) -> DataFrame:
+    """Answer each question from the sources in its bucket, with `count(questions, sources)` run in tasks.
+
+    A large bucket's sources are cut into chunks and its questions into queues, and every task gets one
+    of each, so tasks are bounded whatever a bucket holds. A question comes back once for each chunk in
+    which it finds anything, with a partial `_count` for the caller to add up. Rows should be distinct.
+    """
+    # A row costs about ten times as much here as in a join.
+    limit = max(1, settings.rows_per_task(questions.sparkSession) // 10)
+    sides = questions.select(bucket, F.lit(True).alias("asks")).union(sources.select(bucket, F.lit(False)))
+    cuts = checkpoint(
+        sides.groupBy(bucket)
+        .agg(F.expr(f"ceil(count_if(asks) / {limit}) AS _queues"), F.expr(f"ceil(count_if(NOT asks) / {limit}) AS _chunks"))
+        .where("_queues > 0 AND _chunks > 0")
+    )
+    size = cuts.agg(total_bytes(cuts)).first()[0]
+    task = [bucket, "_queue", "_chunk"]
+
+    def deal(side: DataFrame, into: str, copy_to: str) -> DataFrame:
+        """Put each row into one part of its own side, and send it to every part of the other."""
+        dealt = balanced_join(side, cuts, [bucket], side.columns, lookup_bytes=size).selectExpr(
+            *side.columns,
+            f"pmod(xxhash64({', '.join(side.columns)}), {into}s) AS {into}",
+            f"explode(sequence(0, {copy_to}s - 1)) AS {copy_to}",
+        )
+        # Both sides may stem from one table; `toDF` gives their columns identities of their own.
+        return spread_evenly(dealt.toDF(*dealt.columns), *task)
+
+    columns = questions.columns
+
+    def answer(queue: pa.Table, chunk: pa.Table) -> pa.Table:
+        return queue.select(columns).append_column("_count", pa.array(count(queue, chunk), pa.int64()))
+
+    queues, chunks = deal(questions, "_queue", "_chunk"), deal(sources, "_chunk", "_queue")
+    schema = StructType([*questions.schema, StructField("_count", LongType())])
+    return queues.groupBy(*task).cogroup(chunks.groupBy(*task)).applyInArrow(answer, schema).where("_count > 0")

@@ -6,7 +6,7 @@ from itertools import pairwise, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridheat.functions.statistics import gi_star, mean_and_sd, ratio_or_zero
+from gridheat.functions.statistics import gi_star_sql, mean_and_sd, ratio_or_zero
 from gridheat.grid import MONTH_GRID, Grid
 from gridheat.operators.cube import all_cells, count_by_cell, place_in_grid
 from gridheat.operators.neighbors import (
@@ -65,9 +65,9 @@ def score_all_cells(
 
 def score_without_boundary_correction(cube: DataFrame, grid: Grid = MONTH_GRID) -> DataFrame:
     """Add a Gi* `score` that takes every block for a full one, even where the grid ends."""
-    full_block = F.lit(3 ** len(grid.axes))
+    full_block = str(3 ** len(grid.axes))
     blocks = with_moments(with_block_totals(cube, grid), cube, grid)
-    return blocks.withColumn("score", _gi_star("block_points", full_block, grid))
+    return blocks.withColumn("score", F.expr(gi_star_sql("block_points", full_block, grid.n_cells)))
 
 
 def score_plainly(cube: DataFrame, grid: Grid = MONTH_GRID) -> DataFrame:
@@ -89,11 +89,13 @@ def score_with_decay(
     )
     within = [F.lit(0), *(block_size(grid, distance) for distance in range(reach + 1))]
     rings = [outer - inner for inner, outer in pairwise(within)]
-    weight_sum = sum(weight * ring for weight, ring in zip(weights, rings))
-    square_sum = sum(weight**2 * ring for weight, ring in zip(weights, rings))
-    totals = aggregate_neighbors(cube, grid, [total.alias("weighted_points")], reach=reach)
-    score = _gi_star("weighted_points", weight_sum, grid, square_sum)
-    return with_moments(totals, cube, grid).withColumn("score", score)
+    sums = {
+        "_weights": sum(weight * ring for weight, ring in zip(weights, rings)),
+        "_squares": sum(weight**2 * ring for weight, ring in zip(weights, rings)),
+    }
+    totals = aggregate_neighbors(cube, grid, [total.alias("weighted_points")], reach=reach).withColumns(sums)
+    score = F.expr(gi_star_sql("weighted_points", "_weights", grid.n_cells, "_squares"))
+    return with_moments(totals, cube, grid).withColumn("score", score).drop(*sums)
 
 
 def rank_cells(cube: DataFrame, grid: Grid = MONTH_GRID) -> DataFrame:
@@ -173,8 +175,4 @@ def ranking_agreement(
 
 def _score_blocks(blocks: DataFrame, cube: DataFrame, grid: Grid, by: Sequence[str]) -> DataFrame:
     sized = with_moments(blocks.withColumn("block_cells", block_size(grid)), cube, grid, by)
-    return sized.withColumn("score", _gi_star("block_points", F.col("block_cells"), grid))
-
-
-def _gi_star(total: str, weights: Column, grid: Grid, squared_weights: Column | None = None) -> Column:
-    return gi_star(F.col(total), weights, F.col("mean"), F.col("sd"), grid.n_cells, squared_weights)
+    return sized.withColumn("score", F.expr(gi_star_sql("block_points", "block_cells", grid.n_cells)))

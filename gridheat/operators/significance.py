@@ -1,6 +1,6 @@
 """How likely a cell's score is to be chance: by the normal distribution, or by random permutation."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridheat.functions.statistics import two_sided_tail
@@ -9,6 +9,7 @@ from gridheat.operators.cube import cell_number
 from gridheat.operators.neighbors import block_size, with_block_totals
 from gridheat.operators.ordering import running_minimum, with_position
 from gridheat.operators.reuse import evaluate_once
+from gridheat.sources.folders import checkpoint
 
 _SMALLEST_P = 1e-15
 
@@ -31,33 +32,41 @@ def permutation_test(cube: DataFrame, grid: Grid = MONTH_GRID, draws: int = 9999
     """Add `block_points` and its `p_value`: the chance of as many if the neighbours were random grid cells.
 
     All cells share one set of random neighbourhoods, so the cost is cells plus draws rather than cells
-    times draws. A draw may include the cell under test, which moves p by less than 27 / `n_cells`.
+    times draws. Each cell disregards the few draws that it is itself part of.
     """
-    blocks = evaluate_once(
-        with_block_totals(cube, grid).withColumns(
-            {"others": block_size(grid) - 1, "total": F.expr("block_points - n_points")}
-        )
+    observed = {"cell": cell_number(grid), "others": block_size(grid) - 1, "total": F.expr("block_points - n_points")}
+    blocks = checkpoint(with_block_totals(cube, grid).withColumns(observed))
+    # `totals[i]` is the count of a draw's first i + 1 cells, so one draw serves blocks of every size.
+    in_draw = Window.partitionBy("draw").orderBy("slot")
+    whole_draw = in_draw.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    drawn = evaluate_once(
+        _draw_cells(cube.sparkSession, grid, draws, seed)
+        .join(blocks.select("n_points", *observed), "cell", "left")
+        .withColumn("so_far", F.sum(F.expr("coalesce(n_points, 0)")).over(in_draw))
     )
-    # Observed and drawn totals go into one histogram, which is summed from its high end.
-    totals = _random_neighborhoods(cube, grid, draws, seed).selectExpr("others", "total", "1 AS drawn")
+    own_draws = (
+        drawn.withColumn("totals", F.collect_list("so_far").over(whole_draw))
+        .where("slot < others")
+        .groupBy("cell")
+        .agg(F.count("*").alias("own_draws"), F.expr("count_if(totals[others - 1] >= total) AS own_hits"))
+    )
+    # Drawn and observed totals go into one histogram, which is summed from its high end.
+    totals = drawn.selectExpr("slot + 1 AS others", "so_far AS total", "1 AS draws")
     histogram = totals.union(blocks.selectExpr("others", "total", "0")).groupBy("others", "total")
-    at_least = F.sum(F.sum("drawn")).over(Window.partitionBy("others").orderBy(F.desc("total")))
-    p_value = F.when(F.col("others") == 0, 1.0).otherwise((at_least + 1) / (draws + 1))
-    tails = histogram.agg(p_value.alias("p_value"))
-    return blocks.join(tails, ["others", "total"]).select(*cube.columns, "block_points", "p_value")
+    from_the_top = Window.partitionBy("others").orderBy(F.desc("total"))
+    tails = histogram.agg(F.sum(F.sum("draws")).over(from_the_top).alias("hits"))
+
+    tested = blocks.join(tails, ["others", "total"]).join(own_draws, "cell", "left").fillna(0, ["own_draws", "own_hits"])
+    p_value = f"if(others = 0, 1D, (1 + hits - own_hits) / (1 + {draws} - own_draws))"
+    return tested.selectExpr(*cube.columns, "block_points", f"{p_value} AS p_value")
 
 
-def _random_neighborhoods(cube: DataFrame, grid: Grid, draws: int, seed: int) -> DataFrame:
-    """For each draw and each number of `others`, the `total` count of so many different random cells."""
+def _draw_cells(spark: SparkSession, grid: Grid, draws: int, seed: int) -> DataFrame:
+    """For each `draw`, as many different random cells as a block has around its centre, one per `slot`."""
     wanted = min(3 ** len(grid.axes), grid.n_cells) - 1
     # Repeats are dropped from a longer run of picks. The smaller the grid, the more of them there are.
     tries = 2 * wanted + 16 if grid.n_cells > 1000 else 1000
     picks = f"transform(sequence(1, {tries}), try -> pmod(xxhash64({seed}, id, try), {grid.n_cells}))"
-    slots = cube.sparkSession.range(draws).selectExpr(
+    return spark.range(draws).selectExpr(
         "id AS draw", f"posexplode(slice(array_distinct({picks}), 1, {wanted})) AS (slot, cell)"
     )
-    counts = cube.select(cell_number(grid).alias("cell"), "n_points")
-    so_far = F.sum("n_points").over(Window.partitionBy("draw").orderBy("slot"))
-    return slots.join(counts, "cell", "left").select(
-        F.expr("slot + 1 AS others"), F.coalesce(so_far, F.lit(0)).alias("total")
-    )

@@ -5,19 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gridheat.functions.geometry import BOUNDS, contains, is_upright, squared_gap
+from gridheat.functions.geometry import BOUNDS, contains, is_upright, tile_scale_sql
+from gridheat.operators.skew import balanced_join
 from gridheat.operators.spatial_join import TiledRectangles, count_by_position, join_points
-from gridheat.operators.zones import hot_zones
+from gridheat.operators.tiles import TILE, TileIndex, list_on_subtiles, list_on_tiles, split_by_crowding
 from gridheat.sources.folders import checkpoint
 from gridheat.sources.tables import local_table
 
 # As many sites as there are bits in a positive bigint.
 _SHORTLIST = 63
-
-
-def hot_sites(points: DataFrame, sites: DataFrame) -> DataFrame:
-    """`hot_zones` for many rectangles. Equal positions are joined as one, since many sites may hold each."""
-    return hot_zones(count_by_position(points), sites, weight="n_points")
+# Crowded tiles are divided at most this often; each time their side shrinks eightfold.
+_MAX_REFINEMENTS = 3
 
 
 def site_overlaps(sites: DataFrame) -> DataFrame:
@@ -47,19 +45,18 @@ def nearest_sites(points: DataFrame, sites: DataFrame, max_distance: float = 0.0
     Ties go to the smallest id. The distance is in degrees, and 0 inside the site.
     """
     # The search box is a little wider than the reach, so that the exact test alone decides.
-    margin = 1.001 * max_distance
-    search_boxes = _distinct_sites(sites).select(
-        "site_id",
-        *(F.col(name).alias(f"site_{name}") for name in BOUNDS),
-        *((F.col(name) + sign * margin).alias(name) for name, sign in zip(BOUNDS, (-1, -1, 1, 1))),
-    )
-    candidates = (
-        join_points(points.distinct(), search_boxes)
-        .withColumns({name: F.col(f"site_{name}") for name in BOUNDS})
-        .withColumn("gap", squared_gap())
+    search_box = [f"({bound} {sign} {1.001 * max_distance}D)" for bound, sign in zip(BOUNDS, "--++")]
+    listings = list_on_tiles(_distinct_sites(sites), search_box)
+    index = TileIndex(listings)
+    if index.is_crowded:
+        index = TileIndex(_thin_out(listings))
+    nearest = (
+        index.look_up(points.distinct())
+        .withColumn("gap", F.expr(_squared_gap_sql("lon", "lat", "lon", "lat")))
         .where(F.col("gap") <= max_distance**2)
+        .groupBy(*points.columns)
+        .agg(F.expr("min(struct(gap, site_id)) AS best"))
     )
-    nearest = candidates.groupBy(*points.columns).agg(F.expr("min(struct(gap, site_id)) AS best"))
     return nearest.selectExpr(*points.columns, "best.site_id", "sqrt(best.gap) AS distance")
 
 
@@ -91,6 +88,41 @@ def greedy_cover(points: DataFrame, sites: DataFrame, count: int = 20) -> DataFr
     return local_table(points.sparkSession, chosen, schema)
 
 
+def _thin_out(listings: DataFrame) -> DataFrame:
+    """Listings without the sites that cannot be the nearest one to any point of a crowded tile.
+
+    A tile that is still crowded after that is divided, and its parts are thinned out in turn. This keeps
+    the candidates per point few, however densely the sites lie.
+    """
+    settled, crowded = split_by_crowding(listings)
+    for refinement in range(_MAX_REFINEMENTS + 1):
+        quiet, crowded = split_by_crowding(_contenders(list_on_subtiles(crowded) if refinement else crowded))
+        settled = settled.unionByName(quiet)
+        if crowded.isEmpty():
+            break
+    return settled.unionByName(crowded)
+
+
+def _contenders(listings: DataFrame) -> DataFrame:
+    """The sites of each tile whose best case is no worse than every site's worst case there."""
+    west, south, east, north = (
+        f"{edge} / {tile_scale_sql('_level')}" for edge in ("_column", "_row", "(_column + 1D)", "(_row + 1D)")
+    )
+    best_case = F.expr(f"struct({_squared_gap_sql(east, north, west, south)} AS gap, site_id)")
+    worst_case = F.expr(f"struct({_squared_gap_sql(west, south, east, north)} AS gap, site_id)")
+    bars = listings.groupBy(*TILE).agg(F.min(worst_case).alias("bar"))
+    bars = checkpoint(bars.selectExpr(*TILE, "bar.gap AS bar_gap", "bar.site_id AS bar_id"))
+    measured = balanced_join(listings, bars, TILE, spread_by=["site_id"])
+    contenders = measured.where(best_case <= F.expr("struct(bar_gap AS gap, bar_id AS site_id)"))
+    return checkpoint(contenders.select(*listings.columns))
+
+
+def _squared_gap_sql(to_x1: str, to_y1: str, to_x2: str, to_y2: str) -> str:
+    """The squared distance to the row's site, with each of its edges measured from the given coordinate."""
+    dx, dy = f"greatest(x1 - {to_x1}, 0D, {to_x2} - x2)", f"greatest(y1 - {to_y1}, 0D, {to_y2} - y2)"
+    return f"{dx} * {dx} + {dy} * {dy}"
+
+
 def _overlap_pieces(positions: DataFrame, shortlist: Sequence[Row]) -> list[Row]:
     """`n_points` by whether they are `uncovered` and by the bit mask of the shortlisted `sites` around them.
 

@@ -1,92 +1,116 @@
-"""Spatial range joins, expressed as equi-joins on tiles."""
+"""Spatial range joins between points and rectangles, and of rectangles with each other."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridheat.functions.geometry import contains, is_upright, pack_indices, tile_level, tiles_per_degree
-from gridheat.operators.reuse import evaluate_once
-from gridheat.operators.skew import balanced_join, spread_evenly, total_bytes
+from gridheat.functions.geometry import (
+    BOUNDS,
+    contains,
+    contains_sql,
+    is_upright,
+    packed_key_sql,
+    tile_level_sql,
+    tile_scale_sql,
+)
+from gridheat.operators.kernels import count_in_rectangles
+from gridheat.operators.range_counting import count_in_buckets
+from gridheat.operators.skew import balanced_join, salted_join, spread_evenly
+from gridheat.operators.tiles import TILE, TileIndex, list_on_tiles, split_by_crowding, tile_of_point_sql
+from gridheat.sources.folders import checkpoint
 
+_MAX_LIST_JOINS = 12
 
-class TiledRectangles:
-    """Rectangles laid on square tiles, ready to be joined with points or with each other.
 
-    Tiles come in nested levels, and each rectangle lies on the level where it touches at most five by
-    five of them. A kerb and a zone that spans the world therefore cost the same, and a point is only
-    tested against rectangles that are near it in relation to their own size.
+class TiledRectangles:
+    """Rectangles indexed by tile, for any number of joins. Inverted ones and null bounds match nothing.
 
-    Creating the object runs one job over the rectangles to find the levels in use and the size of the
-    tiled table. Joins broadcast that table if it is small, so that points are not shuffled at all.
-    Otherwise both sides are shuffled and crowded tiles are salted. Rectangles that are inverted or have
-    null bounds match nothing.
+    Creating the object runs one job over the rectangles.
     """
 
     def __init__(self, rectangles: DataFrame) -> None:
-        self._columns = rectangles.columns
-        self._rectangles = rectangles.where(is_upright()).withColumn("_level", tile_level())
-        self._tiled = _cover_with_tiles(self._rectangles).select(*self._columns, "_tile", "_level")
-        levels, self._bytes = self._tiled.agg(F.collect_set("_level"), total_bytes(self._tiled)).first()
-        self._levels = sorted(levels) or [0]
+        self._rectangles = rectangles.where(is_upright())
+        self._index = TileIndex(list_on_tiles(self._rectangles))
 
     def join_points(self, points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
         """One row for each point row and each rectangle row that contains it, with the columns of both.
 
         A point has one tile per level and a rectangle has one level, so no pair is found twice.
         """
-        return self._candidates(points, lon, lat, "inner").where(contains(lon=lon, lat=lat))
+        return self._index.look_up(points, lon, lat).where(contains(lon=lon, lat=lat))
+
+    def count_points(self, points: DataFrame, weight: str | None = None) -> DataFrame:
+        """Rectangle rows with partial counts `n_points`, which add up to the points that each contains.
+
+        `weight` names a column that says how many points a row stands for. On tiles that are crowded
+        with rectangles the counts come from range counting, so they take no pairs to find.
+        """
+        points = points.selectExpr("lon", "lat", f"{weight or '1L'} AS n_points")
+        columns = [*self._rectangles.columns, "n_points"]
+        if not self._index.is_crowded:
+            return self.join_points(points).select(*columns)
+        positions = checkpoint(points.groupBy("lon", "lat").agg(F.sum("n_points").alias("n_points")))
+        quiet, busy = map(TileIndex, split_by_crowding(self._index.listings.drop("_tile")))
+        paired = quiet.look_up(positions).where(contains())
+        counted = count_in_buckets(busy.listings.drop(*TILE), busy.locate(positions), "_tile", count_in_rectangles)
+        return paired.select(*columns).union(counted.withColumnRenamed("_count", "n_points").select(*columns))
 
     def with_first_match(
         self, points: DataFrame, order: Sequence[str], lon: str = "lon", lat: str = "lat"
     ) -> DataFrame:
-        """Add to distinct point rows `n_matches`, the number of rectangles that contain each, and `match`.
+        """Add to each point row `n_matches`, the number of rectangles that contain it, and `match`.
 
         `match` is the smallest struct of the `order` columns among those rectangles, or null.
         """
-        inside = contains(lon=lon, lat=lat)
-        return (
-            self._candidates(points, lon, lat, "left")
-            .groupBy(*points.columns)
-            .agg(F.min(F.when(inside, F.struct(*order))).alias("match"), F.count_if(inside).alias("n_matches"))
-        )
+        index = self._index
+        if index.is_small and not index.is_crowded and len(index.levels) <= _MAX_LIST_JOINS:
+            return self._match_from_lists(points, order, lon, lat)
+        pairs = self.join_points(points.select(lon, lat).distinct(), lon, lat)
+        matches = pairs.groupBy(lon, lat).agg(F.min(F.struct(*order)).alias("match"), F.count("*").alias("n_matches"))
+        return salted_join(points, checkpoint(matches), [lon, lat], points.columns, "left").fillna(0, ["n_matches"])
 
     def touching_pairs(self, key: str, by: Sequence[str] = ()) -> DataFrame:
         """One row for each unordered pair of a group's rectangles that share at least one point.
 
         `key` must be unique within a group. The second rectangle's columns get the prefix `other_`.
         """
-        renamed = {name: f"other_{name}" for name in self._columns if name not in by}
-        others = self._tiled.drop("_level").withColumnsRenamed(renamed)
-        # A pair meets on the level of its larger rectangle, where the smaller one covers few tiles too.
+        columns = self._rectangles.columns
+        renamed = {name: f"other_{name}" for name in columns if name not in by}
+        others = self._index.listings.drop(*TILE).withColumnsRenamed(renamed)
+        # A pair meets on the level of its larger rectangle, where the smaller one touches few tiles too.
         lifted = (
             spread_evenly(self._rectangles, key)
-            .withColumnRenamed("_level", "_own_level")
-            .withColumn("_level", F.explode(F.lit(self._levels)))
-            .where("_level >= _own_level")
-        )
-        candidates = balanced_join(
-            _cover_with_tiles(lifted), others, ["_tile", *by], spread_by=[key], lookup_bytes=self._bytes
+            .withColumn("_own_level", F.expr(tile_level_sql(BOUNDS)))
+            .withColumn("_other_level", F.explode(F.lit(self._index.levels)))
+            .where("_other_level >= _own_level")
         )
+        listed = list_on_tiles(lifted, level="_other_level").withColumn("_tile", F.expr(packed_key_sql(*TILE)))
         # Of all tiles that a pair shares, only the one with the overlap's lower left corner reports it.
+        scale = tile_scale_sql("_level")
         return (
-            candidates.where(f"_level > _own_level OR {key} < other_{key}")
+            balanced_join(listed, others, ["_tile", *by], [key], lookup_bytes=self._index.size)
+            .where(f"_level > _own_level OR {key} < other_{key}")
             .where("x1 <= other_x2 AND other_x1 <= x2 AND y1 <= other_y2 AND other_y1 <= y2")
-            .where("_column = floor(greatest(x1, other_x1) * _scale)")
-            .where("_row = floor(greatest(y1, other_y1) * _scale)")
-            .select(*self._columns, *renamed.values())
+            .where(f"_column = floor(greatest(x1, other_x1) * {scale})")
+            .where(f"_row = floor(greatest(y1, other_y1) * {scale})")
+            .select(*columns, *renamed.values())
         )
 
-    def _candidates(self, points: DataFrame, lon: str, lat: str, how: str) -> DataFrame:
-        """Each point with the rectangles on its tile of every level."""
-        levels = [F.lit(level) for level in self._levels]
-        scales = F.array(*(F.struct(level, tiles_per_degree(level)) for level in levels))
-        indices = [F.expr(f"floor({coordinate} * _scale)") for coordinate in (lon, lat)]
-        probes = points.select("*", F.inline(scales).alias("_level", "_scale")).select(
-            *points.columns, pack_indices("_level", *indices).alias("_tile")
-        )
-        tiled = self._tiled.drop("_level")
-        return balanced_join(probes, tiled, ["_tile"], [lon, lat], how, self._bytes).drop("_tile")
+    def _match_from_lists(self, points: DataFrame, order: Sequence[str], lon: str, lat: str) -> DataFrame:
+        """Fetch each level's rectangles as one short array per point, so that no rows need regrouping."""
+        boxes = F.sort_array(F.collect_list(F.struct(F.struct(*order).alias("match"), *BOUNDS)))
+        lists = F.broadcast(self._index.listings.groupBy("_tile").agg(boxes))
+        names = {level: f"_boxes_{level}" for level in self._index.levels}
+        fetched = points
+        for level, name in names.items():
+            on_tile = F.expr(f"{tile_of_point_sql(level, lon, lat)} = _tile_{level}")
+            fetched = fetched.join(lists.toDF(f"_tile_{level}", name), on_tile, "left")
+        inside = contains_sql([f"box.{bound}" for bound in BOUNDS], lon, lat)
+        found = fetched.withColumns({name: F.expr(f"filter({name}, box -> {inside})") for name in names.values()})
+        first = ", ".join(f"get({name}, 0).match" for name in names.values())
+        count = " + ".join(f"coalesce(array_size({name}), 0L)" for name in names.values())
+        return found.selectExpr(*points.columns, f"least({first}, NULL) AS match", f"{count} AS n_matches")
 
 
 def join_points(points: DataFrame, rectangles: DataFrame) -> DataFrame:
@@ -101,14 +125,4 @@ def filter_in_rectangle(points: DataFrame, bounds: Sequence[float]) -> DataFrame
 
 def count_by_position(points: DataFrame) -> DataFrame:
     """`n_points` per distinct `lon` and `lat`, so that a busy position is joined only once."""
-    return evaluate_once(points.groupBy("lon", "lat").agg(F.count("*").alias("n_points")))
-
-
-def _cover_with_tiles(rectangles: DataFrame) -> DataFrame:
-    """One row for each tile that a rectangle touches on its row's `_level`."""
-    return (
-        rectangles.withColumn("_scale", tiles_per_degree(F.col("_level")))
-        .selectExpr("*", "explode(sequence(floor(x1 * _scale), floor(x2 * _scale))) AS _column")
-        .selectExpr("*", "explode(sequence(floor(y1 * _scale), floor(y2 * _scale))) AS _row")
-        .withColumn("_tile", pack_indices("_level", "_column", "_row"))
-    )
+    return points.groupBy("lon", "lat").agg(F.count("*").alias("n_points"))

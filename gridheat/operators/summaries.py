@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridheat.operators.ordering import running_sums
 from gridheat.operators.reuse import evaluate_once
-from gridheat.operators.skew import balanced_join
+from gridheat.operators.skew import balanced_join, total_bytes
 from gridheat.operators.spatial_join import count_by_position
 from gridheat.sources.folders import checkpoint
 
-_BAND_BITS = 16
+_BAND_BITS = 8
 
 
 def sample_per_file(trips: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
@@ -20,24 +21,19 @@ def sample_per_file(trips: DataFrame, one_in: int = 10, seed: int = 0) -> DataFr
     find each file's cut-off: a histogram of the hashes locates it, and one narrow band is sorted.
     """
     ticket = F.xxhash64(F.lit(seed), "trip_id")
-    tickets = evaluate_once(trips.select("source_file", ticket.alias("ticket")).distinct())
-    banded = tickets.withColumn("band", F.shiftright("ticket", 64 - _BAND_BITS))
+    band = F.shiftright(ticket, 64 - _BAND_BITS)
+    tickets = trips.select("source_file", band.alias("band"), ticket.alias("ticket"))
     in_file = Window.partitionBy("source_file")
     quota = F.ceil(F.sum("count").over(in_file) / one_in)
     in_lower_bands = F.sum("count").over(in_file.orderBy("band")) - F.col("count")
-    last_bands = (
-        banded.groupBy("source_file", "band")
-        .count()
-        .withColumn("missing", quota - in_lower_bands)
-        .where("missing BETWEEN 1 AND count")
-    )
-    cutoffs = (
-        banded.join(last_bands, ["source_file", "band"])
-        .withColumn("place", F.row_number().over(Window.partitionBy("source_file", "band").orderBy("ticket")))
-        .where("place = missing")
-        .selectExpr("source_file", "ticket AS cutoff")
-    )
-    marked = balanced_join(trips, checkpoint(cutoffs), ["source_file"], spread_by=["trip_id"])
+    histogram = tickets.distinct().groupBy("source_file", "band").count()
+    last_bands = checkpoint(histogram.withColumn("missing", quota - in_lower_bands).where("missing BETWEEN 1 AND count"))
+    size, largest = last_bands.agg(total_bytes(last_bands), F.expr("coalesce(max(count), 0)")).first()
+
+    contested = balanced_join(tickets, last_bands, ["source_file", "band"], ["ticket"], lookup_bytes=size).distinct()
+    placed = running_sums(contested.withColumn("one", F.lit(1)), ["ticket"], {"place": "one"}, ["source_file"], largest)
+    cutoffs = placed.where("place = missing").selectExpr("source_file", "ticket AS cutoff")
+    marked = balanced_join(trips, cutoffs, ["source_file"], ["trip_id"], lookup_bytes=size)
     return marked.where(ticket <= F.col("cutoff")).select(*trips.columns).distinct()
 
 

@@ -7,8 +7,8 @@ from itertools import batched
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gridheat.functions.geometry import cells_within
-from gridheat.functions.statistics import gi_star, mean_and_sd
+from gridheat.functions.geometry import cells_within_sql
+from gridheat.functions.statistics import gi_star_sql, mean_and_sd
 from gridheat.grid import CITY_MAP, STUDY_PERIOD, Period
 from gridheat.operators.neighbors import with_block_totals
 from gridheat.operators.ordering import top_rows
@@ -64,13 +64,9 @@ def _sweep_once(pickups: DataFrame, some_specs: Sequence[Row], period: Period, c
             "n_cells", F.expr("(max_x + 1D - min_x) * (max_y + 1D - min_y) * (max_z + 1)")
         )
     )
-    moments = cube.join(extents, "grid_id").groupBy(*extents.columns).agg(*mean_and_sd("n_points", F.col("n_cells")))
-    block_cells = (
-        cells_within(F.col("x"), F.col("min_x"), F.col("max_x"))
-        * cells_within(F.col("y"), F.col("min_y"), F.col("max_y"))
-        * cells_within(F.col("z"), 0, F.col("max_z"))
-    )
-    score = gi_star(F.col("block_points"), block_cells, F.col("mean"), F.col("sd"), F.col("n_cells"))
+    moments = cube.join(extents, "grid_id").groupBy(*extents.columns).agg(*mean_and_sd("n_points", "n_cells"))
+    axes = [("x", "min_x", "max_x"), ("y", "min_y", "max_y"), ("z", 0, "max_z")]
+    score = F.expr(gi_star_sql("block_points", " * ".join(cells_within_sql(*axis) for axis in axes), "n_cells"))
     # Block totals depend on a grid's axes but not on its bounds, so one grid can stand in for all.
     blocks = with_block_totals(cube, CITY_MAP.over(hours), by=["grid_id"])
     scored = blocks.join(F.broadcast(moments), "grid_id").select("grid_id", *"xyz", score.alias("score"))

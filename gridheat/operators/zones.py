@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from gridheat.functions.clock import from_wall_seconds, wall_seconds
 from gridheat.functions.geometry import BOUNDS, area, is_upright
-from gridheat.functions.statistics import gi_star, mean_and_sd
+from gridheat.functions.statistics import gi_star_sql, mean_and_sd
 from gridheat.grid import MONTH_GRID, Grid
+from gridheat.operators.cube import add_counts
 from gridheat.operators.reuse import evaluate_once
 from gridheat.operators.spatial_join import TiledRectangles, count_by_position, join_points
 from gridheat.sources.folders import checkpoint
@@ -23,25 +24,23 @@ def distinct_rectangles(zones: DataFrame) -> DataFrame:
     return zones.groupBy("rectangle", *BOUNDS).agg(F.count("*").alias("copies"))
 
 
-def hot_zones(
-    points: DataFrame, zones: DataFrame, by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
+def hot_zones(points: DataFrame, zones: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The hot-zone analysis: `no_of_points` for each `rectangle` text that contains a point.
 
     A point counts in every zone that contains it, and a text that is listed twice gets twice the count.
-    `weight` names a column that says how many points a row stands for.
     """
-    pairs = join_points(points, distinct_rectangles(zones))
-    total = F.sum("copies") if weight is None else F.sum(F.col("copies") * F.col(weight))
-    return pairs.groupBy(*by, "rectangle").agg(total.alias("no_of_points"))
+    tiles = TiledRectangles(distinct_rectangles(zones))
+    hits = tiles.join_points(points.selectExpr(*by, "lon", "lat", "1 AS n_points")) if by else tiles.count_points(points)
+    return hits.groupBy(*by, "rectangle").agg(F.expr("sum(copies * n_points) AS no_of_points"))
 
 
 def with_point_counts(zones: DataFrame, points: DataFrame, weight: str | None = None) -> DataFrame:
-    """Add `n_points` to distinct zone rows; it is 0 for those that contain nothing."""
-    contribution = F.lit(1) if weight is None else F.col(weight)
-    hits = join_points(points.select("lon", "lat", contribution.alias("_points")), zones)
-    every_zone = hits.select(*zones.columns, "_points").union(zones.withColumn("_points", F.lit(0)))
-    return evaluate_once(every_zone.groupBy(*zones.columns).agg(F.sum("_points").alias("n_points")))
+    """Add `n_points` to distinct zone rows; it is 0 for those that contain nothing.
+
+    `weight` names a column that says how many points a row stands for.
+    """
+    every_zone = TiledRectangles(zones).count_points(points, weight).union(zones.withColumn("n_points", F.lit(0)))
+    return evaluate_once(add_counts(every_zone))
 
 
 def zone_density(points: DataFrame, zones: DataFrame) -> DataFrame:
@@ -62,11 +61,8 @@ def zone_density(points: DataFrame, zones: DataFrame) -> DataFrame:
 
 def smallest_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     """Add to each point row the `zone_id` of its smallest zone, or null, and its number of zones `n_zones`."""
-    distinct = points.groupBy(*points.columns).agg(F.count("*").alias("_copies"))
-    tagged = _by_area(zones).with_first_match(distinct, ["area", "zone_id"])
-    return tagged.selectExpr(
-        *points.columns, "match.zone_id", "n_matches AS n_zones", "explode(sequence(1, _copies)) AS _copy"
-    ).drop("_copy")
+    tagged = _by_area(zones).with_first_match(points, ["area", "zone_id"])
+    return tagged.selectExpr(*points.columns, "match.zone_id", "n_matches AS n_zones")
 
 
 def zone_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -75,11 +71,11 @@ def zone_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     `share` is the part of the trips from `from_zone`. Trips with an end in no zone are left out.
     """
     tiles = _by_area(zones)
-    routes = trips.groupBy("lon", "lat", "to_lon", "to_lat").agg(F.count("*").alias("n_trips"))
+    routes = trips.select("lon", "lat", "to_lon", "to_lat")
     for name, lon, lat in (("from_zone", "lon", "lat"), ("to_zone", "to_lon", "to_lat")):
-        matched = tiles.with_first_match(routes, ["area", "zone_id"], lon, lat).where("n_matches > 0")
+        matched = tiles.with_first_match(routes, ["area", "zone_id"], lon, lat)
         routes = matched.selectExpr(*routes.columns, f"match.zone_id AS {name}")
-    flows = evaluate_once(routes.groupBy("from_zone", "to_zone").agg(F.sum("n_trips").alias("n_trips")))
+    flows = evaluate_once(routes.groupBy("from_zone", "to_zone").agg(F.count("*").alias("n_trips"))).dropna()
     departures = flows.groupBy("from_zone").agg(F.sum("n_trips").alias("departures"))
     return flows.join(departures, "from_zone").selectExpr(*flows.columns, "n_trips / departures AS share")
 
@@ -138,27 +134,29 @@ def zone_peak_window(pickups: DataFrame, zones: DataFrame, seconds: int = 3600)
     """Each zone's busiest `seconds`: `window_start` (the earliest such pickup) and `peak_points`.
 
     Pickups are counted per second and cut into days, each of which also sees the start of the next.
-    No task holds more than a day of one zone, however busy the zone is.
+    No task holds more than a day's seconds of one zone, however busy the zone is.
     """
-    span = max(_SECONDS_PER_DAY, seconds)
     timed = pickups.select("lon", "lat", wall_seconds(F.col("pickup_ts")).alias("second"))
     counts = join_points(timed, zones.select("zone_id", *BOUNDS)).groupBy("zone_id", "second").count()
-    own_day = f"floor(second / {span})"
-    days = counts.selectExpr("*", f"explode(sequence(floor((second - {seconds - 1}) / {span}), {own_day})) AS day")
+    span = max(_SECONDS_PER_DAY, seconds)
+    own_day, earliest_day = f"floor(second / {span})", f"floor((second - {seconds - 1}) / {span})"
+    days = counts.selectExpr("*", f"explode(sequence({earliest_day}, {own_day})) AS day")
     # Two running totals take one step per row; a sliding frame would add up every window anew.
-    in_day = Window.partitionBy("zone_id", "day").orderBy("second")
+    in_day = Window.partitionBy(F.xxhash64("zone_id", "day"), "zone_id", "day").orderBy("second")
     to_end, before_start = (
         F.coalesce(F.sum("count").over(in_day.rangeBetween(Window.unboundedPreceding, last)), F.lit(0))
         for last in (seconds - 1, -1)
     )
     peaks = (
-        days.withColumn("points", to_end - before_start)
+        days.withColumn("held", to_end - before_start)
         .where(f"day = {own_day}")
+        .groupBy("zone_id", "held")
+        .agg(F.min("second").alias("second"), F.sum("count").alias("count"))
         .groupBy("zone_id")
-        .agg(F.expr("max(struct(points, -second AS earliness)) AS peak"), F.sum("count").alias("n_points"))
+        .agg(F.expr("max(struct(held, -second AS earliness)) AS peak"), F.sum("count").alias("n_points"))
     )
     start = from_wall_seconds(-F.col("peak.earliness"))
-    return peaks.select("zone_id", start.alias("window_start"), F.expr("peak.points AS peak_points"), "n_points")
+    return peaks.select("zone_id", start.alias("window_start"), F.expr("peak.held AS peak_points"), "n_points")
 
 
 def zone_position_counts(points: DataFrame, zones: DataFrame) -> DataFrame:
@@ -186,8 +184,8 @@ def zone_gi_star(points: DataFrame, zones: DataFrame) -> DataFrame:
         .groupBy(*key)
         .agg(F.expr("sum(own_points) AS n_points"), F.expr("count(*) AS n_neighbors"), F.expr("sum(points) AS total"))
     )
-    moments = units.groupBy("zone_file").agg(F.count("*").alias("n_units"), *mean_and_sd("n_points", F.count("*")))
-    score = gi_star(*map(F.col, ("total", "n_neighbors", "mean", "sd", "n_units")))
+    moments = units.groupBy("zone_file").agg(F.count("*").alias("n_units"), *mean_and_sd("n_points", "count(*)"))
+    score = F.expr(gi_star_sql("total", "n_neighbors", "n_units"))
     return blocks.join(moments, "zone_file").select(*key, "n_points", "n_neighbors", score.alias("score"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridheat.jobs import ingest
 from gridheat.jobs.incremental import DailyCube, RestatedTrips
 from gridheat.operators.corrections import restated_zone_counts
-from gridheat.operators.ordering import split_in_order
+from gridheat.operators.ordering import slice_number
 from gridheat.operators.quality import audit_trips, audit_zones
 from gridheat.plans.inputs import load_all_zones, load_points
 from gridheat.sources.folders import new_folder
@@ -28,10 +28,9 @@ def validate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw trip lines into a typed table and a quarantine, and return what both hold."""
-    folder = new_folder(spark, "ingest")
-    outputs = f"{folder}/pickups", f"{folder}/quarantine"
-    ingest.ingest_lines(read_table(spark, data_dir, "trip_lines"), *outputs)
-    return ingest.read_ingested(spark, *outputs)
+    output = new_folder(spark, "ingest")
+    ingest.ingest_lines(read_table(spark, data_dir, "trip_lines"), output)
+    return ingest.read_ingested(spark, output)
 
 
 def pickup_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +58,10 @@ def apply_trip_corrections(spark: SparkSession, data_dir: str, loads: int = 2) -
     """Store the distinct trips, apply the corrections in a few loads, and return the restated table."""
     table = RestatedTrips(spark, new_folder(spark, "restated-trips"))
     table.load_trips(read_table(spark, data_dir, "trips"))
-    for load in split_in_order(read_table(spark, data_dir, "trip_corrections"), "correction_id", loads):
-        table.apply_corrections(load)
+    corrections = read_table(spark, data_dir, "trip_corrections")
+    load = slice_number(corrections, "correction_id", loads)
+    for number in range(loads):
+        table.apply_corrections(corrections.where(load == number))
     return table.read()
 
 

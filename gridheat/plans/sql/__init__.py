@@ -16,10 +16,15 @@ def defined_queries() -> list[str]:
 
 
 def definition(query: str) -> str:
-    """The statement in `<query>.sql`, with each `$name` replaced by the text of `shared/<name>.sql`."""
-    return _expand(f"{query}.sql")
+    """The complete statement for a query, from `<query>.sql`."""
+    return expand(_read(f"{query}.sql"))
 
 
-def _expand(file: str) -> str:
-    template = Template(_FOLDER.joinpath(file).read_text(encoding="utf-8").strip())
-    return template.substitute({name: _expand(f"shared/{name}.sql") for name in template.get_identifiers()})
+def expand(statement: str) -> str:
+    """The statement with each `$name` replaced by the text of `shared/<name>.sql`."""
+    template = Template(statement)
+    return template.substitute({name: expand(_read(f"shared/{name}.sql")) for name in template.get_identifiers()})
+
+
+def _read(file: str) -> str:
+    return _FOLDER.joinpath(file).read_text(encoding="utf-8").strip()

@@ -1,10 +1,4 @@
-WITH $trips,
-events AS (
-  SELECT date_trunc('month', pickup_ts)::DATE AS g, 1 AS weight, lon, lat, 0 AS z,
-         $city, 0 AS min_z, 0 AS max_z, false AS wraps
-  FROM pickups WHERE year(pickup_ts) BETWEEN 2009 AND 2012
-),
-$scores,
+WITH $monthly_map_scores,
 hot AS (
   SELECT x, y, g, year(g) * 12 + month(g) - row_number() OVER (PARTITION BY x, y ORDER BY g) AS run
   FROM scored WHERE score > 1.96

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridheat.functions.geometry import BOUNDS
 from gridheat.functions.sql import register_functions
-from gridheat.functions.text import strip_parens
+from gridheat.functions.text import strip_parens_sql
 from gridheat.grid import CITY_MAP, DAY_OF_MONTH, DAY_OF_YEAR, TimeAxis
 from gridheat.jobs.analyses import ZONE_REPORT_SCHEMA, write_zone_report
 from gridheat.operators import cube, neighbors, parsing, scoring, zones
@@ -43,7 +43,7 @@ def scan_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's pickup point without parentheses."""
-    return read_table(spark, data_dir, "trips").select("trip_id", strip_parens("pickup_point").alias("point"))
+    return read_table(spark, data_dir, "trips").selectExpr("trip_id", f"{strip_parens_sql('pickup_point')} AS point")
 
 
 def parse_points(spark: SparkSession, data_dir: str) -> DataFrame:

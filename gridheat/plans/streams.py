@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridheat.plans.inputs import load_zones
-from gridheat.sources.folders import new_folder, temporary_folder
+from gridheat.sources.folders import new_folder
 from gridheat.sources.tables import read_table
 from gridheat.streaming.alerts import AlertStream
 from gridheat.streaming.cells import CellCountStream, HotCellStream
@@ -17,8 +17,7 @@ from gridheat.streaming.zones import HotZoneStream, ZoneWindowStream
 def stream_ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load trip files as they appear, and count each file's stored and quarantined lines."""
     job = IngestStream(spark, new_folder(spark, "ingest-stream"))
-    with temporary_folder(spark, "inbox") as inbox:
-        replay_trip_lines(read_table(spark, data_dir, "trip_lines"), job, inbox)
+    replay_trip_lines(read_table(spark, data_dir, "trip_lines"), job)
     return job.result()
 
 
@@ -54,6 +53,5 @@ def stream_cell_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replayed(job: StreamJob, data_dir: str) -> DataFrame:
     trips = read_table(job.spark, data_dir, "trips").select("trip_id", "received_at", "pickup_time", "pickup_point")
-    with temporary_folder(job.spark, "inbox") as inbox:
-        replay_trips(trips, job, inbox)
+    replay_trips(trips, job)
     return job.result()

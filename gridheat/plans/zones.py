@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridheat.functions.geometry import BOUNDS
-from gridheat.functions.text import strip_parens
+from gridheat.functions.text import strip_parens_sql
 from gridheat.operators import scoring, sites, spatial_join, zones
 from gridheat.operators.parsing import parse_points
 from gridheat.plans.inputs import load_all_zones, load_pickups, load_points, load_sites, load_zones
@@ -21,7 +21,7 @@ def filter_in_rectangle(spark: SparkSession, data_dir: str, bounds: tuple[float,
 def join_zone_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone paired with every pickup inside it."""
     rectangles = load_zones(spark, data_dir).select("zone_id", *BOUNDS)
-    points = load_points(spark, data_dir).withColumn("point", strip_parens("pickup_point"))
+    points = load_points(spark, data_dir).selectExpr("*", f"{strip_parens_sql('pickup_point')} AS point")
     return spatial_join.join_points(points, rectangles).select("zone_id", "trip_id", "point")
 
 
@@ -76,7 +76,7 @@ def zones_of_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per kerb or entrance: the zone count when the rectangles are many too."""
-    return sites.hot_sites(load_points(spark, data_dir), load_sites(spark, data_dir))
+    return zones.hot_zones(load_points(spark, data_dir), load_sites(spark, data_dir))
 
 
 def site_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.gridheat.broadcastBytes"
 ROWS_PER_TASK = "spark.gridheat.rowsPerTask"
+MAX_PARTNERS = "spark.gridheat.maxPartners"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -14,3 +15,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows above which one key's work is split over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
+
+
+def max_partners(spark: SparkSession) -> int:
+    """The most rows of a tile that a row is compared with one by one. Fuller tiles are searched instead."""
+    return int(spark.conf.get(MAX_PARTNERS, "1000"))

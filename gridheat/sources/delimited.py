@@ -25,6 +25,9 @@ ZONE_FIELDS = ("rectangle", "caption")
 TRIP_FILE_SCHEMA = ", ".join(f"{name} string" for name in TRIP_FIELDS)
 ZONE_FILE_SCHEMA = ", ".join(f"{name} string" for name in ZONE_FIELDS)
 
+# Spark reports a file's name as it stands in a URI, where a plus sign is not a space.
+FILE_NAME_SQL = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+
 Paths = str | list[str]
 
 
@@ -40,7 +43,7 @@ def read_zone_files(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def read_trip_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """The unsplit lines of trip files as `source_file` and `raw_line`."""
-    return spark.read.text(paths).selectExpr("_metadata.file_name AS source_file", "value AS raw_line")
+    return spark.read.text(paths).selectExpr(f"{FILE_NAME_SQL} AS source_file", "value AS raw_line")
 
 
 def write_trip_files(trips: DataFrame, path: str, folder_by: Sequence[str] = ()) -> None:
@@ -56,7 +59,7 @@ def write_zone_files(zones: DataFrame, path: str, folder_by: Sequence[str] = ())
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of headerless CSV that replaces earlier output and keeps text exactly as it is."""
     options = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    return rows.write.format("csv").mode("overwrite").options(**options)
+    return rows.write.format("csv").mode("overwrite").options(partitionOverwriteMode="static", **options)
 
 
 def read_csv(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:

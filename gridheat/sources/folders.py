@@ -91,14 +91,22 @@ def read_text(spark: SparkSession, file: str) -> str:
 
 def publish_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all. It must not exist yet."""
-    file_system, path = _locate(spark, file)
-    _, draft = _locate(spark, f"{file}.{uuid.uuid4().hex}.draft")
-    with closing(file_system.create(draft)) as stream:
+    draft = f"{file}.{uuid.uuid4().hex}.draft"
+    file_system, path = _locate(spark, draft)
+    with closing(file_system.create(path)) as stream:
         stream.write(text.encode())
-    if file_system.exists(path) or not file_system.rename(draft, path):
-        raise FileExistsError(f"Another writer has published {file}")
+    move(spark, draft, file)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system, where nothing may exist yet."""
+    file_system, new_path = _locate(spark, target)
+    if file_system.exists(new_path):
+        raise FileExistsError(target)
+    if not file_system.rename(_locate(spark, source)[1], new_path):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

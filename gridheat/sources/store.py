@@ -69,15 +69,23 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = (), **progress: Any) -> None:
         """Make `rows` the whole content of their partitions, and empty any other of `partitions`."""
+        self.replace_clustered(self.cluster(rows), partitions, **progress)
+
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small partition is written as one file, and a large one by many tasks."""
+        return rows.withColumn("part", self._partition).hint("rebalance", "part").drop("part")
+
+    def replace_clustered(self, rows: DataFrame, partitions: Collection[str] = (), **progress: Any) -> None:
+        """`replace` without a shuffle, for rows that come from `cluster` or straight from `read`."""
         update = uuid.uuid4().hex
         target = f"{self._path}/data/{update}"
-        labelled = rows.withColumn("part", self._partition)
-        labelled.hint("rebalance", "part").write.partitionBy("part").parquet(target)
+        rows.withColumn("part", self._partition).write.partitionBy("part").parquet(target)
 
-        folders = {name: folder for name, folder in self._current_folders().items() if name not in partitions}
+        manifest = {"folders": {}, "progress": {}} | self._manifests.latest()
+        folders = {name: folder for name, folder in manifest["folders"].items() if name not in partitions}
         for name, folder in partition_folders(self._spark, target, "part").items():
             folders[name] = f"{update}/{folder}"
-        self._manifests.append({"folders": folders, "progress": self.progress() | progress})
+        self._manifests.append({"folders": folders, "progress": manifest["progress"] | progress})
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored results current as trips arrive.
 
 None of them uses a watermark: records arrive weeks late and some have wrong clocks, yet all must count.
-Results live in partitioned tables, of which a micro-batch rewrites only the months that it touches.
+Results live in partitioned tables, of which a micro-batch rewrites only the partitions it touches.
 """

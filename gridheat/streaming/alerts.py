@@ -1,16 +1,20 @@
 """Alerts on places whose pickups for a day run far ahead of the week before."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridheat.functions.clock import month_start
+from gridheat.functions.clock import quarter_start
 from gridheat.grid import CITY_MAP, Grid
 from gridheat.operators.ordering import running_sums
+from gridheat.operators.skew import balanced_join, total_bytes
 from gridheat.sources.folders import checkpoint
 from gridheat.sources.store import StoredTable
 from gridheat.sources.tables import read_output
 from gridheat.streaming.cells import dated_cells
-from gridheat.streaming.job import StreamJob, first_deliveries, is_applied
+from gridheat.streaming.job import MergingJob, is_applied
+from gridheat.streaming.redeliveries import SeenTrips
 
 _DAY = ["x", "y", "pickup_date"]
 _TALLY_SCHEMA = "x int, y int, pickup_date date, n_points bigint, n_alerts bigint"
@@ -19,7 +23,7 @@ _ALERT_SCHEMA = (
 )
 
 
-class AlertStream(StreamJob):
+class AlertStream(MergingJob):
     """Logs the trip with which a place's day first has `min_points` and `factor` times its baseline.
 
     The baseline is the count, at that moment, of the same place seven days earlier. Trips count once
@@ -31,43 +35,58 @@ class AlertStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._grid, self._min_points, self._factor = grid, min_points, factor
-        self._tallies = StoredTable(spark, f"{folder}/tallies", _TALLY_SCHEMA, month_start("pickup_date"))
+        self._tallies = StoredTable(spark, f"{folder}/tallies", _TALLY_SCHEMA, quarter_start("pickup_date"))
+        self._seen = SeenTrips(spark, f"{folder}/seen")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return first_deliveries(dated_cells(feed, self._grid).select(*_DAY, "received_at", "trip_id"))
+        return dated_cells(feed, self._grid).select(*_DAY, "received_at", "trip_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = checkpoint(batch.selectExpr("*", "1L AS n_points", "0L AS n_alerts"))
-        if is_applied(self._tallies, batch_id):
-            return
-        dates = arrivals.selectExpr("explode(array(pickup_date, date_sub(pickup_date, 7))) AS pickup_date")
-        months = self._tallies.partitions_of(dates)
-        history = self._tallies.read(months).unionByName(arrivals, allowMissingColumns=True)
+        with self._seen.first_deliveries(batch) as arrivals:
+            if not is_applied(self._tallies, batch_id):
+                self._record(checkpoint(arrivals), batch_id)
+
+    def result(self) -> DataFrame:
+        """The log: one row per alert, with the trip that raised it and both counts at that moment."""
+        return read_output(self.spark, f"{self.folder}/alerts", _ALERT_SCHEMA)
 
+    def _record(self, arrivals: DataFrame, batch_id: int) -> None:
+        days = checkpoint(self._standings(arrivals))
         # The log is written first. If the job stops before the tallies follow, the batch is repeated on
         # the same tallies, and replaces its folder of the log with the same alerts.
         log = f"{self.folder}/alerts/batch={batch_id}"
-        self._find_alerts(history, arrivals.count()).write.parquet(log, mode="overwrite")
-        raised = read_output(self.spark, log, _ALERT_SCHEMA).selectExpr(*_DAY, "1L AS n_alerts")
-        days = history.unionByName(raised, allowMissingColumns=True).groupBy(*_DAY)
-        tallies = days.agg(F.sum("n_points").alias("n_points"), F.sum("n_alerts").alias("n_alerts"))
-        self._tallies.replace(tallies, batch_id=batch_id)
+        self._find_alerts(arrivals, days).write.parquet(log, mode="overwrite")
+        raised = read_output(self.spark, log, _ALERT_SCHEMA).selectExpr(*_DAY, "0L AS n_points", "1L AS n_alerts")
+        counted = days.selectExpr(*_DAY, "known + arrived AS n_points", "n_alerts").where("n_points > 0")
+        tallies = raised.union(counted).groupBy(*_DAY).sum("n_points", "n_alerts")
+        self._tallies.replace(tallies.toDF(*counted.columns), batch_id=batch_id)
 
-    def result(self) -> DataFrame:
-        """The log: one row per alert, with the trip that raised it and both counts at that moment."""
-        return read_output(self.spark, f"{self.folder}/alerts", _ALERT_SCHEMA)
+    def _standings(self, arrivals: DataFrame) -> DataFrame:
+        """Per day of the affected quarters: trips `known` and just `arrived`, `known_baseline` and `n_alerts`."""
+        dates = arrivals.selectExpr("explode(array(pickup_date, date_sub(pickup_date, 7))) AS pickup_date")
+        tallies = self._tallies.read(self._tallies.partitions_of(dates))
+        parts = [
+            tallies.selectExpr(*_DAY, "n_points AS known", "0L AS arrived", "0L AS known_baseline", "n_alerts"),
+            tallies.selectExpr("x", "y", "date_add(pickup_date, 7)", "0L", "0L", "n_points", "0L"),
+            arrivals.selectExpr(*_DAY, "0L", "1L", "0L", "0L"),
+        ]
+        columns = parts[0].columns
+        return reduce(DataFrame.union, parts).groupBy(*_DAY).sum(*columns[len(_DAY) :]).toDF(*columns)
 
-    def _find_alerts(self, history: DataFrame, n_arrivals: int) -> DataFrame:
-        """New alerts, from arrivals and the earlier tallies, which sort first as they have no `received_at`."""
-        # Every row counts for its own day, and for the baseline of the day one week later.
-        roles = "stack(2, pickup_date, n_points, 0L, n_alerts, date_add(pickup_date, 7), 0L, n_points, 0L)"
-        events = history.selectExpr("x", "y", "received_at", "trip_id", f"{roles} AS (pickup_date, own, base, alerts)")
-        sums = {"n_points": "own", "baseline": "base", "n_alerts": "alerts"}
-        moments = running_sums(events, ["received_at", "trip_id"], sums, _DAY, largest_group=n_arrivals + 2)
+    def _find_alerts(self, arrivals: DataFrame, days: DataFrame) -> DataFrame:
+        """Go through the arrivals in order, on those days whose totals leave room for a first alert."""
+        enough = f"greatest({self._min_points}, {self._factor} * known_baseline)"
+        open_days = days.where(f"n_alerts = 0 AND arrived > 0 AND known + arrived >= {enough}")
+        size, busiest = days.agg(total_bytes(days), F.expr("coalesce(max(arrived), 0)")).first()
+        # Every trip counts for its own day, and for the baseline of the day one week later.
+        roles = "stack(2, pickup_date, 1L, 0L, date_add(pickup_date, 7), 0L, 1L) AS (pickup_date, own, base)"
+        events = arrivals.selectExpr("x", "y", "received_at", "trip_id", roles)
+        relevant = balanced_join(events, open_days, _DAY, spread_by=["trip_id"], lookup_bytes=size)
+        sums = {"own_so_far": "own", "base_so_far": "base"}
         return (
-            moments.where("trip_id IS NOT NULL AND own = 1 AND n_alerts = 0")
-            .where(f"n_points >= {self._min_points} AND n_points >= {self._factor} * baseline")
+            running_sums(relevant, ["received_at", "trip_id"], sums, _DAY, largest_group=2 * busiest)
+            .selectExpr("*", "known + own_so_far AS n_points", "known_baseline + base_so_far AS baseline")
+            .where(f"own = 1 AND n_points >= {self._min_points} AND n_points >= {self._factor} * baseline")
             .groupBy(*_DAY)
-            .agg(F.expr("min(struct(received_at, trip_id, n_points, baseline)) AS first"))
-            .select(*_DAY, "first.trip_id", "first.received_at", "first.n_points", "first.baseline")
+            .agg(*(F.min_by(name, "n_points").alias(name) for name in ("trip_id", "received_at", "n_points", "baseline")))
         )

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridheat.functions.clock import month_start
+from gridheat.functions.clock import month_start, quarter_start
 from gridheat.grid import CITY_MAP, MONTH_GRID, STUDY_PERIOD, Grid, Period
 from gridheat.jobs.incremental import DAILY_COUNT_SCHEMA
 from gridheat.operators.cube import add_counts, place_in_grid
 from gridheat.operators.parsing import parse_pickups
 from gridheat.operators.scoring import TOP_CELLS, top_cells
 from gridheat.sources.store import StoredTable
-from gridheat.streaming.job import StreamJob, first_deliveries, is_applied, merge_once
+from gridheat.streaming.job import MergingJob, is_applied, merge_once
+from gridheat.streaming.redeliveries import SeenTrips
 
 
 def dated_cells(feed: DataFrame, grid: Grid) -> DataFrame:
@@ -18,30 +19,32 @@ def dated_cells(feed: DataFrame, grid: Grid) -> DataFrame:
     return place_in_grid(parse_pickups(feed, "skip"), grid).withColumn("pickup_date", F.to_date("pickup_ts"))
 
 
-class CellCountStream(StreamJob):
+class CellCountStream(MergingJob):
     """Keeps `n_points` per cell and date current. A trip counts once, however late a copy of it arrives."""
 
     def __init__(self, spark: SparkSession, folder: str, grid: Grid = CITY_MAP) -> None:
         super().__init__(spark, folder)
         self._grid = grid
-        self._counts = StoredTable(spark, f"{folder}/counts", DAILY_COUNT_SCHEMA, month_start("pickup_date"))
+        self._counts = StoredTable(spark, f"{folder}/counts", DAILY_COUNT_SCHEMA, quarter_start("pickup_date"))
+        self._seen = SeenTrips(spark, f"{folder}/seen")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return first_deliveries(dated_cells(feed, self._grid).select("trip_id", "x", "y", "pickup_date"))
+        return dated_cells(feed, self._grid).select("trip_id", "x", "y", "pickup_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("x", "y", "pickup_date").agg(F.count("*").alias("n_points"))
-        merge_once(self._counts, counts, add_counts, batch_id)
+        with self._seen.first_deliveries(batch) as trips:
+            counts = trips.groupBy("x", "y", "pickup_date").agg(F.count("*").alias("n_points"))
+            merge_once(self._counts, counts, add_counts, batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
 
-class HotCellStream(StreamJob):
+class HotCellStream(MergingJob):
     """Keeps the hottest cells of every calendar month in `period` current.
 
     Each month's cube is stored. A micro-batch adds to the cubes of the months that it has trips for,
-    however long ago they were, and only those months are ranked again.
+    however long ago they were, and only the quarters of those months are ranked again.
     """
 
     def __init__(
@@ -54,11 +57,11 @@ class HotCellStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._grid, self._period, self._count = grid, period, count
-        month = F.col("month_start")
+        quarter = quarter_start("month_start")
         cell = "x int, y int, z int"
-        self._cubes = StoredTable(spark, f"{folder}/cubes", f"month_start date, {cell}, n_points bigint", month)
+        self._cubes = StoredTable(spark, f"{folder}/cubes", f"month_start date, {cell}, n_points bigint", quarter)
         self._rankings = StoredTable(
-            spark, f"{folder}/rankings", f"month_start date, pos bigint, {cell}, score double", month
+            spark, f"{folder}/rankings", f"month_start date, pos bigint, {cell}, score double", quarter
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -68,12 +71,12 @@ class HotCellStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_applied(self._cubes, batch_id):
-            months = self._cubes.partitions_of(batch)
+            quarters = self._cubes.partitions_of(batch)
         else:
             counts = batch.groupBy(*batch.columns).agg(F.count("*").alias("n_points"))
-            months = self._cubes.merge(counts, add_counts, batch_id=batch_id)
-        hottest = top_cells(self._cubes.read(months), self._grid, self._count, by=["month_start"])
-        self._rankings.replace(hottest.select("month_start", "pos", "x", "y", "z", "score"), months)
+            quarters = self._cubes.merge(counts, add_counts, batch_id=batch_id)
+        hottest = top_cells(self._cubes.read(quarters), self._grid, self._count, by=["month_start"])
+        self._rankings.replace(hottest.select("month_start", "pos", "x", "y", "z", "score"), quarters)
 
     def result(self) -> DataFrame:
         return self._rankings.read()

@@ -1,45 +1,57 @@
 """Feeds: folders watched for new files, and the replay of an archive through such a folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gridheat.operators.ordering import split_in_order
+from gridheat.operators.ordering import slice_number
+from gridheat.sources.delimited import FILE_NAME_SQL
+from gridheat.sources.folders import move, partition_folders, temporary_folder
 from gridheat.sources.tables import SCHEMAS
 from gridheat.streaming.job import StreamJob
 
 
 def watch_trips(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
-    """A stream of the Parquet files of trip records that appear in `inbox`.
+    """A stream of the Parquet files of trip records that appear anywhere under `inbox`.
 
     `options` go to Spark's file source; `maxBytesPerTrigger`, for one, bounds a micro-batch.
     """
-    return spark.readStream.schema(SCHEMAS["trips"]).options(**options).parquet(inbox)
-
+    return spark.readStream.schema(SCHEMAS["trips"]).options(**options).parquet(inbox, recursiveFileLookup=True)
 
-def watch_trip_lines(spark: SparkSession, inbox: str, in_folders: bool = False, **options: str) -> DataFrame:
-    """A stream of `source_file` and `raw_line` from the trip files that appear in `inbox`.
 
-    With `in_folders`, a source file arrives in parts, within a folder `source_file=<name>`.
-    """
-    reader = spark.readStream.options(**options)
-    if in_folders:
-        lines = reader.schema("raw_line string, source_file string").text(inbox)
-        return lines.selectExpr("coalesce(source_file, '') AS source_file", "raw_line")
-    return reader.text(inbox).selectExpr("_metadata.file_name AS source_file", "value AS raw_line")
+def watch_trip_lines(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
+    """A stream of `source_file` and `raw_line` from the trip files that appear anywhere under `inbox`."""
+    lines = spark.readStream.options(**options).text(inbox, recursiveFileLookup=True)
+    return lines.selectExpr(f"{FILE_NAME_SQL} AS source_file", "value AS raw_line")
 
 
-def replay_trips(trips: DataFrame, job: StreamJob, inbox: str, deliveries: int = 3) -> None:
-    """Play archived trips to a job in order of `received_at`, to build up its history or to try it out.
+def replay_trips(trips: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
+    """Play archived trips to a new job in order of `received_at`, to see what it would have reported.
 
-    The job is run once after each delivery to `inbox`, resuming from its checkpoint as a scheduled job would.
+    The job is run once after each delivery, resuming from its checkpoint as a scheduled job would.
     Columns that the job does not use may be left out of `trips`.
     """
-    for delivery in split_in_order(trips, "received_at", deliveries):
-        delivery.write.parquet(inbox, mode="append")
-        job.catch_up(watch_trips(job.spark, inbox))
+    numbered = trips.withColumn("delivery", slice_number(trips, "received_at", deliveries))
+    _replay(numbered.write.partitionBy("delivery").parquet, watch_trips, job)
 
 
-def replay_trip_lines(lines: DataFrame, job: StreamJob, inbox: str, deliveries: int = 3) -> None:
+def replay_trip_lines(lines: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
     """Like `replay_trips`, for archived lines, which are delivered as text files in order of `line_id`."""
-    for delivery in split_in_order(lines, "line_id", deliveries):
-        delivery.select("raw_line", "source_file").write.mode("append").partitionBy("source_file").text(inbox)
-        job.catch_up(watch_trip_lines(job.spark, inbox, in_folders=True))
+    numbered = lines.select("raw_line", "source_file", slice_number(lines, "line_id", deliveries).alias("delivery"))
+    _replay(numbered.write.partitionBy("delivery", "source_file").text, _watch_file_folders, job)
+
+
+def _replay(write: Callable[[str], None], watch: Callable[[SparkSession, str], DataFrame], job: StreamJob) -> None:
+    """Write all deliveries in one pass, then move them into an inbox one at a time."""
+    with temporary_folder(job.spark, "deliveries") as waiting, temporary_folder(job.spark, "inbox") as inbox:
+        write(f"{waiting}/all")
+        folders = partition_folders(job.spark, f"{waiting}/all", "delivery")
+        for number in sorted(folders, key=int):
+            move(job.spark, f"{waiting}/all/{folders[number]}", f"{inbox}/{folders[number]}")
+            job.catch_up(watch(job.spark, inbox))
+
+
+def _watch_file_folders(spark: SparkSession, inbox: str) -> DataFrame:
+    """`watch_trip_lines` for files that Spark wrote, each of which is a folder of parts."""
+    lines = spark.readStream.schema("raw_line string, delivery int, source_file string").text(inbox)
+    return lines.selectExpr("coalesce(source_file, '') AS source_file", "raw_line")

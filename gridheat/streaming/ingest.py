@@ -2,26 +2,28 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from gridheat.jobs.ingest import ingest_lines, read_ingested
+from gridheat.jobs.ingest import read_ingested, route_lines
 from gridheat.streaming.job import StreamJob
 
 
 class IngestStream(StreamJob):
-    """Loads each line of a `watch_trip_lines` feed exactly once, into `pickups` or into `quarantine`.
+    """Appends each line of a `watch_trip_lines` feed to the typed table or to the quarantine.
 
-    Every micro-batch adds one folder to either output, and a repeated batch replaces its own.
+    Spark's file sink makes that exactly once. Read the tables from `output` with `gridheat.jobs.ingest`.
     """
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.select("source_file", "raw_line")
+    @property
+    def output(self) -> str:
+        return f"{self.folder}/lines"
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        ingest_lines(batch, f"{self.folder}/pickups/batch={batch_id}", f"{self.folder}/quarantine/batch={batch_id}")
+    def writer(self, feed: DataFrame) -> DataStreamWriter:
+        return route_lines(feed).writeStream.format("parquet").partitionBy("table").option("path", self.output)
 
     def result(self) -> DataFrame:
         """Per `source_file` and `status`, the lines loaded so far and the span of their pickup times."""
-        lines = read_ingested(self.spark, f"{self.folder}/pickups", f"{self.folder}/quarantine")
+        lines = read_ingested(self.spark, self.output)
         return lines.groupBy("source_file", "status").agg(
             F.count("*").alias("n_lines"),
             F.min("pickup_ts").alias("first_pickup"),

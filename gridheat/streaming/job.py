@@ -1,30 +1,19 @@
 """What all streaming jobs share: starting, catching up, and applying each micro-batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridheat.sources.store import StoredTable
 
-# State that never expires belongs on disk rather than on the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamJob(ABC):
     """A streaming job whose checkpoint and outputs all lie in `folder`, on storage that the cluster shares.
 
-    A job that is started again on the same folder resumes where it stopped. Spark may then offer the last
-    micro-batch a second time, so `apply` must be idempotent.
+    A job that is started again on the same folder resumes where it stopped.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -32,30 +21,41 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        """The streaming transformation of the feed."""
-
-    @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the outputs up to date with one micro-batch of prepared rows."""
+    def writer(self, feed: DataFrame) -> DataStreamWriter:
+        """The job's query on the feed, with its sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The result as of the last micro-batch that was applied."""
+        """The result as of the last complete micro-batch."""
 
     def start(self, feed: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start following the feed. `trigger` is passed on, as in `processingTime="1 minute"`."""
-        writer = self.prepare(feed).writeStream.outputMode("update").foreachBatch(self.apply)
-        if trigger:
-            writer = writer.trigger(**trigger)
-        with _session_defaults(self.spark, _STATE_DEFAULTS):
-            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        writer = self.writer(feed).trigger(**trigger) if trigger else self.writer(feed)
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
         self.start(feed, availableNow=True).awaitTermination()
 
 
+class MergingJob(StreamJob):
+    """A job that merges every micro-batch into stored tables.
+
+    After a stop, Spark may offer the last micro-batch a second time, so `apply` must be idempotent.
+    """
+
+    @abstractmethod
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        """The streaming transformation of the feed."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the outputs up to date with one micro-batch of prepared rows."""
+
+    def writer(self, feed: DataFrame) -> DataStreamWriter:
+        return self.prepare(feed).writeStream.outputMode("update").foreachBatch(self.apply)
+
+
 def is_applied(table: StoredTable, batch_id: int) -> bool:
     """Whether the table already includes a micro-batch."""
     return table.progress().get("batch_id", -1) >= batch_id
@@ -65,32 +65,5 @@ def merge_once(
     table: StoredTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
 ) -> None:
     """Merge a micro-batch's changes into the table, unless it already includes them."""
-    if is_applied(table, batch_id):
-        # Stateful operators upstream only commit their state if the batch is read to its end.
-        changes.write.format("noop").mode("overwrite").save()
-    else:
+    if not is_applied(table, batch_id):
         table.merge(changes, combine, batch_id=batch_id)
-
-
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch that first brings it.
-
-    `dropDuplicates` would send all copies of a row to one task. An aggregation combines them before the
-    shuffle, and a row is new exactly if the first and the last batch that saw it are the same.
-    """
-    stamped = feed.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*feed.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-    return seen.where("_is_new").drop("_is_new")
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A query keeps those it was started with."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridheat.functions.clock import month_start, wall_seconds
+from gridheat.functions.clock import quarter_start, wall_seconds
 from gridheat.grid import CITY_MAP, Grid
 from gridheat.operators.cube import place_in_grid
 from gridheat.operators.parsing import parse_pickups
 from gridheat.sources.folders import checkpoint
 from gridheat.sources.store import StoredTable
-from gridheat.streaming.job import StreamJob, is_applied
+from gridheat.streaming.job import MergingJob, is_applied
 
 _SPELL_SCHEMA = "x int, y int, first_pickup timestamp_ntz, last_pickup timestamp_ntz, n_points bigint"
-_BETWEEN_MONTHS = "between-months"
+_BETWEEN_QUARTERS = "between-quarters"
 
 
-class SpellStream(StreamJob):
+class SpellStream(MergingJob):
     """Keeps each place's spells current. A pause of over `gap_seconds` ends a spell.
 
     A late trip may extend a spell or join two, so all spells are stored, and `result` leaves out those
-    with fewer than `min_points`. A spell is stored under its month, unless a pickup of another month
+    with fewer than `min_points`. A spell is stored under its quarter, unless a pickup of another quarter
     could reach it; these few share one partition. A micro-batch thus needs only that partition and the
-    months of its own pickups.
+    quarters of its own pickups.
     """
 
     def __init__(
@@ -30,9 +30,9 @@ class SpellStream(StreamJob):
         super().__init__(spark, folder)
         self._grid, self._gap_seconds, self._min_points = grid, gap_seconds, min_points
         self._gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
-        earliest = month_start(F.col("first_pickup") - self._gap)
-        latest = month_start(F.col("last_pickup") + self._gap)
-        partition = F.when(earliest == latest, earliest.cast("string")).otherwise(_BETWEEN_MONTHS)
+        earliest = quarter_start(F.col("first_pickup") - self._gap)
+        latest = quarter_start(F.col("last_pickup") + self._gap)
+        partition = F.when(earliest == latest, earliest.cast("string")).otherwise(_BETWEEN_QUARTERS)
         self._spells = StoredTable(spark, f"{folder}/spells", _SPELL_SCHEMA, partition)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -45,14 +45,14 @@ class SpellStream(StreamJob):
         # at most one row per slot, however busy it is.
         slot = F.floor(wall_seconds(F.col("pickup_ts")) / self._gap_seconds)
         pieces = checkpoint(
-            batch.groupBy("x", "y", month_start("pickup_ts").cast("string").alias("month"), slot.alias("slot")).agg(
+            batch.groupBy("x", "y", quarter_start("pickup_ts").cast("string").alias("quarter"), slot.alias("slot")).agg(
                 F.min("pickup_ts").alias("first_pickup"),
                 F.max("pickup_ts").alias("last_pickup"),
                 F.count("*").alias("n_points"),
             )
         )
-        touched = {_BETWEEN_MONTHS, *(month for (month,) in pieces.select("month").distinct().collect())}
-        together = self._spells.read(touched).unionByName(pieces.drop("month", "slot"))
+        touched = {_BETWEEN_QUARTERS, *(quarter for (quarter,) in pieces.select("quarter").distinct().collect())}
+        together = self._spells.read(touched).unionByName(pieces.drop("quarter", "slot"))
         self._spells.replace(self._join_up(together), touched, batch_id=batch_id)
 
     def result(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridheat.functions.clock import month_start
+from gridheat.functions.clock import quarter_start
 from gridheat.functions.geometry import BOUNDS
 from gridheat.operators.cube import add_counts
 from gridheat.operators.parsing import parse_pickups, parse_points
@@ -11,10 +11,10 @@ from gridheat.operators.spatial_join import TiledRectangles
 from gridheat.operators.zones import distinct_rectangles
 from gridheat.sources.store import StoredTable
 from gridheat.sources.tables import read_output
-from gridheat.streaming.job import StreamJob, merge_once
+from gridheat.streaming.job import MergingJob, merge_once
 
 
-class HotZoneStream(StreamJob):
+class HotZoneStream(MergingJob):
     """Keeps the hot-zone counts current, along with when each zone's latest trip was received."""
 
     def __init__(self, zones: DataFrame, folder: str) -> None:
@@ -42,7 +42,7 @@ class HotZoneStream(StreamJob):
         )
 
 
-class ZoneWindowStream(StreamJob):
+class ZoneWindowStream(MergingJob):
     """Counts each zone's pickups in windows of `window_hours` that start every `slide_hours`.
 
     A trip counts if it was received within `max_delay_hours` after its pickup. The others, which are late
@@ -63,7 +63,7 @@ class ZoneWindowStream(StreamJob):
         self._on_time = F.expr(f"received_at BETWEEN pickup_ts AND pickup_ts + INTERVAL {max_delay_hours} HOURS")
         # A pickup is stored once, in its slide-long pane. Windows are put together from panes when read.
         schema = "zone_id bigint, pane_start timestamp_ntz, n_points bigint"
-        self._panes = StoredTable(self.spark, f"{folder}/panes", schema, month_start("pane_start"))
+        self._panes = StoredTable(self.spark, f"{folder}/panes", schema, quarter_start("pane_start"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return parse_pickups(feed, "skip").select("trip_id", "received_at", "pickup_ts", "lon", "lat")

@@ -34,6 +34,7 @@ def as_if_large(spark):
     overrides = {
         settings.BROADCAST_BYTES: "-1",
         settings.ROWS_PER_TASK: "50",
+        settings.MAX_PARTNERS: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

@@ -3,13 +3,15 @@
 import inspect
 import math
 from collections import Counter
-from itertools import product
+from itertools import count, product
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from gridheat.plans import cells, loading, maps, reports, sql, stages, streams, summaries, trends, zones
+from gridheat.sources.store import Journal
 from gridheat.sources.tables import SCHEMAS
 
 QUERIES = {
@@ -44,11 +46,11 @@ def write_data_folder(folder, **tables):
 
 
 def run_duckdb(data_dir, statement):
-    """The result of a statement over the tables of a data folder."""
+    """The result of a statement, which may use the shared `$` fragments, over a data folder's tables."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.sql(statement).to_arrow_table()
+        return connection.sql(sql.expand(statement)).to_arrow_table()
 
 
 def defined_result(data_dir, query):
@@ -83,6 +85,22 @@ def assert_same_rows(actual, expected):
         assert len(got) == len(wanted) and all(map(agree, got, wanted)), f"{got} should be {wanted}"
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stopping_at_commit(number):
+    """A context in which a job stops just before its commit `number`, when that commit's data is written."""
+    append, commits = Journal.append, count(1)
+
+    def append_or_stop(journal, entry):
+        if next(commits) == number:
+            raise Stopped
+        append(journal, entry)
+
+    return patch.object(Journal, "append", append_or_stop)
+
+
 def around(cell, reach=1):
     """The cells at most `reach` steps from a cell, itself included."""
     return product(*(range(index - reach, index + reach + 1) for index in cell))
