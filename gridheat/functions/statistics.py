@@ -1,6 +1,7 @@
 """Statistical formulas as column expressions."""
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,13 +43,13 @@ def mean_and_sd(count: str, n_units: str | int) -> list[Column]:
 def stable_sum(value: str) -> Column:
     """The sum of a SQL expression of magnitude up to about 1, the same in whatever order rows come.
 
-    Adding doubles depends on their order, but adding whole numbers below 2^53 does not. Each value
-    is therefore cut into two whole-numbered digits, which together keep 44 binary places.
+    Adding doubles depends on their order, but adding whole numbers below 2^53 does not. Each value is
+    therefore cut into three whole-numbered digits of 18 binary places, which are summed separately.
     """
-    digit = f"{2**22}D"
-    high = f"rint(({value}) * {digit})"
-    low = f"rint((({value}) * {digit} - {high}) * {digit})"
-    return F.expr(f"(sum({high}) + sum({low}) / {digit}) / {digit}")
+    scales = [2 ** (18 * place) for place in (1, 2, 3)]
+    scaled = [f"rint(({value}) * {scale}D)" for scale in scales]
+    digits = [scaled[0], *(f"{finer} - {coarser} * {scales[0]}D" for coarser, finer in pairwise(scaled))]
+    return F.expr(" + ".join(f"sum({digit}) / {scale}D" for digit, scale in zip(digits, scales)))
 
 
 def two_sided_tail(score: Column) -> Column:

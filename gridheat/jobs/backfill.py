@@ -14,7 +14,7 @@ from gridheat.operators.scoring import hot_cells
 from gridheat.operators.skew import spread_evenly
 from gridheat.operators.zones import hot_zones
 from gridheat.sources.delimited import csv_writer, read_csv, with_line_numbers
-from gridheat.sources.folders import partition_folders
+from gridheat.sources.folders import list_names, partition_folders
 from gridheat.sources.store import Journal
 from gridheat.sources.tables import local_table, source_files
 
@@ -62,13 +62,17 @@ class Backfill:
         return StructType.fromDDL(self.schema).names
 
     def _write_wave(self, trips: DataFrame, wave: Sequence[str]) -> None:
-        # The write below only replaces folders that it has rows for, so earlier reports are emptied first.
         existing = partition_folders(self.spark, self.output, "source_file")
-        for name in existing.keys() & set(wave):
-            csv_writer(local_table(self.spark, [], self.schema)).save(f"{self.output}/{existing[name]}")
+        folders = [f"{self.output}/{existing[name]}" for name in wave if name in existing]
+        earlier_files = {folder: list_names(self.spark, folder) for folder in folders}
+
         reports = spread_evenly(self.analyse(trips.where(F.col("source_file").isin(*wave))), "source_file")
         ordered = reports.sortWithinPartitions("source_file", self.order).select("source_file", *self._columns)
         csv_writer(ordered).partitionBy("source_file").save(self.output, partitionOverwriteMode="dynamic")
+        # That replaces only the folders it has rows for. A report that has become empty is still the old one.
+        for folder, files in earlier_files.items():
+            if list_names(self.spark, folder) == files:
+                csv_writer(local_table(self.spark, [], self.schema)).save(folder)
 
 
 def cell_backfill(spark: SparkSession, output: str) -> Backfill:

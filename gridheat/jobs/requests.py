@@ -1,14 +1,15 @@
 """Running a table of requested analyses against the archive, where files are known by name."""
 
+import re
 from collections.abc import Callable, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gridheat.jobs.batch import Task, run_tasks
+from gridheat.jobs.batch import Status, Task, run_tasks
 from gridheat.sources.delimited import with_line_numbers, write_trip_files, write_zone_files
-from gridheat.sources.folders import holds_data, partition_folders, temporary_folder
+from gridheat.sources.folders import partition_folders, temporary_folder
 from gridheat.sources.tables import local_table
 
 
@@ -16,7 +17,8 @@ def run_requests(requests: DataFrame, trips: DataFrame, zones: DataFrame, output
     """Run each `batch_name`'s tasks in order of `task_id`, skipping malformed rows.
 
     A request's `params` name a `source_file` of `trips` and, for a zone task, a `zone_file` of `zones`.
-    Reports go to `<output>/batch=<n>/task_index=<i>`, with batches numbered in order of their names.
+    Reports go to `<output>/<n>/<batch_name><task_index>`. A dash stands for each character of the name that
+    is unsafe in a path, and `n` numbers the batches in order of their names, so no two share a folder.
 
     Returns one row per written line: `batch_name`, `task_index`, the line number `pos`, the task's
     `status` and the `line`. A task without lines has one row with `pos` 0.
@@ -24,7 +26,7 @@ def run_requests(requests: DataFrame, trips: DataFrame, zones: DataFrame, output
     spark = requests.sparkSession
     # Every request becomes a Spark job of its own, so this is a list of work to launch and not bulk data.
     ordered = sorted(requests.collect(), key=lambda request: (request.batch_name, request.task_id))
-    statuses = []
+    results = []
     with temporary_folder(spark, "export") as export:
         files = [
             _export(trips, "source_file", write_trip_files, _named_files(ordered, 0), f"{export}/trips"),
@@ -32,17 +34,16 @@ def run_requests(requests: DataFrame, trips: DataFrame, zones: DataFrame, output
         ]
         for batch, (name, members) in enumerate(groupby(ordered, key=lambda request: request.batch_name)):
             tasks = [_as_task(request, files) for request in members]
-            outcomes = run_tasks(spark, f"{output}/batch={batch}/task_index=", tasks, "skip")
-            statuses += [(batch, name, index, outcome.status.value) for index, outcome in enumerate(outcomes)]
+            prefix = f"{output}/{batch}/{re.sub('[^A-Za-z0-9]', '-', name)}"
+            for index, outcome in enumerate(run_tasks(spark, prefix, tasks, "skip")):
+                folder = outcome.output.removeprefix(output) if outcome.status is Status.DONE else None
+                results.append((name, index, outcome.status.value, folder))
 
-    report = local_table(spark, statuses, "batch int, batch_name string, task_index int, status string")
-    line_schema = "line string, batch int, task_index int"
-    if holds_data(spark, output):
-        lines = with_line_numbers(spark.read.schema(line_schema).text(output))
-    else:
-        lines = local_table(spark, [], f"pos bigint, {line_schema}")
-    written = report.join(lines.withColumn("status", F.lit("done")), ["batch", "task_index", "status"], "left")
-    return written.selectExpr("batch_name", "task_index", "coalesce(pos, 0) AS pos", "status", "line")
+    report = local_table(spark, results, "batch_name string, task_index int, status string, folder string")
+    files = spark.read.text([output + folder for *_, folder in results if folder])
+    folder_of_line = F.regexp_extract("_metadata.file_path", "(/[^/]+/[^/]+)/[^/]+$", 1)
+    written = report.join(with_line_numbers(files.withColumn("folder", folder_of_line)), "folder", "left")
+    return written.selectExpr("batch_name", "task_index", "coalesce(pos, 0) AS pos", "status", "value AS line")
 
 
 def _named_files(requests: Sequence[Row], place: int) -> list[str]:
@@ -51,7 +52,7 @@ def _named_files(requests: Sequence[Row], place: int) -> list[str]:
     return sorted(names - {None})
 
 
-def _export(rows: DataFrame, file_column: str, write: Callable[..., None], names: list[str], path: str) -> dict[str, str]:
+def _export(rows: DataFrame, file_column: str, write: Callable, names: list[str], path: str) -> dict[str, str]:
     """Write the named files out of their table in one pass, and return the path of each that has rows."""
     write(rows.where(F.col(file_column).isin(names)), path, folder_by=[file_column])
     folders = partition_folders(rows.sparkSession, path, file_column)

@@ -22,7 +22,7 @@ from gridheat.sources.tables import local_table
 _MAX_SUMMARY_ROWS = 20_000
 _MIN_SUMMARY_ROWS = 300
 _RESTARTS = 8
-_MAX_STEPS = 50
+_MAX_STEPS = 300
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,7 @@ def fit_centers(rows: DataFrame, features: Sequence[str], centers: np.ndarray, t
 
     There must be at least as many different rows as centres.
     """
-    while True:
+    for _ in range(_MAX_STEPS):
         centers = centers[np.lexsort(centers.T[::-1])]
         assigned = with_nearest_center(rows, features, centers)
         origin = centers[0].tolist()
@@ -108,6 +108,7 @@ def fit_centers(rows: DataFrame, features: Sequence[str], centers: np.ndarray, t
         if np.linalg.norm(means - centers, axis=1).max() <= tolerance:
             return Clusters(centers, list(sizes), list(sum_squares))
         centers = means
+    raise RuntimeError(f"The centres did not settle in {_MAX_STEPS} steps")
 
 
 def tune_centers(

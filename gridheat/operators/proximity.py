@@ -43,8 +43,11 @@ def count_companions(pickups: DataFrame, degrees: float = 0.001, seconds: int =
     if crowd_bytes == 0:
         counted = _count_by_join(residents, visitors, reaches)
     else:
-        sides = [balanced_join(side, crowds, ["_bucket"], rows.columns, "left", crowd_bytes) for side in (residents, visitors)]
-        quiet, crowded = ([side.where(f"_crowd IS {test}").drop("_crowd") for side in sides] for test in ("NULL", "NOT NULL"))
+        quiet, crowded = [], []
+        for side in (residents, visitors):
+            marked = balanced_join(side, crowds, ["_bucket"], rows.columns, "left", crowd_bytes)
+            quiet.append(marked.where("_crowd IS NULL").drop("_crowd"))
+            crowded.append(marked.where("_crowd IS NOT NULL").drop("_crowd"))
         counted = _count_by_join(*quiet, reaches).union(_count_by_ranges(*crowded, reaches))
     return counted.selectExpr(*pickups.columns, "_count - 1 AS n_companions")
 

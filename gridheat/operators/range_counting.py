@@ -25,11 +25,8 @@ def count_in_buckets(
     # A row costs about ten times as much here as in a join.
     limit = max(1, settings.rows_per_task(questions.sparkSession) // 10)
     sides = questions.select(bucket, F.lit(True).alias("asks")).union(sources.select(bucket, F.lit(False)))
-    cuts = checkpoint(
-        sides.groupBy(bucket)
-        .agg(F.expr(f"ceil(count_if(asks) / {limit}) AS _queues"), F.expr(f"ceil(count_if(NOT asks) / {limit}) AS _chunks"))
-        .where("_queues > 0 AND _chunks > 0")
-    )
+    parts = [f"ceil(count_if(asks) / {limit}) AS _queues", f"ceil(count_if(NOT asks) / {limit}) AS _chunks"]
+    cuts = checkpoint(sides.groupBy(bucket).agg(*map(F.expr, parts)).where("_queues > 0 AND _chunks > 0"))
     size = cuts.agg(total_bytes(cuts)).first()[0]
     task = [bucket, "_queue", "_chunk"]
 

@@ -56,7 +56,7 @@ def permutation_test(cube: DataFrame, grid: Grid = MONTH_GRID, draws: int = 9999
     from_the_top = Window.partitionBy("others").orderBy(F.desc("total"))
     tails = histogram.agg(F.sum(F.sum("draws")).over(from_the_top).alias("hits"))
 
-    tested = blocks.join(tails, ["others", "total"]).join(own_draws, "cell", "left").fillna(0, ["own_draws", "own_hits"])
+    tested = blocks.join(tails, ["others", "total"]).join(own_draws, "cell", "left").fillna(0)
     p_value = f"if(others = 0, 1D, (1 + hits - own_hits) / (1 + {draws} - own_draws))"
     return tested.selectExpr(*cube.columns, "block_points", f"{p_value} AS p_value")
 

@@ -94,7 +94,10 @@ def _thin_out(listings: DataFrame) -> DataFrame:
     A tile that is still crowded after that is divided, and its parts are thinned out in turn. This keeps
     the candidates per point few, however densely the sites lie.
     """
-    settled, crowded = split_by_crowding(listings)
+    # Tile numbers stop at the limits of a bigint, so those of absurd coordinates do not tell where they are.
+    is_located = F.expr(f"greatest(abs(double(_column)), abs(double(_row))) < {2**50}")
+    settled, crowded = split_by_crowding(listings.where(is_located))
+    settled = settled.unionByName(listings.where(~is_located))
     for refinement in range(_MAX_REFINEMENTS + 1):
         quiet, crowded = split_by_crowding(_contenders(list_on_subtiles(crowded) if refinement else crowded))
         settled = settled.unionByName(quiet)

@@ -20,6 +20,7 @@ from gridheat.operators.skew import balanced_join, salted_join, spread_evenly
 from gridheat.operators.tiles import TILE, TileIndex, list_on_tiles, split_by_crowding, tile_of_point_sql
 from gridheat.sources.folders import checkpoint
 
+# Matching from lists takes one join per tile level, so it is kept to plans of a sensible length.
 _MAX_LIST_JOINS = 12
 
 

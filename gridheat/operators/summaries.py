@@ -26,8 +26,8 @@ def sample_per_file(trips: DataFrame, one_in: int = 10, seed: int = 0) -> DataFr
     in_file = Window.partitionBy("source_file")
     quota = F.ceil(F.sum("count").over(in_file) / one_in)
     in_lower_bands = F.sum("count").over(in_file.orderBy("band")) - F.col("count")
-    histogram = tickets.distinct().groupBy("source_file", "band").count()
-    last_bands = checkpoint(histogram.withColumn("missing", quota - in_lower_bands).where("missing BETWEEN 1 AND count"))
+    histogram = tickets.distinct().groupBy("source_file", "band").count().withColumn("missing", quota - in_lower_bands)
+    last_bands = checkpoint(histogram.where("missing BETWEEN 1 AND count"))
     size, largest = last_bands.agg(total_bytes(last_bands), F.expr("coalesce(max(count), 0)")).first()
 
     contested = balanced_join(tickets, last_bands, ["source_file", "band"], ["ticket"], lookup_bytes=size).distinct()

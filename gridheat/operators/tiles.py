@@ -34,7 +34,8 @@ def list_on_subtiles(listings: DataFrame) -> DataFrame:
     """Replace each listing by one for every tile that lies within its own on the next finer level."""
     parts = 2**TILE_LEVEL_BITS
     for index in ("_column", "_row"):
-        listings = listings.withColumn(index, F.expr(f"explode(sequence({index} * {parts}, {index} * {parts} + {parts - 1}))"))
+        first = F.col(index) * parts
+        listings = listings.withColumn(index, F.explode(F.sequence(first, first + parts - 1)))
     return listings.withColumn("_level", F.expr("_level - 1"))
 
 
@@ -60,7 +61,8 @@ class TileIndex:
 
     def __init__(self, listings: DataFrame) -> None:
         self.listings = listings.selectExpr("*", f"{packed_key_sql(*TILE)} AS _tile")
-        tiles = self.listings.groupBy("_level", "_tile").agg(F.count("*").alias("n"), total_bytes(listings).alias("size"))
+        measures = F.count("*").alias("n"), total_bytes(listings).alias("size")
+        tiles = self.listings.groupBy("_level", "_tile").agg(*measures)
         levels, size, most = tiles.selectExpr("collect_set(_level)", "sum(size)", "max(n)").first()
         self.levels: list[int] = sorted(levels) or [0]
         self.size: int = size or 0
@@ -76,7 +78,7 @@ class TileIndex:
         """Each point with the listings of its tiles, and rarely with those of a far-away tile as well.
 
         A small index is broadcast, so that points are not shuffled at all. With a large one both sides
-        are shuffled, and crowded tiles are salted.
+        are shuffled, and hot tiles are salted.
         """
         located, listings = self.locate(points, lon, lat), self.listings.drop(*TILE)
         return balanced_join(located, listings, ["_tile"], [lon, lat], lookup_bytes=self.size).drop("_tile")

@@ -30,7 +30,10 @@ def hot_zones(points: DataFrame, zones: DataFrame, by: Sequence[str] = ()) -> Da
     A point counts in every zone that contains it, and a text that is listed twice gets twice the count.
     """
     tiles = TiledRectangles(distinct_rectangles(zones))
-    hits = tiles.join_points(points.selectExpr(*by, "lon", "lat", "1 AS n_points")) if by else tiles.count_points(points)
+    if by:
+        hits = tiles.join_points(points.selectExpr(*by, "lon", "lat", "1 AS n_points"))
+    else:
+        hits = tiles.count_points(points)
     return hits.groupBy(*by, "rectangle").agg(F.expr("sum(copies * n_points) AS no_of_points"))
 
 
@@ -105,9 +108,7 @@ def zone_coverage(points: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_week_profile(pickups: DataFrame, zones: DataFrame) -> DataFrame:
     """Each zone's `n_points` and `share` per hour of the week, and the `lift` over all pickups' share."""
     slot = ["day_of_week", "hour_of_day"]
-    timed = pickups.selectExpr(
-        "lon", "lat", "weekday(pickup_ts) + 1 AS day_of_week", "hour(pickup_ts) AS hour_of_day"
-    )
+    timed = pickups.selectExpr("lon", "lat", "weekday(pickup_ts) + 1 AS day_of_week", "hour(pickup_ts) AS hour_of_day")
     # A zone without id that covers the whole plane yields the overall profile in the same pass.
     whole_plane = local_table(
         zones.sparkSession,
@@ -142,21 +143,22 @@ def zone_peak_window(pickups: DataFrame, zones: DataFrame, seconds: int = 3600)
     own_day, earliest_day = f"floor(second / {span})", f"floor((second - {seconds - 1}) / {span})"
     days = counts.selectExpr("*", f"explode(sequence({earliest_day}, {own_day})) AS day")
     # Two running totals take one step per row; a sliding frame would add up every window anew.
-    in_day = Window.partitionBy(F.xxhash64("zone_id", "day"), "zone_id", "day").orderBy("second")
+    in_day = Window.partitionBy("day", "zone_id").orderBy("second")
     to_end, before_start = (
         F.coalesce(F.sum("count").over(in_day.rangeBetween(Window.unboundedPreceding, last)), F.lit(0))
         for last in (seconds - 1, -1)
     )
-    peaks = (
+    by_size = (
         days.withColumn("held", to_end - before_start)
         .where(f"day = {own_day}")
         .groupBy("zone_id", "held")
-        .agg(F.min("second").alias("second"), F.sum("count").alias("count"))
-        .groupBy("zone_id")
-        .agg(F.expr("max(struct(held, -second AS earliness)) AS peak"), F.sum("count").alias("n_points"))
+        .agg(F.min("second").alias("earliest"), F.sum("count").alias("count"))
+    )
+    return by_size.groupBy("zone_id").agg(
+        from_wall_seconds(F.max_by("earliest", "held")).alias("window_start"),
+        F.max("held").alias("peak_points"),
+        F.sum("count").alias("n_points"),
     )
-    start = from_wall_seconds(-F.col("peak.earliness"))
-    return peaks.select("zone_id", start.alias("window_start"), F.expr("peak.held AS peak_points"), "n_points")
 
 
 def zone_position_counts(points: DataFrame, zones: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Checking, loading and restating the raw tables."""
 
-import math
-from itertools import batched
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +46,10 @@ def cube_incremental_merge(spark: SparkSession, data_dir: str, loads: int = 3) -
     """
     trips = read_table(spark, data_dir, "trips")
     names = source_files(trips)
-    groups = list(batched(names, max(1, math.ceil(len(names) / loads))))
+    groups = [names[start:end] for start, end in pairwise(len(names) * load // loads for load in range(loads + 1))]
     cube = DailyCube(spark, new_folder(spark, "daily-cube"))
     for group in groups + groups[-1:]:
-        cube.load(trips.where(F.col("source_file").isin(*group)))
+        cube.load(trips.where(F.col("source_file").isin(group)))
     return cube.read()
 
 

@@ -2,33 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridheat.functions.geometry import BOUNDS, is_upright
+from gridheat.jobs.summaries import estimate_zone_counts, write_lattice, write_sample
 from gridheat.operators import summaries
-from gridheat.operators.zones import with_point_counts
 from gridheat.plans.inputs import load_points, load_zones
-from gridheat.sources.delimited import write_trip_files
-from gridheat.sources.folders import checkpoint, new_folder
+from gridheat.sources.folders import new_folder
 from gridheat.sources.tables import read_table
 
 
-def sample_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace `output` with a repeatable tenth of every monthly file, as trip files for trial runs.
-
-    Returns the chosen trips. Without `output`, the files go to a new folder.
-    """
-    sample = checkpoint(summaries.sample_per_file(read_table(spark, data_dir, "trips")))
-    write_trip_files(sample.hint("rebalance", "source_file"), output or new_folder(spark, "sample"), ["source_file"])
+def sample_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a repeatable tenth of every monthly file as trip files for trial runs, and list those trips."""
+    sample = write_sample(read_table(spark, data_dir, "trips"), new_folder(spark, "sample"))
     return sample.select("trip_id", "source_file", "pickup_time", "pickup_point")
 
 
 def hot_zones_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a lattice summary of the trips, and estimate every zone's pickups from that summary alone."""
-    path = new_folder(spark, "lattice")
-    lattice = summaries.snap_to_lattice(load_points(spark, data_dir))
-    lattice.write.parquet(path, mode="overwrite")
-    zones = load_zones(spark, data_dir).where(is_upright()).select("zone_id", *BOUNDS)
-    counted = with_point_counts(zones, spark.read.schema(lattice.schema).parquet(path), weight="n_points")
-    return counted.selectExpr("zone_id", "n_points AS est_points")
+    lattice = new_folder(spark, "lattice")
+    write_lattice(load_points(spark, data_dir), lattice)
+    return estimate_zone_counts(load_zones(spark, data_dir), lattice)
 
 
 def frequent_pickup_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from gridheat.streaming.job import MergingJob, is_applied
 from gridheat.streaming.redeliveries import SeenTrips
 
 _DAY = ["x", "y", "pickup_date"]
+_ALERT_DETAILS = ["trip_id", "received_at", "n_points", "baseline"]
 _TALLY_SCHEMA = "x int, y int, pickup_date date, n_points bigint, n_alerts bigint"
 _ALERT_SCHEMA = (
     "x int, y int, pickup_date date, trip_id bigint, received_at timestamp_ntz, n_points bigint, baseline bigint"
@@ -88,5 +89,5 @@ class AlertStream(MergingJob):
             .selectExpr("*", "known + own_so_far AS n_points", "known_baseline + base_so_far AS baseline")
             .where(f"own = 1 AND n_points >= {self._min_points} AND n_points >= {self._factor} * baseline")
             .groupBy(*_DAY)
-            .agg(*(F.min_by(name, "n_points").alias(name) for name in ("trip_id", "received_at", "n_points", "baseline")))
+            .agg(*(F.min_by(name, "n_points").alias(name) for name in _ALERT_DETAILS))
         )

@@ -23,10 +23,16 @@ RECTANGLES = [
     " -73.98 , 40.74 , -73.97 , 40.75 ", "-73.975,40.745,-73.975,40.745", "-73.975,40.7,-73.975,40.8",
     "-73.9752,40.7449,-73.9749,40.7452,\"north\" kerb", "-180,-90,180,90", "-1e308,-1e308,1e308,1e308",
     "1e299,-1e301,1e301,-1e299", "-0.0,0,0,0.0", "0,0,0,0", "-74.5,40.5,-74.49,40.51", "10,10,11,11",
-    "-73.96,40.76,-73.99,40.73", "-73.99,40.76,-73.96,40.73", None, "", "to be drawn", "1,2,3", "1,2,NaN,4", "(1,2,3,4)",
+    "-73.96,40.76,-73.99,40.73", "-73.99,40.76,-73.96,40.73",
+    None, "", "to be drawn", "1,2,3", "1,2,NaN,4", "(1,2,3,4)",
 ]
 # Bursts lie across the hour that daylight saving skips, a week before that, a month's end and a year's end.
-BURSTS = [datetime(2010, 3, 14, 1, 30), datetime(2010, 3, 7, 1, 30), datetime(2010, 3, 31, 23), datetime(2011, 12, 31, 23)]
+BURSTS = [
+    datetime(2010, 3, 14, 1, 30),
+    datetime(2010, 3, 7, 1, 30),
+    datetime(2010, 3, 31, 23),
+    datetime(2011, 12, 31, 23),
+]
 
 
 def tables(seed=1):

@@ -26,7 +26,7 @@ SIZE_DEPENDENT = [
 
 def check(spark, data_dir, query):
     actual, expected = QUERIES[query](spark, data_dir).toArrow(), defined_result(data_dir, query)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
 
 

@@ -24,8 +24,8 @@ def beside(cell):
 
 def rings_of(outline):
     """The rings of a polygon's text, in cell indices."""
-    rings = re.findall(r"\(([^()]+)\)", outline)
-    return [[tuple(round(float(value) * 100) for value in point.split()) for point in ring.split(",")] for ring in rings]
+    rings = [ring.split(",") for ring in re.findall(r"\(([^()]+)\)", outline)]
+    return [[tuple(round(float(value) * 100) for value in point.split()) for point in ring] for ring in rings]
 
 
 def assert_outlines_region(outline, region):

@@ -70,7 +70,9 @@ def test_number_of_zones_per_point(tables, shapes, both_sizes):
 def test_touching_pairs(tables, shapes, both_sizes):
     upright = [r for r in shapes[1] if r[1] <= r[3] and r[2] <= r[4]]
     expected = [
-        (a[0], b[0]) for a, b in combinations(upright, 2) if a[1] <= b[3] and b[1] <= a[3] and a[2] <= b[4] and b[2] <= a[4]
+        (a[0], b[0])
+        for a, b in combinations(upright, 2)
+        if a[1] <= b[3] and b[1] <= a[3] and a[2] <= b[4] and b[2] <= a[4]
     ]
     pairs = TiledRectangles(tables[1]).touching_pairs("zone_id")
     assert_same_rows(pairs.selectExpr("least(zone_id, other_zone_id)", "greatest(zone_id, other_zone_id)"), expected)

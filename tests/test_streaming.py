@@ -17,7 +17,7 @@ from gridheat.streaming.zones import HotZoneStream, ZoneWindowStream
 from tests import awkward_data
 from tests.support import arrow_table, assert_same_rows, defined_result, stopping_at_commit, tuples
 
-PLACE = (-7399, 4075)
+POINT, PLACE = "(-73.985,40.755)", (-7399, 4075)
 # Each job, the query whose definition it must meet, and how many tables it commits per micro-batch.
 JOBS = [
     (CellCountStream, "stream_cell_counts", 2),
@@ -48,7 +48,7 @@ def inbox(spark, tmp_path):
 
 def trip(trip_id, time, received_at=None):
     received_at = received_at or time + timedelta(minutes=5)
-    return {"trip_id": trip_id, "received_at": received_at, "pickup_time": str(time), "pickup_point": "(-73.985,40.755)"}
+    return {"trip_id": trip_id, "received_at": received_at, "pickup_time": str(time), "pickup_point": POINT}
 
 
 def forget_last_commit(folder):
@@ -60,7 +60,7 @@ def forget_last_commit(folder):
 
 
 @pytest.mark.parametrize("kind, query, commits", JOBS)
-def test_a_stop_at_any_commit_loses_nothing_and_repeats_nothing(spark, awkward_dir, inbox, tmp_path, kind, query, commits):
+def test_a_stop_at_any_commit_loses_and_repeats_nothing(spark, awkward_dir, inbox, tmp_path, kind, query, commits):
     def new_job():
         needs_zones = kind in (HotZoneStream, ZoneWindowStream)
         return kind(load_zones(spark, awkward_dir) if needs_zones else spark, str(tmp_path / "job"))

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from gridheat.jobs.summaries import write_sample
 from gridheat.operators.summaries import frequent_positions, sample_per_file
 from gridheat.plans import summaries
 from gridheat.sources.delimited import read_trip_files
@@ -37,8 +38,8 @@ def test_sample_depends_on_the_seed_but_not_on_row_order(spark, awkward_dir, bot
 
 
 def test_sample_files_replace_earlier_ones_and_hold_whole_trips(spark, sample_dir, awkward_dir, tmp_path):
-    summaries.sample_trips(spark, awkward_dir, str(tmp_path))
-    chosen = summaries.sample_trips(spark, sample_dir, str(tmp_path))
+    write_sample(read_table(spark, awkward_dir, "trips"), str(tmp_path))
+    chosen = write_sample(read_table(spark, sample_dir, "trips"), str(tmp_path))
     written = read_trip_files(spark, str(tmp_path))
     whole_trips = read_table(spark, sample_dir, "trips").distinct().join(chosen, "trip_id", "left_semi")
     assert_same_rows(written, whole_trips.select(*written.columns).replace("", None))
