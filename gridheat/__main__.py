@@ -14,11 +14,14 @@ import re
 import sys
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from gridheat.jobs.batch import Status, Task, run_tasks
 
 _TASK_NAME = re.compile("[a-z]+analysis", re.IGNORECASE)
+_MALFORMED_VALUE = re.compile(r"Malformed \w+: '.*'")
 
 
 def split_tasks(words: Sequence[str]) -> list[Task]:
@@ -41,7 +44,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName("gridheat").getOrCreate()
     on_malformed = "skip" if options.skip_malformed else "fail"
-    outcomes = run_tasks(spark, options.output_prefix, split_tasks(options.tasks), on_malformed)
+    try:
+        outcomes = run_tasks(spark, options.output_prefix, split_tasks(options.tasks), on_malformed)
+    except (Py4JJavaError, PySparkException) as error:
+        malformed = _MALFORMED_VALUE.search(str(error))
+        if malformed is None:
+            raise
+        print(f"{malformed.group()}. Use --skip-malformed to leave such rows out.", file=sys.stderr)
+        return 1
     for outcome in outcomes:
         print(outcome.output, outcome.task.name, outcome.status, sep="\t")
     return int(any(outcome.status is not Status.DONE for outcome in outcomes))

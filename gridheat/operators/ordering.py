@@ -21,7 +21,8 @@ def top_rows(rows: DataFrame, order: Order, count: int, by: Sequence[str] = ())
     Every task keeps only its own first `count` rows per group before anything is shuffled.
     """
     if not by:
-        rows = rows.orderBy(*order).limit(count)
+        head = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+        return head.withColumn("pos", F.expr("monotonically_increasing_id() + 1"))
     numbered = rows.withColumn("pos", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return numbered.where(f"pos <= {count}").withColumn("pos", F.expr("bigint(pos)"))
 

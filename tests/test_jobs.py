@@ -107,6 +107,14 @@ def test_command_line_numbers_its_outputs(spark, trips, zones, tmp_path, capsys)
     assert capsys.readouterr().out.splitlines()[-1] == f"{tmp_path}/out2\thotroadanalysis\tbad_name"
 
 
+def test_command_line_names_a_malformed_value_or_skips_it(spark, tmp_path, capsys):
+    arguments = [f"{tmp_path}/out", "hotcellanalysis", write_lines(tmp_path / "bad.csv", [*TRIPS, "a;soon;b;c;d;1,2"])]
+    assert main(arguments) == 1
+    assert capsys.readouterr().err.splitlines()[-1].startswith("Malformed pickup_time: 'soon'. Use --skip-malformed")
+    assert main([*arguments, "--skip-malformed"]) == 0
+    assert report(tmp_path / "out0") == CELL_REPORT
+
+
 def test_a_path_that_mentions_analysis_starts_no_task():
     assert split_tasks(["hotcellanalysis", "data/analysis"]) == [Task("hotcellanalysis", ("data/analysis",))]
 
