@@ -10,7 +10,7 @@ BOUNDS = ("x1", "y1", "x2", "y2")
 # Tiles are squares in nested levels. At level 0 their side is 2^-13 degrees, about 13 metres, and it
 # grows 2^3-fold per level. A rectangle belongs to the first level where it spans at most 2^2 sides.
 _FINEST_TILE_BITS = 13
-TILE_LEVEL_BITS = 3
+_LEVEL_BITS = 3
 _SPAN_BITS = 2
 
 
@@ -26,6 +26,12 @@ def contains_sql(bounds: Sequence[str], lon: str, lat: str) -> str:
     return f"({x1} <= {lon} AND {lon} <= {x2} AND {y1} <= {lat} AND {lat} <= {y2})"
 
 
+def touches(bounds: Sequence[float] | Sequence[Column]) -> Column:
+    """Whether the row's upright rectangle shares at least one point with another."""
+    x1, y1, x2, y2 = bounds
+    return (F.col("x1") <= x2) & (F.col("x2") >= x1) & (F.col("y1") <= y2) & (F.col("y2") >= y1)
+
+
 def is_upright() -> Column:
     """Whether the row's rectangle has its corners in order, so that it can contain a point."""
     return F.expr("x1 <= x2 AND y1 <= y2")
@@ -55,12 +61,12 @@ def tile_level_sql(bounds: Sequence[str]) -> str:
     """The tile level of a rectangle. Its bounds are halved so that even the widest extent is finite."""
     x1, y1, x2, y2 = bounds
     extent_bits = f"log2(greatest({x2} / 2 - {x1} / 2, {y2} / 2 - {y1} / 2)) + 1"
-    return f"int(greatest(0, ceil(({extent_bits} + {_FINEST_TILE_BITS - _SPAN_BITS}) / {TILE_LEVEL_BITS})))"
+    return f"int(greatest(0, ceil(({extent_bits} + {_FINEST_TILE_BITS - _SPAN_BITS}) / {_LEVEL_BITS})))"
 
 
 def tile_scale_sql(level: str | int) -> str:
     """A level's tiles per degree. That is a power of two, so scaling a coordinate by it is exact."""
-    return f"pow(2, {_FINEST_TILE_BITS} - {TILE_LEVEL_BITS} * ({level}))"
+    return f"pow(2, {_FINEST_TILE_BITS} - {_LEVEL_BITS} * ({level}))"
 
 
 def packed_key_sql(*indices: str) -> str:

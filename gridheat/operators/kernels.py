@@ -14,6 +14,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_PAIRS_TO_TRY = 5000
+
 
 def label_components(edges: pa.Table) -> pa.Table:
     """For each `node` of the edges `a`-`b`, the smallest node it is connected to, as its `label`."""
@@ -67,17 +69,47 @@ def count_pairs_in_disc(cells: pa.Table, radius: int) -> float:
     return math.fsum(counts[own].astype(float) * nearby)
 
 
-def count_in_rectangles(rectangles: pa.Table, points: pa.Table) -> np.ndarray:
+def find_nearest(points: pa.Table, sites: pa.Table) -> list[np.ndarray]:
+    """For each point, the squared gap to the nearest site and that `site_id`, ties to the smallest.
+
+    The points are halved again and again. Each part keeps only the sites whose best case for it is no
+    worse than every site's worst case, until few enough are left to try them all.
+    """
+    sites = sites.sort_by("site_id")
+    ids, xy = sites["site_id"].to_numpy(), np.column_stack([points["lon"], points["lat"]])
+    lows, highs = (np.column_stack([sites[x], sites[y]]) for x, y in (("x1", "y1"), ("x2", "y2")))
+    gaps, nearest = np.full(len(xy), np.inf), np.zeros(len(xy), np.int64)
+
+    def squared_gaps(rivals: np.ndarray, to_lows: np.ndarray, to_highs: np.ndarray) -> np.ndarray:
+        steps = np.maximum(np.maximum(lows[rivals] - to_lows, to_highs - highs[rivals]), 0) ** 2
+        return steps[..., 0] + steps[..., 1]
+
+    pending = [(np.arange(len(xy)), np.arange(len(ids)))] if len(xy) and len(ids) else []
+    while pending:
+        part, rivals = pending.pop()
+        low, high = xy[part].min(axis=0), xy[part].max(axis=0)
+        best, worst = squared_gaps(rivals, high, low), squared_gaps(rivals, low, high)
+        rivals = rivals[(best < worst.min()) | ((best == worst.min()) & (rivals <= rivals[worst.argmin()]))]
+        if len(rivals) == 1 or len(part) * len(rivals) <= _PAIRS_TO_TRY:
+            tried = squared_gaps(rivals, xy[part, None], xy[part, None])
+            gaps[part], nearest[part] = tried.min(axis=1), ids[rivals[tried.argmin(axis=1)]]
+        else:
+            along_longer_side = part[np.argsort(xy[part, (high - low).argmax()])]
+            pending += [(half, rivals) for half in np.array_split(along_longer_side, 2)]
+    return [gaps, nearest]
+
+
+def count_in_rectangles(rectangles: pa.Table, points: pa.Table) -> list[np.ndarray]:
     """For each rectangle, the total `n_points` of the points inside it."""
 
     def covered(axis: str, values: np.ndarray) -> list[np.ndarray]:
         low, high = ("x1", "x2") if axis == "lon" else ("y1", "y2")
         return [np.searchsorted(values, rectangles[low], "left"), np.searchsorted(values, rectangles[high], "right")]
 
-    return _count_in_ranges(points, ["lon", "lat"], covered)
+    return [_count_in_ranges(points, ["lon", "lat"], covered)]
 
 
-def count_within_reach(reaches: dict[str, float], centres: pa.Table, points: pa.Table) -> np.ndarray:
+def count_within_reach(reaches: dict[str, float], centres: pa.Table, points: pa.Table) -> list[np.ndarray]:
     """For each centre, the total `n_points` of the points that differ by at most the reach on every axis."""
 
     # The search compares differences: `centre + reach` is rounded, and would misjudge values at the limit.
@@ -91,7 +123,7 @@ def count_within_reach(reaches: dict[str, float], centres: pa.Table, points: pa.
             ends.append(end)
         return ends
 
-    return _count_in_ranges(points, list(reaches), covered)
+    return [_count_in_ranges(points, list(reaches), covered)]
 
 
 def _count_in_ranges(

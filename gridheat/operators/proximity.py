@@ -7,12 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridheat import settings
 from gridheat.functions.clock import wall_seconds
 from gridheat.functions.geometry import packed_key_sql
+from gridheat.operators.crowds import Crowds, search_buckets
 from gridheat.operators.kernels import count_pairs_in_disc, count_within_reach
-from gridheat.operators.range_counting import count_in_buckets
-from gridheat.operators.skew import balanced_join, spread_evenly, total_bytes
+from gridheat.operators.skew import spread_evenly
 from gridheat.sources.folders import checkpoint
 
 # A bucket is this many reaches long on every axis, so a pickup is within reach of 3.4 on average.
@@ -37,18 +36,11 @@ def count_companions(pickups: DataFrame, degrees: float = 0.001, seconds: int =
     residents = rows.withColumn("_bucket", F.expr(packed_key_sql(*(f"floor({place})" for place in places.values()))))
     visitors = _visit_buckets(rows, places)
 
-    sizes = residents.groupBy("_bucket").agg(F.count("*").alias("_crowd"))
-    crowds = checkpoint(sizes.where(F.col("_crowd") > settings.max_partners(pickups.sparkSession)))
-    crowd_bytes = crowds.agg(total_bytes(crowds)).first()[0]
-    if crowd_bytes == 0:
-        counted = _count_by_join(residents, visitors, reaches)
-    else:
-        quiet, crowded = [], []
-        for side in (residents, visitors):
-            marked = balanced_join(side, crowds, ["_bucket"], rows.columns, "left", crowd_bytes)
-            quiet.append(marked.where("_crowd IS NULL").drop("_crowd"))
-            crowded.append(marked.where("_crowd IS NOT NULL").drop("_crowd"))
+    if crowds := Crowds(visitors, "_bucket"):
+        quiet, crowded = zip(crowds.split(residents, rows.columns), crowds.split(visitors, rows.columns))
         counted = _count_by_join(*quiet, reaches).union(_count_by_ranges(*crowded, reaches))
+    else:
+        counted = _count_by_join(residents, visitors, reaches)
     return counted.selectExpr(*pickups.columns, "_count - 1 AS n_companions")
 
 
@@ -107,5 +99,5 @@ def _count_by_join(residents: DataFrame, visitors: DataFrame, reaches: dict[str,
 
 def _count_by_ranges(residents: DataFrame, visitors: DataFrame, reaches: dict[str, float]) -> DataFrame:
     events = visitors.groupBy("_bucket", *reaches).agg(F.count("*").alias("n_points"))
-    partial_counts = count_in_buckets(residents, events, "_bucket", partial(count_within_reach, reaches))
-    return partial_counts.groupBy(*residents.columns).agg(F.sum("_count").alias("_count"))
+    counts = search_buckets(residents, events, "_bucket", partial(count_within_reach, reaches), "_count bigint")
+    return counts.groupBy(*residents.columns).agg(F.sum("_count").alias("_count"))

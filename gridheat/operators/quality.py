@@ -9,7 +9,7 @@ from gridheat.functions.geometry import BOUNDS
 from gridheat.grid import CITY_MAP, Grid
 from gridheat.operators.cube import assign_cells, in_grid
 from gridheat.operators.parsing import parse_pickups, parse_rectangles
-from gridheat.operators.skew import balanced_join, total_bytes
+from gridheat.operators.skew import balanced_join, measure_bytes
 
 
 def audit_trips(trips: DataFrame, grid: Grid = CITY_MAP) -> DataFrame:
@@ -59,7 +59,7 @@ def audit_zones(zones: DataFrame) -> DataFrame:
     """
     parsed = parse_rectangles(zones.select("zone_id", "rectangle"), "keep")
     well_formed = parsed.where("x1 IS NOT NULL")
-    size = well_formed.agg(total_bytes(well_formed)).first()[0]
+    size = measure_bytes(well_formed)
     for name, key in (("same_text", ["rectangle"]), ("same_bounds", BOUNDS)):
         copies = well_formed.groupBy(*key).agg(F.count("*").alias(name))
         parsed = balanced_join(parsed, copies, key, spread_by=["zone_id"], how="left", lookup_bytes=size)

@@ -1,21 +1,23 @@
 """Analyses of sites: rectangles that are small and, unlike zones, as numerous as the trips."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gridheat.functions.geometry import BOUNDS, contains, is_upright, tile_scale_sql
-from gridheat.operators.skew import balanced_join
+from gridheat.functions.geometry import BOUNDS, contains, is_upright, touches
+from gridheat.operators.crowds import search_buckets
+from gridheat.operators.cube import add_counts
+from gridheat.operators.kernels import find_nearest
 from gridheat.operators.spatial_join import TiledRectangles, count_by_position, join_points
-from gridheat.operators.tiles import TILE, TileIndex, list_on_subtiles, list_on_tiles, split_by_crowding
+from gridheat.operators.tiles import TILE, TileIndex, list_on_tiles
 from gridheat.sources.folders import checkpoint
 from gridheat.sources.tables import local_table
 
 # As many sites as there are bits in a positive bigint.
 _SHORTLIST = 63
-# Crowded tiles are divided at most this often; each time their side shrinks eightfold.
-_MAX_REFINEMENTS = 3
 
 
 def site_overlaps(sites: DataFrame) -> DataFrame:
@@ -46,17 +48,17 @@ def nearest_sites(points: DataFrame, sites: DataFrame, max_distance: float = 0.0
     """
     # The search box is a little wider than the reach, so that the exact test alone decides.
     search_box = [f"({bound} {sign} {1.001 * max_distance}D)" for bound, sign in zip(BOUNDS, "--++")]
-    listings = list_on_tiles(_distinct_sites(sites), search_box)
-    index = TileIndex(listings)
+    index = TileIndex(list_on_tiles(_distinct_sites(sites), search_box))
+    points = points.distinct()
     if index.is_crowded:
-        index = TileIndex(_thin_out(listings))
-    nearest = (
-        index.look_up(points.distinct())
-        .withColumn("gap", F.expr(_squared_gap_sql("lon", "lat", "lon", "lat")))
-        .where(F.col("gap") <= max_distance**2)
-        .groupBy(*points.columns)
-        .agg(F.expr("min(struct(gap, site_id)) AS best"))
-    )
+        points, (quiet, crowded) = checkpoint(points), index.split()
+        sides = crowded.locate(points), crowded.listings.drop(*TILE)
+        searched = search_buckets(*sides, "_tile", find_nearest, "gap double, site_id bigint")
+        candidates = _gaps(quiet, points).unionByName(searched.drop("_tile"))
+    else:
+        candidates = _gaps(index, points)
+    in_reach = candidates.where(F.col("gap") <= max_distance**2)
+    nearest = in_reach.groupBy(*points.columns).agg(F.expr("min(struct(gap, site_id)) AS best"))
     return nearest.selectExpr(*points.columns, "best.site_id", "sqrt(best.gap) AS distance")
 
 
@@ -66,64 +68,39 @@ def greedy_cover(points: DataFrame, sites: DataFrame, count: int = 20) -> DataFr
     Returns the order of choice `pos`, `site_id`, the `new_points` it adds, all its `n_points`, and the
     running total `covered_points`. Ties go to the smallest id.
 
-    A site's gain only ever falls. So each pass over the data shortlists the best sites and measures how
-    they overlap, and choices are then made from the shortlist for as long as they provably beat every
-    site outside it. That usually takes one or two passes, not one per site.
+    All sites are counted once. Since gains only ever fall, each pass then shortlists the best sites,
+    measures how they overlap, and chooses from them for as long as they provably beat every other site.
+    Between passes, only the gains of sites that touch a newly chosen one are corrected.
     """
-    positions = checkpoint(count_by_position(points))
-    tiles = TiledRectangles(_distinct_sites(sites))
-    uncovered, chosen, covered_points = F.lit(True), [], 0
-    while len(chosen) < count:
-        gains = tiles.join_points(positions.where(uncovered)).groupBy("site_id", *BOUNDS)
-        shortlist = gains.agg(F.sum("n_points").alias("gain")).orderBy(F.desc("gain"), "site_id").take(_SHORTLIST)
+    positions = checkpoint(count_by_position(points)).withColumn("uncovered", F.lit(True))
+    changes = TiledRectangles(_distinct_sites(sites)).count_points(positions, "n_points")
+    chosen, covered_points = [], 0
+    while True:
+        gains = checkpoint(add_counts(changes).where("n_points > 0"))
+        shortlist = gains.orderBy(F.desc("n_points"), "site_id").take(_SHORTLIST)
         if not shortlist:
             break
-        pieces = _overlap_pieces(positions.withColumn("uncovered", uncovered), shortlist)
+        pieces, taken = _overlap_pieces(positions, shortlist), []
         for bit, new_points in _certain_choices(shortlist, pieces, count - len(chosen)):
             covered_points += new_points
             n_points = sum(piece.n_points for piece in pieces if piece.sites >> bit & 1)
             chosen.append((len(chosen) + 1, shortlist[bit].site_id, new_points, n_points, covered_points))
-            uncovered &= ~contains([shortlist[bit][name] for name in BOUNDS])
+            taken.append([shortlist[bit][name] for name in BOUNDS])
+        if len(chosen) == count or len(shortlist) < _SHORTLIST:
+            break
+        is_taken = reduce(or_, map(contains, taken))
+        affected = TiledRectangles(gains.where(reduce(or_, map(touches, taken))).drop("n_points"))
+        losses = affected.count_points(positions.where(F.col("uncovered") & is_taken), "n_points")
+        positions = positions.withColumn("uncovered", F.col("uncovered") & ~is_taken)
+        changes = gains.union(losses.withColumn("n_points", -F.col("n_points")))
     schema = "pos bigint, site_id bigint, new_points bigint, n_points bigint, covered_points bigint"
     return local_table(points.sparkSession, chosen, schema)
 
 
-def _thin_out(listings: DataFrame) -> DataFrame:
-    """Listings without the sites that cannot be the nearest one to any point of a crowded tile.
-
-    A tile that is still crowded after that is divided, and its parts are thinned out in turn. This keeps
-    the candidates per point few, however densely the sites lie.
-    """
-    # Tile numbers stop at the limits of a bigint, so those of absurd coordinates do not tell where they are.
-    is_located = F.expr(f"greatest(abs(double(_column)), abs(double(_row))) < {2**50}")
-    settled, crowded = split_by_crowding(listings.where(is_located))
-    settled = settled.unionByName(listings.where(~is_located))
-    for refinement in range(_MAX_REFINEMENTS + 1):
-        quiet, crowded = split_by_crowding(_contenders(list_on_subtiles(crowded) if refinement else crowded))
-        settled = settled.unionByName(quiet)
-        if crowded.isEmpty():
-            break
-    return settled.unionByName(crowded)
-
-
-def _contenders(listings: DataFrame) -> DataFrame:
-    """The sites of each tile whose best case is no worse than every site's worst case there."""
-    west, south, east, north = (
-        f"{edge} / {tile_scale_sql('_level')}" for edge in ("_column", "_row", "(_column + 1D)", "(_row + 1D)")
-    )
-    best_case = F.expr(f"struct({_squared_gap_sql(east, north, west, south)} AS gap, site_id)")
-    worst_case = F.expr(f"struct({_squared_gap_sql(west, south, east, north)} AS gap, site_id)")
-    bars = listings.groupBy(*TILE).agg(F.min(worst_case).alias("bar"))
-    bars = checkpoint(bars.selectExpr(*TILE, "bar.gap AS bar_gap", "bar.site_id AS bar_id"))
-    measured = balanced_join(listings, bars, TILE, spread_by=["site_id"])
-    contenders = measured.where(best_case <= F.expr("struct(bar_gap AS gap, bar_id AS site_id)"))
-    return checkpoint(contenders.select(*listings.columns))
-
-
-def _squared_gap_sql(to_x1: str, to_y1: str, to_x2: str, to_y2: str) -> str:
-    """The squared distance to the row's site, with each of its edges measured from the given coordinate."""
-    dx, dy = f"greatest(x1 - {to_x1}, 0D, {to_x2} - x2)", f"greatest(y1 - {to_y1}, 0D, {to_y2} - y2)"
-    return f"{dx} * {dx} + {dy} * {dy}"
+def _gaps(index: TileIndex, points: DataFrame) -> DataFrame:
+    """Each point with the `site_id` of every site on its tiles, and the squared distance `gap` to it."""
+    dx, dy = "greatest(x1 - lon, 0D, lon - x2)", "greatest(y1 - lat, 0D, lat - y2)"
+    return index.look_up(points).selectExpr(*points.columns, f"{dx} * {dx} + {dy} * {dy} AS gap", "site_id")
 
 
 def _overlap_pieces(positions: DataFrame, shortlist: Sequence[Row]) -> list[Row]:
@@ -143,7 +120,7 @@ def _overlap_pieces(positions: DataFrame, shortlist: Sequence[Row]) -> list[Row]
 def _certain_choices(shortlist: Sequence[Row], pieces: Sequence[Row], count: int) -> list[tuple[int, int]]:
     """Up to `count` greedy choices, as place in the shortlist and gain, that no other site could beat."""
     last = shortlist[-1]
-    bar = (last.gain, -last.site_id) if len(shortlist) == _SHORTLIST else (1, -float("inf"))
+    bar = (last.n_points, -last.site_id) if len(shortlist) == _SHORTLIST else (1, -float("inf"))
     open_pieces = [(piece.sites, piece.n_points) for piece in pieces if piece.uncovered]
     choices = []
     while len(choices) < count:

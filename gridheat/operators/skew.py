@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridheat import settings
+from gridheat.sources.folders import checkpoint
 
 # Any key beyond the heaviest 100,000 has under 1/100,000 of the work, and needs no splitting.
 _MAX_HOT_KEYS = 100_000
 _MAX_PARTS = 10_000
+_PROBES_PER_TASK = 10_000
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -20,6 +22,11 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join([fixed, *texts])}), 0)")
 
 
+def measure_bytes(rows: DataFrame) -> int:
+    """Run a job that finds the `total_bytes` of the rows."""
+    return rows.agg(total_bytes(rows)).first()[0]
+
+
 def balanced_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -33,7 +40,7 @@ def balanced_join(
     `lookup_bytes` is an upper bound on its size. Without one, a job measures it first.
     """
     if lookup_bytes is None:
-        lookup_bytes = lookup.agg(total_bytes(lookup)).first()[0]
+        lookup_bytes = measure_bytes(lookup)
     if lookup_bytes <= settings.broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, spread_by, how)
@@ -48,10 +55,12 @@ def salted_join(
     copies spread too and a retried task deals the same way. Its `lookup` rows go to every part.
     """
     key = F.xxhash64(*on)
-    hot_keys = F.broadcast(_hot_keys(rows, lookup, key))
+    hot_keys = checkpoint(_hot_keys(rows, lookup, key))
+    if hot_keys.isEmpty():
+        return rows.join(lookup.hint("merge"), list(on), how)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot_keys, key == F.col("_key"), "left")
+        marked = side.join(F.broadcast(hot_keys), key == F.col("_key"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     parts = F.coalesce("_parts", F.lit(1))
@@ -61,19 +70,18 @@ def salted_join(
 
 
 def _hot_keys(rows: DataFrame, lookup: DataFrame, key: Column) -> DataFrame:
-    """At most `_MAX_HOT_KEYS` key hashes, each with the number of `_parts` that its matches call for."""
-    both_sides = rows.select(key.alias("_key"), F.lit(True).alias("_is_row")).union(
-        lookup.select(key, F.lit(False))
-    )
-    work = F.expr("double(count_if(_is_row)) * greatest(count_if(NOT _is_row), 1)")
-    parts = F.least(F.ceil(work / settings.rows_per_task(rows.sparkSession)), F.lit(_MAX_PARTS))
-    return (
-        both_sides.groupBy("_key")
-        .agg(F.least(parts, F.count_if("_is_row")).alias("_parts"))
-        .where("_parts > 1")
-        .orderBy(F.desc("_parts"), "_key")
-        .limit(_MAX_HOT_KEYS)
-    )
+    """At most `_MAX_HOT_KEYS` key hashes, each with the number of `_parts` that its matches call for.
+
+    The rows per key are estimated from a sample. That only steers the balance: every row is joined.
+    """
+    per_task = settings.rows_per_task(rows.sparkSession)
+    fraction = min(1.0, _PROBES_PER_TASK / per_task)
+    probes = rows.select(key.alias("_key")).sample(fraction, seed=0).selectExpr("_key", "1 AS probes", "0 AS partners")
+    counts = probes.union(lookup.select(key, F.lit(0), F.lit(1))).groupBy("_key")
+    n_rows = F.sum("probes") / fraction
+    tasks = n_rows * F.greatest(F.sum("partners"), F.lit(1)) / per_task
+    parts = F.ceil(F.least(tasks, n_rows, F.lit(_MAX_PARTS)))
+    return counts.agg(parts.alias("_parts")).where("_parts > 1").orderBy(F.desc("_parts")).limit(_MAX_HOT_KEYS)
 
 
 def spread_evenly(rows: DataFrame, *keys: str) -> DataFrame:

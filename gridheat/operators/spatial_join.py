@@ -10,14 +10,14 @@ from gridheat.functions.geometry import (
     contains,
     contains_sql,
     is_upright,
-    packed_key_sql,
     tile_level_sql,
     tile_scale_sql,
+    touches,
 )
+from gridheat.operators.crowds import search_buckets
 from gridheat.operators.kernels import count_in_rectangles
-from gridheat.operators.range_counting import count_in_buckets
 from gridheat.operators.skew import balanced_join, salted_join, spread_evenly
-from gridheat.operators.tiles import TILE, TileIndex, list_on_tiles, split_by_crowding, tile_of_point_sql
+from gridheat.operators.tiles import TILE, TileIndex, list_on_tiles, tile_of_point_sql
 from gridheat.sources.folders import checkpoint
 
 # Matching from lists takes one join per tile level, so it is kept to plans of a sensible length.
@@ -52,10 +52,11 @@ class TiledRectangles:
         if not self._index.is_crowded:
             return self.join_points(points).select(*columns)
         positions = checkpoint(points.groupBy("lon", "lat").agg(F.sum("n_points").alias("n_points")))
-        quiet, busy = map(TileIndex, split_by_crowding(self._index.listings.drop("_tile")))
+        quiet, crowded = self._index.split()
         paired = quiet.look_up(positions).where(contains())
-        counted = count_in_buckets(busy.listings.drop(*TILE), busy.locate(positions), "_tile", count_in_rectangles)
-        return paired.select(*columns).union(counted.withColumnRenamed("_count", "n_points").select(*columns))
+        sides = crowded.listings.drop(*TILE), crowded.locate(positions)
+        counted = search_buckets(*sides, "_tile", count_in_rectangles, "n_points bigint").where("n_points > 0")
+        return paired.select(*columns).union(counted.select(*columns))
 
     def with_first_match(
         self, points: DataFrame, order: Sequence[str], lon: str = "lon", lat: str = "lat"
@@ -86,13 +87,13 @@ class TiledRectangles:
             .withColumn("_other_level", F.explode(F.lit(self._index.levels)))
             .where("_other_level >= _own_level")
         )
-        listed = list_on_tiles(lifted, level="_other_level").withColumn("_tile", F.expr(packed_key_sql(*TILE)))
+        listed = list_on_tiles(lifted, level="_other_level")
         # Of all tiles that a pair shares, only the one with the overlap's lower left corner reports it.
         scale = tile_scale_sql("_level")
         return (
             balanced_join(listed, others, ["_tile", *by], [key], lookup_bytes=self._index.size)
             .where(f"_level > _own_level OR {key} < other_{key}")
-            .where("x1 <= other_x2 AND other_x1 <= x2 AND y1 <= other_y2 AND other_y1 <= y2")
+            .where(touches([F.col(renamed[bound]) for bound in BOUNDS]))
             .where(f"_column = floor(greatest(x1, other_x1) * {scale})")
             .where(f"_row = floor(greatest(y1, other_y1) * {scale})")
             .select(*columns, *renamed.values())

@@ -4,7 +4,7 @@ Tiles come in nested levels, and a rectangle is listed on the level where it tou
 of them. A kerb and a zone that spans the world therefore cost the same, and a point only meets
 rectangles that are near it in relation to their own size.
 
-A *listing* is a row that names a tile by its `_level`, `_column` and `_row`.
+A *listing* is a row that names a tile by its `_level`, `_column` and `_row`, and by their packed key `_tile`.
 """
 
 from collections.abc import Sequence
@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridheat import settings
-from gridheat.functions.geometry import BOUNDS, TILE_LEVEL_BITS, packed_key_sql, tile_level_sql, tile_scale_sql
+from gridheat.functions.geometry import BOUNDS, packed_key_sql, tile_level_sql, tile_scale_sql
+from gridheat.operators.crowds import Crowds
 from gridheat.operators.skew import balanced_join, total_bytes
-from gridheat.sources.folders import checkpoint
 
 TILE = ("_level", "_column", "_row")
 
@@ -27,40 +27,24 @@ def list_on_tiles(rows: DataFrame, bounds: Sequence[str] = BOUNDS, level: str |
         rows.selectExpr("*", f"{level or tile_level_sql(bounds)} AS _level")
         .selectExpr("*", f"explode(sequence({x1}, {x2})) AS _column")
         .selectExpr("*", f"explode(sequence({y1}, {y2})) AS _row")
+        .selectExpr("*", f"{packed_key_sql(*TILE)} AS _tile")
     )
 
 
-def list_on_subtiles(listings: DataFrame) -> DataFrame:
-    """Replace each listing by one for every tile that lies within its own on the next finer level."""
-    parts = 2**TILE_LEVEL_BITS
-    for index in ("_column", "_row"):
-        first = F.col(index) * parts
-        listings = listings.withColumn(index, F.explode(F.sequence(first, first + parts - 1)))
-    return listings.withColumn("_level", F.expr("_level - 1"))
-
-
-def split_by_crowding(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The listings of quiet tiles, and those of tiles with too many to compare a point with each."""
-    counts = listings.groupBy(*TILE).agg(F.count("*").alias("_crowd"))
-    crowds = checkpoint(counts.where(F.col("_crowd") > settings.max_partners(listings.sparkSession)))
-    marked = checkpoint(balanced_join(listings, crowds, TILE, BOUNDS, "left"))
-    return marked.where("_crowd IS NULL").drop("_crowd"), marked.where("_crowd IS NOT NULL").drop("_crowd")
-
-
 def tile_of_point_sql(level: int, lon: str, lat: str) -> str:
     """The key of the tile that holds a point on one level."""
     return packed_key_sql(str(level), *(f"floor({value} * {tile_scale_sql(level)})" for value in (lon, lat)))
 
 
 class TileIndex:
-    """Listings keyed by `_tile`, and measured by one job so that joins with them can be planned safely.
+    """Listings, measured by one job so that joins with them can be planned safely.
 
     `levels` are the levels in use and `size` is in bytes. The index `is_small` if it may be broadcast,
     and `is_crowded` if some tile has too many listings to compare a point with each.
     """
 
     def __init__(self, listings: DataFrame) -> None:
-        self.listings = listings.selectExpr("*", f"{packed_key_sql(*TILE)} AS _tile")
+        self.listings = listings
         measures = F.count("*").alias("n"), total_bytes(listings).alias("size")
         tiles = self.listings.groupBy("_level", "_tile").agg(*measures)
         levels, size, most = tiles.selectExpr("collect_set(_level)", "sum(size)", "max(n)").first()
@@ -69,6 +53,11 @@ class TileIndex:
         self.is_small = self.size <= settings.broadcast_bytes(listings.sparkSession)
         self.is_crowded = (most or 0) > settings.max_partners(listings.sparkSession)
 
+    def split(self) -> tuple["TileIndex", "TileIndex"]:
+        """An index of the quiet tiles, and one of the crowded tiles."""
+        quiet, crowded = Crowds(self.listings, "_tile").split(self.listings, spread_by=BOUNDS)
+        return TileIndex(quiet), TileIndex(crowded)
+
     def locate(self, points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
         """Each point once per level in use, with the key `_tile` of its tile there."""
         keys = ", ".join(tile_of_point_sql(level, lon, lat) for level in self.levels)

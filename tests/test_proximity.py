@@ -38,7 +38,7 @@ def within_reach(probes, sources):
 def test_range_counting_equals_comparing_all_pairs(sources, probes):
     weights = sources[:, 3].astype(np.int64)
     points = pa.table(dict(zip(REACHES, sources.T), n_points=weights))
-    found = count_within_reach(REACHES, pa.table(dict(zip(REACHES, probes.T))), points)
+    (found,) = count_within_reach(REACHES, pa.table(dict(zip(REACHES, probes.T))), points)
     assert found.tolist() == (within_reach(probes, sources) @ weights).tolist()
 
 

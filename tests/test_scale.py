@@ -36,11 +36,11 @@ def test_salting_spreads_a_key_that_holds_a_third_of_the_rows(spark, as_if_large
     assert max(count for _, count in tuples(per_task)) < 500
 
 
-@pytest.mark.parametrize("text_length, is_broadcast", [(10, True), (10**6, False)])
-def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, text_length, is_broadcast):
+@pytest.mark.parametrize("text_length, strategy", [(10, "broadcast"), (10**6, "merge")])
+def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, text_length, strategy):
     lookup = spark.range(100).selectExpr("id", f"repeat(string(id), {text_length}) AS text")
     plan = balanced_join(spark.range(5), lookup, ["id"], ["id"])._jdf.queryExecution().optimizedPlan().toString()
-    assert ("_salt" not in plan) == is_broadcast
+    assert re.findall(r"strategy=(\w+)", plan) == [strategy]
 
 
 def test_positions_and_running_aggregates_span_partitions(spark, as_if_large):

@@ -5,9 +5,12 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridheat import hot_zones, parse_points, parse_rectangles
+from gridheat.operators.kernels import find_nearest
 from gridheat.operators.sites import nearest_sites
 from gridheat.operators.spatial_join import TiledRectangles, join_points
 from gridheat.operators.zones import smallest_zones, with_point_counts
@@ -95,3 +98,16 @@ def test_nearest_among_densely_overlapping_sites(spark, both_sizes):
             expected.append((point_id, site_id, math.sqrt(gap)))
     nearest = nearest_sites(local_table(spark, points, POINTS), local_table(spark, sites, f"site_id bigint, {BOUNDS}"))
     assert_same_rows(nearest.select("point_id", "site_id", "distance"), expected)
+
+
+@pytest.mark.parametrize("digits", [1, 3])
+def test_pruned_search_equals_trying_every_site(digits):
+    rng = np.random.default_rng(digits)
+    lows, points = np.around(rng.normal(0, 1, (800, 2)), digits), np.around(rng.normal(0, 2, (3000, 2)), digits)
+    highs, ids = lows + np.around(rng.uniform(0, 0.3, (800, 2)), digits), rng.permutation(800)
+    points[:1000] = points[0]
+    sites = pa.table([ids, *lows.T, *highs.T], ["site_id", "x1", "y1", "x2", "y2"])
+    gaps, nearest = find_nearest(pa.table(list(points.T), ["lon", "lat"]), sites)
+
+    every_gap = ((np.clip(points[:, None], lows, highs) - points[:, None]) ** 2).sum(axis=2)[:, np.argsort(ids)]
+    assert (gaps == every_gap.min(axis=1)).all() and (nearest == every_gap.argmin(axis=1)).all()
