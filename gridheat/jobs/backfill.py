@@ -66,9 +66,10 @@ class Backfill:
         folders = [f"{self.output}/{existing[name]}" for name in wave if name in existing]
         earlier_files = {folder: list_names(self.spark, folder) for folder in folders}
 
-        reports = spread_evenly(self.analyse(trips.where(F.col("source_file").isin(*wave))), "source_file")
-        ordered = reports.sortWithinPartitions("source_file", self.order).select("source_file", *self._columns)
-        csv_writer(ordered).partitionBy("source_file").save(self.output, partitionOverwriteMode="dynamic")
+        reports = self.analyse(trips.where(F.col("source_file").isin(*wave)))
+        ordered = spread_evenly(reports, F.xxhash64("source_file")).sortWithinPartitions("source_file", self.order)
+        writer = csv_writer(ordered.select("source_file", *self._columns)).partitionBy("source_file")
+        writer.save(self.output, partitionOverwriteMode="dynamic")
         # That replaces only the folders it has rows for. A report that has become empty is still the old one.
         for folder, files in earlier_files.items():
             if list_names(self.spark, folder) == files:

@@ -6,6 +6,8 @@ They share a few column names:
 - *rectangles* (zones and sites) have the bounds `x1`, `y1`, `x2` and `y2`;
 - a *cube* has one row per occupied cell of a grid: `x`, `y`, possibly `z`, and `n_points`.
 
+Coordinates and bounds are finite or null, as the parsers leave them.
+
 `by` names columns that divide the input into groups, each of which is analysed alone. Columns whose
 names start with an underscore are reserved for the operators' own use.
 """

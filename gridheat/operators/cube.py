@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridheat.functions.geometry import cell_index_sql
+from gridheat.functions.geometry import cell_index_sql, contains
 from gridheat.grid import CITY_MAP, MONTH_GRID, Grid
 from gridheat.operators.reuse import evaluate_once
 
@@ -29,7 +29,9 @@ def in_grid(grid: Grid = MONTH_GRID) -> Column:
 
 def place_in_grid(points: DataFrame, grid: Grid = MONTH_GRID) -> DataFrame:
     """The rows that lie in the grid, with their cells."""
-    return assign_cells(points, grid).where(in_grid(grid))
+    # A test on cells cannot reach a Parquet scan of typed points. This looser one on coordinates can.
+    padded = [index * grid.cell_size for index in (grid.x.low - 1, grid.y.low - 1, grid.x.high + 2, grid.y.high + 2)]
+    return assign_cells(points.where(contains(padded)), grid).where(in_grid(grid))
 
 
 def count_by_cell(

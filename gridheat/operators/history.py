@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gridheat.functions.statistics import Z_95, mann_kendall_s, mann_kendall_z, pairwise_slopes, sorted_median
 from gridheat.grid import CITY_MAP, STUDY_PERIOD, Grid, Period
 from gridheat.operators.cube import count_by_cell
-from gridheat.operators.reuse import evaluate_once
 from gridheat.operators.scoring import score_all_cells, score_cells
 from gridheat.operators.skew import spread_evenly
 
@@ -54,7 +53,7 @@ def trends(counts: DataFrame, period: Period = STUDY_PERIOD, threshold: float =
     """Per place, the Mann-Kendall test (`s`, `trend_z`, `trend`) and Sen's `slope` of `monthly_counts`."""
     by_month = F.map_from_entries(F.collect_list(F.struct("month", "n_points")))
     dense = f"transform(sequence(0, {period.n_months - 1}), month -> coalesce(try_element_at(by_month, month), 0))"
-    places = spread_evenly(counts, "x", "y").groupBy("x", "y").agg(by_month.alias("by_month"))
+    places = counts.groupBy("x", "y").agg(by_month.alias("by_month"))
     tested = _with_trend_test(places.withColumn("series", F.expr(dense)))
     z = F.col("trend_z")
     trend = F.when(z > threshold, "rising").when(z < -threshold, "falling").otherwise("none")
@@ -76,7 +75,7 @@ def emerging_patterns(scores: DataFrame, threshold: float = Z_95, lasting_share:
     A lasting place whose last month is neither hot nor cold is `historical`. Cold spots mirror all this.
     """
     history = F.sort_array(F.collect_list(F.struct("month", "score")))["score"]
-    places = spread_evenly(scores, "x", "y").groupBy("x", "y").agg(history.alias("series"))
+    places = scores.groupBy("x", "y").agg(history.alias("series"))
     states = F.transform("series", lambda score: F.when(F.abs(score) > threshold, F.signum(score)).otherwise(0))
     counted = (
         _with_trend_test(places)
@@ -136,5 +135,5 @@ def day_surges(
 
 def _with_trend_test(places: DataFrame) -> DataFrame:
     """Add the `slopes` and the Mann-Kendall statistics `s` and `trend_z` of the array `series`."""
-    sloped = places.withColumn("slopes", pairwise_slopes("series")).withColumn("s", mann_kendall_s("slopes"))
-    return evaluate_once(sloped, "s").withColumn("trend_z", mann_kendall_z("s", "series"))
+    sloped = spread_evenly(places, F.xxhash64("x", "y")).withColumn("slopes", pairwise_slopes("series"))
+    return sloped.withColumn("s", mann_kendall_s("slopes")).withColumn("trend_z", mann_kendall_z("s", "series"))

@@ -20,6 +20,7 @@ def sample_per_file(trips: DataFrame, one_in: int = 10, seed: int = 0) -> DataFr
     The trips with the smallest hash of `trip_id` are taken, so reruns agree. Only ids are shuffled to
     find each file's cut-off: a histogram of the hashes locates it, and one narrow band is sorted.
     """
+    # This hash is one-to-one on bigints, so no two trips tie.
     ticket = F.xxhash64(F.lit(seed), "trip_id")
     band = F.shiftright(ticket, 64 - _BAND_BITS)
     tickets = trips.select("source_file", band.alias("band"), ticket.alias("ticket"))

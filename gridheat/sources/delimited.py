@@ -64,7 +64,7 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 def read_csv(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
     """The rows of files that `csv_writer` wrote."""
-    return spark.read.csv(paths, schema=schema, escape='"')
+    return spark.read.csv(paths, schema=schema, escape='"', multiLine=True)
 
 
 def write_ordered_file(

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from gridheat.sources.folders import checkpoint, list_names, partition_folders, publish_text, read_text
+from gridheat.sources.folders import checkpoint, exists, list_names, partition_folders, publish_text, read_text
 from gridheat.sources.tables import local_table
 
 
@@ -17,19 +17,28 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        names = [name for name in list_names(spark, folder) if name.endswith(".json")]
+        self._last_known = max((int(name.removesuffix(".json")) for name in names), default=0)
 
     def latest(self) -> dict[str, Any]:
         """The last entry; empty if there is none."""
-        entries = self._entries()
-        return json.loads(read_text(self._spark, f"{self._folder}/{entries[-1]}")) if entries else {}
+        number = self._last_number()
+        return json.loads(read_text(self._spark, self._file(number))) if number else {}
 
     def append(self, entry: dict[str, Any]) -> None:
         """Add an entry, which becomes visible whole or not at all."""
-        number = 1 + max((int(name.removesuffix(".json")) for name in self._entries()), default=0)
-        publish_text(self._spark, f"{self._folder}/{number:010d}.json", json.dumps(entry))
-
-    def _entries(self) -> list[str]:
-        return [name for name in list_names(self._spark, self._folder) if name.endswith(".json")]
+        publish_text(self._spark, self._file(self._last_number() + 1), json.dumps(entry))
+
+    def _last_number(self) -> int:
+        """Looks only for newer entries, since a stream adds one per micro-batch and listing would slow down."""
+        number = self._last_known
+        while exists(self._spark, self._file(number + 1)):
+            number += 1
+        self._last_known = number
+        return number
+
+    def _file(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
 
 
 class StoredTable:

@@ -4,7 +4,7 @@ import random
 from datetime import datetime, timedelta
 
 STAND = "(-73.975,40.745)"
-FILES = ["march.csv", "april 50%=x.csv", "late/may[1].csv", ""]
+FILES = ["march.csv", "april 50%=x.csv", "late/mäy[1].csv", ""]
 
 ODD_POINTS = [
     None, "", "()", "(1)", "(a,b)", "(NaN,1)", "(1e999,40.7)", "(-73.98d,40.74)", "(0x1p3,2)", "(\t-73.98,40.74)",

@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns exactly what that says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gridheat.plans import sql
@@ -24,28 +26,45 @@ SIZE_DEPENDENT = [
 ]
 
 
-def check(spark, data_dir, query):
-    actual, expected = QUERIES[query](spark, data_dir).toArrow(), defined_result(data_dir, query)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def runs(request, spark):
+    """A data folder, and the future result on it of each selected query.
+
+    On so little data a query keeps only one core busy, so several run at once, each in its own session.
+    """
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    queries = [params["query"] for params in selected if params["runs"] == request.param]
+
+    def run(query):
+        return QUERIES[query](spark.newSession(), data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield data_dir, {query: pool.submit(run, query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
+def assert_as_defined(actual, data_dir, query):
+    expected = defined_result(data_dir, query)
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("query", sql.defined_queries())
-def test_query_matches_its_definition(spark, data_dir, query):
-    check(spark, data_dir, query)
+def test_query_matches_its_definition(runs, query):
+    data_dir, results = runs
+    assert_as_defined(results[query].result(), data_dir, query)
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)
 def test_plan_for_large_data_matches_the_definition(spark, awkward_dir, as_if_large, query):
-    check(spark, awkward_dir, query)
+    assert_as_defined(QUERIES[query](spark, awkward_dir).toArrow(), awkward_dir, query)
 
 
-@pytest.mark.parametrize("query", sorted(QUERIES))
-def test_empty_tables_are_no_error(spark, empty_dir, query):
-    if query in sql.defined_queries():
-        check(spark, empty_dir, query)
-    elif query == "hot_cell_forecast":
-        forecasts = QUERIES[query](spark, empty_dir)
-        assert forecasts.where("NOT is_hot AND probability BETWEEN 0 AND 0.001").count() == 3321 * 12
+@pytest.mark.parametrize("query", sorted(QUERIES.keys() - set(sql.defined_queries())))
+def test_other_queries_on_empty_tables(spark, empty_dir, query):
+    result = QUERIES[query](spark, empty_dir)
+    if query == "hot_cell_forecast":
+        assert result.where("NOT is_hot AND probability BETWEEN 0 AND 0.001").count() == 3321 * 12
     else:
-        assert QUERIES[query](spark, empty_dir).collect() == []
+        assert result.collect() == []

@@ -127,7 +127,7 @@ def test_a_stopped_backfill_completes_only_the_missing_files(spark, awkward_dir,
         replace(backfill, analyse=lambda trips: next(waves)(trips)).run(archive, files_per_wave=3)
     written = set(tmp_path.glob("source_file=*/part-*"))
 
-    assert backfill.run(archive) == ["late/may[1].csv", "march.csv"]
+    assert backfill.run(archive) == ["late/mäy[1].csv", "march.csv"]
     assert backfill.run(archive) == []
     assert written and written < set(tmp_path.glob("source_file=*/part-*"))
     assert_same_rows(backfill.read(), defined_result(awkward_dir, "hot_cells_monthly"))

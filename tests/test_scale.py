@@ -7,6 +7,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from gridheat.grid import CITY_MAP
+from gridheat.operators.cube import place_in_grid
 from gridheat.operators.ordering import running_minimum, running_sums, slice_number, with_position
 from gridheat.operators.skew import balanced_join, salted_join
 from gridheat.sources.tables import local_table
@@ -101,3 +103,21 @@ def test_tagging_trips_with_few_zones_shuffles_no_trips(spark, sample_dir, query
 
 def test_text_is_parsed_once(spark, sample_dir):
     assert final_plan(QUERIES["count_by_cell"](spark, sample_dir)).count("RLIKE") == 2
+
+
+def test_the_study_area_is_pushed_down_to_typed_parquet(spark, tmp_path):
+    points = local_table(spark, [(-73.985, 40.755), (0.0, 0.0)], "lon double, lat double")
+    points.write.parquet(str(tmp_path), mode="overwrite")
+    plan = final_plan(place_in_grid(spark.read.parquet(str(tmp_path)), CITY_MAP))
+    assert re.search(r"PushedFilters: [^]]*GreaterThanOrEqual\(lon", plan)
+
+
+@pytest.mark.parametrize("query", ["rank_cells", "close_pickup_pairs", "trip_smallest_zone"])
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, awkward_dir, as_if_large, query):
+    result = QUERIES[query](spark, awkward_dir)
+    expected = tuples(result.collect())
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+    for cached in list(spark._jsc.getPersistentRDDs().values()):
+        cached.unpersist(True)
+    assert_same_rows(result.collect(), expected)
