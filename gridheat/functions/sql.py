@@ -50,10 +50,11 @@ def _definitions(area: Grid) -> dict[str, tuple[str, str]]:
             f"(n ARRAY<DOUBLE>) RETURNS {_BOX}",
             f"CASE WHEN {finite} THEN struct(n[0] AS x1, n[1] AS y1, n[2] AS x2, n[3] AS y2) END",
         ),
-        "parse_point": (
+        "parse_bare_point": (
             f"(text STRING) RETURNS {_POINT}",
-            f"point_of_numbers({text.leading_numbers_sql(text.strip_parens_sql('text'), 2)})",
+            f"point_of_numbers({text.leading_numbers_sql('text', 2)})",
         ),
+        "parse_point": (f"(text STRING) RETURNS {_POINT}", "parse_bare_point(strip_parens(text))"),
         "parse_rectangle": (
             f"(text STRING) RETURNS {_BOX}",
             f"box_of_numbers({text.leading_numbers_sql('text', 4)})",

@@ -40,9 +40,9 @@ def run_requests(requests: DataFrame, trips: DataFrame, zones: DataFrame, output
                 results.append((name, index, outcome.status.value, folder))
 
     report = local_table(spark, results, "batch_name string, task_index int, status string, folder string")
-    files = spark.read.text([output + folder for *_, folder in results if folder])
+    lines = spark.read.text([output + folder for *_, folder in results if folder])
     folder_of_line = F.regexp_extract("_metadata.file_path", "(/[^/]+/[^/]+)/[^/]+$", 1)
-    written = report.join(with_line_numbers(files.withColumn("folder", folder_of_line)), "folder", "left")
+    written = report.join(with_line_numbers(lines.withColumn("folder", folder_of_line)), "folder", "left")
     return written.selectExpr("batch_name", "task_index", "coalesce(pos, 0) AS pos", "status", "value AS line")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridheat.functions.clock import month_start
 from gridheat.grid import CITY_MAP, STUDY_PERIOD, Grid, Period
-from gridheat.operators.cube import count_by_cell
+from gridheat.operators.cube import add_counts, count_by_cell
 from gridheat.operators.neighbors import aggregate_neighbors, steps_apart
 from gridheat.operators.ordering import top_rows
 from gridheat.operators.reuse import evaluate_once
@@ -31,33 +31,15 @@ def strongest_bursts(
     radii, lengths = range(max_radius + 1), range(1, max_days + 1)
     shapes = list(product(radii, lengths))
 
-    steps, later, count = steps_apart(grid), F.expr("neighbor_z - z"), F.col("neighbor_n_points")
-    in_box = [
-        F.sum(F.when((steps <= radius) & later.between(0, days - 1), count)).alias(f"box_{radius}_{days}")
-        for radius, days in shapes
-    ]
-    boxes = aggregate_neighbors(cube, calendar, in_box, reach=max(max_radius, max_days - 1))
-
-    by_place = evaluate_once(cube.groupBy("x", "y").agg(F.sum("n_points").alias("n_points")))
-    in_area = [F.sum(F.when(steps <= radius, count)).alias(f"area_{radius}") for radius in radii]
-    areas = aggregate_neighbors(by_place, grid, in_area, reach=max_radius).drop("n_points")
-
-    by_day = cube.groupBy("z").agg(F.sum("n_points").alias("n_points"))
-    spans = (
-        by_day.selectExpr("*", f"explode(sequence(0, {max_days - 1})) AS days_in")
-        .groupBy(F.expr("z - days_in AS z"))
-        .agg(*(F.expr(f"sum(if(days_in < {days}, n_points, 0)) AS span_{days}") for days in lengths))
-    )
-
     options = ", ".join(
         f"{radius}, {days}, box_{radius}_{days}, double(area_{radius}) * span_{days} / total"
         for radius, days in shapes
     )
     llr = "n_points * ln(n_points / expected) + (total - n_points) * ln((total - n_points) / (total - expected))"
     candidates = (
-        boxes.drop("n_points")
-        .join(areas, ["x", "y"])
-        .join(F.broadcast(spans), "z")
+        _box_totals(cube, calendar, radii, lengths)
+        .join(_area_totals(cube, grid, radii), ["x", "y"])
+        .join(F.broadcast(_span_totals(cube, lengths)), "z")
         .withColumns({"total": cube.agg(F.sum("n_points")).scalar(), "start_date": period.date_of_day("z")})
         .withColumn("month_start", month_start("start_date"))
         .selectExpr("*", f"stack({len(shapes)}, {options}) AS (radius, n_days, n_points, expected)")
@@ -66,3 +48,31 @@ def strongest_bursts(
     )
     strongest_first = [F.desc("llr"), "radius", "n_days", "start_date", "x", "y"]
     return top_rows(candidates, strongest_first, 1, by=["month_start"]).drop("pos")
+
+
+def _box_totals(cube: DataFrame, calendar: Grid, radii: range, lengths: range) -> DataFrame:
+    """Per occupied cell, `box_<radius>_<days>`: the pickups in each box that starts there."""
+    steps = "greatest(abs(x - neighbor_x), abs(y - neighbor_y))"
+    totals = []
+    for radius, days in product(radii, lengths):
+        in_box = f"{steps} <= {radius} AND neighbor_z >= z AND neighbor_z < z + {days}"
+        totals.append(F.expr(f"sum(if({in_box}, neighbor_n_points, 0)) AS box_{radius}_{days}"))
+    return aggregate_neighbors(cube, calendar, totals, reach=max(radii[-1], lengths[-1] - 1)).drop("n_points")
+
+
+def _area_totals(cube: DataFrame, grid: Grid, radii: range) -> DataFrame:
+    """Per occupied place, `area_<radius>`: the pickups of all days within each radius."""
+    places = evaluate_once(add_counts(cube.drop("z")))
+    count = F.col("neighbor_n_points")
+    totals = [F.sum(F.when(steps_apart(grid) <= radius, count)).alias(f"area_{radius}") for radius in radii]
+    return aggregate_neighbors(places, grid, totals, reach=radii[-1]).drop("n_points")
+
+
+def _span_totals(cube: DataFrame, lengths: range) -> DataFrame:
+    """One row per day of the period, with `span_<days>`: the pickups of all places in so many days from it."""
+    return (
+        add_counts(cube.drop("x", "y"))
+        .selectExpr("*", f"explode(sequence(0, {lengths[-1] - 1})) AS days_in")
+        .groupBy(F.expr("z - days_in AS z"))
+        .agg(*(F.expr(f"sum(if(days_in < {days}, n_points, 0)) AS span_{days}") for days in lengths))
+    )

@@ -1,10 +1,9 @@
 """The hot-cell analysis on many grids at once, to show how the choice of grid changes the answer."""
 
-from collections.abc import Sequence
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridheat.functions.geometry import cells_within_sql
@@ -38,36 +37,39 @@ def sweep_grids(
         .where("min_x <= max_x AND min_y <= max_y AND step_hours > 0")
         .where("cell_size > 0 AND cell_size < double('inf')")
     )
-    passes = [
-        _sweep_once(pickups, some_specs, period, count)
-        for some_specs in batched(usable.toLocalIterator(), grids_per_pass)
-    ]
-    return reduce(DataFrame.union, passes) if passes else local_table(specs.sparkSession, [], _RESULT_SCHEMA)
+    spark = specs.sparkSession
+    passes = [local_table(spark, [], _RESULT_SCHEMA)]
+    for some_specs in batched(usable.toLocalIterator(), grids_per_pass):
+        grids = local_table(spark, some_specs, SCHEMAS["grid_specs"])
+        scored = _score_cubes(_count_on_each_grid(pickups, grids, period), grids, period)
+        passes.append(top_rows(scored, hottest_first(), count, by=["grid_id"]))
+    return reduce(DataFrame.unionByName, passes)
 
 
-def _sweep_once(pickups: DataFrame, some_specs: Sequence[Row], period: Period, count: int) -> DataFrame:
+def _count_on_each_grid(pickups: DataFrame, grids: DataFrame, period: Period) -> DataFrame:
+    """One cube per `grid_id`."""
     hours = period.hours
-    specs = local_table(pickups.sparkSession, some_specs, SCHEMAS["grid_specs"])
-    spec_list = specs.agg(F.collect_list(F.struct("*"))).scalar()
-    cube = evaluate_once(
+    return evaluate_once(
         pickups.select("lon", "lat", hours.index(F.col("pickup_ts")).alias("hour"))
         .where(F.col("hour").between(hours.low, hours.high))
-        .withColumn("specs", spec_list)
-        .select("lon", "lat", "hour", F.inline("specs"))
+        .withColumn("grids", grids.agg(F.collect_list(F.struct("*"))).scalar())
+        .select("lon", "lat", "hour", F.inline("grids"))
         .selectExpr("*", "floor(lon / cell_size) AS x", "floor(lat / cell_size) AS y", "hour div step_hours AS z")
         .where("x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y")
-        .groupBy("grid_id", *(F.col(name).cast("int") for name in "xyz"))
+        .groupBy("grid_id", *(F.col(axis).cast("int") for axis in ("x", "y", "z")))
         .agg(F.count("*").alias("n_points"))
     )
-    extents = F.broadcast(
-        specs.withColumn("max_z", F.expr(f"{hours.high} div step_hours")).withColumn(
-            "n_cells", F.expr("(max_x + 1D - min_x) * (max_y + 1D - min_y) * (max_z + 1)")
-        )
+
+
+def _score_cubes(cubes: DataFrame, grids: DataFrame, period: Period) -> DataFrame:
+    """`score_cells` for grids whose bounds are data. Both broadcasts have one row per grid of the pass."""
+    extents = grids.selectExpr("*", f"{period.hours.high} div step_hours AS max_z").selectExpr(
+        "*", "(max_x + 1D - min_x) * (max_y + 1D - min_y) * (max_z + 1) AS n_cells"
     )
-    moments = cube.join(extents, "grid_id").groupBy(*extents.columns).agg(*mean_and_sd("n_points", "n_cells"))
+    by_grid = cubes.join(F.broadcast(extents), "grid_id").groupBy(*extents.columns)
+    moments = by_grid.agg(*mean_and_sd("n_points", "n_cells"))
     axes = [("x", "min_x", "max_x"), ("y", "min_y", "max_y"), ("z", 0, "max_z")]
-    score = F.expr(gi_star_sql("block_points", " * ".join(cells_within_sql(*axis) for axis in axes), "n_cells"))
+    score = gi_star_sql("block_points", " * ".join(cells_within_sql(*axis) for axis in axes), "n_cells")
     # Block totals depend on a grid's axes but not on its bounds, so one grid can stand in for all.
-    blocks = with_block_totals(cube, CITY_MAP.over(hours), by=["grid_id"])
-    scored = blocks.join(F.broadcast(moments), "grid_id").select("grid_id", *"xyz", score.alias("score"))
-    return top_rows(scored, hottest_first(), count, by=["grid_id"]).select("grid_id", "pos", *"xyz", "score")
+    blocks = with_block_totals(cubes, CITY_MAP.over(period.hours), by=["grid_id"])
+    return blocks.join(F.broadcast(moments), "grid_id").selectExpr("grid_id", "x", "y", "z", f"{score} AS score")

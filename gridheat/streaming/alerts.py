@@ -45,7 +45,7 @@ class AlertStream(MergingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with self._seen.first_deliveries(batch) as arrivals:
             if not is_applied(self._tallies, batch_id):
-                self._record(checkpoint(arrivals), batch_id)
+                self._record(arrivals, batch_id)
 
     def result(self) -> DataFrame:
         """The log: one row per alert, with the trip that raised it and both counts at that moment."""

@@ -32,7 +32,9 @@ def replay_trips(trips: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
     Columns that the job does not use may be left out of `trips`.
     """
     numbered = trips.withColumn("delivery", slice_number(trips, "received_at", deliveries))
-    _replay(numbered.write.partitionBy("delivery").parquet, watch_trips, job)
+    # A delivery may be only a few files. Small row groups let many tasks share each of them.
+    writer = numbered.write.partitionBy("delivery").option("parquet.block.size", 2 * 2**20)
+    _replay(writer.parquet, watch_trips, job)
 
 
 def replay_trip_lines(lines: DataFrame, job: StreamJob, deliveries: int = 3) -> None:

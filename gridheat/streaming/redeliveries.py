@@ -28,12 +28,8 @@ class SeenTrips:
         The trips count as seen once the block has ended without error, so a repeated batch loses none.
         """
         word, bit = word_sql("trip_id"), bit_sql("trip_id")
-        words = checkpoint(_unite(batch.selectExpr(f"{word} AS word", f"{bit} AS bits")))
+        trips = checkpoint(batch.distinct())
+        words = trips.selectExpr(f"{word} AS word", f"{bit} AS bits")
         known = self._words.read(self._words.partitions_of(words))
-        is_known = F.expr(f"{word} = word AND {bit} & bits != 0")
-        yield batch.distinct().join(known, is_known, "left_anti")
-        self._words.replace(_unite(known.union(words)))
-
-
-def _unite(words: DataFrame) -> DataFrame:
-    return words.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+        yield trips.join(known, F.expr(f"{word} = word AND {bit} & bits != 0"), "left_anti")
+        self._words.replace(known.union(words).groupBy("word").agg(F.bit_or("bits").alias("bits")))

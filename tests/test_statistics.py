@@ -15,8 +15,10 @@ from gridheat.operators import scoring
 from gridheat.operators.autocorrelation import global_moran
 from gridheat.operators.neighbors import join_neighbors
 from gridheat.operators.significance import permutation_test, with_significance
+from gridheat.operators.sweep import sweep_grids
 from gridheat.plans import cells
-from gridheat.sources.tables import local_table
+from gridheat.plans.inputs import load_pickups
+from gridheat.sources.tables import local_table, read_table
 from tests.support import around, assert_same_rows, defined_result, run_duckdb, tuples
 
 CUBE = "x int, y int, z int, n_points bigint"
@@ -83,6 +85,12 @@ def test_wrapping_axis_of_any_length_counts_each_neighbour_once(spark, steps):
         assert_same_rows(scored.select("x", "y", "z", "block_points", "block_cells"), expected)
 
 
+def test_a_sweep_may_take_several_passes(spark, awkward_dir):
+    specs = read_table(spark, awkward_dir, "grid_specs")
+    swept = sweep_grids(load_pickups(spark, awkward_dir), specs, grids_per_pass=2)
+    assert_same_rows(swept, defined_result(awkward_dir, "hot_cells_grid_sweep"))
+
+
 def test_global_moran(spark, data_dir):
     cubes = defaultdict(lambda: np.zeros((81, 41, 31)))
     for file, x, y, z, count in tuples(run_duckdb(data_dir, "WITH $file_scores SELECT g, x, y, z, n_points FROM cube")):
