@@ -7,9 +7,10 @@ associative, commutative and idempotent, so the outcome never depends on how the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridheat.functions.geometry import BOUNDS, contains
+from gridheat.functions.geometry import contains
 from gridheat.functions.text import ascii_lower
 from gridheat.operators.parsing import parse_points
+from gridheat.operators.shapes import distinct_shapes, repeat_for_copies
 from gridheat.operators.spatial_join import join_points
 
 STATEMENT_SCHEMA = (
@@ -81,7 +82,7 @@ def restated_zone_counts(points: DataFrame, corrections: DataFrame, zones: DataF
     ) AS (is_old, lon, lat, other_lon, other_lat)"""
     positions = before.join(after, "trip_id", "full").selectExpr(ends).where("lon IS NOT NULL")
     changes = (
-        join_points(positions, zones.select("zone_id", *BOUNDS))
+        join_points(positions, distinct_shapes(zones))
         .withColumn("stays", contains(lon="other_lon", lat="other_lat").eqNullSafe(True))
         .groupBy("zone_id")
         .agg(
@@ -90,5 +91,5 @@ def restated_zone_counts(points: DataFrame, corrections: DataFrame, zones: DataF
             F.expr("count_if(is_old AND NOT stays) AS lost"),
         )
     )
-    every_zone = zones.select("zone_id").join(changes, "zone_id", "left").fillna(0)
+    every_zone = repeat_for_copies(changes, zones, "left").fillna(0)
     return every_zone.withColumn("points_after", F.expr("points_before + gained - lost"))

@@ -7,10 +7,11 @@ from operator import or_
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gridheat.functions.geometry import BOUNDS, contains, is_upright, touches
+from gridheat.functions.geometry import BOUNDS, contains, touches
 from gridheat.operators.crowds import search_buckets
 from gridheat.operators.cube import add_counts
 from gridheat.operators.kernels import find_nearest
+from gridheat.operators.shapes import distinct_shapes
 from gridheat.operators.spatial_join import TiledRectangles, count_by_position, join_points
 from gridheat.operators.tiles import TILE, TileIndex, list_on_tiles
 from gridheat.sources.folders import checkpoint
@@ -48,7 +49,7 @@ def nearest_sites(points: DataFrame, sites: DataFrame, max_distance: float = 0.0
     """
     # The search box is a little wider than the reach, so that the exact test alone decides.
     search_box = [f"({bound} {sign} {1.001 * max_distance}D)" for bound, sign in zip(BOUNDS, "--++")]
-    index = TileIndex(list_on_tiles(_distinct_sites(sites), search_box))
+    index = TileIndex(list_on_tiles(distinct_shapes(sites, "site_id"), search_box))
     points = points.distinct()
     if index.is_crowded:
         points, (quiet, crowded) = checkpoint(points), index.split()
@@ -73,7 +74,7 @@ def greedy_cover(points: DataFrame, sites: DataFrame, count: int = 20) -> DataFr
     Between passes, only the gains of sites that touch a newly chosen one are corrected.
     """
     positions = checkpoint(count_by_position(points)).withColumn("uncovered", F.lit(True))
-    changes = TiledRectangles(_distinct_sites(sites)).count_points(positions, "n_points")
+    changes = TiledRectangles(distinct_shapes(sites, "site_id")).count_points(positions, "n_points")
     chosen, covered_points = [], 0
     while True:
         gains = checkpoint(add_counts(changes).where("n_points > 0"))
@@ -133,8 +134,3 @@ def _certain_choices(shortlist: Sequence[Row], pieces: Sequence[Row], count: int
         choices.append((bit, gain))
         open_pieces = [(sites, n) for sites, n in open_pieces if not sites >> bit & 1]
     return choices
-
-
-def _distinct_sites(sites: DataFrame) -> DataFrame:
-    """Of sites with equal bounds only the one with the smallest id can win a tie, so it stands for all."""
-    return sites.where(is_upright()).groupBy(*BOUNDS).agg(F.min("site_id").alias("site_id"))

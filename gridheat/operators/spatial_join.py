@@ -61,7 +61,7 @@ class TiledRectangles:
     def with_first_match(
         self, points: DataFrame, order: Sequence[str], lon: str = "lon", lat: str = "lat"
     ) -> DataFrame:
-        """Add to each point row `n_matches`, the number of rectangles that contain it, and `match`.
+        """Add to each point row `n_matches`, the total `copies` of the rectangles that contain it, and `match`.
 
         `match` is the smallest struct of the `order` columns among those rectangles, or null.
         """
@@ -69,7 +69,8 @@ class TiledRectangles:
         if index.is_small and not index.is_crowded and len(index.levels) <= _MAX_LIST_JOINS:
             return self._match_from_lists(points, order, lon, lat)
         pairs = self.join_points(points.select(lon, lat).distinct(), lon, lat)
-        matches = pairs.groupBy(lon, lat).agg(F.min(F.struct(*order)).alias("match"), F.count("*").alias("n_matches"))
+        first = F.min(F.struct(*order)).alias("match")
+        matches = pairs.groupBy(lon, lat).agg(first, F.sum("copies").alias("n_matches"))
         return salted_join(points, checkpoint(matches), [lon, lat], points.columns, "left").fillna(0, ["n_matches"])
 
     def touching_pairs(self, key: str, by: Sequence[str] = ()) -> DataFrame:
@@ -101,7 +102,7 @@ class TiledRectangles:
 
     def _match_from_lists(self, points: DataFrame, order: Sequence[str], lon: str, lat: str) -> DataFrame:
         """Fetch each level's rectangles as one short array per point, so that no rows need regrouping."""
-        boxes = F.sort_array(F.collect_list(F.struct(F.struct(*order).alias("match"), *BOUNDS)))
+        boxes = F.sort_array(F.collect_list(F.struct(F.struct(*order).alias("match"), "copies", *BOUNDS)))
         lists = F.broadcast(self._index.listings.groupBy("_tile").agg(boxes))
         names = {level: f"_boxes_{level}" for level in self._index.levels}
         fetched = points
@@ -111,7 +112,7 @@ class TiledRectangles:
         inside = contains_sql([f"box.{bound}" for bound in BOUNDS], lon, lat)
         found = fetched.withColumns({name: F.expr(f"filter({name}, box -> {inside})") for name in names.values()})
         first = ", ".join(f"get({name}, 0).match" for name in names.values())
-        count = " + ".join(f"coalesce(array_size({name}), 0L)" for name in names.values())
+        count = " + ".join(f"coalesce(aggregate({name}.copies, 0L, (a, b) -> a + b), 0)" for name in names.values())
         return found.selectExpr(*points.columns, f"least({first}, NULL) AS match", f"{count} AS n_matches")
 
 

@@ -12,6 +12,7 @@ from gridheat.functions.statistics import gi_star_sql, mean_and_sd
 from gridheat.grid import MONTH_GRID, Grid
 from gridheat.operators.cube import add_counts
 from gridheat.operators.reuse import evaluate_once
+from gridheat.operators.shapes import distinct_shapes, repeat_for_copies
 from gridheat.operators.spatial_join import TiledRectangles, count_by_position, join_points
 from gridheat.sources.folders import checkpoint
 from gridheat.sources.tables import local_table
@@ -38,12 +39,12 @@ def hot_zones(points: DataFrame, zones: DataFrame, by: Sequence[str] = ()) -> Da
 
 
 def with_point_counts(zones: DataFrame, points: DataFrame, weight: str | None = None) -> DataFrame:
-    """Add `n_points` to distinct zone rows; it is 0 for those that contain nothing.
+    """Add `n_points` to each zone row; it is 0 for those that contain nothing.
 
     `weight` names a column that says how many points a row stands for.
     """
-    every_zone = TiledRectangles(zones).count_points(points, weight).union(zones.withColumn("n_points", F.lit(0)))
-    return evaluate_once(add_counts(every_zone))
+    counts = add_counts(TiledRectangles(zones.select(*BOUNDS).distinct()).count_points(points, weight))
+    return zones.join(evaluate_once(counts), list(BOUNDS), "left").fillna(0, ["n_points"])
 
 
 def zone_density(points: DataFrame, zones: DataFrame) -> DataFrame:
@@ -115,20 +116,14 @@ def zone_week_profile(pickups: DataFrame, zones: DataFrame) -> DataFrame:
         [(None, -float_info.max, -float_info.max, float_info.max, float_info.max)],
         "zone_id bigint, x1 double, y1 double, x2 double, y2 double",
     )
-    counts = (
-        join_points(timed, zones.select("zone_id", *BOUNDS).union(whole_plane))
-        .groupBy("zone_id", *slot)
-        .agg(F.count("*").alias("n_points"))
-    )
+    shapes = distinct_shapes(zones).select("zone_id", *BOUNDS).union(whole_plane)
+    counts = join_points(timed, shapes).groupBy("zone_id", *slot).agg(F.count("*").alias("n_points"))
     shares = evaluate_once(
         counts.withColumn("share", F.col("n_points") / F.sum("n_points").over(Window.partitionBy("zone_id")))
     )
     overall = shares.where("zone_id IS NULL").selectExpr(*slot, "share AS overall_share")
-    return (
-        shares.where("zone_id IS NOT NULL")
-        .join(F.broadcast(overall), slot)
-        .selectExpr(*shares.columns, "share / overall_share AS lift")
-    )
+    lifted = shares.join(F.broadcast(overall), slot).selectExpr(*shares.columns, "share / overall_share AS lift")
+    return repeat_for_copies(lifted, zones)
 
 
 def zone_peak_window(pickups: DataFrame, zones: DataFrame, seconds: int = 3600) -> DataFrame:
@@ -138,7 +133,7 @@ def zone_peak_window(pickups: DataFrame, zones: DataFrame, seconds: int = 3600)
     No task holds more than a day's seconds of one zone, however busy the zone is.
     """
     timed = pickups.select("lon", "lat", wall_seconds(F.col("pickup_ts")).alias("second"))
-    counts = join_points(timed, zones.select("zone_id", *BOUNDS)).groupBy("zone_id", "second").count()
+    counts = join_points(timed, distinct_shapes(zones)).groupBy("zone_id", "second").count()
     span = max(_SECONDS_PER_DAY, seconds)
     own_day, earliest_day = f"floor(second / {span})", f"floor((second - {seconds - 1}) / {span})"
     days = counts.selectExpr("*", f"explode(sequence({earliest_day}, {own_day})) AS day")
@@ -154,11 +149,12 @@ def zone_peak_window(pickups: DataFrame, zones: DataFrame, seconds: int = 3600)
         .groupBy("zone_id", "held")
         .agg(F.min("second").alias("earliest"), F.sum("count").alias("count"))
     )
-    return by_size.groupBy("zone_id").agg(
+    peaks = by_size.groupBy("zone_id").agg(
         from_wall_seconds(F.max_by("earliest", "held")).alias("window_start"),
         F.max("held").alias("peak_points"),
         F.sum("count").alias("n_points"),
     )
+    return repeat_for_copies(peaks, zones)
 
 
 def zone_position_counts(points: DataFrame, zones: DataFrame) -> DataFrame:
@@ -166,8 +162,9 @@ def zone_position_counts(points: DataFrame, zones: DataFrame) -> DataFrame:
 
     Positions are made distinct once, before the join multiplies them, so the count is exact.
     """
-    pairs = join_points(count_by_position(points), zones.select("zone_id", *BOUNDS))
-    return pairs.groupBy("zone_id").agg(F.sum("n_points").alias("n_points"), F.count("*").alias("n_positions"))
+    pairs = join_points(count_by_position(points), distinct_shapes(zones))
+    counts = pairs.groupBy("zone_id").agg(F.sum("n_points").alias("n_points"), F.count("*").alias("n_positions"))
+    return repeat_for_copies(counts, zones)
 
 
 def zone_gi_star(points: DataFrame, zones: DataFrame) -> DataFrame:
@@ -204,4 +201,4 @@ def zones_of_cells(cells: DataFrame, zones: DataFrame, grid: Grid = MONTH_GRID)
 
 
 def _by_area(zones: DataFrame) -> TiledRectangles:
-    return TiledRectangles(zones.select(area().alias("area"), "zone_id", *BOUNDS))
+    return TiledRectangles(distinct_shapes(zones).withColumn("area", area()))

@@ -1,12 +1,12 @@
-"""Live zone counts. The zones are parsed rectangles, and stay fixed while a job runs."""
+"""Live zone counts. The zones are parsed rectangles, and stay fixed for the life of a job."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridheat.functions.clock import quarter_start
-from gridheat.functions.geometry import BOUNDS
 from gridheat.operators.cube import add_counts
 from gridheat.operators.parsing import parse_pickups, parse_points
+from gridheat.operators.shapes import distinct_shapes, repeat_for_copies
 from gridheat.operators.spatial_join import TiledRectangles
 from gridheat.operators.zones import distinct_rectangles
 from gridheat.sources.store import StoredTable
@@ -58,7 +58,7 @@ class ZoneWindowStream(MergingJob):
         if window_hours % slide_hours:
             raise ValueError("The window must be a whole number of slides")
         super().__init__(zones.sparkSession, folder)
-        self._zones = TiledRectangles(zones.select("zone_id", *BOUNDS))
+        self._zones, self._shapes = zones, TiledRectangles(distinct_shapes(zones))
         self._window, self._slide = f"{window_hours} hours", f"{slide_hours} hours"
         self._on_time = F.expr(f"received_at BETWEEN pickup_ts AND pickup_ts + INTERVAL {max_delay_hours} HOURS")
         # A pickup is stored once, in its slide-long pane. Windows are put together from panes when read.
@@ -72,7 +72,7 @@ class ZoneWindowStream(MergingJob):
         batch.persist()
         try:
             batch.where(~self._on_time).write.parquet(f"{self.folder}/set_aside/batch={batch_id}", mode="overwrite")
-            hits = self._zones.join_points(batch.where(self._on_time))
+            hits = self._shapes.join_points(batch.where(self._on_time))
             panes = hits.groupBy("zone_id", F.window("pickup_ts", self._slide).start.alias("pane_start"))
             merge_once(self._panes, panes.agg(F.count("*").alias("n_points")), add_counts, batch_id)
         finally:
@@ -81,7 +81,8 @@ class ZoneWindowStream(MergingJob):
     def result(self) -> DataFrame:
         """`n_points` per `zone_id` and `window_start`, windows that are still open included."""
         window_start = F.window("pane_start", self._window, self._slide).start.alias("window_start")
-        return add_counts(self._panes.read().select("zone_id", window_start, "n_points"))
+        windows = add_counts(self._panes.read().select("zone_id", window_start, "n_points"))
+        return repeat_for_copies(windows, self._zones)
 
     def set_aside(self) -> DataFrame:
         """The well-formed trips that were not on time."""
