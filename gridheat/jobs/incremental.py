@@ -14,7 +14,7 @@ from gridheat.operators.corrections import (
 )
 from gridheat.operators.cube import add_counts, count_by_cell_and_date
 from gridheat.operators.parsing import parse_pickups
-from gridheat.operators.skew import balanced_join
+from gridheat.operators.skew import fits_broadcast
 from gridheat.sources.store import StoredTable
 from gridheat.sources.tables import source_files
 
@@ -73,13 +73,12 @@ class RestatedTrips:
         return restated_trips(self._table.read())
 
     def _merge(self, statements: DataFrame) -> None:
-        """Rewrite the touched partitions. Only the trips that the statements are about are regrouped."""
+        """Rewrite the touched partitions. If few trips are named, all others are copied without a shuffle."""
         touched = self._table.partitions_of(statements)
-        unchanged = self._table.read(touched)
-        if not unchanged.isEmpty():
-            named = statements.selectExpr("trip_id", "true AS is_named").distinct()
-            marked = balanced_join(unchanged, named, ["trip_id"], spread_by=["trip_id"], how="left")
-            statements = statements.unionByName(marked.where("is_named").drop("is_named"))
-            unchanged = marked.where("is_named IS NULL").drop("is_named")
-        changed = self._table.cluster(latest_statements(statements))
-        self._table.replace_clustered(unchanged.unionByName(changed), touched)
+        stored, named = self._table.read(touched), statements.select("trip_id")
+        if stored.isEmpty() or not fits_broadcast(named):
+            self._table.replace(latest_statements(stored.unionByName(statements)), touched)
+        else:
+            affected, unchanged = (stored.join(F.broadcast(named), "trip_id", how) for how in ("semi", "anti"))
+            changed = self._table.cluster(latest_statements(affected.unionByName(statements)))
+            self._table.replace_clustered(unchanged.unionByName(changed), touched)

@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Up to this many pairs of a point and a site, trying them all is faster than dividing further.
 _PAIRS_TO_TRY = 5000
 
 
@@ -22,6 +23,7 @@ def label_components(edges: pa.Table) -> pa.Table:
     nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
     a, b = ends.reshape(2, -1)
     root = np.arange(len(nodes))
+    # Hang every tree under the smallest tree that it has an edge to, flatten the trees, and repeat.
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
@@ -61,6 +63,7 @@ def count_pairs_in_disc(cells: pa.Table, radius: int) -> float:
     totals[x, y] = counts
     totals = totals.cumsum(axis=1)
 
+    # A disc is one run of cells in each column, and a run is the difference of two running totals.
     own = cells["is_own"].to_numpy()
     x, y, nearby = x[own], y[own], 0
     for dx in range(-radius, radius + 1):

@@ -11,6 +11,7 @@ from gridheat.sources.folders import checkpoint
 # Any key beyond the heaviest 100,000 has under 1/100,000 of the work, and needs no splitting.
 _MAX_HOT_KEYS = 100_000
 _MAX_PARTS = 10_000
+# Keys are sampled at a rate that finds this many rows of a key which fills one task.
 _PROBES_PER_TASK = 10_000
 _ROW_OVERHEAD_BYTES = 32
 
@@ -27,6 +28,12 @@ def measure_bytes(rows: DataFrame) -> int:
     return rows.agg(total_bytes(rows)).first()[0]
 
 
+def fits_broadcast(rows: DataFrame, known_bytes: int | None = None) -> bool:
+    """Whether the rows may be sent to every executor. Unless a bound on their size is known, it is measured."""
+    size = measure_bytes(rows) if known_bytes is None else known_bytes
+    return size <= settings.broadcast_bytes(rows.sparkSession)
+
+
 def balanced_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -39,9 +46,7 @@ def balanced_join(
 
     `lookup_bytes` is an upper bound on its size. Without one, a job measures it first.
     """
-    if lookup_bytes is None:
-        lookup_bytes = measure_bytes(lookup)
-    if lookup_bytes <= settings.broadcast_bytes(rows.sparkSession):
+    if fits_broadcast(lookup, lookup_bytes):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, spread_by, how)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridheat import settings
 from gridheat.functions.geometry import BOUNDS, packed_key_sql, tile_level_sql, tile_scale_sql
 from gridheat.operators.crowds import Crowds
-from gridheat.operators.skew import balanced_join, total_bytes
+from gridheat.operators.skew import balanced_join, fits_broadcast, total_bytes
 
 TILE = ("_level", "_column", "_row")
 
@@ -50,7 +50,7 @@ class TileIndex:
         levels, size, most = tiles.selectExpr("collect_set(_level)", "sum(size)", "max(n)").first()
         self.levels: list[int] = sorted(levels) or [0]
         self.size: int = size or 0
-        self.is_small = self.size <= settings.broadcast_bytes(listings.sparkSession)
+        self.is_small = fits_broadcast(listings, self.size)
         self.is_crowded = (most or 0) > settings.max_partners(listings.sparkSession)
 
     def split(self) -> tuple["TileIndex", "TileIndex"]:

@@ -65,7 +65,7 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones."""
-        current = self._current_folders()
+        current = self._manifests.latest().get("folders", {})
         wanted = current.keys() if partitions is None else current.keys() & set(partitions)
         if not wanted:
             return local_table(self._spark, [], self._schema)
@@ -96,9 +96,7 @@ class StoredTable:
             folders[name] = f"{update}/{folder}"
         self._manifests.append({"folders": folders, "progress": manifest["progress"] | progress})
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any
-    ) -> set[str]:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any) -> set[str]:
         """Replace the partitions that `changes` touch with `combine` of their old rows and the changes.
 
         Returns the names of those partitions. No other partition is read or written.
@@ -108,16 +106,13 @@ class StoredTable:
         self.replace(combine(self.read(touched).unionByName(changes)), touched, **progress)
         return touched
 
-    def stale_folders(self) -> list[str]:
-        """Partition folders that are no longer current. Delete them when no job is using the table."""
-        current = set(self._current_folders().values())
-        data = f"{self._path}/data"
-        return [
-            f"{data}/{update}/{folder}"
-            for update in list_names(self._spark, data)
-            for folder in partition_folders(self._spark, f"{data}/{update}", "part").values()
-            if f"{update}/{folder}" not in current
-        ]
-
-    def _current_folders(self) -> dict[str, str]:
-        return self._manifests.latest().get("folders", {})
+
+def stale_folders(spark: SparkSession, table: str) -> list[str]:
+    """The partition folders of a `StoredTable` that are no longer current. Delete them when it is not in use."""
+    current = set(Journal(spark, f"{table}/manifests").latest().get("folders", {}).values())
+    return [
+        f"{table}/data/{update}/{folder}"
+        for update in list_names(spark, f"{table}/data")
+        for folder in partition_folders(spark, f"{table}/data/{update}", "part").values()
+        if f"{update}/{folder}" not in current
+    ]

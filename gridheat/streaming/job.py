@@ -53,7 +53,7 @@ class MergingJob(StreamJob):
         """Bring the outputs up to date with one micro-batch of prepared rows."""
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return self.prepare(feed).writeStream.outputMode("update").foreachBatch(self.apply)
+        return self.prepare(feed).writeStream.foreachBatch(self.apply)
 
 
 def is_applied(table: StoredTable, batch_id: int) -> bool:

@@ -44,13 +44,9 @@ class SpellStream(MergingJob):
         # Pickups within one gap-long slot belong to one spell. Combining them first leaves a place with
         # at most one row per slot, however busy it is.
         slot = F.floor(wall_seconds(F.col("pickup_ts")) / self._gap_seconds)
-        pieces = checkpoint(
-            batch.groupBy("x", "y", quarter_start("pickup_ts").cast("string").alias("quarter"), slot.alias("slot")).agg(
-                F.min("pickup_ts").alias("first_pickup"),
-                F.max("pickup_ts").alias("last_pickup"),
-                F.count("*").alias("n_points"),
-            )
-        )
+        slots = batch.groupBy("x", "y", quarter_start("pickup_ts").cast("string").alias("quarter"), slot.alias("slot"))
+        span = F.min("pickup_ts").alias("first_pickup"), F.max("pickup_ts").alias("last_pickup")
+        pieces = checkpoint(slots.agg(*span, F.count("*").alias("n_points")))
         touched = {_BETWEEN_QUARTERS, *(quarter for (quarter,) in pieces.select("quarter").distinct().collect())}
         together = self._spells.read(touched).unionByName(pieces.drop("quarter", "slot"))
         self._spells.replace(self._join_up(together), touched, batch_id=batch_id)

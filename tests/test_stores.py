@@ -11,7 +11,7 @@ from gridheat.jobs import ingest
 from gridheat.jobs.incremental import DailyCube, RestatedTrips
 from gridheat.sources.delimited import read_trip_lines
 from gridheat.sources.folders import list_names, publish_text, shared_folder, temporary_folder
-from gridheat.sources.store import StoredTable
+from gridheat.sources.store import StoredTable, stale_folders
 from gridheat.sources.tables import local_table, read_table
 from tests.support import Stopped, assert_same_rows, defined_result, stopping_at_commit, tuples
 
@@ -25,8 +25,9 @@ def test_an_update_leaves_other_partitions_and_earlier_readers_alone(spark, tmp_
 
     assert_same_rows(earlier, [("a", 1), ("b/c", 2), ("d", 3)])
     assert table.progress() == {"step": 2, "owner": "me"}
-    assert sorted(Path(folder).name for folder in table.stale_folders()) == ["part=a", "part=d"]
-    for folder in table.stale_folders():
+    stale = stale_folders(spark, str(tmp_path))
+    assert sorted(Path(folder).name for folder in stale) == ["part=a", "part=d"]
+    for folder in stale:
         shutil.rmtree(folder)
     assert_same_rows(table.read(), [("a", 4), ("b/c", 2)])
     assert_same_rows(table.read(["b/c", "missing"]), [("b/c", 2)])
