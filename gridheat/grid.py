@@ -84,14 +84,17 @@ class Period:
 
     @property
     def hours(self) -> TimeAxis:
+        """One step per wall-clock hour."""
         return TimeAxis(0, 24 * self.n_days - 1, index=self._hour_number)
 
     @property
     def days(self) -> TimeAxis:
+        """One step per date."""
         return TimeAxis(0, self.n_days - 1, index=self._day_number)
 
     @property
     def months(self) -> TimeAxis:
+        """One step per calendar month."""
         return TimeAxis(0, self.n_months - 1, index=self._month_number)
 
     def date_of_day(self, day: Column | str) -> Column:

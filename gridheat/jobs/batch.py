@@ -35,10 +35,13 @@ class Task:
 
     @property
     def analysis(self) -> Analysis | None:
+        """The analysis of that name, if there is one."""
         return ANALYSES.get(self.name.lower()) if self.name and self.name.isascii() else None
 
 
 class Status(StrEnum):
+    """Done; or the name is unknown, the number of paths wrong, an input missing or empty, or the batch stopped."""
+
     DONE = auto()
     BAD_NAME = auto()
     BAD_PARAMS = auto()

@@ -19,6 +19,7 @@ from gridheat.operators.ordering import Order
 from gridheat.sources.folders import checkpoint
 from gridheat.sources.tables import local_table
 
+# A summary only suggests where to start, so leaving its lightest rows out never drops a row from a result.
 _MAX_SUMMARY_ROWS = 20_000
 _MIN_SUMMARY_ROWS = 300
 _RESTARTS = 8

@@ -76,20 +76,8 @@ def emerging_patterns(scores: DataFrame, threshold: float = Z_95, lasting_share:
     """
     history = F.sort_array(F.collect_list(F.struct("month", "score")))["score"]
     places = scores.groupBy("x", "y").agg(history.alias("series"))
-    states = F.transform("series", lambda score: F.when(F.abs(score) > threshold, F.signum(score)).otherwise(0))
-    counted = (
-        _with_trend_test(places)
-        .withColumn("states", states)
-        .selectExpr(
-            "*",
-            "size(filter(states, state -> state > 0)) AS hot_months",
-            "size(filter(states, state -> state < 0)) AS cold_months",
-            "element_at(states, -1) AS last_state",
-        )
-        .selectExpr("*", "if(last_state != 0, last_state, signum(hot_months - cold_months)) AS sign")
-        .selectExpr("*", "if(sign > 0, hot_months, cold_months) AS alike")
-        .selectExpr("*", f"alike >= {lasting_share} * size(series) AS lasting")
-    )
+    counted = _with_month_states(_with_trend_test(places), threshold)
+    lasting = F.col("alike") / F.size("series") >= lasting_share
     pattern = f"""CASE
         WHEN last_state = 0 THEN if(lasting, 'historical', 'none')
         WHEN lasting AND sign * trend_z > {threshold} THEN 'intensifying'
@@ -99,7 +87,8 @@ def emerging_patterns(scores: DataFrame, threshold: float = Z_95, lasting_share:
         WHEN array_position(states, sign) = size(states) - alike + 1 THEN 'consecutive'
         WHEN hot_months > 0 AND cold_months > 0 THEN 'oscillating'
         ELSE 'sporadic' END"""
-    return counted.withColumn("pattern", F.expr(pattern)).selectExpr(
+    classified = counted.withColumn("lasting", lasting).withColumn("pattern", F.expr(pattern))
+    return classified.selectExpr(
         "x",
         "y",
         "CASE WHEN pattern = 'none' THEN 'none' WHEN sign > 0 THEN 'hot' ELSE 'cold' END AS spot",
@@ -137,3 +126,19 @@ def _with_trend_test(places: DataFrame) -> DataFrame:
     """Add the `slopes` and the Mann-Kendall statistics `s` and `trend_z` of the array `series`."""
     sloped = spread_evenly(places, F.xxhash64("x", "y")).withColumn("slopes", pairwise_slopes("series"))
     return sloped.withColumn("s", mann_kendall_s("slopes")).withColumn("trend_z", mann_kendall_z("s", "series"))
+
+
+def _with_month_states(places: DataFrame, threshold: float) -> DataFrame:
+    """Add the `states` of a series of scores, 1 for a hot month and -1 for a cold one, and tallies of them.
+
+    A place's `sign` is that of its last month, or else the more frequent one; `alike` counts such months.
+    """
+    states = F.transform("series", lambda score: F.when(F.abs(score) > threshold, F.signum(score)).otherwise(0))
+    return places.withColumn("states", states).selectExpr(
+        "*",
+        "size(filter(states, state -> state > 0)) AS hot_months",
+        "size(filter(states, state -> state < 0)) AS cold_months",
+        "element_at(states, -1) AS last_state",
+        "if(last_state != 0, last_state, signum(hot_months - cold_months)) AS sign",
+        "if(sign > 0, hot_months, cold_months) AS alike",
+    )

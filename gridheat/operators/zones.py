@@ -121,6 +121,7 @@ def zone_week_profile(pickups: DataFrame, zones: DataFrame) -> DataFrame:
     shares = evaluate_once(
         counts.withColumn("share", F.col("n_points") / F.sum("n_points").over(Window.partitionBy("zone_id")))
     )
+    # The overall profile has at most one row for each of the week's 168 hours.
     overall = shares.where("zone_id IS NULL").selectExpr(*slot, "share AS overall_share")
     lifted = shares.join(F.broadcast(overall), slot).selectExpr(*shares.columns, "share / overall_share AS lift")
     return repeat_for_copies(lifted, zones)
