@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gridheat.functions.geometry import BOUNDS, contains, touches
+from gridheat.functions.geometry import BOUNDS, contains, tile_level_sql, touches
 from gridheat.operators.crowds import search_buckets
 from gridheat.operators.cube import add_counts
 from gridheat.operators.kernels import find_nearest
@@ -49,15 +49,17 @@ def nearest_sites(points: DataFrame, sites: DataFrame, max_distance: float = 0.0
     """
     # The search box is a little wider than the reach, so that the exact test alone decides.
     search_box = [f"({bound} {sign} {1.001 * max_distance}D)" for bound, sign in zip(BOUNDS, "--++")]
-    index = TileIndex(list_on_tiles(distinct_shapes(sites, "site_id"), search_box))
-    points = points.distinct()
+    shapes, points = distinct_shapes(sites, "site_id"), points.distinct()
+    index = TileIndex(list_on_tiles(shapes, search_box))
     if index.is_crowded:
         points, (quiet, crowded) = checkpoint(points), index.split()
-        sides = crowded.locate(points), crowded.listings.drop(*TILE)
-        searched = search_buckets(*sides, "_tile", find_nearest, "gap double, site_id bigint")
-        candidates = _gaps(quiet, points).unionByName(searched.drop("_tile"))
+        candidates = _gaps_by_join(quiet, points).union(_gaps_by_search(crowded, points))
+    elif index.is_small:
+        candidates = _gaps_by_join(index, points)
     else:
-        candidates = _gaps(index, points)
+        # Points have to be shuffled anyway. Searching a few large tiles then beats joining many small ones.
+        coarser = f"greatest({tile_level_sql(search_box)}, {index.levels[0] + 1})"
+        candidates = _gaps_by_search(TileIndex(list_on_tiles(shapes, search_box, coarser)), checkpoint(points))
     in_reach = candidates.where(F.col("gap") <= max_distance**2)
     nearest = in_reach.groupBy(*points.columns).agg(F.expr("min(struct(gap, site_id)) AS best"))
     return nearest.selectExpr(*points.columns, "best.site_id", "sqrt(best.gap) AS distance")
@@ -98,12 +100,18 @@ def greedy_cover(points: DataFrame, sites: DataFrame, count: int = 20) -> DataFr
     return local_table(points.sparkSession, chosen, schema)
 
 
-def _gaps(index: TileIndex, points: DataFrame) -> DataFrame:
+def _gaps_by_join(index: TileIndex, points: DataFrame) -> DataFrame:
     """Each point with the `site_id` of every site on its tiles, and the squared distance `gap` to it."""
     dx, dy = "greatest(x1 - lon, 0D, lon - x2)", "greatest(y1 - lat, 0D, lat - y2)"
     return index.look_up(points).selectExpr(*points.columns, f"{dx} * {dx} + {dy} * {dy} AS gap", "site_id")
 
 
+def _gaps_by_search(index: TileIndex, points: DataFrame) -> DataFrame:
+    """Like `_gaps_by_join`, but with only the nearest site of each chunk of a tile."""
+    sides = index.locate(points), index.listings.drop(*TILE)
+    return search_buckets(*sides, "_tile", find_nearest, "gap double, site_id bigint").drop("_tile")
+
+
 def _overlap_pieces(positions: DataFrame, shortlist: Sequence[Row]) -> list[Row]:
     """`n_points` by whether they are `uncovered` and by the bit mask of the shortlisted `sites` around them.
 

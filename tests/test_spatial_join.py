@@ -14,6 +14,7 @@ from gridheat.operators.kernels import find_nearest
 from gridheat.operators.sites import nearest_sites
 from gridheat.operators.spatial_join import TiledRectangles, join_points
 from gridheat.operators.zones import smallest_zones, with_point_counts
+from gridheat.settings import BROADCAST_BYTES, MAX_PARTNERS, ROWS_PER_TASK
 from gridheat.sources.tables import local_table
 from tests.support import assert_same_rows, tuples
 
@@ -81,7 +82,15 @@ def test_touching_pairs(tables, shapes, both_sizes):
     assert_same_rows(pairs.selectExpr("least(zone_id, other_zone_id)", "greatest(zone_id, other_zone_id)"), expected)
 
 
-def test_nearest_among_densely_overlapping_sites(spark, both_sizes):
+@pytest.mark.parametrize(
+    "overrides",
+    [{}, {BROADCAST_BYTES: -1}, {BROADCAST_BYTES: -1, ROWS_PER_TASK: 50, MAX_PARTNERS: 3}],
+    ids=["few", "many", "crowded"],
+)
+def test_nearest_among_densely_overlapping_sites(spark, overrides):
+    spark = spark.newSession()
+    for key, value in overrides.items():
+        spark.conf.set(key, value)
     rng = random.Random(9)
 
     def near(centre, spread):
