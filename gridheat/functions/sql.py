@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 from gridheat.functions import geometry, statistics, text
 from gridheat.grid import CITY_MAP, DAY_OF_MONTH, Grid
 
-_REGISTERED_FOR = "spark.gridheat.sqlFunctionsRegisteredFor"
+# A function that marks the others as this library's own, and returns the grid they were made for.
+_MARKER = "gridheat_grid"
 
 _POINT = "STRUCT<lon: DOUBLE, lat: DOUBLE>"
 _BOX = "STRUCT<x1: DOUBLE, y1: DOUBLE, x2: DOUBLE, y2: DOUBLE>"
@@ -23,18 +24,22 @@ def register_functions(spark: SparkSession, area: Grid = CITY_MAP) -> list[str]:
     raises a `ValueError` before anything is created.
     """
     definitions = _definitions(area)
-    registered_for = spark.conf.get(_REGISTERED_FOR, None)
-    if registered_for is None:
-        taken = [name for name in definitions if spark.catalog.functionExists(name)]
-        if taken:
-            raise ValueError(f"These SQL function names are already in use: {', '.join(taken)}")
-    for name, (signature, body) in definitions.items():
-        if registered_for != repr(area) or not spark.catalog.functionExists(name):
-            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{signature} RETURN {body}")
-    spark.conf.set(_REGISTERED_FOR, repr(area))
+    existing = [name for name in definitions if spark.catalog.functionExists(name)]
+    if existing and not spark.catalog.functionExists(_MARKER):
+        raise ValueError(f"These SQL function names are already in use: {', '.join(existing)}")
+    if existing != list(definitions) or spark.sql(f"SELECT {_MARKER}()").first()[0] != repr(area):
+        # The marker names no grid until all functions exist, so an interrupted attempt is simply repeated.
+        _create(spark, _MARKER, "() RETURNS STRING", "''")
+        for name, (signature, body) in definitions.items():
+            _create(spark, name, signature, body)
+        _create(spark, _MARKER, "() RETURNS STRING", f"'{area!r}'")
     return list(definitions)
 
 
+def _create(spark: SparkSession, name: str, signature: str, body: str) -> None:
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{signature} RETURN {body}")
+
+
 def _definitions(area: Grid) -> dict[str, tuple[str, str]]:
     """Each function's signature and body. A function comes after those that it calls."""
     finite = text.all_finite_sql("n")

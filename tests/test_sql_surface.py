@@ -34,6 +34,13 @@ def test_functions_can_be_registered_twice(spark):
     assert dict(zip(EXAMPLES, session.sql(f"SELECT {', '.join(EXAMPLES)}").first())) == EXAMPLES
 
 
+def test_registering_again_is_harmless_after_the_settings_are_reset(spark):
+    session = spark.newSession()
+    register_functions(session)
+    session.sql("RESET")
+    assert "gi_star" in register_functions(session)
+
+
 def test_registering_again_follows_a_new_grid_and_restores_a_dropped_function(spark):
     session = spark.newSession()
     register_functions(session)
