@@ -2,13 +2,17 @@
 
 import random
 import re
+import subprocess
+import sys
 from collections import defaultdict
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from gridheat.grid import CITY_MAP
 from gridheat.operators.cube import place_in_grid
+from gridheat.operators.kernels import label_components
 from gridheat.operators.ordering import running_minimum, running_sums, slice_number, with_position
 from gridheat.operators.skew import balanced_join, salted_join
 from gridheat.sources.tables import local_table
@@ -121,3 +125,14 @@ def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, awkward_di
     for cached in list(spark._jsc.getPersistentRDDs().values()):
         cached.unpersist(True)
     assert_same_rows(result.collect(), expected)
+
+
+def test_kernels_run_where_the_package_is_not_installed():
+    worker = """
+import pickle, sys
+import pyarrow as pa
+sys.modules["gridheat"] = None
+print(pickle.load(sys.stdin.buffer)(pa.table({"a": [3], "b": [2]}))["label"].to_pylist())
+"""
+    run = subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(label_components), capture_output=True)
+    assert run.stdout.strip() == b"[2, 2]", run.stderr.decode()
