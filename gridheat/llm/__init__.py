@@ -3,8 +3,8 @@
 Documents are rows with an integer `doc_id` and a `text`. Operators read only the columns that they name, so
 other columns never clash with theirs, and an empty table gives an empty result.
 
-Code that runs inside tasks travels to executors by value, so the package need not be installed there. For the
-same reason such code uses nothing of the library outside this subpackage.
+Code that runs inside tasks travels to executors by value, so the package need not be installed there. Broadcasts
+do not travel that way, and therefore hold plain arrays only.
 """
 
 import sys

@@ -53,6 +53,12 @@ def run_lengths(starts: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(starts), append=len(starts))
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """What `np.unique` gives, but by sorting, which is many times faster than its hash table for 64-bit keys."""
+    values = np.sort(values)
+    return values[run_starts(values)]
+
+
 def lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The values cut into lists of these lengths."""
     return pa.ListArray.from_arrays(pa.array(bounds_of(lengths), pa.int32()), values)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridheat.llm.arrays import bounds_of, lists, owners, run_lengths, run_starts, struct_lists
+from gridheat.llm.arrays import bounds_of, lists, owners, run_lengths, run_starts, sorted_distinct, struct_lists
 from gridheat.llm.license_texts import PHRASES, TEMPLATES
 from gridheat.llm.spans import or_empty
 from gridheat.llm.staging import attach, settle, workspace
@@ -69,8 +69,7 @@ def _scan(batch: pa.RecordBatch, vocabulary: np.ndarray, phrases: Labelled) -> p
     by_document = Words(by_block.hashes, np.diff(block_bounds[bounds_of(n_blocks)]))
 
     token = pd.Index(vocabulary).get_indexer(by_block.hashes)
-    entries = np.sort((by_block.owner << 32 | token)[token >= 0])
-    entries = entries[run_starts(entries)]
+    entries = sorted_distinct((by_block.owner << 32 | token)[token >= 0])
     opens = run_starts(entries >> 32)
     block = entries[opens] >> 32
     start = by_document.position[block_bounds[block]]

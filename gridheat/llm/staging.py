@@ -89,6 +89,8 @@ def _bytes(value: Column, kind: T.DataType) -> Column:
             content = F.octet_length(value)
         case T.ArrayType(elementType=T.IntegerType()):
             content = 4 * F.array_size(value)
+        case T.ArrayType(elementType=T.LongType()):
+            content = 8 * F.array_size(value)
         case T.ArrayType(elementType=element):
             content = F.aggregate(value, F.lit(0).cast("bigint"), lambda total, item: total + _bytes(item, element))
         case T.StructType():
