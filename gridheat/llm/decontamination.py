@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridheat.llm.arrays import lists, ranges, struct_lists
 from gridheat.llm.spans import covered, merge_spans, or_empty
 from gridheat.llm.staging import attach, settle, workspace
-from gridheat.llm.tables import documents, map_texts, whole_text
+from gridheat.llm.tables import documents, map_texts, whole_text, wrapped
 from gridheat.llm.words import ALPHANUMERIC, Words, split_words
 
 _PRINTS = "array<struct<fingerprint bigint, window int, k int, at int, before array<bigint>, after array<bigint>>>"
@@ -47,10 +47,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows, with all their columns, in which `find_contamination` hits no word."""
+    """The rows, with all their columns, that have an id and in which `find_contamination` hits no word."""
     hit = find_contamination(docs, benchmark, window, min(window, 6)).where("n_hit > 0").select("doc_id", "n_hit")
-    rows = attach(docs.select("doc_id", F.struct("*").alias("row")), hit, ["doc_id"])
-    return rows.where(F.col("n_hit").isNull()).select("row.*")
+    return attach(wrapped(docs), hit, ["doc_id"]).where(F.col("n_hit").isNull()).select("row.*")
 
 
 def _item_fingerprints(benchmark: DataFrame, window: int, k: int) -> DataFrame:

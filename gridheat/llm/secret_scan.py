@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridheat.llm.spans import between_spans, merge_spans
 from gridheat.llm.staging import attach, settle
-from gridheat.llm.tables import documents, whole_text
+from gridheat.llm.tables import documents, whole_text, wrapped
 from gridheat.llm.trigram_queries import trigram_query
 from gridheat.sources.tables import local_table
 
@@ -85,9 +85,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mark: str = "[REDACTED]") -> DataFrame:
-    """All rows and columns, with each run of what `find_secrets` reports in `text` replaced by the mark."""
+    """The rows that have an id, with each run of what `find_secrets` reports in `text` replaced by the mark."""
     spans = settle(merge_spans(find_secrets(docs, rules)))
-    rows = attach(docs.select("doc_id", F.struct("*").alias("row")), spans, ["doc_id"])
+    rows = attach(wrapped(docs), spans, ["doc_id"])
     kept = between_spans(F.split(whole_text("row.text"), ""), F.col("spans"))
     redacted = F.array_join(F.transform(kept, lambda characters: F.array_join(characters, "")), mark)
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(redacted)

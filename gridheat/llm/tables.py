@@ -33,6 +33,11 @@ def documents(docs: DataFrame, *others: Column | str) -> DataFrame:
     return identified.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"), *others)
 
 
+def wrapped(docs: DataFrame) -> DataFrame:
+    """The rows that have an id, as `doc_id` and one struct `row`, so that no column can clash in a join."""
+    return docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+
+
 def text_bytes(docs: DataFrame) -> int:
     """Run a job that adds up the sizes of the texts, with a little for each row."""
     return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
