@@ -1,0 +1,38 @@
+"""Connected components of links between documents."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridheat.llm.staging import Store, attach
+from gridheat.operators.kernels import label_components
+
+
+def smallest_linked(links: DataFrame, store: Store) -> DataFrame:
+    """For each `node` of the links `a`-`b` that can reach a smaller one, the smallest it can reach as its `label`.
+
+    Each step hangs every node under its smallest neighbour's smallest neighbour, and moves the other links up
+    likewise, until only stars are left. Paths halve in each step, and no task ever holds a whole component.
+    """
+    while True:
+        contracted = links.mapInArrow(_contract, "node bigint, label bigint")
+        edges = store(contracted.where("node != label").distinct())
+        if _are_stars(edges):
+            return edges
+        parents = store(edges.groupBy("node").agg(F.min("label").alias("parent")))
+        lifted = attach(edges, parents, ["node"], spread_by=["label"])
+        lifted = attach(lifted, parents.toDF("label", "above_label"), ["label"], spread_by=["node"])
+        links = lifted.selectExpr("IF(label = parent, node, parent) AS a", "coalesce(above_label, label) AS b")
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from label_components(pa.table(batch)).to_batches()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a label has just that one edge."""
+    ends = edges.selectExpr("stack(2, node, true, label, false) AS (node, has_label)")
+    return ends.groupBy("node").agg(F.expr("any(has_label) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
