@@ -4,14 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridheat.llm.decontamination import find_contamination
+from gridheat.llm.jaccard import similarity_groups
 from gridheat.llm.language_id import Prototypes, identify_language, learn_prototypes
+from gridheat.llm.language_model import score_texts, train_model
 from gridheat.llm.licenses import scan_licenses
 from gridheat.llm.main_text import extract_main_text
 from gridheat.llm.nearest import build_index, nearest_neighbours
+from gridheat.llm.pieces import load_vocabulary
 from gridheat.llm.repeats import remove_repeats
 from gridheat.llm.secret_scan import GENERIC_RULES, RULES, find_secrets
 from gridheat.llm.spans import or_empty
-from gridheat.llm.tables import read_table
+from gridheat.llm.tables import read_table, whole_text
+from gridheat.llm.tokenization import decode_ids, encode_texts
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +87,21 @@ def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def likelihood_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a model of nine tenths of them, beside an exact unigram baseline."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=10)
+    model = train_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from three quarters of them so that the rest measure accuracy."""
     docs = read_table(spark, data_dir, "documents")
@@ -90,6 +109,24 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", _in_fold(2, of=4).alias("held_out"), "lang_pred", "score")
 
 
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    return encode_and_check(read_table(spark, data_dir, "documents"))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, linked by a Jaccard similarity of 0.75 on five-word shingles."""
+    return similarity_groups(read_table(spark, data_dir, "documents"))
+
+
+def encode_and_check(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """Per document: its `ids`, `n_tokens`, and as `round_trip` whether decoding them gives its text again."""
+    vocabulary = load_vocabulary(model_file)
+    encoded = encode_texts(docs.withColumn("checksum", F.xxhash64(whole_text())), vocabulary, keep=["checksum"])
+    round_trip = F.xxhash64(decode_ids("ids", vocabulary)) == F.col("checksum")
+    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), round_trip.alias("round_trip"))
+
+
 def corpus_prototypes(docs: DataFrame) -> Prototypes:
     """The language prototypes of the documents that `language_report` does not hold out."""
     return learn_prototypes(docs.where(~_in_fold(2, of=4)))
