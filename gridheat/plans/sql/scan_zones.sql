@@ -1 +1 @@
-SELECT rectangle FROM zones WHERE rectangle <> ''
+SELECT nullif(rectangle, '') AS rectangle FROM zones

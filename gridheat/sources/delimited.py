@@ -1,4 +1,7 @@
-"""Headerless delimited text: trip files and zone files in, ordered result files out."""
+"""Headerless delimited text: trip files and zone files in, ordered result files out.
+
+An input path may be a file, a folder or a glob pattern, and the files of all subfolders count.
+"""
 
 from collections.abc import Sequence
 
@@ -28,22 +31,28 @@ ZONE_FILE_SCHEMA = ", ".join(f"{name} string" for name in ZONE_FIELDS)
 # Spark reports a file's name as it stands in a URI, where a plus sign is not a space.
 FILE_NAME_SQL = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
+# A record is one line, so line breaks in a field are escaped with U+241B, as is that character itself.
+_ESCAPES = (("␛", "␛e"), (r"\n", "␛n"), (r"\r", "␛r"))
+
 Paths = str | list[str]
 
 
 def read_trip_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """Trip files as text columns. Missing fields are null and further fields are ignored."""
-    return spark.read.csv(paths, schema=TRIP_FILE_SCHEMA, sep=";", escape='"')
+    return _unescaped(spark.read.csv(paths, schema=TRIP_FILE_SCHEMA, sep=";", escape='"', recursiveFileLookup=True))
 
 
 def read_zone_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """Zone files as text columns. The caption is optional."""
-    return spark.read.csv(paths, schema=ZONE_FILE_SCHEMA, sep="\t", escape='"')
+    # The CSV reader would skip a record of empty fields, since a tab is white space.
+    lines = spark.read.text(paths, recursiveFileLookup=True).where("trim(value) != ''")
+    return _unescaped(lines.select(F.inline(F.array(F.from_csv("value", ZONE_FILE_SCHEMA, {"sep": "\t", "escape": '"'})))))
 
 
 def read_trip_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """The unsplit lines of trip files as `source_file` and `raw_line`."""
-    return spark.read.text(paths).selectExpr(f"{FILE_NAME_SQL} AS source_file", "value AS raw_line")
+    lines = spark.read.text(paths, recursiveFileLookup=True)
+    return lines.selectExpr(f"{FILE_NAME_SQL} AS source_file", "value AS raw_line")
 
 
 def write_trip_files(trips: DataFrame, path: str, folder_by: Sequence[str] = ()) -> None:
@@ -92,6 +101,16 @@ def with_line_numbers(file_rows: DataFrame) -> DataFrame:
 def _write_records(
     rows: DataFrame, fields: Sequence[str], separator: str, path: str, folder_by: Sequence[str]
 ) -> None:
-    # A record is one line, so a line break inside a field is written as its Unicode control picture.
-    one_line = [rf"replace(replace({name}, '\n', '␊'), '\r', '␍') AS {name}" for name in fields]
+    one_line = [f"{_replaced_sql(name, _ESCAPES)} AS {name}" for name in fields]
     csv_writer(rows.selectExpr(*one_line, *folder_by)).partitionBy(*folder_by).save(path, sep=separator)
+
+
+def _unescaped(records: DataFrame) -> DataFrame:
+    undo = [(escape, plain) for plain, escape in reversed(_ESCAPES)]
+    return records.selectExpr(*(f"{_replaced_sql(name, undo)} AS {name}" for name in records.columns))
+
+
+def _replaced_sql(text: str, replacements: Sequence[tuple[str, str]]) -> str:
+    for old, new in replacements:
+        text = f"replace({text}, '{old}', '{new}')"
+    return text

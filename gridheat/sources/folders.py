@@ -1,9 +1,10 @@
 """Folders on the cluster's file system, and the shared one that holds checkpoints and scratch data."""
 
-import tempfile
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -11,20 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The folder name that Spark gives to a null or empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The folders of the checkpoints made so far in the innermost `temporary_checkpoints` block.
+_TEMPORARY_CHECKPOINTS: ContextVar[list[str] | None] = ContextVar("temporary_checkpoints", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, made ready for checkpoints.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a new folder in the scratch area of its default
+    Hadoop file system.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="gridheat-")
+        folder = f"{spark._jsc.hadoopConfiguration().get('hadoop.tmp.dir')}/gridheat-{uuid.uuid4().hex}"
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -33,7 +37,23 @@ def shared_folder(spark: SparkSession) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    if (temporary := _TEMPORARY_CHECKPOINTS.get()) is not None:
+        temporary.append(kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return kept
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints that this thread makes in the block when it ends. Nothing may need them afterwards."""
+    made: list[str] = []
+    outer = _TEMPORARY_CHECKPOINTS.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY_CHECKPOINTS.reset(outer)
+        for folder in made:
+            remove_own(spark, folder)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -51,8 +71,13 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, path = _locate(spark, folder)
-        file_system.delete(path, True)
+        remove_own(spark, folder)
+
+
+def remove_own(spark: SparkSession, location: str) -> None:
+    """Remove a file or folder that the caller itself made earlier in this run."""
+    file_system, path = _locate(spark, location)
+    file_system.delete(path, True)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -77,15 +102,12 @@ def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str
 
 
 def holds_data(spark: SparkSession, pattern: str) -> bool:
-    """Whether a file, folder or glob pattern leads to a data file that is not empty."""
+    """Whether a file, folder or glob pattern leads, at any depth, to a file that Spark reads and that is not empty."""
     file_system, path = _locate(spark, pattern)
-    for match in file_system.globStatus(path) or []:
-        files = file_system.listFiles(match.getPath(), True)
-        while files.hasNext():
-            file = files.next()
-            if file.getLen() > 0 and not file.getPath().getName().startswith(("_", ".")):
-                return True
-    return False
+    if not file_system.globStatus(path):
+        return False
+    files = spark.read.text(pattern, recursiveFileLookup=True).inputFiles()
+    return any(file_system.getFileStatus(_locate(spark, unquote(file))[1]).getLen() for file in files)
 
 
 def read_text(spark: SparkSession, file: str) -> str:
