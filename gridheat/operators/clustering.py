@@ -1,12 +1,14 @@
 """K-means on pickups and on places' daily rhythms.
 
-Starting centres are tuned on a weighted summary of bounded size, where restarts are cheap. Lloyd's
-algorithm then runs in Spark over all rows, and usually has little left to do. Sums do not depend on row
-order and the random choices are seeded, so reruns give the same centres.
+Centres are seeded by k-means|| (Bahmani et al., 2012): Spark draws candidates from all rows, favouring those far
+from the candidates so far, and then gives every row's weight to its nearest candidate. Restarts on these few
+weighted candidates are cheap, and Lloyd's algorithm then runs in Spark over all rows. Draws come from hashes and
+sums do not depend on row order, so reruns give the same centres.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,13 +17,13 @@ from pyspark.sql import functions as F
 from gridheat.functions.statistics import stable_sum
 from gridheat.grid import CITY_MAP, HOUR_OF_DAY, Grid
 from gridheat.operators.cube import count_by_cell, place_in_grid
-from gridheat.operators.ordering import Order
-from gridheat.sources.folders import checkpoint
+from gridheat.operators.kernels import add_nearest_candidate
+from gridheat.sources.folders import checkpoint, temporary_checkpoints
 from gridheat.sources.tables import local_table
 
-# A summary only suggests where to start, so leaving its lightest rows out never drops a row from a result.
-_MAX_SUMMARY_ROWS = 20_000
-_MIN_SUMMARY_ROWS = 300
+_SEEDING_PASSES = 4
+# Each pass draws this many candidates per centre.
+_OVERSAMPLING = 10
 _RESTARTS = 8
 _MAX_STEPS = 300
 
@@ -40,19 +42,15 @@ def pickup_centers(points: DataFrame, grid: Grid = CITY_MAP, count: int = 20) ->
 
     Each has the `n_points` that are nearest to it and the `sum_squares` of their distances in degrees.
     """
-    points = checkpoint(place_in_grid(points, grid).select("lon", "lat"))
-    summary, weights = _centroids(points, grid.cell_size)
-    count = min(count, len(summary))
-    rows = []
-    if count:
-        busiest_cells = (np.floor(summary[:count] / grid.cell_size) + 0.5) * grid.cell_size
-        # Few occupied cells would hide the layout of the points, so the summary is made finer.
-        for cell_size in grid.cell_size / 8.0 ** np.arange(1, 4):
-            if len(summary) < _MIN_SUMMARY_ROWS:
-                summary, weights = _centroids(points, cell_size)
-        start = tune_centers(summary, weights, count, [busiest_cells])
-        clusters = fit_centers(points, ["lon", "lat"], start, tolerance=grid.cell_size / 10)
-        rows = zip(range(1, count + 1), *clusters.centers.T.tolist(), clusters.sizes, clusters.sum_squares)
+    features, rows = ["lon", "lat"], []
+    with temporary_checkpoints(points.sparkSession):
+        points = checkpoint(place_in_grid(points, grid).select(*features, "x", "y"))
+        if busiest := points.groupBy("x", "y").count().orderBy(F.desc("count"), F.desc("x"), "y").take(count):
+            # Lloyd's algorithm only ever improves, so the result is at least as good as the busiest cells' middles.
+            starts = [seed_centers(points, features, len(busiest)), (np.array(busiest)[:, :2] + 0.5) * grid.cell_size]
+            start = min(starts, key=lambda centers: _sum_squares(points, features, centers))
+            clusters = fit_centers(points, features, start, tolerance=grid.cell_size / 10)
+            rows = zip(range(1, count + 1), *clusters.centers.T.tolist(), clusters.sizes, clusters.sum_squares)
     schema = "center_id int, lon double, lat double, n_points bigint, sum_squares double"
     return local_table(points.sparkSession, rows, schema)
 
@@ -67,11 +65,9 @@ def rhythm_clusters(pickups: DataFrame, grid: Grid = CITY_MAP, count: int = 4, m
     by_place = count_by_cell(pickups, grid.over(HOUR_OF_DAY)).groupBy("x", "y")
     places = checkpoint(by_place.agg(*shares, F.sum("n_points").alias("n_points")).where(f"n_points >= {min_points}"))
 
-    profiles = places.groupBy(*hours).agg(F.count("*").alias("weight"))
-    summary, weights = _heaviest(profiles, hours, [F.xxhash64(*hours)])
-    if len(summary) == 0:
+    if places.isEmpty():
         return places.selectExpr("x", "y", "n_points", "1 AS cluster_id", "0D AS distance")
-    start = tune_centers(summary, weights, min(count, len(summary)))
+    start = seed_centers(places, hours, count)
     assigned = with_nearest_center(places, hours, fit_centers(places, hours, start, tolerance=1e-12).centers)
     return assigned.selectExpr("x", "y", "n_points", "center + 1 AS cluster_id", "sqrt(gap) AS distance")
 
@@ -112,10 +108,28 @@ def fit_centers(rows: DataFrame, features: Sequence[str], centers: np.ndarray, t
     raise RuntimeError(f"The centres did not settle in {_MAX_STEPS} steps")
 
 
-def tune_centers(
-    summary: np.ndarray, weights: np.ndarray, count: int, starts: Sequence[np.ndarray] = ()
-) -> np.ndarray:
-    """The best centres for a weighted summary, from the given `starts` and from several of k-means++."""
+def seed_centers(rows: DataFrame, features: Sequence[str], count: int) -> np.ndarray:
+    """`count` starting centres, or one for each different row if that is fewer. There must be a row."""
+    with temporary_checkpoints(rows.sparkSession):
+        distinct = checkpoint(rows.groupBy(*features).agg(F.count("*").alias("weight")))
+        schema = ", ".join([*(f"{name} double" for name in features), "weight bigint, candidate bigint, gap double"])
+        candidates, measured = np.empty((0, len(features))), distinct.withColumn("gap", F.lit(1.0))
+        for number in range(_SEEDING_PASSES):
+            # Rows race with exponential times whose rates are their chances, which draws them without replacement.
+            uniform = (F.shiftrightunsigned(F.xxhash64(*features, F.lit(number)), 12) + 0.5) / 2.0**52
+            racing = measured.where("gap > 0").orderBy(-F.log(uniform) / F.expr("weight * gap"), *features)
+            candidates = np.vstack([candidates, *racing.select(*features).take(_OVERSAMPLING * count)])
+            measured = distinct.mapInArrow(partial(add_nearest_candidate, candidates, list(features)), schema)
+        nearest, weights = np.array(sorted(measured.groupBy("candidate").sum("weight").collect())).T
+    return _tune_centers(candidates[nearest], weights, min(count, len(nearest)))
+
+
+def _sum_squares(rows: DataFrame, features: Sequence[str], centers: np.ndarray) -> float:
+    return with_nearest_center(rows, features, centers).agg(stable_sum("gap")).first()[0]
+
+
+def _tune_centers(summary: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """The best centres for a few weighted rows, from several starts of k-means++."""
     random = np.random.default_rng(0)
     origin = summary.mean(axis=0)
     rows = summary - origin
@@ -145,22 +159,5 @@ def tune_centers(
                 break
         return centers
 
-    candidates = [*(start - origin for start in starts), *(seed() for _ in range(_RESTARTS))]
-    return origin + min(map(settle, candidates), key=lambda centers: weights @ gaps(centers).min(axis=1))
-
-
-def _centroids(points: DataFrame, cell_size: float) -> tuple[np.ndarray, np.ndarray]:
-    """The mean position and the number of points of each occupied cell, the busiest first."""
-    size = f"{float(cell_size)!r}D"
-    cells = points.selectExpr("*", f"floor(lon / {size}) AS x", f"floor(lat / {size}) AS y").groupBy("x", "y")
-    means = [
-        ((F.col(index) + stable_sum(f"{axis} / {size} - {index}") / F.count("*")) * cell_size).alias(axis)
-        for axis, index in (("lon", "x"), ("lat", "y"))
-    ]
-    return _heaviest(cells.agg(*means, F.count("*").alias("weight")), ["lon", "lat"], [F.desc("x"), "y"])
-
-
-def _heaviest(rows: DataFrame, features: Sequence[str], ties: Order) -> tuple[np.ndarray, np.ndarray]:
-    """The features and weights of as many rows as a summary may have, by falling `weight`."""
-    head = rows.orderBy(F.desc("weight"), *ties).limit(_MAX_SUMMARY_ROWS).toArrow()
-    return np.column_stack([head[name] for name in features]), head["weight"].to_numpy()
+    outcomes = [settle(seed()) for _ in range(_RESTARTS)]
+    return origin + min(outcomes, key=lambda centers: weights @ gaps(centers).min(axis=1))

@@ -15,7 +15,8 @@ from gridheat.operators.skew import spread_evenly
 from gridheat.sources.folders import checkpoint
 
 _HISTORY_DAYS = 364
-_NEWTON_STEPS = 50
+_NEWTON_STEPS = 200
+_NEWTON_TOLERANCE = 1e-7
 
 
 def _mean_of_last(days: int) -> str:
@@ -141,4 +142,6 @@ def _fit_odds(examples: DataFrame) -> list[float]:
         curvature = inputs.T * (counts * chance * (1 - chance)) @ inputs + penalty
         step = np.linalg.solve(curvature, gradient)
         weights -= step / max(1, np.abs(step).max())
-    return weights.tolist()
+        if np.abs(step).max() <= _NEWTON_TOLERANCE:
+            return weights.tolist()
+    raise RuntimeError(f"The weights did not settle in {_NEWTON_STEPS} steps")

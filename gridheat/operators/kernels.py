@@ -6,7 +6,7 @@ reason this module imports nothing else of the package.
 
 import math
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,20 @@ def label_components(edges: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "label": nodes[root]})
 
 
+def add_nearest_candidate(
+    candidates: np.ndarray, features: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add to each row the index of its nearest `candidate`, ties to the first, and the squared distance `gap`."""
+    for batch in batches:
+        rows = np.stack([batch[name].to_numpy() for name in features])
+        nearest, least = np.zeros(len(batch), np.int64), np.full(len(batch), np.inf)
+        for index, candidate in enumerate(candidates):
+            gap = ((rows - candidate[:, None]) ** 2).sum(axis=0)
+            nearest[gap < least] = index
+            np.minimum(least, gap, out=least)
+        yield batch.append_column("candidate", nearest).append_column("gap", least)
+
+
 def trace_rings(sides: pa.Table) -> list[list[tuple[int, int]]]:
     """Link a region's boundary sides into closed rings of corner points, the outer ring first.
 

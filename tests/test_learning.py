@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridheat.grid import STREET_MAP
 from gridheat.operators import clustering, forecasting
 from gridheat.plans import maps, trends
 from gridheat.plans.inputs import load_pickups, load_points
@@ -48,6 +49,14 @@ def test_centers_see_the_layout_within_few_cells(spark):
     assert [(row.n_points, row.sum_squares < 1e-11) for row in centers.collect()] == [(2, True), (1, True), (1, True)]
 
 
+def test_a_distant_group_of_light_cells_gets_a_center_beside_22500_heavier_ones(spark):
+    heavy = spark.range(45_000).selectExpr("-74.4995D + id % 150 / 1000 AS lon", "40.5005D + id div 300 / 1000 AS lat")
+    light = spark.range(1600).selectExpr("-73.7495D + id % 40 / 1000 AS lon", "40.8505D + id div 40 / 1000 AS lat")
+    centers = tuples(clustering.pickup_centers(heavy.union(light), STREET_MAP, count=2))
+    assert [row[3] for row in centers] == [45_000, 1600]
+    assert tuples(clustering.pickup_centers(light.union(heavy).repartition(5), STREET_MAP, count=2)) == centers
+
+
 def test_a_center_without_rows_moves_to_the_farthest_row(spark):
     rows = local_table(spark, [(0.0, 0.0), (0.25, 0.0), (1.0, 0.0)], POINTS)
     clusters = clustering.fit_centers(rows, ["lon", "lat"], np.array([[0.0, 0.0], [9.0, 9.0]]), 1e-9)
@@ -122,3 +131,9 @@ def test_forecasts_depend_neither_on_the_future_nor_on_row_order(spark, sample_d
         for rows in (pickups, known_in_may)
     )
     assert full and full == early
+
+
+def test_odds_that_have_not_settled_are_refused(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(forecasting, "_NEWTON_STEPS", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        trends.hot_cell_forecast(spark, awkward_dir)
