@@ -3,6 +3,9 @@
 They are defined in SQL, so Catalyst inlines them and no row leaves the JVM. Those that take text
 return null if it is null or malformed. Spark does not allow such functions in `ORDER BY` or inside a
 generator such as `explode`; select the value first.
+
+A join on `rect_contains` tests every trip against every zone. For large tables, query the view that
+`jobs.sql_analyses.create_zone_pickups_view` makes instead.
 """
 
 from pyspark.sql import SparkSession
@@ -43,7 +46,6 @@ def _create(spark: SparkSession, name: str, signature: str, body: str) -> None:
 def _definitions(area: Grid) -> dict[str, tuple[str, str]]:
     """Each function's signature and body. A function comes after those that it calls."""
     finite = text.all_finite_sql("n")
-    box = [f"box.{bound}" for bound in geometry.BOUNDS]
     axes = area.over(DAY_OF_MONTH).axes
     return {
         "strip_parens": ("(text STRING) RETURNS STRING", text.strip_parens_sql("text")),
@@ -65,20 +67,7 @@ def _definitions(area: Grid) -> dict[str, tuple[str, str]]:
             f"box_of_numbers({text.leading_numbers_sql('text', 4)})",
         ),
         "parse_time": ("(text STRING) RETURNS TIMESTAMP_NTZ", text.parse_time_sql("text")),
-        "box_contains": (
-            f"(box {_BOX}, lon DOUBLE, lat DOUBLE) RETURNS BOOLEAN",
-            geometry.contains_sql(box, "lon", "lat"),
-        ),
-        "rect_contains": (
-            "(rectangle STRING, point STRING) RETURNS BOOLEAN",
-            "box_contains(parse_rectangle(rectangle), parse_point(point).lon, parse_point(point).lat)",
-        ),
-        "tile_level": (f"(box {_BOX}) RETURNS INT", geometry.tile_level_sql(box)),
-        "tile_scale": ("(level INT) RETURNS DOUBLE", geometry.tile_scale_sql("level")),
-        "tile_key": (
-            "(level INT, tile_x BIGINT, tile_y BIGINT) RETURNS BIGINT",
-            geometry.packed_key_sql("level", "tile_x", "tile_y"),
-        ),
+        "rect_contains": ("(rectangle STRING, point STRING) RETURNS BOOLEAN", _rect_contains_sql()),
         "cell_index": ("(coordinate DOUBLE) RETURNS INT", geometry.cell_index_sql("coordinate", area.cell_size)),
         "cell_x": ("(point STRING) RETURNS INT", "cell_index(parse_point(point).lon)"),
         "cell_y": ("(point STRING) RETURNS INT", "cell_index(parse_point(point).lat)"),
@@ -96,3 +85,11 @@ def _definitions(area: Grid) -> dict[str, tuple[str, str]]:
             statistics.gi_star_sql("total", "k", "n"),
         ),
     }
+
+
+def _rect_contains_sql() -> str:
+    """Inlining copies an argument to every use, whereas a lambda's arguments are computed once."""
+    box, place = text.leading_numbers_sql("rectangle", 4), text.leading_numbers_sql(text.strip_parens_sql("point"), 2)
+    inside = geometry.contains_sql([f"b[{index}]" for index in range(4)], "p[0]", "p[1]")
+    test = f"CASE WHEN {text.all_finite_sql('b')} AND {text.all_finite_sql('p')} THEN {inside} END"
+    return f"zip_with(array({box}), array({place}), (b, p) -> {test})[0]"

@@ -10,37 +10,9 @@ from gridheat.operators.parsing import parse_pickups, parse_points, parse_rectan
 from gridheat.operators.scoring import TOP_CELLS, hottest_first, score_cells
 from gridheat.operators.spatial_join import join_points
 
-# `JOIN zones ON rect_contains(rectangle, pickup_point)` gives the same rows, but tests every trip against
-# every zone. This is the equi-join on tiles that it should be written as for large tables. In both
-# statements, `inline(array(...))` keeps Spark from computing what comes before it more than once.
-HOT_ZONES_STATEMENT = """
-WITH boxes AS (
-  SELECT rectangle, copies, box, tile_level(box) AS level, tile_scale(tile_level(box)) AS scale
-  FROM (
-    SELECT rectangle, count(*) AS copies, parse_rectangle(rectangle) AS parsed FROM {zones} GROUP BY rectangle
-  )
-  LATERAL VIEW inline(array(struct(parsed))) AS box
-  WHERE box.x1 <= box.x2 AND box.y1 <= box.y2
-), tiled_boxes AS (
-  SELECT rectangle, copies, box, tile_key(level, tile_x, tile_y) AS tile
-  FROM boxes
-  LATERAL VIEW explode(sequence(floor(box.x1 * scale), floor(box.x2 * scale))) AS tile_x
-  LATERAL VIEW explode(sequence(floor(box.y1 * scale), floor(box.y2 * scale))) AS tile_y
-), tiled_points AS (
-  SELECT lon, lat, tile_key(level, floor(lon * scale), floor(lat * scale)) AS tile
-  FROM (
-    SELECT parse_point(pickup_point) AS point, (SELECT collect_set(struct(level, scale)) FROM boxes) AS levels
-    FROM {trips}
-  )
-  LATERAL VIEW inline(array(point)) AS lon, lat
-  LATERAL VIEW inline(levels) AS level, scale
-)
-SELECT rectangle, sum(copies) AS no_of_points
-FROM tiled_points JOIN tiled_boxes USING (tile)
-WHERE box_contains(box, lon, lat)
-GROUP BY rectangle
-"""
+HOT_ZONES_STATEMENT = "SELECT rectangle, count(*) AS no_of_points FROM {zone_pickups} GROUP BY rectangle"
 
+# `inline(array(...))` keeps Spark from computing what comes before it more than once.
 HOT_CELLS_STATEMENT = """
 WITH cells AS (
   SELECT inline(array(struct(x, y, z)))
@@ -85,18 +57,36 @@ STAGES = {
 }
 
 
+def zone_pickups(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The rows of `trips JOIN zones ON rect_contains(rectangle, pickup_point)`, with coordinates and bounds added.
+
+    Each text is parsed once, and the sides meet in an equi-join on tiles: by broadcast if the zones measure small,
+    and else with hot tiles salted.
+    """
+    return join_points(parse_points(trips, "skip"), parse_rectangles(zones, "skip"))
+
+
+def create_zone_pickups_view(trips: DataFrame, zones: DataFrame, name: str = "zone_pickups") -> None:
+    """Make `zone_pickups` of raw trips and zones available to SQL, as a temporary view."""
+    zone_pickups(trips, zones).createOrReplaceTempView(name)
+
+
 def query_hot_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The hot-zone counts of raw trips and zones, by `HOT_ZONES_STATEMENT`."""
     register_functions(trips.sparkSession)
-    return trips.sparkSession.sql(HOT_ZONES_STATEMENT, trips=trips, zones=zones)
+    return trips.sparkSession.sql(HOT_ZONES_STATEMENT, zone_pickups=zone_pickups(trips, zones.select("rectangle")))
 
 
 def query_hot_cells(trips: DataFrame, area: Grid = CITY_MAP, count: int = TOP_CELLS) -> DataFrame:
     """The hottest cells of raw trips by day of month, by `HOT_CELLS_STATEMENT`."""
     register_functions(trips.sparkSession, area)
+    return trips.sparkSession.sql(HOT_CELLS_STATEMENT, {**grid_arguments(area), "count": count}, trips=trips)
+
+
+def grid_arguments(area: Grid) -> dict[str, int]:
+    """The bounds of an area and its number of cells by day of month, as named parameters for a statement."""
     bounds = {"min_x": area.x.low, "max_x": area.x.high, "min_y": area.y.low, "max_y": area.y.high}
-    arguments = {**bounds, "n_cells": area.over(DAY_OF_MONTH).n_cells, "count": count}
-    return trips.sparkSession.sql(HOT_CELLS_STATEMENT, arguments, trips=trips)
+    return {**bounds, "n_cells": area.over(DAY_OF_MONTH).n_cells}
 
 
 def create_stage_views(trips: DataFrame, zones: DataFrame, prefix: str, grid: Grid = MONTH_GRID) -> None:

@@ -7,6 +7,7 @@ from gridheat.functions.sql import register_functions
 from gridheat.functions.text import strip_parens_sql
 from gridheat.grid import CITY_MAP, DAY_OF_MONTH, DAY_OF_YEAR, TimeAxis
 from gridheat.jobs.analyses import ZONE_REPORT_SCHEMA, write_zone_report
+from gridheat.jobs.sql_analyses import grid_arguments
 from gridheat.operators import cube, neighbors, parsing, scoring, zones
 from gridheat.operators.ordering import with_position
 from gridheat.plans.inputs import load_cube, load_pickups, load_points, load_zones
@@ -16,14 +17,19 @@ from gridheat.sources.folders import new_folder
 from gridheat.sources.tables import read_table
 
 _TRIP_FUNCTIONS_STATEMENT = """
-SELECT trip_id,
-       strip_parens(pickup_point) AS point,
-       rect_contains(:rectangle, pickup_point) AS downtown,
-       cell_x(pickup_point) AS x,
-       cell_y(pickup_point) AS y,
-       cell_z(pickup_time) AS z,
-       cells_adjacent(x, y, z, cell_x(dropoff_point), cell_y(dropoff_point), cell_z(dropoff_time)) AS ends_nearby
-FROM {trips}
+SELECT *, gi_star(1, block_cells, 1 / :n_cells, sqrt(:n_cells - 1) / :n_cells, :n_cells) AS lone_score
+FROM (
+  SELECT trip_id,
+         strip_parens(pickup_point) AS point,
+         rect_contains(:rectangle, pickup_point) AS downtown,
+         cell_x(pickup_point) AS x,
+         cell_y(pickup_point) AS y,
+         cell_z(pickup_time) AS z,
+         cells_adjacent(x, y, z, cell_x(dropoff_point), cell_y(dropoff_point), cell_z(dropoff_time)) AS ends_nearby,
+         if(x BETWEEN :min_x AND :max_x AND y BETWEEN :min_y AND :max_y AND z > 0, neighborhood_size(x, y, z), 0)
+           AS block_cells
+  FROM {trips}
+)
 """
 
 
@@ -35,10 +41,10 @@ def scan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the zones as zone files, and read back the rectangles of the lines that have one."""
+    """Export the zones as zone files, and read their rectangles back. An empty one reads as null."""
     export = new_folder(spark, "zone-files")
     delimited.write_zone_files(read_table(spark, data_dir, "zones"), export)
-    return delimited.read_zone_files(spark, export).select("rectangle").dropna()
+    return delimited.read_zone_files(spark, export).select("rectangle")
 
 
 def clean_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +142,14 @@ def top_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the SQL functions make of each raw trip: its cell, and if it starts downtown or ends next door."""
+    """What the SQL functions make of each raw trip: its cell, and if it starts downtown or ends next door.
+
+    `block_cells` is the size of the cell's block, and `lone_score` the Gi* that it would have if this were the only
+    trip. Both are 0 outside the grid.
+    """
     register_functions(spark)
-    rectangle = ",".join(map(str, DOWNTOWN))
-    return spark.sql(_TRIP_FUNCTIONS_STATEMENT, {"rectangle": rectangle}, trips=read_table(spark, data_dir, "trips"))
+    arguments = {"rectangle": ",".join(map(str, DOWNTOWN)), **grid_arguments(CITY_MAP)}
+    return spark.sql(_TRIP_FUNCTIONS_STATEMENT, arguments, trips=read_table(spark, data_dir, "trips"))
 
 
 def _bin_time(times: DataFrame, axis: TimeAxis) -> DataFrame:

@@ -2,9 +2,9 @@
 
 import pytest
 
-from gridheat import Axis, Grid, register_functions
+from gridheat import Axis, Grid, create_zone_pickups_view, register_functions
 from gridheat.jobs.sql_analyses import create_stage_views
-from gridheat.sources.tables import read_table
+from gridheat.sources.tables import local_table, read_table
 from tests.support import assert_same_rows, defined_result, tuples
 
 EXAMPLES = {
@@ -65,9 +65,18 @@ def test_the_plain_join_on_text_gives_the_zone_counts(spark, awkward_dir):
         trips=read_table(spark, awkward_dir, "trips"),
         zones=read_table(spark, awkward_dir, "zones"),
     )
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2
     assert_same_rows(counts, defined_result(awkward_dir, "sql_hot_zones"))
 
 
+def test_no_task_of_the_join_view_gets_most_points_when_nothing_is_broadcast(spark, sample_dir, as_if_large):
+    world = local_table(spark, [("-180,-90,180,90",)], "rectangle string")
+    create_zone_pickups_view(read_table(spark, sample_dir, "trips"), world)
+    per_task = [count for (count,) in tuples(spark.sql("SELECT count(*) FROM zone_pickups GROUP BY spark_partition_id()"))]
+    # An even share is an eighth. The taxi stand adds a tenth, as equal points of one input partition stay together.
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_the_ranking_view_is_scored_and_in_order(spark, awkward_dir):
     create_stage_views(read_table(spark, awkward_dir, "trips"), read_table(spark, awkward_dir, "zones"), "march_")
     ranking = tuples(spark.sql("SELECT x, y, z, score FROM march_ranking LIMIT 50"))
