@@ -5,8 +5,9 @@ The names here are enough for the two main analyses. Everything else is in the s
 
 from gridheat.functions.sql import register_functions
 from gridheat.grid import Axis, Grid, Period, TimeAxis
-from gridheat.jobs.analyses import run_hot_cells, run_hot_zones
+from gridheat.jobs.analyses import analyse_cells, analyse_zones, run_hot_cells, run_hot_zones
 from gridheat.jobs.batch import Task, run_tasks
+from gridheat.jobs.sql_analyses import create_zone_pickups_view
 from gridheat.operators.parsing import parse_pickups, parse_points, parse_rectangles
 from gridheat.operators.scoring import hot_cells
 from gridheat.operators.zones import hot_zones
@@ -18,6 +19,9 @@ __all__ = [
     "Period",
     "Task",
     "TimeAxis",
+    "analyse_cells",
+    "analyse_zones",
+    "create_zone_pickups_view",
     "hot_cells",
     "hot_zones",
     "parse_pickups",

@@ -1,10 +1,11 @@
-"""The two analyses from files to file. Each leaves one ordered, headerless CSV file in its output folder."""
+"""The two analyses on files: as ordered DataFrames, or as one ordered, headerless CSV file each."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridheat.grid import MONTH_GRID, Grid
+from gridheat.operators.cube import count_by_cell
 from gridheat.operators.parsing import OnMalformed, parse_pickups, parse_points, parse_rectangles
-from gridheat.operators.scoring import TOP_CELLS, hot_cells
+from gridheat.operators.scoring import TOP_CELLS, hot_cells, hottest_first, score_cells
 from gridheat.operators.zones import hot_zones
 from gridheat.sources.delimited import (
     Paths,
@@ -20,13 +21,26 @@ CELL_REPORT_SCHEMA = "x int, y int, z int"
 SCORED_CELL_REPORT_SCHEMA = f"{CELL_REPORT_SCHEMA}, score double"
 
 
+def analyse_zones(
+    spark: SparkSession, trip_files: Paths, zone_files: Paths, on_malformed: OnMalformed = "fail"
+) -> DataFrame:
+    """`rectangle` and `no_of_points` of every zone that contains a pickup, sorted by the rectangle's text."""
+    return _zone_counts(spark, trip_files, zone_files, on_malformed).orderBy("rectangle")
+
+
+def analyse_cells(
+    spark: SparkSession, trip_files: Paths, on_malformed: OnMalformed = "fail", grid: Grid = MONTH_GRID
+) -> DataFrame:
+    """`x`, `y` and `z` of every occupied cell, hottest first. A `limit` on it is planned without a full sort."""
+    cube = count_by_cell(parse_pickups(read_trip_files(spark, trip_files), on_malformed), grid)
+    return score_cells(cube, grid).orderBy(*hottest_first()).select("x", "y", "z")
+
+
 def run_hot_zones(
     spark: SparkSession, trip_files: Paths, zone_files: Paths, output: str, on_malformed: OnMalformed = "fail"
 ) -> None:
     """Write `"rectangle",count` for every zone that contains a pickup, sorted by the rectangle's text."""
-    points = parse_points(read_trip_files(spark, trip_files), on_malformed)
-    zones = parse_rectangles(read_zone_files(spark, zone_files), on_malformed)
-    write_zone_report(hot_zones(points, zones), output)
+    write_zone_report(_zone_counts(spark, trip_files, zone_files, on_malformed), output)
 
 
 def run_hot_cells(
@@ -61,3 +75,8 @@ def read_zone_report(spark: SparkSession, output: str) -> DataFrame:
 def read_cell_report(spark: SparkSession, output: str, with_score: bool = False) -> DataFrame:
     """A written cell report, with line numbers in `pos`."""
     return with_line_numbers(read_csv(spark, output, SCORED_CELL_REPORT_SCHEMA if with_score else CELL_REPORT_SCHEMA))
+
+
+def _zone_counts(spark: SparkSession, trip_files: Paths, zone_files: Paths, on_malformed: OnMalformed) -> DataFrame:
+    points = parse_points(read_trip_files(spark, trip_files), on_malformed)
+    return hot_zones(points, parse_rectangles(read_zone_files(spark, zone_files), on_malformed))

@@ -28,8 +28,13 @@ def top_rows(rows: DataFrame, order: Order, count: int, by: Sequence[str] = ())
 
 
 def with_position(rows: DataFrame, order: Order) -> DataFrame:
-    """Number all rows from 1 in `pos`: sort them in ranges, and shift each range by those before it."""
-    ranges = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    """Number all rows from 1 in `pos`, in the given order."""
+    return number_in_order(rows.orderBy(*order))
+
+
+def number_in_order(ordered: DataFrame) -> DataFrame:
+    """Number sorted rows from 1 in `pos`: within each range, and shifted by the sizes of those before it."""
+    ranges = checkpoint(ordered.withColumn("_id", F.monotonically_increasing_id()))
     range_id = F.expr(f"int(shiftright(_id, {_ROW_BITS}))")
     sizes = dict(ranges.groupBy(range_id).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)

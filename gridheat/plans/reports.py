@@ -1,11 +1,13 @@
 """The two analyses as whole jobs: from delimited files to report files, in batches, as backfills, in SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridheat.jobs import analyses, sql_analyses
 from gridheat.jobs.backfill import cell_backfill, zone_backfill
 from gridheat.jobs.requests import run_requests
 from gridheat.operators import scoring
+from gridheat.operators.ordering import number_in_order
 from gridheat.plans.inputs import load_pickups, load_zones
 from gridheat.sources.delimited import write_trip_files, write_zone_files
 from gridheat.sources.folders import new_folder, temporary_folder
@@ -38,6 +40,17 @@ def hot_cells_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.read_cell_report(spark, output, with_score=True)
 
 
+def analyses_from_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the trips to a subfolder per monthly file, and number the whole ordered results of both analyses."""
+    with temporary_folder(spark, "export") as export:
+        write_trip_files(read_table(spark, data_dir, "trips"), f"{export}/trips", folder_by=["source_file"])
+        write_zone_files(read_table(spark, data_dir, "zones"), f"{export}/zones")
+        zones = number_in_order(analyses.analyse_zones(spark, f"{export}/trips", f"{export}/zones", "skip"))
+        cells = number_in_order(analyses.analyse_cells(spark, f"{export}/trips", "skip"))
+    zones = zones.select(F.lit("zones").alias("analysis"), "pos", "rectangle", "no_of_points")
+    return zones.unionByName(cells.withColumn("analysis", F.lit("cells")), allowMissingColumns=True)
+
+
 def run_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analyses that users asked for in `batch_tasks`, and return each task's status and lines."""
     tasks, trips, zones = (read_table(spark, data_dir, name) for name in ("batch_tasks", "trips", "zones"))
@@ -59,7 +72,7 @@ def hot_zones_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_hot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone counts, from one SQL statement over the raw tables."""
+    """The zone counts, from a SQL statement over the tiled join of the raw tables."""
     return sql_analyses.query_hot_zones(read_table(spark, data_dir, "trips"), read_table(spark, data_dir, "zones"))
 
 
