@@ -1,6 +1,7 @@
 """Restartable backfills: one report folder for every source file of an archive."""
 
 from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import batched
 
@@ -23,8 +24,8 @@ from gridheat.sources.tables import local_table, source_files
 class Backfill:
     """Runs an analysis on each `source_file` alone, into `<output>/source_file=<name>`.
 
-    Many files are analysed together in one Spark job, a *wave*. A file is noted as finished only after
-    its wave is written, so a run that was stopped picks up the files that are missing and no others.
+    A few files are analysed together in one Spark job, a *wave*, whose filter on `source_file` reaches the scan.
+    A file is noted as finished once its wave is written, so a stop costs only the waves that were under way.
 
     `analyse` turns raw trips into rows with `source_file`, the `order` column and those of `schema`.
     """
@@ -35,18 +36,26 @@ class Backfill:
     order: str
     schema: str
 
-    def run(self, trips: DataFrame, redo: Collection[str] = (), files_per_wave: int = 200) -> list[str]:
-        """Analyse the files that are unfinished or named in `redo`, and return their names."""
+    def run(
+        self, trips: DataFrame, redo: Collection[str] = (), files_per_wave: int = 8, waves_at_once: int = 3
+    ) -> list[str]:
+        """Analyse the files that are unfinished or named in `redo`, and return their names.
+
+        Waves overlap, so that one wave's scan keeps the cluster busy while another writes its small reports.
+        """
         journal = Journal(self.spark, f"{self.output}/_progress")
         finished = set(journal.latest().get("finished", []))
         if redo:
             finished -= set(redo)
             journal.append({"finished": sorted(finished)})
         pending = sorted({*source_files(trips), *redo} - finished)
-        for wave in batched(pending, files_per_wave):
-            self._write_wave(trips, wave)
-            finished.update(wave)
-            journal.append({"finished": sorted(finished)})
+        waves, pool = list(batched(pending, files_per_wave)), ThreadPoolExecutor(waves_at_once)
+        try:
+            for wave, _ in zip(waves, pool.map(lambda wave: self._write_wave(trips, wave), waves), strict=True):
+                finished.update(wave)
+                journal.append({"finished": sorted(finished)})
+        finally:
+            pool.shutdown(cancel_futures=True)
         return pending
 
     def read(self) -> DataFrame:

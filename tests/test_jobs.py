@@ -1,18 +1,18 @@
 """The analyses from files to files, task lists, the command line and backfills. All trips are made up."""
 
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from gridheat import Task, read_trip_files, run_hot_cells, run_hot_zones, run_tasks
+from gridheat import Task, analyse_cells, analyse_zones, read_trip_files, run_hot_cells, run_hot_zones, run_tasks
 from gridheat.__main__ import main, split_tasks
 from gridheat.jobs.backfill import cell_backfill, zone_backfill
 from gridheat.plans.inputs import load_zones
+from gridheat.plans.stages import scan_zones
 from gridheat.sources.delimited import TRIP_FIELDS, TRIP_FILE_SCHEMA, with_line_numbers, write_trip_files
-from gridheat.sources.tables import local_table, read_table
-from tests.support import assert_same_rows, defined_result, tuples
+from gridheat.sources.tables import local_table, read_table, source_files
+from tests.support import Stopped, assert_same_rows, defined_result, stopping_at_commit, tuples, write_data_folder
 
 TRIPS = [
     "a;2009-01-15 13:05:00;b;c;d;(-73.985,40.755)",
@@ -64,15 +64,42 @@ def test_jobs_fail_on_a_malformed_value_unless_told_to_skip_it(spark, trips, zon
         run_hot_zones(spark, trips, bad_zones, output)
     with pytest.raises(Exception, match="Malformed pickup_point: 'no fix'"):
         run_hot_zones(spark, write_lines(tmp_path / "lost.csv", ["a;;b;c;d;no fix"]), zones, output)
+    with pytest.raises(Exception, match="Malformed rectangle"):
+        run_hot_zones(spark, trips, write_lines(tmp_path / "blank.tsv", [*ZONES, "\t"]), output)
     run_hot_zones(spark, bad_trips, bad_zones, output, "skip")
     assert report(output) == ZONE_REPORT
 
 
 def test_trip_files_keep_any_text_on_one_line(spark, tmp_path):
-    texts = [' a "b"; c ', "#hash", "back\\", '"', "乗り場", None, "two\nlines"]
+    texts = [' a "b"; c ', "#hash", "back\\", '"', "乗り場", None, "two\nlines\r", "two␊lines", "␛n ␛e ␛"]
     write_trip_files(local_table(spark, [[text] * len(TRIP_FIELDS) for text in texts], TRIP_FILE_SCHEMA), str(tmp_path))
-    expected = [[text] * len(TRIP_FIELDS) for text in [*texts[:-1], "two␊lines"]]
-    assert_same_rows(read_trip_files(spark, str(tmp_path)), expected)
+    assert_same_rows(read_trip_files(spark, str(tmp_path)), [[text] * len(TRIP_FIELDS) for text in texts])
+
+
+def test_every_zone_row_is_read_back_even_an_empty_one(spark, tmp_path):
+    fields = [(None, None), (None, "caption only"), (" ", None), ("0,0,2,2,a\nb", "a\tb"), ('"', None), ("#1", None)]
+    rows = [{"zone_id": number, "rectangle": text, "caption": caption} for number, (text, caption) in enumerate(fields)]
+    assert_same_rows(scan_zones(spark, write_data_folder(tmp_path, zones=rows)), [(text,) for text, _ in fields])
+
+
+def test_the_analyses_return_their_whole_results_in_order(spark, trips, zones):
+    assert [f'"{text}",{count}' for text, count in analyse_zones(spark, trips, zones).collect()] == ZONE_REPORT
+    assert [",".join(map(str, cell)) for cell in analyse_cells(spark, trips).collect()] == CELL_REPORT
+
+
+def test_files_in_subfolders_count_and_hidden_ones_do_not(spark, zones, tmp_path):
+    for folder in ("archive/2009", "archive/late 50%/x=1", "archive/_drafts", "unread/_drafts"):
+        (tmp_path / folder).mkdir(parents=True)
+    for name, line in zip(["top.csv", "2009/01.csv", "late 50%/x=1/a+b.csv", "_drafts/1.csv"], TRIPS * 2):
+        write_lines(tmp_path / "archive" / name, [line])
+    archive = str(tmp_path / "archive")
+    assert main([f"{tmp_path}/out", "hotzoneanalysis", archive, zones, "hotcellanalysis", archive]) == 0
+    assert (report(tmp_path / "out0"), report(tmp_path / "out1")) == (ZONE_REPORT, CELL_REPORT)
+
+    write_lines(tmp_path / "unread/_drafts/1.csv", TRIPS)
+    write_lines(tmp_path / "unread/empty.csv", [])
+    tasks = [Task("hotcellanalysis", [f"{tmp_path}/{folder}"]) for folder in ("archive/late 50%", "unread")]
+    assert [outcome.status for outcome in run_tasks(spark, f"{tmp_path}/more", tasks)] == ["done", "no_input"]
 
 
 def test_line_numbers_hold_when_a_file_is_read_in_pieces(spark, tmp_path):
@@ -119,18 +146,17 @@ def test_a_path_that_mentions_analysis_starts_no_task():
     assert split_tasks(["hotcellanalysis", "data/analysis"]) == [Task("hotcellanalysis", ("data/analysis",))]
 
 
-def test_a_stopped_backfill_completes_only_the_missing_files(spark, awkward_dir, tmp_path):
-    archive = read_table(spark, awkward_dir, "trips")
-    backfill = cell_backfill(spark, str(tmp_path))
-    waves = iter([backfill.analyse])
-    with pytest.raises(StopIteration):
-        replace(backfill, analyse=lambda trips: next(waves)(trips)).run(archive, files_per_wave=3)
-    written = set(tmp_path.glob("source_file=*/part-*"))
+def test_a_stopped_backfill_completes_only_the_missing_files(spark, sample_dir, tmp_path):
+    archive = read_table(spark, sample_dir, "trips")
+    backfill, files = cell_backfill(spark, str(tmp_path)), source_files(archive)
+    with stopping_at_commit(4), pytest.raises(Stopped):
+        backfill.run(archive)
+    written = {file for name in files[:24] for file in tmp_path.glob(f"source_file={name}/part-*")}
 
-    assert backfill.run(archive) == ["late/mäy[1].csv", "march.csv"]
+    assert len(files) == 48 and backfill.run(archive) == files[24:]
     assert backfill.run(archive) == []
-    assert written and written < set(tmp_path.glob("source_file=*/part-*"))
-    assert_same_rows(backfill.read(), defined_result(awkward_dir, "hot_cells_monthly"))
+    assert len(written) == 24 and written < set(tmp_path.glob("source_file=*/part-*"))
+    assert_same_rows(backfill.read(), defined_result(sample_dir, "hot_cells_monthly"))
 
 
 def test_redoing_a_file_replaces_only_its_report(spark, awkward_dir, tmp_path):
