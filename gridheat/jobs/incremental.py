@@ -52,33 +52,46 @@ class DailyCube:
 class RestatedTrips:
     """The pickup of every trip as last stated. Loads may repeat and may come in any order.
 
-    Runs of `2 ** run_bits` consecutive ids are dealt to `partitions` partitions, so corrections to recent
-    trips touch few of them. Both numbers must stay the same for the life of the table.
+    Corrections leave the trips' own files alone. The winning ones, voids included, are kept in a small table beside
+    them and are merged in on reading, until `compact` folds them in.
+
+    Runs of `2 ** run_bits` consecutive ids are dealt to `partitions` partitions, so a load of recent trips
+    touches few of them. Both numbers must stay the same for the life of the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, run_bits: int = 20, partitions: int = 256) -> None:
         partition = F.pmod(F.shiftright("trip_id", run_bits), F.lit(partitions))
-        self._table = StoredTable(spark, path, STATEMENT_SCHEMA, partition)
+        self._base = StoredTable(spark, f"{path}/base", STATEMENT_SCHEMA, partition)
+        self._changes = StoredTable(spark, f"{path}/changes", STATEMENT_SCHEMA, partition)
 
     def load_trips(self, trips: DataFrame) -> None:
         """Add raw trips."""
-        self._merge(trip_statements(trips))
+        self._merge_into_base(trip_statements(trips))
 
     def apply_corrections(self, corrections: DataFrame) -> None:
         """Amend, add and void trips, unless a later correction has already done so."""
-        self._merge(correction_statements(corrections))
+        self._changes.merge(correction_statements(corrections), latest_statements)
+
+    def compact(self) -> None:
+        """Fold the corrections so far into the trips' files. If this is stopped halfway, reading is not affected."""
+        self._changes.replace(self._changes.read([]), self._merge_into_base(self._changes.read()))
 
     def read(self) -> DataFrame:
         """The trips that are not void, with the `origin` of their pickup."""
-        return restated_trips(self._table.read())
-
-    def _merge(self, statements: DataFrame) -> None:
-        """Rewrite the touched partitions. If few trips are named, all others are copied without a shuffle."""
-        touched = self._table.partitions_of(statements)
-        stored, named = self._table.read(touched), statements.select("trip_id")
-        if stored.isEmpty() or not fits_broadcast(named):
-            self._table.replace(latest_statements(stored.unionByName(statements)), touched)
-        else:
-            affected, unchanged = (stored.join(F.broadcast(named), "trip_id", how) for how in ("semi", "anti"))
-            changed = self._table.cluster(latest_statements(affected.unionByName(statements)))
-            self._table.replace_clustered(unchanged.unionByName(changed), touched)
+        unchanged, changed = _restate(self._base.read(), self._changes.read())
+        return restated_trips(unchanged.unionByName(changed))
+
+    def _merge_into_base(self, statements: DataFrame) -> set[str]:
+        touched = self._base.partitions_of(statements)
+        unchanged, changed = _restate(self._base.read(touched), statements)
+        self._base.replace_clustered(unchanged.unionByName(self._base.cluster(changed)), touched)
+        return touched
+
+
+def _restate(stored: DataFrame, statements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The latest statements in two parts. If few trips are named, the first has all others, without a shuffle."""
+    named = statements.select("trip_id")
+    if not stored.inputFiles() or not fits_broadcast(named):
+        return stored.where(F.lit(False)), latest_statements(stored.unionByName(statements))
+    affected, unchanged = (stored.join(F.broadcast(named), "trip_id", how) for how in ("semi", "anti"))
+    return unchanged, latest_statements(affected.unionByName(statements))

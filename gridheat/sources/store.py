@@ -2,23 +2,37 @@
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable, Collection
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from gridheat.sources.folders import checkpoint, exists, list_names, partition_folders, publish_text, read_text
+from gridheat.sources.folders import (
+    checkpoint,
+    list_names,
+    partition_folders,
+    publish_text,
+    read_text,
+    remove_own,
+    temporary_checkpoints,
+)
 from gridheat.sources.tables import local_table
 
+# A reader is safe until a writer has published this many versions after the one that it reads.
+KEPT_VERSIONS = 3
+
 
 class Journal:
-    """A job's state as a series of numbered JSON files, of which the last counts. It has one writer."""
+    """A job's state as a series of numbered JSON files, of which the last counts. It has one writer.
+
+    The writer removes its own entries but for the last `KEPT_VERSIONS`. Those of earlier runs stay.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        names = [name for name in list_names(spark, folder) if name.endswith(".json")]
-        self._last_known = max((int(name.removesuffix(".json")) for name in names), default=0)
+        self._written: deque[str] = deque()
 
     def latest(self) -> dict[str, Any]:
         """The last entry; empty if there is none."""
@@ -27,15 +41,15 @@ class Journal:
 
     def append(self, entry: dict[str, Any]) -> None:
         """Add an entry, which becomes visible whole or not at all."""
-        publish_text(self._spark, self._file(self._last_number() + 1), json.dumps(entry))
+        file = self._file(self._last_number() + 1)
+        publish_text(self._spark, file, json.dumps(entry))
+        self._written.append(file)
+        if len(self._written) > KEPT_VERSIONS:
+            remove_own(self._spark, self._written.popleft())
 
     def _last_number(self) -> int:
-        """Looks only for newer entries, since a stream adds one per micro-batch and listing would slow down."""
-        number = self._last_known
-        while exists(self._spark, self._file(number + 1)):
-            number += 1
-        self._last_known = number
-        return number
+        names = [name for name in list_names(self._spark, self._folder) if name.endswith(".json")]
+        return int(names[-1].removesuffix(".json")) if names else 0
 
     def _file(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"
@@ -46,8 +60,10 @@ class StoredTable:
 
     An update writes only the partitions it changes, to a new folder, and then publishes the next
     manifest. The manifest also carries the job's progress notes, so data and progress change together
-    or not at all. Nothing is overwritten, so a stopped update leaves the table as it was and readers
-    are never disturbed. A table has one writer at a time.
+    or not at all. Nothing is overwritten, so a stopped update leaves the table as it was.
+
+    A table has one writer at a time. It removes the folders that it wrote itself once none of the last
+    `KEPT_VERSIONS` uses them. What earlier runs left is never removed; `stale_folders` lists it.
 
     `partition` is the expression that names a row's partition. It must have few values, none null.
     """
@@ -58,6 +74,8 @@ class StoredTable:
         self._schema = schema
         self._partition = partition.cast("string")
         self._manifests = Journal(spark, f"{path}/manifests")
+        self._recent: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
+        self._written: dict[str, set[str]] = {}
 
     def progress(self) -> dict[str, Any]:
         """The progress notes of all updates so far; later notes replace earlier ones of the same name."""
@@ -92,20 +110,30 @@ class StoredTable:
 
         manifest = {"folders": {}, "progress": {}} | self._manifests.latest()
         folders = {name: folder for name, folder in manifest["folders"].items() if name not in partitions}
-        for name, folder in partition_folders(self._spark, target, "part").items():
-            folders[name] = f"{update}/{folder}"
-        self._manifests.append({"folders": folders, "progress": manifest["progress"] | progress})
+        new = {name: f"{update}/{folder}" for name, folder in partition_folders(self._spark, target, "part").items()}
+        self._manifests.append({"folders": folders | new, "progress": manifest["progress"] | progress})
+        self._written[update] = set(new.values())
+        self._recent.append(set((folders | new).values()))
+        self._remove_superseded()
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any) -> set[str]:
         """Replace the partitions that `changes` touch with `combine` of their old rows and the changes.
 
         Returns the names of those partitions. No other partition is read or written.
         """
-        changes = checkpoint(changes)
-        touched = self.partitions_of(changes)
-        self.replace(combine(self.read(touched).unionByName(changes)), touched, **progress)
+        with temporary_checkpoints(self._spark):
+            changes = checkpoint(changes)
+            touched = self.partitions_of(changes)
+            self.replace(combine(self.read(touched).unionByName(changes)), touched, **progress)
         return touched
 
+    def _remove_superseded(self) -> None:
+        in_use = set().union(*self._recent)
+        for update, folders in self._written.items():
+            for folder in folders - in_use if folders & in_use else [update]:
+                remove_own(self._spark, f"{self._path}/data/{folder}")
+        self._written = {update: folders & in_use for update, folders in self._written.items() if folders & in_use}
+
 
 def stale_folders(spark: SparkSession, table: str) -> list[str]:
     """The partition folders of a `StoredTable` that are no longer current. Delete them when it is not in use."""

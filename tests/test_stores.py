@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,8 +12,8 @@ from gridheat.jobs import ingest
 from gridheat.jobs.incremental import DailyCube, RestatedTrips
 from gridheat.sources.delimited import read_trip_lines
 from gridheat.sources.folders import list_names, publish_text, shared_folder, temporary_folder
-from gridheat.sources.store import StoredTable, stale_folders
-from gridheat.sources.tables import local_table, read_table
+from gridheat.sources.store import KEPT_VERSIONS, StoredTable, stale_folders
+from gridheat.sources.tables import SCHEMAS, local_table, read_table
 from tests.support import Stopped, assert_same_rows, defined_result, stopping_at_commit, tuples
 
 
@@ -53,10 +54,40 @@ def test_corrections_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_pat
     table = RestatedTrips(spark, str(tmp_path), run_bits=8, partitions=4)
     table.apply_corrections(corrections.where("correction_id >= 60"))
     table.load_trips(read_table(spark, awkward_dir, "trips"))
+    with stopping_at_commit(2), pytest.raises(Stopped):
+        table.compact()
+    table.compact()
     table.apply_corrections(corrections.where("correction_id < 80"))
     assert_same_rows(table.read(), defined_result(awkward_dir, "apply_trip_corrections"))
 
 
+def test_one_correction_writes_one_row_and_an_older_one_never_revives_a_void(spark, awkward_dir, tmp_path):
+    def correct(correction_id, kind):
+        table.apply_corrections(local_table(spark, [(correction_id, trip_id, None, kind, "t", "p")], SCHEMAS["trip_corrections"]))
+
+    table = RestatedTrips(spark, str(tmp_path))
+    table.load_trips(read_table(spark, awkward_dir, "trips"))
+    trip_id, files = table.read().first().trip_id, set(tmp_path.rglob("*.parquet"))
+    correct(2, "void")
+    assert sum(pq.read_metadata(file).num_rows for file in files ^ set(tmp_path.rglob("*.parquet"))) == 1
+    table.compact()
+    correct(1, "amend")
+    assert table.read().where(F.col("trip_id") == trip_id).collect() == []
+
+
+def test_a_writer_removes_only_what_it_wrote_itself(spark, tmp_path):
+    def write(table, value):
+        table.replace(local_table(spark, [("a", value)], "key string, value int"))
+
+    first, second = (StoredTable(spark, str(tmp_path), "key string, value int", F.col("key")) for _ in range(2))
+    write(first, 0)
+    earlier = first.read()
+    for value in range(1, 7):
+        write(second, value)
+    assert tuples(earlier) == [("a", 0)] and tuples(first.read()) == [("a", 6)]
+    assert len(list(tmp_path.glob("data/*"))) == len(list(tmp_path.glob("manifests/*.json"))) == 1 + KEPT_VERSIONS
+
+
 def test_ingest_quarantines_lines_unchanged_and_a_rerun_adds_none(spark, tmp_path):
     # The lines are made up for the test.
     (tmp_path / "feed 1+2.csv").write_text('a;2009-01-15 13:05:00;b;c;d;(1,2)\n\n "cut";short \n')
