@@ -13,12 +13,11 @@ from gridheat.grid import MONTH_GRID, Grid
 from gridheat.operators.cube import add_counts
 from gridheat.operators.reuse import evaluate_once
 from gridheat.operators.shapes import distinct_shapes, repeat_for_copies
+from gridheat.operators.skew import balanced_join, measure_bytes
 from gridheat.operators.spatial_join import TiledRectangles, count_by_position, join_points
 from gridheat.sources.folders import checkpoint
 from gridheat.sources.tables import local_table
 
-_SECONDS_PER_DAY = 86_400
-
 
 def distinct_rectangles(zones: DataFrame) -> DataFrame:
     """One row per `rectangle` text, with its bounds and the number of `copies` listed."""
@@ -130,34 +129,45 @@ def zone_week_profile(pickups: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_peak_window(pickups: DataFrame, zones: DataFrame, seconds: int = 3600) -> DataFrame:
     """Each zone's busiest `seconds`: `window_start` (the earliest such pickup) and `peak_points`.
 
-    Pickups are counted per second and cut into days, each of which also sees the start of the next.
-    No task holds more than a day's seconds of one zone, however busy the zone is.
+    Pickups are first counted in fixed slots of that length. The busiest slot is a lower bound on the peak, and a
+    window holds no more than the slot where it starts and the next. Only the few slots where that reaches the bound
+    are then counted per second, so the result is exact.
     """
+    tiles = TiledRectangles(distinct_shapes(zones))
     timed = pickups.select("lon", "lat", wall_seconds(F.col("pickup_ts")).alias("second"))
-    counts = join_points(timed, distinct_shapes(zones)).groupBy("zone_id", "second").count()
-    span = max(_SECONDS_PER_DAY, seconds)
-    own_day, earliest_day = f"floor(second / {span})", f"floor((second - {seconds - 1}) / {span})"
-    days = counts.selectExpr("*", f"explode(sequence({earliest_day}, {own_day})) AS day")
+    timed = timed.withColumn("slot", F.expr(f"floor(second / {seconds})"))
+    contenders = checkpoint(_contending_slots(tiles.join_points(timed).groupBy("zone_id", "slot").count()))
+    size = measure_bytes(contenders)
+    in_time = balanced_join(timed, contenders.select("slot").distinct(), ["slot"], timed.columns, lookup_bytes=size)
+    hits = balanced_join(tiles.join_points(in_time), contenders, ["zone_id", "slot"], timed.columns, lookup_bytes=size)
+
     # Two running totals take one step per row; a sliding frame would add up every window anew.
-    in_day = Window.partitionBy("day", "zone_id").orderBy("second")
+    in_slots = Window.partitionBy("zone_id", "first_slot").orderBy("second")
     to_end, before_start = (
-        F.coalesce(F.sum("count").over(in_day.rangeBetween(Window.unboundedPreceding, last)), F.lit(0))
+        F.coalesce(F.sum("count").over(in_slots.rangeBetween(Window.unboundedPreceding, last)), F.lit(0))
         for last in (seconds - 1, -1)
     )
-    by_size = (
-        days.withColumn("held", to_end - before_start)
-        .where(f"day = {own_day}")
-        .groupBy("zone_id", "held")
-        .agg(F.min("second").alias("earliest"), F.sum("count").alias("count"))
-    )
-    peaks = by_size.groupBy("zone_id").agg(
-        from_wall_seconds(F.max_by("earliest", "held")).alias("window_start"),
+    windows = hits.groupBy("zone_id", "n_points", "first_slot", "slot", "second").count()
+    windows = windows.withColumn("held", to_end - before_start).where("slot = first_slot")
+    peaks = windows.groupBy("zone_id").agg(
+        from_wall_seconds(F.expr("max_by(second, struct(held, -second))")).alias("window_start"),
         F.max("held").alias("peak_points"),
-        F.sum("count").alias("n_points"),
+        F.max("n_points").alias("n_points"),
     )
     return repeat_for_copies(peaks, zones)
 
 
+def _contending_slots(counts: DataFrame) -> DataFrame:
+    """Each `first_slot` in which a zone's peak may start, with both of its `slot`s and the zone's `n_points`."""
+    zone = Window.partitionBy("zone_id")
+    at_most = F.sum("count").over(zone.orderBy("slot").rangeBetween(0, 1))
+    return (
+        counts.withColumns({"contends": at_most >= F.max("count").over(zone), "n_points": F.sum("count").over(zone)})
+        .where("contends")
+        .selectExpr("zone_id", "n_points", "slot AS first_slot", "explode(array(slot, slot + 1)) AS slot")
+    )
+
+
 def zone_position_counts(points: DataFrame, zones: DataFrame) -> DataFrame:
     """`n_points` and the number of distinct positions `n_positions` of each zone that has any.
 
