@@ -78,18 +78,20 @@ def pairwise_slopes(series: str) -> Column:
     )
 
 
-def mann_kendall_s(slopes: str) -> Column:
-    """The number of rising pairs minus the number of falling ones, from `pairwise_slopes`."""
-    return F.expr(f"int(aggregate({slopes}, 0D, (s, slope) -> s + signum(slope)))")
+def mann_kendall_s(series: str, tolerance: float = 0.0) -> Column:
+    """The number of an array's rising pairs minus that of its falling ones, ignoring changes under `tolerance`."""
+    direction = f"if(abs(later - earlier) < {tolerance}D, 0, int(signum(later - earlier)))"
+    by_later = f"transform({series}, (later, n) -> aggregate(slice({series}, 1, n), 0, (s, earlier) -> s + {direction}))"
+    return F.expr(f"aggregate({by_later}, 0, (s, part) -> s + part)")
 
 
-def mann_kendall_z(s: str, series: str) -> Column:
-    """The standard score of the Mann-Kendall statistic `s`, corrected for ties and continuity."""
+def mann_kendall_z(s: str, series: str, correct_ties: bool = True) -> Column:
+    """The standard score of the Mann-Kendall statistic `s`, corrected for continuity."""
     # A group of t equal values takes t(t-1)(2t+5) off the variance: (t-1)(2t+5) for each member.
     group_sizes = f"transform({series}, a -> bigint(size(filter({series}, b -> a = b))))"
     ties = f"aggregate({group_sizes}, 0L, (total, t) -> total + (t - 1) * (2 * t + 5))"
     n = f"bigint(size({series}))"
-    variance = f"({n} * ({n} - 1) * (2 * {n} + 5) - {ties}) / 18"
+    variance = f"({n} * ({n} - 1) * (2 * {n} + 5) - {ties if correct_ties else 0}) / 18"
     return F.expr(f"if({s} = 0, 0D, ({s} - signum({s})) / sqrt({variance}))")
 
 

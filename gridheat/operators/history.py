@@ -13,6 +13,9 @@ from gridheat.operators.cube import count_by_cell
 from gridheat.operators.scoring import score_all_cells, score_cells
 from gridheat.operators.skew import spread_evenly
 
+# Scores that differ by less than this differ only by rounding.
+_SAME_SCORE = 1e-9
+
 
 def monthly_counts(pickups: DataFrame, grid: Grid = CITY_MAP, period: Period = STUDY_PERIOD) -> DataFrame:
     """`n_points` per occupied place and `month`, which counts from 0 at the start of the period."""
@@ -61,43 +64,36 @@ def trends(counts: DataFrame, period: Period = STUDY_PERIOD, threshold: float =
 
 
 def emerging_patterns(scores: DataFrame, threshold: float = Z_95, lasting_share: float = 0.9) -> DataFrame:
-    """Classify each place by its `monthly_scores`: `spot` is hot, cold or none, and `pattern` says how.
+    """Classify each place by its `monthly_scores`: `kind` is hot, cold or none, and `pattern` says how.
 
-    A month is hot if its score is above `threshold`, and a place is *lasting* if at least `lasting_share`
-    of its months are. For a place whose last month is hot, the pattern is the first that applies:
+    A month is hot if its score is above `threshold`, and cold if below its negative. `s` is the Mann-Kendall
+    statistic of the scores. A place is *lasting* if at least `lasting_share` of its months are in one state, which
+    is then its kind. Its pattern is `historical` if the last month is not among them; else `intensifying` or
+    `diminishing` if the scores move significantly away from or towards the other state; else `persistent`.
 
-    - `intensifying`, `diminishing`, `persistent`: lasting, with scores that rise, fall or have no trend;
-    - `new`: never hot before;
-    - `consecutive`: hot in one unbroken run;
-    - `oscillating`: cold at some time;
-    - `sporadic`: hot on and off.
+    Any other place has the kind of its last month, and the first pattern that applies:
 
-    A lasting place whose last month is neither hot nor cold is `historical`. Cold spots mirror all this.
+    - `oscillating`: in the other state at some time;
+    - `new`: never in this state before;
+    - `consecutive`: in this state in one unbroken run;
+    - `sporadic`: in this state on and off.
     """
     history = F.sort_array(F.collect_list(F.struct("month", "score")))["score"]
-    places = scores.groupBy("x", "y").agg(history.alias("series"))
-    counted = _with_month_states(_with_trend_test(places), threshold)
-    lasting = F.col("alike") / F.size("series") >= lasting_share
+    places = spread_evenly(scores.groupBy("x", "y").agg(history.alias("series")), F.xxhash64("x", "y"))
+    tested = places.withColumn("s", mann_kendall_s("series", _SAME_SCORE))
+    counted = _with_month_states(tested, threshold, lasting_share).withColumn("z", mann_kendall_z("s", "series", False))
     pattern = f"""CASE
-        WHEN last_state = 0 THEN if(lasting, 'historical', 'none')
-        WHEN lasting AND sign * trend_z > {threshold} THEN 'intensifying'
-        WHEN lasting AND sign * trend_z < -{threshold} THEN 'diminishing'
+        WHEN sign = 0 THEN 'none'
+        WHEN lasting AND last_state != sign THEN 'historical'
+        WHEN lasting AND sign * z > {threshold} THEN 'intensifying'
+        WHEN lasting AND sign * z < -{threshold} THEN 'diminishing'
         WHEN lasting THEN 'persistent'
+        WHEN hot_months > 0 AND cold_months > 0 THEN 'oscillating'
         WHEN alike = 1 THEN 'new'
         WHEN array_position(states, sign) = size(states) - alike + 1 THEN 'consecutive'
-        WHEN hot_months > 0 AND cold_months > 0 THEN 'oscillating'
         ELSE 'sporadic' END"""
-    classified = counted.withColumn("lasting", lasting).withColumn("pattern", F.expr(pattern))
-    return classified.selectExpr(
-        "x",
-        "y",
-        "CASE WHEN pattern = 'none' THEN 'none' WHEN sign > 0 THEN 'hot' ELSE 'cold' END AS spot",
-        "pattern",
-        "hot_months",
-        "cold_months",
-        "trend_z",
-        "element_at(series, -1) AS last_score",
-    )
+    kind = "CASE WHEN sign > 0 THEN 'hot' WHEN sign < 0 THEN 'cold' ELSE 'none' END"
+    return counted.selectExpr("x", "y", "hot_months", "cold_months", "s", f"{kind} AS kind", f"{pattern} AS pattern")
 
 
 def day_surges(
@@ -125,13 +121,13 @@ def day_surges(
 def _with_trend_test(places: DataFrame) -> DataFrame:
     """Add the `slopes` and the Mann-Kendall statistics `s` and `trend_z` of the array `series`."""
     sloped = spread_evenly(places, F.xxhash64("x", "y")).withColumn("slopes", pairwise_slopes("series"))
-    return sloped.withColumn("s", mann_kendall_s("slopes")).withColumn("trend_z", mann_kendall_z("s", "series"))
+    return sloped.withColumn("s", mann_kendall_s("series")).withColumn("trend_z", mann_kendall_z("s", "series"))
 
 
-def _with_month_states(places: DataFrame, threshold: float) -> DataFrame:
+def _with_month_states(places: DataFrame, threshold: float, lasting_share: float) -> DataFrame:
     """Add the `states` of a series of scores, 1 for a hot month and -1 for a cold one, and tallies of them.
 
-    A place's `sign` is that of its last month, or else the more frequent one; `alike` counts such months.
+    A place's `sign` is its `lasting` state, or else that of its last month; `alike` counts such months.
     """
     states = F.transform("series", lambda score: F.when(F.abs(score) > threshold, F.signum(score)).otherwise(0))
     return places.withColumn("states", states).selectExpr(
@@ -139,6 +135,7 @@ def _with_month_states(places: DataFrame, threshold: float) -> DataFrame:
         "size(filter(states, state -> state > 0)) AS hot_months",
         "size(filter(states, state -> state < 0)) AS cold_months",
         "element_at(states, -1) AS last_state",
-        "if(last_state != 0, last_state, signum(hot_months - cold_months)) AS sign",
+        f"greatest(hot_months, cold_months) / size(states) >= {lasting_share} AS lasting",
+        "if(lasting, signum(hot_months - cold_months), last_state) AS sign",
         "if(sign > 0, hot_months, cold_months) AS alike",
     )

@@ -1,7 +1,5 @@
 """The classes of emerging hot and cold spots."""
 
-from collections import Counter
-
 import numpy as np
 import pytest
 
@@ -23,16 +21,16 @@ HISTORIES = {
 }
 
 
-@pytest.mark.parametrize("sign, spot", [(1, "hot"), (-1, "cold")])
-def test_every_pattern_is_recognised(spark, sign, spot):
+@pytest.mark.parametrize("sign, kind", [(1, "hot"), (-1, "cold")])
+def test_every_pattern_is_recognised(spark, sign, kind):
     scores = [
         (place, 0, month, float(sign * score))
         for place, history in enumerate(HISTORIES.values())
         for month, score in enumerate(history)
     ]
     found = emerging_patterns(local_table(spark, scores, "x int, y int, month int, score double"))
-    expected = [(pattern, "none" if pattern == "none" else spot) for pattern in HISTORIES]
-    assert tuples(found.orderBy("x").select("pattern", "spot")) == expected
+    expected = [(pattern, "none" if pattern == "none" else kind) for pattern in HISTORIES]
+    assert tuples(found.orderBy("x").select("pattern", "kind")) == expected
 
 
 def test_patterns_rest_on_the_scores_of_every_month(spark, data_dir):
@@ -54,9 +52,7 @@ def test_patterns_rest_on_the_scores_of_every_month(spark, data_dir):
     assert len(rows) == counts.any(axis=0).sum()
     for row in rows:
         series = scores[:, row.x + 7450, row.y - 4050]
-        s = np.sign(np.triu(series[None] - series[:, None])).sum()
-        ties = sum(t * (t - 1) * (2 * t + 5) for t in Counter(series.tolist()).values())
-        trend_z = (s - np.sign(s)) / np.sqrt((48 * 47 * 101 - ties) / 18)
+        changes = np.triu(series[None] - series[:, None])
         assert (row.hot_months, row.cold_months) == ((series > 1.96).sum(), (series < -1.96).sum())
-        assert (row.trend_z, row.last_score) == pytest.approx((trend_z, series[-1]))
-        assert (row.spot == "hot") == (series[-1] > 1.96 or row.hot_months >= 0.9 * 48)
+        assert row.s == np.sign(changes[abs(changes) >= 1e-9]).sum()
+        assert (row.kind == "hot") == (series[-1] > 1.96 or row.hot_months >= 0.9 * 48)
