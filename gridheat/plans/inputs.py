@@ -20,6 +20,17 @@ def load_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_pickups(read_table(spark, data_dir, "trips"), "skip")
 
 
+def load_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with `lon` and `lat`, and with `to_lon` and `to_lat` of their drop-off."""
+    return parse_points(load_points(spark, data_dir), "skip", "dropoff_point", into=("to_lon", "to_lat"))
+
+
+def load_trip_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for each pickup and each drop-off (`is_dropoff`), with `lon`, `lat` and its time as `pickup_ts`."""
+    ends = "stack(2, false, pickup_point, pickup_time, true, dropoff_point, dropoff_time) AS (is_dropoff, point, time)"
+    return parse_pickups(read_table(spark, data_dir, "trips").selectExpr(ends), "skip", "point", "time")
+
+
 def load_cube(spark: SparkSession, data_dir: str, grid: Grid = MONTH_GRID, by: Sequence[str] = ()) -> DataFrame:
     """Trips counted per cell. Pickup times are only read if the grid has a time axis."""
     load = load_points if grid.z is None else load_pickups

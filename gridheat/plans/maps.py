@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridheat.grid import CITY_MAP, STREET_MAP, STUDY_PERIOD
-from gridheat.operators import clustering, history, proximity, rasters, regions
+from gridheat.operators import clustering, history, journeys, proximity, rasters, regions
 from gridheat.operators.cube import count_by_cell, place_in_grid
 from gridheat.operators.spatial_join import filter_in_rectangle
-from gridheat.plans.inputs import load_cube, load_pickups, load_points
+from gridheat.plans.inputs import load_cube, load_pickups, load_points, load_routes
 
 
 def count_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +20,11 @@ def pickup_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return rasters.kernel_density(load_cube(spark, data_dir, STREET_MAP))
 
 
+def trip_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each cell, the trips whose straight line from pickup to drop-off crosses it."""
+    return journeys.corridors(load_routes(spark, data_dir))
+
+
 def hottest_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly file, where a square of one cell's size catches most pickups, free of cell borders."""
     return rasters.hottest_window(load_cube(spark, data_dir, STREET_MAP, ["source_file"]), ["source_file"])

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridheat.operators import bursts, clustering, forecasting, history
-from gridheat.plans.inputs import load_pickups
+from gridheat.operators import bursts, clustering, forecasting, history, journeys
+from gridheat.plans.inputs import load_pickups, load_trip_ends
 
 
 def hot_cell_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,11 @@ def cell_day_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.day_surges(load_pickups(spark, data_dir))
 
 
+def dropoff_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and at which hours a freed cab sees the next fare soonest."""
+    return journeys.waits_for_next_pickup(load_trip_ends(spark, data_dir))
+
+
 def space_time_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's most unusual short burst, allowing for places and days that are busy anyway."""
     return bursts.strongest_bursts(load_pickups(spark, data_dir))

@@ -6,7 +6,7 @@ from gridheat.functions.geometry import BOUNDS
 from gridheat.functions.text import strip_parens_sql
 from gridheat.operators import scoring, sites, spatial_join, zones
 from gridheat.operators.parsing import parse_points
-from gridheat.plans.inputs import load_all_zones, load_pickups, load_points, load_sites, load_zones
+from gridheat.plans.inputs import load_all_zones, load_pickups, load_points, load_routes, load_sites, load_zones
 from gridheat.sources.tables import read_table
 
 DOWNTOWN = (-73.99, 40.73, -73.96, 40.76)
@@ -43,8 +43,7 @@ def zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips between zones: where each zone's pickups go."""
-    trips = parse_points(load_points(spark, data_dir), "skip", "dropoff_point", into=("to_lon", "to_lat"))
-    return zones.zone_flows(trips, load_zones(spark, data_dir))
+    return zones.zone_flows(load_routes(spark, data_dir), load_zones(spark, data_dir))
 
 
 def zone_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
