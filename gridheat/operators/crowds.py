@@ -1,21 +1,28 @@
 """Buckets that are too crowded to compare everything in them with everything else.
 
-A spatial join handles the quiet buckets. The crowded ones are searched inside tasks of bounded size, by
-a kernel that forms no pairs. Both ways give exact results.
+A spatial join handles the quiet buckets. The points of crowded ones are cut into compact pieces of bounded size, and
+a box is only sent to the pieces where it can matter, to be searched by a kernel that forms no pairs. Both ways give
+exact results.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import StructType
 
 from gridheat import settings
-from gridheat.operators.skew import balanced_join, measure_bytes, spread_evenly
+from gridheat.operators.skew import balanced_join, measure_bytes, spread_evenly, total_bytes
 from gridheat.sources.folders import checkpoint
 
+Search = Callable[[pa.Table, pa.Table], Sequence[np.ndarray]]
+
+_ENDS = (("min", "low"), ("max", "high"))
+
 
 class Crowds:
     """The buckets that have more than `settings.max_partners` rows. True if there are any."""
@@ -35,42 +42,91 @@ class Crowds:
         return marked.where("_crowd IS NULL").drop("_crowd"), marked.where("_crowd IS NOT NULL").drop("_crowd")
 
 
-def search_buckets(
-    questions: DataFrame,
-    sources: DataFrame,
-    bucket: str,
-    search: Callable[[pa.Table, pa.Table], Sequence[np.ndarray]],
-    answer_schema: str,
-) -> DataFrame:
-    """Add to each question what `search(questions, sources)` finds for it among its bucket's sources.
+class Pieces:
+    """The points of each bucket, cut along a Z-order curve into pieces that fit a task.
 
-    A bucket's sources are cut into chunks and its questions into queues, and every task gets one of each,
-    so tasks are bounded whatever the bucket holds. A question therefore comes back once per chunk, with a
-    partial answer for the caller to combine. Rows should be distinct, since copies stay together.
+    A piece is named by the columns `key`. `extents` has its `_low_<axis>` and `_high_<axis>`, and the `totals` that
+    were asked for. The points are read several times, so they should be cheap to compute.
     """
-    # A row costs about ten times as much here as in a join.
-    limit = max(1, settings.rows_per_task(questions.sparkSession) // 10)
-    sides = questions.select(bucket, F.lit(True).alias("asks")).union(sources.select(bucket, F.lit(False)))
-    parts = [f"ceil(count_if(asks) / {limit}) AS _queues", f"ceil(count_if(NOT asks) / {limit}) AS _chunks"]
-    cuts = checkpoint(sides.groupBy(bucket).agg(*map(F.expr, parts)).where("_queues > 0 AND _chunks > 0"))
-    cut_bytes = measure_bytes(cuts)
-    task = [bucket, "_queue", "_chunk"]
-
-    def deal(side: DataFrame, into: str, copy_to: str) -> DataFrame:
-        """Put each row into one part of its own side, and send it to every part of the other."""
-        dealt = balanced_join(side, cuts, [bucket], side.columns, lookup_bytes=cut_bytes).selectExpr(
-            *side.columns,
-            f"pmod(xxhash64({', '.join(side.columns)}), {into}s) AS {into}",
-            f"explode(sequence(0, {copy_to}s - 1)) AS {copy_to}",
+
+    def __init__(self, points: DataFrame, bucket: str, axes: Sequence[str], *totals: Column) -> None:
+        spark = points.sparkSession
+        # A row costs about ten times as much in a search as in a join.
+        self._limit = max(1, settings.rows_per_task(spark) // 10)
+        self._bucket, self._columns, self.key = bucket, points.columns, [bucket, "_piece"]
+        extent = [F.expr(f"{end}({axis}) AS _{name}_{axis}") for axis in axes for end, name in _ENDS]
+        buckets = checkpoint(points.groupBy(bucket).agg(F.count("*").alias("_n_rows"), *extent))
+        n_rows, size = buckets.agg(F.sum("_n_rows"), total_bytes(buckets)).first()
+        on_curve = balanced_join(points, buckets, [bucket], axes, lookup_bytes=size).select(
+            *points.columns, _z_order(axes).alias("_z"), F.xxhash64(*points.columns).alias("_tie")
         )
-        # Both sides may stem from one table; `toDF` gives their columns identities of their own.
-        return spread_evenly(dealt.toDF(*dealt.columns), *task)
+        n_ranges = max(spark.sparkContext.defaultParallelism, math.ceil((n_rows or 0) / self._limit))
+        # Range boundaries come from a sample, so they are fixed by a checkpoint before being used twice.
+        ranges = on_curve.repartitionByRange(n_ranges, bucket, "_z", "_tie")
+        self._points = checkpoint(ranges.select(*points.columns, F.spark_partition_id().alias("_piece")))
+        self.extents = checkpoint(self._points.groupBy(*self.key).agg(*extent, *totals))
+
+    def annotate(self, facts: DataFrame) -> None:
+        """Add the columns of a table with one row per piece to `extents`. Pieces that it lacks are dropped."""
+        self.extents = checkpoint(self.extents.join(facts, self.key))
+
+    def meet(self, boxes: DataFrame) -> DataFrame:
+        """Each box with the `extents` of the pieces of its bucket. A filter on this becomes part of the join."""
+        return balanced_join(boxes, self.extents, [self._bucket], boxes.columns)
+
+    def ask_points(self, boxes: DataFrame, search: Search, answer_schema: str) -> DataFrame:
+        """Add to each box, which names a piece, what `search(boxes, points)` finds for it in that piece."""
+        schema = StructType([*boxes.schema, *StructType.fromDDL(answer_schema)])
+        asked, names = boxes.columns, schema.names
+        return self._paired(boxes).applyInArrow(
+            lambda queue, piece: pa.table([*queue.select(asked).columns, *search(queue, piece)], names), schema
+        )
+
+    def ask_boxes(self, boxes: DataFrame, search: Search, answer_schema: str) -> DataFrame:
+        """Add to each point what `search(points, boxes)` finds for it, once per queue of its piece's boxes."""
+        schema = StructType([*self._points.select(*self._columns).schema, *StructType.fromDDL(answer_schema)])
+        asked, names = self._columns, schema.names
+        return self._paired(boxes).applyInArrow(
+            lambda queue, piece: pa.table([*piece.select(asked).columns, *search(piece, queue)], names), schema
+        )
+
+    def _paired(self, boxes: DataFrame) -> PandasCogroupedOps:
+        """Cut each piece's boxes into queues that fit a task, and give each queue a copy of the piece."""
+        boxes = checkpoint(boxes)
+        queues = checkpoint(boxes.groupBy(*self.key).agg(F.ceil(F.count("*") / self._limit).alias("_queues")))
+        size, task = measure_bytes(queues), [*self.key, "_queue"]
+
+        def dealt(side: DataFrame, queue: Column) -> GroupedData:
+            rows = balanced_join(side, queues, self.key, side.columns, lookup_bytes=size).withColumn("_queue", queue)
+            # Both sides may stem from one table; `toDF` gives their columns identities of their own.
+            return spread_evenly(rows.toDF(*rows.columns), *task).groupBy(*task)
+
+        one, every = F.pmod(F.xxhash64(*boxes.columns), "_queues"), F.expr("explode(sequence(0, _queues - 1))")
+        return dealt(boxes, one).cogroup(dealt(self._points, every))
+
+
+def count_in_boxes(
+    boxes: DataFrame, points: DataFrame, bucket: str, limits: Mapping[str, tuple[str, str]], count: Search
+) -> DataFrame:
+    """Box rows with partial counts `_count`, which add up to the `n_points` of their bucket that they contain.
+
+    `limits` has two SQL tests for each axis: that the value `{}` is not below the box, and not above it. A piece
+    that lies wholly inside a box counts by its total, so only those on the box's border have to be searched.
+    """
+
+    def holds(*ends: str) -> Column:
+        tests = (test.format(f"_{end}_{axis}") for axis, pair in limits.items() for test, end in zip(pair, ends))
+        return F.expr(" AND ".join(tests))
 
-    schema = StructType([*questions.schema, *StructType.fromDDL(answer_schema)])
-    asked, names = questions.columns, schema.names
+    pieces = Pieces(points, bucket, list(limits), F.sum("n_points").alias("_count"))
+    reached, covered = pieces.meet(boxes).where(holds("high", "low")), holds("low", "high")
+    searched = pieces.ask_points(reached.where(~covered).select(*boxes.columns, "_piece"), count, "_count bigint")
+    return reached.where(covered).select(*boxes.columns, "_count").union(searched.drop("_piece"))
 
-    def answer(queue: pa.Table, chunk: pa.Table) -> pa.Table:
-        return pa.table([*queue.select(asked).columns, *search(queue, chunk)], names)
 
-    queues, chunks = deal(questions, "_queue", "_chunk"), deal(sources, "_chunk", "_queue")
-    return queues.groupBy(*task).cogroup(chunks.groupBy(*task)).applyInArrow(answer, schema)
+def _z_order(axes: Sequence[str]) -> Column:
+    """A point's place on a Z-order curve through its bucket. Reading bits in a larger base spreads them apart."""
+    steps, base = 2 ** (60 // len(axes)) - 1, 2 ** len(axes)
+    shares = (f"try_divide({axis} / 2 - _low_{axis} / 2, _high_{axis} / 2 - _low_{axis} / 2)" for axis in axes)
+    spread = (f"bigint(conv(bin(floor(coalesce({share}, 0) * {steps})), {base}, 10))" for share in shares)
+    return F.expr(" + ".join(f"shiftleft({bits}, {place})" for place, bits in enumerate(spread)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridheat.functions.clock import wall_seconds
 from gridheat.functions.geometry import packed_key_sql
-from gridheat.operators.crowds import Crowds, search_buckets
+from gridheat.operators.crowds import Crowds, count_in_boxes
 from gridheat.operators.kernels import count_pairs_in_disc, count_within_reach
 from gridheat.operators.skew import spread_evenly
 from gridheat.sources.folders import checkpoint
@@ -99,5 +99,6 @@ def _count_by_join(residents: DataFrame, visitors: DataFrame, reaches: dict[str,
 
 def _count_by_ranges(residents: DataFrame, visitors: DataFrame, reaches: dict[str, float]) -> DataFrame:
     events = visitors.groupBy("_bucket", *reaches).agg(F.count("*").alias("n_points"))
-    counts = search_buckets(residents, events, "_bucket", partial(count_within_reach, reaches), "_count bigint")
+    limits = {axis: (f"{{}} - {axis} >= -{reach}D", f"{{}} - {axis} <= {reach}D") for axis, reach in reaches.items()}
+    counts = count_in_boxes(residents, checkpoint(events), "_bucket", limits, partial(count_within_reach, reaches))
     return counts.groupBy(*residents.columns).agg(F.sum("_count").alias("_count"))

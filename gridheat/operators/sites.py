@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import permutations
 from operator import or_
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridheat.functions.geometry import BOUNDS, contains, tile_level_sql, touches
-from gridheat.operators.crowds import search_buckets
+from gridheat.operators.crowds import Pieces
 from gridheat.operators.cube import add_counts
 from gridheat.operators.kernels import find_nearest
 from gridheat.operators.shapes import distinct_shapes
 from gridheat.operators.spatial_join import TiledRectangles, count_by_position, join_points
 from gridheat.operators.tiles import TILE, TileIndex, list_on_tiles
-from gridheat.sources.folders import checkpoint
+from gridheat.sources.folders import checkpoint, temporary_checkpoints
 from gridheat.sources.tables import local_table
 
 # As many sites as there are bits in a positive bigint.
@@ -75,6 +76,13 @@ def greedy_cover(points: DataFrame, sites: DataFrame, count: int = 20) -> DataFr
     measures how they overlap, and chooses from them for as long as they provably beat every other site.
     Between passes, only the gains of sites that touch a newly chosen one are corrected.
     """
+    with temporary_checkpoints(points.sparkSession):
+        chosen = _greedy_choices(points, sites, count)
+    schema = "pos bigint, site_id bigint, new_points bigint, n_points bigint, covered_points bigint"
+    return local_table(points.sparkSession, chosen, schema)
+
+
+def _greedy_choices(points: DataFrame, sites: DataFrame, count: int) -> list[tuple[int, ...]]:
     positions = checkpoint(count_by_position(points)).withColumn("uncovered", F.lit(True))
     changes = TiledRectangles(distinct_shapes(sites, "site_id")).count_points(positions, "n_points")
     chosen, covered_points = [], 0
@@ -96,20 +104,38 @@ def greedy_cover(points: DataFrame, sites: DataFrame, count: int = 20) -> DataFr
         losses = affected.count_points(positions.where(F.col("uncovered") & is_taken), "n_points")
         positions = positions.withColumn("uncovered", F.col("uncovered") & ~is_taken)
         changes = gains.union(losses.withColumn("n_points", -F.col("n_points")))
-    schema = "pos bigint, site_id bigint, new_points bigint, n_points bigint, covered_points bigint"
-    return local_table(points.sparkSession, chosen, schema)
+    return chosen
 
 
 def _gaps_by_join(index: TileIndex, points: DataFrame) -> DataFrame:
     """Each point with the `site_id` of every site on its tiles, and the squared distance `gap` to it."""
-    dx, dy = "greatest(x1 - lon, 0D, lon - x2)", "greatest(y1 - lat, 0D, lat - y2)"
-    return index.look_up(points).selectExpr(*points.columns, f"{dx} * {dx} + {dy} * {dy} AS gap", "site_id")
+    return index.look_up(points).select(*points.columns, _squared_gap("{}", "{}"), "site_id")
 
 
 def _gaps_by_search(index: TileIndex, points: DataFrame) -> DataFrame:
-    """Like `_gaps_by_join`, but with only the nearest site of each chunk of a tile."""
-    sides = index.locate(points), index.listings.drop(*TILE)
-    return search_buckets(*sides, "_tile", find_nearest, "gap double, site_id bigint").drop("_tile")
+    """Like `_gaps_by_join`, but with little more than the nearest site of each tile.
+
+    A site only goes to the pieces of a tile where, at its best, it is no worse than another site at its worst.
+    """
+    pieces, sites = Pieces(index.locate(points), "_tile", ["lon", "lat"]), index.listings.drop(*TILE)
+    best, worst = (F.struct(_squared_gap(*ends), "site_id") for ends in permutations(["_high_{}", "_low_{}"]))
+    bars = pieces.meet(sites).groupBy(*pieces.key).agg(F.min(worst).alias("bar"))
+    pieces.annotate(bars.selectExpr(*pieces.key, "bar.gap AS bar_gap", "bar.site_id AS bar_site"))
+    rivals = pieces.meet(sites).where(best <= F.expr("struct(bar_gap AS gap, bar_site AS site_id)"))
+    rivals = rivals.select(*sites.columns, "_piece")
+    return pieces.ask_boxes(rivals, find_nearest, "gap double, site_id bigint").drop("_tile")
+
+
+def _squared_gap(before: str, beyond: str) -> Column:
+    """The squared distance `gap` by which one place lies `before` the site, or another `beyond` it.
+
+    Both are patterns for column names, in which `{}` stands for `lon` and `lat`.
+    """
+    dx, dy = (
+        F.expr(f"greatest({low} - {before.format(axis)}, 0D, {beyond.format(axis)} - {high})")
+        for axis, low, high in (("lon", "x1", "x2"), ("lat", "y1", "y2"))
+    )
+    return (dx * dx + dy * dy).alias("gap")
 
 
 def _overlap_pieces(positions: DataFrame, shortlist: Sequence[Row]) -> list[Row]:

@@ -14,7 +14,7 @@ from gridheat.functions.geometry import (
     tile_scale_sql,
     touches,
 )
-from gridheat.operators.crowds import search_buckets
+from gridheat.operators.crowds import count_in_boxes
 from gridheat.operators.kernels import count_in_rectangles
 from gridheat.operators.skew import balanced_join, salted_join, spread_evenly
 from gridheat.operators.tiles import TILE, TileIndex, list_on_tiles, tile_of_point_sql
@@ -55,8 +55,9 @@ class TiledRectangles:
         quiet, crowded = self._index.split()
         paired = quiet.look_up(positions).where(contains())
         sides = crowded.listings.drop(*TILE), crowded.locate(positions)
-        counted = search_buckets(*sides, "_tile", count_in_rectangles, "n_points bigint").where("n_points > 0")
-        return paired.select(*columns).union(counted.select(*columns))
+        limits = {"lon": ("x1 <= {}", "{} <= x2"), "lat": ("y1 <= {}", "{} <= y2")}
+        counted = count_in_boxes(*sides, "_tile", limits, count_in_rectangles).where("_count > 0")
+        return paired.select(*columns).union(counted.select(*self._rectangles.columns, "_count"))
 
     def with_first_match(
         self, points: DataFrame, order: Sequence[str], lon: str = "lon", lat: str = "lat"

@@ -4,17 +4,22 @@ import random
 import re
 import subprocess
 import sys
+import uuid
 from collections import defaultdict
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from gridheat import settings
 from gridheat.grid import CITY_MAP
 from gridheat.operators.cube import place_in_grid
 from gridheat.operators.kernels import label_components
 from gridheat.operators.ordering import running_minimum, running_sums, slice_number, with_position
+from gridheat.operators.proximity import count_companions
+from gridheat.operators.sites import nearest_sites
 from gridheat.operators.skew import balanced_join, salted_join
+from gridheat.operators.spatial_join import TiledRectangles
 from gridheat.sources.tables import local_table
 from tests.support import QUERIES, assert_same_rows, tuples
 
@@ -42,6 +47,39 @@ def test_salting_spreads_a_key_that_holds_a_third_of_the_rows(spark, as_if_large
     assert max(count for _, count in tuples(per_task)) < 500
 
 
+def shuffled_rows(spark, run):
+    """How many rows the jobs that `run` starts write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    run()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+@pytest.mark.parametrize(
+    "search",
+    [
+        lambda points, sites: TiledRectangles(sites).count_points(points),
+        lambda points, sites: nearest_sites(points, sites),
+        lambda points, sites: count_companions(points),
+    ],
+    ids=["counts", "nearest", "companions"],
+)
+def test_four_times_the_rows_in_one_bucket_shuffle_about_four_times_as_much(spark, as_if_large, search):
+    def crowd(size):
+        spot = "-73.98501D + rand({}) / 1e5 AS lon", "40.75501D + rand({} + 100) / 1e5 AS lat"
+        points, corners = (spark.range(size).selectExpr("id", *(axis.format(seed) for axis in spot)) for seed in (0, 50))
+        sites = corners.selectExpr("id AS site_id", "lon AS x1", "lat AS y1", "lon + 2e-7 AS x2", "lat + 2e-7 AS y2")
+        return points.withColumn("pickup_ts", F.expr("TIMESTAMP_NTZ '2010-05-01 12:10:00'")), sites
+
+    spark.conf.set(settings.ROWS_PER_TASK, "2500")
+    small, large = (shuffled_rows(spark, lambda size=size: search(*crowd(size)).toArrow()) for size in (2000, 8000))
+    assert large < 5.5 * small
+
+
 @pytest.mark.parametrize("text_length, strategy", [(10, "broadcast"), (10**6, "merge")])
 def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, text_length, strategy):
     lookup = spark.range(100).selectExpr("id", f"repeat(string(id), {text_length}) AS text")
