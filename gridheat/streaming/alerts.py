@@ -1,5 +1,6 @@
 """Alerts on places whose pickups for a day run far ahead of the week before."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,8 @@ class AlertStream(MergingJob):
     """Logs the trip with which a place's day first has `min_points` and `factor` times its baseline.
 
     The baseline is the count, at that moment, of the same place seven days earlier. Trips count once
-    each, in order of `received_at` and then `trip_id`; the feed must deliver its files in that order.
+    each, in order of `received_at` and then `trip_id`. The feed must deliver them in that order
+    from one micro-batch to the next, since an alert is never taken back; the job fails if it does not.
     """
 
     def __init__(
@@ -52,6 +54,7 @@ class AlertStream(MergingJob):
         return read_output(self.spark, f"{self.folder}/alerts", _ALERT_SCHEMA)
 
     def _record(self, arrivals: DataFrame, batch_id: int) -> None:
+        last_arrival = self._check_order(arrivals)
         days = checkpoint(self._standings(arrivals))
         # The log is written first. If the job stops before the tallies follow, the batch is repeated on
         # the same tallies, and replaces its folder of the log with the same alerts.
@@ -60,7 +63,17 @@ class AlertStream(MergingJob):
         raised = read_output(self.spark, log, _ALERT_SCHEMA).selectExpr(*_DAY, "0L AS n_points", "1L AS n_alerts")
         counted = days.selectExpr(*_DAY, "known + arrived AS n_points", "n_alerts").where("n_points > 0")
         tallies = raised.union(counted).groupBy(*_DAY).sum("n_points", "n_alerts")
-        self._tallies.replace(tallies.toDF(*counted.columns), batch_id=batch_id)
+        self._tallies.replace(tallies.toDF(*counted.columns), batch_id=batch_id, last_arrival=last_arrival)
+
+    def _check_order(self, arrivals: DataFrame) -> list | None:
+        """Fail if a new trip comes before one that has been counted. Returns the time and id of the last so far."""
+        known = self._tallies.progress().get("last_arrival")
+        first, last = arrivals.agg(*(end(F.struct("received_at", "trip_id")) for end in (F.min, F.max))).first()
+        if first is None:
+            return known
+        if known and tuple(first) < (datetime.fromisoformat(known[0]), known[1]):
+            raise ValueError(f"Trip {first.trip_id} of {first.received_at} is out of order: it follows trip {known[1]}")
+        return [last.received_at.isoformat(), last.trip_id]
 
     def _standings(self, arrivals: DataFrame) -> DataFrame:
         """Per day of the affected quarters: trips `known` and just `arrived`, `known_baseline` and `n_alerts`."""

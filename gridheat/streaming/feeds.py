@@ -1,20 +1,28 @@
 """Feeds: folders watched for new files, and the replay of an archive through such a folder."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridheat.operators.ordering import slice_number
+from gridheat.operators.skew import measure_bytes
 from gridheat.sources.delimited import FILE_NAME_SQL
 from gridheat.sources.folders import move, partition_folders, temporary_folder
 from gridheat.sources.tables import SCHEMAS
 from gridheat.streaming.job import StreamJob
 
+DELIVERY_BYTES = 2**32
+
+_MIN_DELIVERIES = 3
+_FILE_BYTES = 2**23
+
 
 def watch_trips(spark: SparkSession, inbox: str, **options: str) -> DataFrame:
     """A stream of the Parquet files of trip records that appear anywhere under `inbox`.
 
-    `options` go to Spark's file source; `maxBytesPerTrigger`, for one, bounds a micro-batch.
+    `options` go to Spark's file source; `maxBytesPerTrigger`, for one, bounds a micro-batch. Spark
+    takes files in order of their modification time, so a job that needs ordered trips needs files that arrive in order.
     """
     return spark.readStream.schema(SCHEMAS["trips"]).options(**options).parquet(inbox, recursiveFileLookup=True)
 
@@ -25,24 +33,32 @@ def watch_trip_lines(spark: SparkSession, inbox: str, **options: str) -> DataFra
     return lines.selectExpr(f"{FILE_NAME_SQL} AS source_file", "value AS raw_line")
 
 
-def replay_trips(trips: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
+def replay_trips(trips: DataFrame, job: StreamJob, delivery_bytes: int = DELIVERY_BYTES) -> None:
     """Play archived trips to a new job in order of `received_at`, to see what it would have reported.
 
-    The job is run once after each delivery, resuming from its checkpoint as a scheduled job would.
-    Columns that the job does not use may be left out of `trips`.
+    They come in at least three deliveries, and in as many more as keep each to about `delivery_bytes`. The job is
+    run once after each, resuming from its checkpoint as a scheduled job would. Columns that the job does not use
+    may be left out of `trips`.
     """
-    numbered = trips.withColumn("delivery", slice_number(trips, "received_at", deliveries))
-    # A delivery may be only a few files. Small row groups let many tasks share each of them.
-    writer = numbered.write.partitionBy("delivery").option("parquet.block.size", 2 * 2**20)
-    _replay(writer.parquet, watch_trips, job)
+    numbered = _in_deliveries(trips, ["received_at", "trip_id"], delivery_bytes)
+    _replay(numbered.write.partitionBy("delivery").parquet, watch_trips, job)
 
 
-def replay_trip_lines(lines: DataFrame, job: StreamJob, deliveries: int = 3) -> None:
+def replay_trip_lines(lines: DataFrame, job: StreamJob, delivery_bytes: int = DELIVERY_BYTES) -> None:
     """Like `replay_trips`, for archived lines, which are delivered as text files in order of `line_id`."""
-    numbered = lines.select("raw_line", "source_file", slice_number(lines, "line_id", deliveries).alias("delivery"))
+    numbered = _in_deliveries(lines, ["line_id"], delivery_bytes).select("raw_line", "source_file", "delivery")
     _replay(numbered.write.partitionBy("delivery", "source_file").text, _watch_file_folders, job)
 
 
+def _in_deliveries(rows: DataFrame, order: Sequence[str], delivery_bytes: int) -> DataFrame:
+    """The rows in consecutive ranges of about one file each, with the number of their `delivery`."""
+    size = measure_bytes(rows)
+    n_deliveries = max(_MIN_DELIVERIES, math.ceil(size / delivery_bytes))
+    files_each = size // (n_deliveries * _FILE_BYTES) + 1
+    ranges = rows.repartitionByRange(n_deliveries * files_each, *order)
+    return ranges.withColumn("delivery", F.expr(f"spark_partition_id() div {files_each}"))
+
+
 def _replay(write: Callable[[str], None], watch: Callable[[SparkSession, str], DataFrame], job: StreamJob) -> None:
     """Write all deliveries in one pass, then move them into an inbox one at a time."""
     with temporary_folder(job.spark, "deliveries") as waiting, temporary_folder(job.spark, "inbox") as inbox:

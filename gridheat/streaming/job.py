@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, catching up, and applying each micro-batch exactly once."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import Any
@@ -7,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gridheat.sources.folders import exists, publish_text, read_text, temporary_checkpoints
 from gridheat.sources.store import StoredTable
 
 
@@ -41,7 +43,8 @@ class StreamJob(ABC):
 class MergingJob(StreamJob):
     """A job that merges every micro-batch into stored tables.
 
-    After a stop, Spark may offer the last micro-batch a second time, so `apply` must be idempotent.
+    After a stop, Spark may offer the last micro-batch a second time, so `apply` must be idempotent. That
+    rests on the numbers of the micro-batches, so the job refuses to go on under a checkpoint other than its first.
     """
 
     @abstractmethod
@@ -53,12 +56,25 @@ class MergingJob(StreamJob):
         """Bring the outputs up to date with one micro-batch of prepared rows."""
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return self.prepare(feed).writeStream.foreachBatch(self.apply)
+        return self.prepare(feed).writeStream.foreachBatch(self._apply_from_stream)
+
+    def _apply_from_stream(self, batch: DataFrame, batch_id: int) -> None:
+        query_id = json.loads(read_text(self.spark, f"{self.folder}/checkpoint/metadata"))["id"]
+        first_id = f"{self.folder}/query-id"
+        if not exists(self.spark, first_id):
+            publish_text(self.spark, first_id, query_id)
+        elif read_text(self.spark, first_id) != query_id:
+            raise RuntimeError(f"The checkpoint in {self.folder} was replaced. Restore it, or start in a new folder")
+        with temporary_checkpoints(self.spark):
+            self.apply(batch, batch_id)
 
 
 def is_applied(table: StoredTable, batch_id: int) -> bool:
-    """Whether the table already includes a micro-batch."""
-    return table.progress().get("batch_id", -1) >= batch_id
+    """Whether the table already includes a micro-batch. Spark never repeats any but the last, so that is an error."""
+    last = table.progress().get("batch_id", -1)
+    if batch_id < last:
+        raise RuntimeError(f"Micro-batch {batch_id} follows {last}: the checkpoint was replaced by an older one")
+    return batch_id == last
 
 
 def merge_once(

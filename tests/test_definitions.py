@@ -9,8 +9,12 @@ from tests.support import QUERIES, assert_same_rows, defined_result
 
 # The queries whose plan changes with the size of the data.
 SIZE_DEPENDENT = [
+    "apply_trip_corrections",
+    "dropoff_waits",
     "hot_cells_monthly",
     "hot_sites",
+    "hot_zones",
+    "hot_zones_monthly",
     "join_zone_points",
     "nearest_site",
     "rank_cells",
@@ -18,11 +22,18 @@ SIZE_DEPENDENT = [
     "sort_zones",
     "sql_hot_zones",
     "stream_cell_alerts",
+    "stream_hot_zones",
+    "stream_zone_windows",
     "trip_smallest_zone",
     "validate_zones",
+    "zone_counts_restated",
     "zone_coverage",
+    "zone_density",
+    "zone_distinct_points",
     "zone_flows",
     "zone_gi_star",
+    "zone_peak_hour",
+    "zone_week_profile",
 ]
 
 

@@ -1,5 +1,6 @@
 """Streaming jobs across stops, late records and redeliveries. All trips are made up for the tests."""
 
+import shutil
 from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -7,10 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gridheat.jobs.ingest import read_quarantine
+from gridheat.operators.skew import measure_bytes
 from gridheat.plans.inputs import load_zones
+from gridheat.sources.folders import list_names, shared_folder
+from gridheat.sources.store import KEPT_VERSIONS, stale_folders
+from gridheat.sources.tables import read_table
 from gridheat.streaming.alerts import AlertStream
 from gridheat.streaming.cells import CellCountStream, HotCellStream
-from gridheat.streaming.feeds import watch_trip_lines, watch_trips
+from gridheat.streaming.feeds import replay_trips, watch_trip_lines, watch_trips
 from gridheat.streaming.ingest import IngestStream
 from gridheat.streaming.spells import SpellStream
 from gridheat.streaming.zones import HotZoneStream, ZoneWindowStream
@@ -94,6 +99,42 @@ def test_a_running_job_counts_a_redelivered_trip_once(spark, inbox, tmp_path):
     assert_same_rows(job.result(), [(*PLACE, noon.date(), 2), (*PLACE, wrong_clock.date(), 1)])
 
 
+def test_a_job_refuses_to_go_on_under_a_new_checkpoint(spark, inbox, tmp_path):
+    job = CellCountStream(spark, str(tmp_path / "job"))
+    inbox.deliver([trip(1, datetime(2010, 5, 1))])
+    job.catch_up(inbox.feed)
+    shutil.rmtree(tmp_path / "job" / "checkpoint")
+    inbox.deliver([trip(2, datetime(2010, 5, 1))])
+    with pytest.raises(StreamingQueryException, match="was replaced"):
+        job.catch_up(inbox.feed)
+
+
+def test_alerts_refuse_trips_that_come_out_of_order(spark, inbox, tmp_path):
+    job = AlertStream(spark, str(tmp_path / "job"))
+    inbox.deliver([trip(1, datetime(2010, 5, 1)), trip(3, datetime(2010, 5, 3))])
+    job.catch_up(inbox.feed)
+    inbox.deliver([trip(2, datetime(2010, 5, 3)), trip(4, datetime(2010, 5, 4))])
+    with pytest.raises(StreamingQueryException, match="Trip 2 .* is out of order"):
+        job.catch_up(inbox.feed)
+
+
+def test_a_replay_in_twenty_small_batches_counts_every_trip_and_leaves_few_files(spark, awkward_dir, tmp_path):
+    trips, job = read_table(spark, awkward_dir, "trips"), CellCountStream(spark, str(tmp_path))
+    trips = trips.selectExpr("trip_id", "received_at", "'2010-05-01 12:00:00' AS pickup_time", f"'{POINT}' AS pickup_point")
+    shared_folder(spark)
+    checkpoints = list_names(spark, spark.sparkContext.getCheckpointDir())
+    replay_trips(trips, job, delivery_bytes=measure_bytes(trips) // 20 + 1)
+
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 20
+    assert tuples(job.result()) == [(*PLACE, date(2010, 5, 1), trips.distinct().count())]
+    for table in (tmp_path / "counts", tmp_path / "seen"):
+        assert len(list(table.glob("manifests/*.json"))) == KEPT_VERSIONS
+        assert len(stale_folders(spark, str(table))) == KEPT_VERSIONS - 1
+    assert list_names(spark, spark.sparkContext.getCheckpointDir()) == checkpoints
+    with pytest.raises(RuntimeError, match="follows 19"):
+        job.apply(job.prepare(trips), 0)
+
+
 def test_a_late_trip_joins_two_spells_across_the_turn_of_the_year(spark, inbox, tmp_path):
     def at(minutes):
         return datetime(2011, 1, 1) + timedelta(minutes=minutes)
