@@ -29,6 +29,8 @@ def recurring_stretches(docs: DataFrame, window: int) -> DataFrame:
     """The runs of `n_windows` windows from `doc_id`, `start` that hash like those from `source_id`, `source_start`.
 
     The source is earlier, and lies within one `SECTION`. Every window that also starts earlier is in such a run.
+    Where runs from one section follow each other without a gap, the first has their total as `n_joined`, and the
+    others have 0.
     """
     n_buckets = task_count(docs.sparkSession, text_bytes(docs), _TASK_BYTES)
 
@@ -52,7 +54,7 @@ def recurring_stretches(docs: DataFrame, window: int) -> DataFrame:
 
     hashed = docs.mapInArrow(hash_windows, packed_schema(*_EITHER))
     linked = reduce_buckets(hashed, n_buckets, compare_windows, packed_schema(*_LINK))
-    schema = "doc_id bigint, start int, source_id bigint, source_start int, n_windows int"
+    schema = "doc_id bigint, start int, source_id bigint, source_start int, n_windows int, n_joined int"
     return reduce_buckets(linked, n_buckets, _runs, schema)
 
 
@@ -86,5 +88,9 @@ def _runs(loads: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
         doc_id, start, source_id, source_start = links.take(np.lexsort(links[1::-1]), axis=1)
         steps = np.arange(len(start))
         opens = run_starts(doc_id, source_id, start - steps, source_start - steps, source_start // SECTION)
+        opens_chain = run_starts(doc_id, source_id, start - steps, source_start // SECTION)
+        n_joined = np.zeros(len(start), np.int32)
+        n_joined[opens_chain] = run_lengths(opens_chain)
         columns = [doc_id[opens], start[opens].astype(np.int32), source_id[opens], source_start[opens].astype(np.int32)]
-        yield pa.record_batch([*columns, run_lengths(opens).astype(np.int32)], [*_LINK, "n_windows"])
+        counts = [run_lengths(opens).astype(np.int32), n_joined[opens]]
+        yield pa.record_batch([*columns, *counts], [*_LINK, "n_windows", "n_joined"])

@@ -39,7 +39,8 @@ def repeated_spans(docs: DataFrame, window: int = 20, automaton_words: int = 200
         stretches = store(recurring_stretches(texts, window))
         cuts = store(_passages(stretches, window).unionByName(_streams(stretches, window)))
         dealt, n_tasks = _deal(cuts, automaton_words, store)
-        excerpts = attach(texts, store(dealt), ["doc_id"], "inner").select("doc_id", "cuts", _words().alias("words"))
+        # A large share of all documents has cuts, so they are never worth measuring for a broadcast.
+        excerpts = texts.join(dealt.hint("merge"), "doc_id").select("doc_id", "cuts", _words().alias("words"))
         excerpts = excerpts.select("doc_id", F.inline(F.transform("cuts", _with_text)))
         found = excerpts.repartitionById(n_tasks, "task").groupBy("task", "shard")
         return settle(merge_spans(found.applyInArrow(_later_occurrences, "doc_id bigint, start bigint, end bigint")))
@@ -89,9 +90,9 @@ def _passages(stretches: DataFrame, window: int) -> DataFrame:
 
 
 def _streams(stretches: DataFrame, window: int) -> DataFrame:
-    end = F.col("start") + F.col("n_windows") + window - 1
-    section = _section("source_id", "source_start")
-    return stretches.select("doc_id", "start", end.alias("end"), section, F.lit(False).alias("is_passage"))
+    end = F.col("start") + F.col("n_joined") + window - 1
+    section, chains = _section("source_id", "source_start"), stretches.where("n_joined > 0")
+    return chains.select("doc_id", "start", end.alias("end"), section, F.lit(False).alias("is_passage"))
 
 
 def _deal(cuts: DataFrame, automaton_words: int, store: Store) -> tuple[DataFrame, int]:
