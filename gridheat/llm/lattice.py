@@ -4,56 +4,61 @@ A word's substrings are joined to the piece table, the edges that this finds are
 picks the best path. For a unigram model that is the path of least cost. For a BPE model, each path implies a set of
 merges. BPE always makes the first merge that it can, so its result is the path whose sorted merges come first in
 dictionary order. The same fold therefore gives exactly the ids of either kind of model.
+
+A path is one list of integers: its cost or its merges, and then its tokens. The smaller list is the better path.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridheat.llm.pieces import MERGE_END_SHIFT, Vocabulary
+from gridheat.llm.pieces import END_UNIT, ID_LIMIT, TOKEN, Vocabulary
 from gridheat.llm.staging import attach
 
-# Ends every list of merges, so that a path which makes a further merge comes before one that stops.
-_NO_MORE_MERGES = 2**63 - 1
-_PATHS = "array<struct<cost double, merges array<bigint>, ids array<int>>>"
-
 
 def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the `ids` of each distinct, non-empty `word`. Rows partitioned by word need no further shuffle."""
-    longest = max(map(len, vocabulary.ids))
+    """Add the `ids` of each distinct `word` of 1 to 4095 characters. Rows partitioned by word are not shuffled."""
     end, length = F.col("end"), F.col("length")
     substrings = (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(longest)))))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(max(map(len, vocabulary.ids)))))))
         .withColumn("piece", F.substring("word", end - length + 1, length))
     )
     pieces = attach(substrings, vocabulary.piece_table(words.sparkSession), ["piece"], spread_by=["word"])
     # A single character is an edge even if it is no piece. It is then spelt as bytes.
-    edges = pieces.where("id IS NOT NULL OR length = 1")
-    lattice = edges.groupBy(*words.columns).agg(
-        F.collect_list(F.struct("end", "length", "id", "cost", "merges")).alias("edges")
-    )
-    return lattice.select(*words.columns, _best_path(vocabulary, longest)["ids"].alias("ids"))
+    edges = pieces.where("steps IS NOT NULL OR length = 1")
+    lattice = edges.groupBy(*words.columns).agg(F.collect_list(F.struct("end", "length", "steps")).alias("edges"))
+    tokens = F.filter(_best_path(vocabulary), lambda step: step >= TOKEN)
+    return lattice.select(*words.columns, F.transform(tokens, lambda step: (step % ID_LIMIT).cast("int")).alias("ids"))
 
 
-def _best_path(vocabulary: Vocabulary, longest: int) -> Column:
-    """Fold over the word's characters, keeping the best paths to the last `longest` places, the latest first."""
+def _best_path(vocabulary: Vocabulary) -> Column:
+    """Fold over the word's characters, keeping the best path to each place so far, the latest first."""
+    extend, empty = (_add_merges, []) if vocabulary.by_merges else (_add_cost, [0])
 
     def advance(best: Column, end: Column) -> Column:
-        arriving = F.filter("edges", lambda edge: edge["end"] == end)
-        paths = F.transform(arriving, lambda edge: _extend(F.get(best, edge["length"] - 1), edge, vocabulary))
-        return F.concat(F.array(F.array_min(paths)), F.slice(best, 1, longest))
-
-    empty = F.array(F.struct(F.lit(0.0), F.array(F.lit(_NO_MORE_MERGES)), F.array())).cast(_PATHS)
-    return F.aggregate(F.sequence(F.lit(1), F.length("word")), empty, advance)[0]
-
-
-def _extend(path: Column, edge: Column, vocabulary: Vocabulary) -> Column:
-    offset = F.shiftleft(edge["end"] - edge["length"], MERGE_END_SHIFT)
-    merges = F.sort_array(F.concat(path["merges"], F.transform(edge["merges"], lambda merge: merge + offset)))
-    octets = F.regexp_extract_all(F.hex(F.substring("word", edge["end"], 1)), F.lit(".."), 0)
-    as_bytes = F.transform(octets, lambda octet: F.conv(octet, 16, 10).cast("int") + vocabulary.first_byte_id)
-    return F.struct(
-        (path["cost"] + F.coalesce(edge["cost"], F.lit(vocabulary.fallback_cost))).alias("cost"),
-        F.when(edge["length"] > 1, merges).otherwise(path["merges"]).alias("merges"),
-        F.concat(path["ids"], F.when(edge["id"].isNull(), as_bytes).otherwise(F.array(edge["id"]))).alias("ids"),
-    )
+        def through(edge: Column) -> Column:
+            steps = F.coalesce(edge["steps"], _as_bytes(F.substring("word", end, 1), vocabulary))
+            return extend(F.element_at(best, edge["length"]), steps, end.cast("bigint") * END_UNIT)
+
+        return F.array_prepend(best, F.array_min(F.transform(F.filter("edges", lambda edge: edge["end"] == end), through)))
+
+    return F.aggregate(F.sequence(F.lit(1), F.length("word")), F.array(F.lit(empty).cast("array<bigint>")), advance)[0]
+
+
+def _add_merges(path: Column, steps: Column, offset: Column) -> Column:
+    longer = F.concat(path, F.transform(steps, lambda step: step + offset))
+    # A lone token belongs at the end, so there is nothing to sort.
+    return F.when(F.size(steps) == 1, longer).otherwise(F.sort_array(longer))
+
+
+def _add_cost(path: Column, steps: Column, offset: Column) -> Column:
+    tokens = F.transform(F.slice(steps, 2, F.size(steps)), lambda step: step + offset)
+    return F.concat(F.array(path[0] + steps[0]), F.slice(path, 2, F.size(path)), tokens)
+
+
+def _as_bytes(character: Column, vocabulary: Vocabulary) -> Column:
+    def token(octet: Column, number: Column) -> Column:
+        return F.conv(octet, 16, 10).cast("bigint") + number * ID_LIMIT + (TOKEN + vocabulary.first_byte_id)
+
+    tokens = F.transform(F.regexp_extract_all(F.hex(character), F.lit(".."), 0), token)
+    return tokens if vocabulary.by_merges else F.array_prepend(tokens, vocabulary.fallback_cost)

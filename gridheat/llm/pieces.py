@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from gridheat.sources.tables import local_table
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# A merge is one integer that sorts in the order of merging: by rank, then by where it ends, then by length.
-MERGE_END_SHIFT = 8
 
-_MERGE_RANK_SHIFT = 32
+# Each step of a path is one integer. Merges sort by rank, then by where they end, then by length, which is the order
+# of merging. Tokens sort after all merges: by where they end, then by byte number, with their id in the lowest bits.
+ID_LIMIT = 2**24
+END_UNIT = 2**28
+TOKEN = 2**62
+_RANK_UNIT = 2**40
+_COST_UNIT = 2**32
+
 _SPACE_MARK = "▁"
 # How much more a character outside the vocabulary costs than the dearest piece.
 _FALLBACK_PENALTY = 10.0
@@ -36,20 +41,21 @@ class Vocabulary:
     by_merges: bool
 
     @property
-    def fallback_cost(self) -> float:
-        """The cost of spelling a character as its bytes."""
-        return 0.0 if self.by_merges else _FALLBACK_PENALTY - min(self.scores.values())
+    def fallback_cost(self) -> int:
+        """A unigram model's cost of spelling a character as its bytes."""
+        return round((_FALLBACK_PENALTY - min(self.scores.values())) * _COST_UNIT)
 
     def piece_table(self, spark: SparkSession) -> DataFrame:
-        """Each `piece` with its `id`, and its `cost` or the `merges` that make it from its characters."""
+        """Each `piece` with its `steps`, placed as if it ended at 0: its cost or its merges, and then its token."""
         if self.by_merges:
             rank_of_score = {score: rank for rank, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
             ranks = {piece: rank_of_score[score] for piece, score in self.scores.items()}
-            made = ((piece, number, 0.0, _merges(piece, ranks)) for piece, number in self.ids.items())
-            rows = [row for row in made if len(row[3]) == len(row[0]) - 1]
+            merges = {piece: _merges(piece, ranks) for piece in self.ids}
+            steps = {piece: made for piece, made in merges.items() if len(made) == len(piece) - 1}
         else:
-            rows = [(piece, number, -self.scores[piece], []) for piece, number in self.ids.items()]
-        return local_table(spark, rows, "piece string, id int, cost double, merges array<bigint>")
+            steps = {piece: [round(-score * _COST_UNIT)] for piece, score in self.scores.items()}
+        rows = [(piece, [*own, TOKEN + self.ids[piece]]) for piece, own in steps.items()]
+        return local_table(spark, rows, "piece string, steps array<bigint>")
 
     def bonds(self) -> np.ndarray:
         """For every two bytes, whether some piece or character has them side by side. Text may be cut elsewhere."""
@@ -92,5 +98,5 @@ def _merges(piece: str, ranks: Mapping[str, int]) -> list[int]:
     while options := [(ranks[piece[a:b]], a, b) for a, b in zip(cuts, cuts[2:], strict=False) if piece[a:b] in ranks]:
         rank, start, end = min(options)
         del cuts[cuts.index(start) + 1]
-        merges.append(rank << _MERGE_RANK_SHIFT | end << MERGE_END_SHIFT | end - start)
+        merges.append(rank * _RANK_UNIT + (end - len(piece)) * END_UNIT + end - start)
     return merges

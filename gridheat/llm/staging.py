@@ -65,18 +65,18 @@ def attach(
     return balanced_join(rows, side, on, spread_by or on, how, size)
 
 
-def split_by_count(table: DataFrame, *columns: str) -> tuple[pa.Table, DataFrame | None]:
+def split_by_count(table: DataFrame, *columns: str, min_count: int = 1) -> tuple[pa.Table, DataFrame | None]:
     """Split a stored table by its `count` into a head that fits a broadcast, and the tail if there is one.
 
-    The head has the most frequent rows and is fetched. Since few occurrences are left to the tail, and none of
-    its keys is hot, it is cheap to join by shuffle.
+    The head has the most frequent rows, none with less than `min_count`, and is fetched. Since few occurrences are
+    left to the tail, and none of its keys is hot, it is cheap to join by shuffle.
     """
     magnitude = F.floor(F.log2("count"))
     row_bytes = sum(_bytes(F.col(name), table.schema[name].dataType) for name in columns)
     room = settings.broadcast_bytes(table.sparkSession)
     for level, size in sorted(table.groupBy(magnitude).agg(F.sum(row_bytes)).collect(), reverse=True):
         room -= size
-        if room < 0:
+        if room < 0 or 2**level < min_count:
             head, tail = table.where(magnitude > level), table.where(magnitude <= level)
             return head.select(*columns).toArrow(), tail.select(*columns)
     return table.select(*columns).toArrow(), None

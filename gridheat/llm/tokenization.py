@@ -4,6 +4,8 @@ Texts are cut into words wherever no piece can span the cut, so each distinct wo
 once. The ids of frequent words are broadcast, as many as fit. Those of the rest reach their documents by a join.
 """
 
+import json
+from base64 import b64encode
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -28,7 +30,6 @@ MAX_WORD_BYTES = 256
 
 _COUNTING_BYTES = 2**23
 _LATTICE_BYTES = 2**18
-_IDS_AT_ONCE = 2**20
 _WORD_END = -1
 
 
@@ -37,14 +38,15 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] =
 
     Decoding gives the text back exactly. The ids are SentencePiece's own, with two exceptions: U+2581 in a text is
     spelt as bytes rather than read as a space, and no piece spans a forced cut (see `MAX_WORD_BYTES`). Of unigram
-    paths that tie, the one with the smaller ids wins. Null and empty texts have no ids, rows without an id are left
+    paths that tie, the one that cuts earlier wins. Null and empty texts have no ids, rows without an id are left
     out, and a repeated row gets the same result again.
     """
     bonds = vocabulary.bonds()
     carried = [name for name in keep if name not in ("doc_id", "text", "ids")]
     texts = documents(docs, F.xxhash64("text").alias("text_hash"), F.struct("doc_id", *carried).alias("row"))
     with workspace(docs.sparkSession, "tokenization") as store:
-        head, tail = split_by_count(_dictionary(texts, vocabulary, bonds, store), "word", "ids")
+        # Most distinct words occur once. Only one task needs each of those, so they are never broadcast.
+        head, tail = split_by_count(_dictionary(texts, vocabulary, bonds, store), "word", "ids", min_count=2)
         frequent = docs.sparkSession.sparkContext.broadcast(vars(_FrequentWords.of(head)))
         if tail is None:
             texts = texts.withColumn("rare_ids", F.array().cast("array<int>"))
@@ -61,23 +63,16 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] =
 
 
 def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The text of a list of ids. Null is an empty list. Control, null and unknown ids add nothing, and bytes that
-    are not UTF-8 become U+FFFD.
+    """The text of a list of ids, in Spark's own functions.
+
+    Null is an empty list. Control, null and unknown ids add nothing, and bytes that are not UTF-8 become U+FFFD.
     """
-    spellings = [*vocabulary.surfaces, b""]
-
-    @F.arrow_udf("binary")
-    def spell(sequences: pa.Array) -> pa.Array:
-        surfaces, lengths = pa.array(spellings), sequences.value_lengths().fill_null(0).to_numpy()
-        parts = []
-        for rows in np.array_split(np.arange(len(lengths)), min(len(lengths), lengths.sum() // _IDS_AT_ONCE + 1)):
-            numbers = sequences.slice(rows[0], len(rows)).flatten().fill_null(-1).to_numpy()
-            pieces = surfaces.take(np.minimum(numbers.view(np.uint32), len(surfaces) - 1))
-            parts.append(pc.binary_join(lists(lengths[rows], pieces), b""))
-        return pc.replace_substring_regex(pa.concat_arrays(parts), "^ ", "", max_replacements=1)
-
-    column = F.col(ids) if isinstance(ids, str) else ids
-    return F.make_valid_utf8(spell(column.cast("array<int>")).cast("string"))
+    # Spark folds this into one constant. It is written as Base64 because a byte piece alone is not valid text.
+    listed = json.dumps([b64encode(surface).decode() for surface in vocabulary.surfaces])
+    surfaces = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
+    spaced = F.make_valid_utf8(F.array_join(F.transform(ids, lambda number: F.get(surfaces, number)), ""))
+    unspaced = F.transform(F.array(spaced), lambda text: F.substr(text, text.startswith(" ").cast("int") + 1))
+    return F.coalesce(unspaced[0], F.lit(""))
 
 
 def cut_words(texts: pa.Array, bonds: np.ndarray) -> pa.ListArray:
