@@ -62,8 +62,8 @@ def train_model(docs: DataFrame, order: int = 2) -> LanguageModel:
     built = settle(reduce_buckets(counted, n_shards, _build_shard, schema))
     n_tokens = F.aggregate("count", F.lit(0).cast("bigint"), lambda total, count: total + count)
     totals = built.agg(F.sum(F.length("cells")), F.sum(n_tokens), F.sum(F.size("key"))).first()
-    vocabulary = built.select(F.inline(F.arrays_zip("key", "count")))
-    return LanguageModel(order, built.select("bucket", "cells"), vocabulary, n_shards, *(total or 0 for total in totals))
+    shards, vocabulary = built.select("bucket", "cells"), built.select(F.inline(F.arrays_zip("key", "count")))
+    return LanguageModel(order, shards, vocabulary, n_shards, *(total or 0 for total in totals))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, broadcast_bytes: int = 2**27) -> DataFrame:

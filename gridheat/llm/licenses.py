@@ -123,7 +123,7 @@ def _containment_join(
         .withColumn("common", F.array_intersect("template", "tokens"))
         # A pair may meet at several tokens, and is kept at the first.
         .where((F.size("common") >= F.col("needed")) & (F.array_min("common") == F.col("rank")))
-        .select("doc_id", "start", "end", "label", "common", (F.size("common") / F.size("template")).alias("containment"))
+        .selectExpr("doc_id", "start", "end", "label", "common", "size(common) / size(template) AS containment")
     )
 
 
@@ -135,4 +135,5 @@ def _notices(matches: DataFrame) -> DataFrame:
         " AND (size(rival.common) > size(common) OR rival.containment > containment))"
     )
     notice = F.struct("start", "end", "label", "containment", (~beaten).alias("best"))
-    return matches.withColumn("rivals", rivals).groupBy("doc_id").agg(F.sort_array(F.collect_set(notice)).alias("notices"))
+    by_document = matches.withColumn("rivals", rivals).groupBy("doc_id")
+    return by_document.agg(F.sort_array(F.collect_set(notice)).alias("notices"))

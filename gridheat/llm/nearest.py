@@ -16,7 +16,8 @@ from gridheat.llm.hnsw import EMPTY, WALKERS, Graph
 from gridheat.llm.staging import attach, settle
 
 _INDEX_SCHEMA = (
-    "dimensions int, shard int, degree int, node int, vec_ids array<bigint>, vector array<double>, neighbours array<int>"
+    "dimensions int, shard int, degree int, node int, "
+    "vec_ids array<bigint>, vector array<double>, neighbours array<int>"
 )
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -136,7 +137,7 @@ def _search(block: pa.Table, nodes: pa.Table, k: int, beam: int) -> pa.Table:
         query, place = np.nonzero(found != EMPTY)
         node = found[query, place]
         ids = members.values.to_numpy()[ranges(members.offsets.to_numpy()[node], n_members[node])]
-        query_id, score = np.repeat(query_ids[query], n_members[node]), np.repeat(cosines[query, place], n_members[node])
+        query_id, score = (np.repeat(values, n_members[node]) for values in (query_ids[query], cosines[query, place]))
         order = np.lexsort((ids, -score, query_id))
         order = order[ids[order] != query_id[order]]
         order = order[ranges(0, run_lengths(run_starts(query_id[order]))) < k]

@@ -16,7 +16,8 @@ from gridheat.llm.arrays import bounds_of, run_lengths, run_starts
 
 def packed_schema(*columns: str) -> str:
     """The schema of the rows that `pack` makes from these columns."""
-    return ", ".join(["bucket int, n_records int", *(f"{name} struct<base bigint, offsets binary>" for name in columns)])
+    packed = (f"{name} struct<base bigint, offsets binary>" for name in columns)
+    return ", ".join(["bucket int", "n_records int", *packed])
 
 
 def pack(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:

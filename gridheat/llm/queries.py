@@ -29,7 +29,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     rule = F.array_position(F.lit([rule.kind for rule in RULES]), F.col("kind"))
     found = F.sort_array(F.collect_list(F.struct("start", rule.alias("rule"), "kind", "end")))
-    report = docs.select("doc_id").join(find_secrets(docs).groupBy("doc_id").agg(found.alias("found")), "doc_id", "left")
+    by_document = find_secrets(docs).groupBy("doc_id").agg(found.alias("found"))
+    report = docs.select("doc_id").join(by_document, "doc_id", "left")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
@@ -124,7 +125,8 @@ def encode_and_check(docs: DataFrame, model_file: str | None = None) -> DataFram
     vocabulary = load_vocabulary(model_file)
     encoded = encode_texts(docs.withColumn("checksum", F.xxhash64(whole_text())), vocabulary, keep=["checksum"])
     round_trip = F.xxhash64(decode_ids("ids", vocabulary)) == F.col("checksum")
-    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), round_trip.alias("round_trip"))
+    n_tokens = F.size("ids").cast("bigint")
+    return encoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), round_trip.alias("round_trip"))
 
 
 def corpus_prototypes(docs: DataFrame) -> Prototypes:

@@ -42,7 +42,8 @@ def consult(
         return pa.table(conclude(_one_batch(texts), answers))
 
     answered = answer(chunks.applyInArrow(ask_for, f"{question_schema}, chunk int"))
-    return chunks.cogroup(answered.repartitionById(n_chunks, "chunk").groupBy("chunk")).applyInArrow(conclude_for, schema)
+    returned = answered.repartitionById(n_chunks, "chunk").groupBy("chunk")
+    return chunks.cogroup(returned).applyInArrow(conclude_for, schema)
 
 
 def replies(questions: pa.Table, answers: np.ndarray) -> pa.Table:

@@ -4,13 +4,13 @@ Each rule's pattern becomes a Boolean query over trigrams. Intersecting their po
 documents, and the pattern runs only on those. Rules without mandatory trigrams run on every document.
 """
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridheat.functions.text import ascii_lower
 from gridheat.llm.spans import between_spans, merge_spans
 from gridheat.llm.staging import attach, settle
 from gridheat.llm.tables import documents, whole_text, wrapped
@@ -32,7 +32,12 @@ class Rule:
 
 
 GENERIC_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -54,7 +59,7 @@ def trigram_index(docs: DataFrame) -> DataFrame:
     A block is 64 consecutive ids, and `bits` has one bit for each. A common trigram is therefore no hot key. The
     index is lazy: store it for repeated scans, or filter it by trigram and Spark builds only those lists.
     """
-    folded = F.translate("text", string.ascii_uppercase, string.ascii_lowercase).cast("binary")
+    folded = ascii_lower("text").cast("binary")
     texts = documents(docs).where(F.octet_length("text") >= 3)
     return (
         texts.select(_block().alias("block"), _bit().alias("bit"), folded.alias("data"))
@@ -143,7 +148,8 @@ def _positions(found: DataFrame) -> DataFrame:
     """Spark's regular expressions give no offsets, so they come from a running total of gaps and matches."""
     scan = F.xxhash64("gap", "length", "counts").alias("scan")
     matches = found.select("doc_id", "kind", scan, F.posexplode(F.arrays_zip("gap", "length", "counts")))
-    end = F.sum(F.col("col.gap") + F.col("col.length")).over(Window.partitionBy("doc_id", "kind", "scan").orderBy("pos"))
+    in_order = Window.partitionBy("doc_id", "kind", "scan").orderBy("pos")
+    end = F.sum(F.col("col.gap") + F.col("col.length")).over(in_order)
     return (
         matches.withColumn("end", end)
         .where("col.counts")

@@ -55,12 +55,15 @@ def signed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
         _, token = np.unique(unpack(counts, "key"), return_inverse=True)
         return replies(counts, np.log2(np.bincount(token, unpack(counts, "count")))[token])
 
+    def by_bucket(counts: DataFrame) -> DataFrame:
+        return counts.repartitionById(n_chunks, "bucket").groupBy("bucket").applyInArrow(add_up, REPLY_SCHEMA)
+
     return consult(
         docs,
         n_chunks,
         ask=count_in_chunk,
         question_schema=packed_schema("key", "count"),
-        answer=lambda rows: rows.repartitionById(n_chunks, "bucket").groupBy("bucket").applyInArrow(add_up, REPLY_SCHEMA),
+        answer=by_bucket,
         conclude=lambda chunk, levels: _describe(chunk.sort_by("doc_id"), levels, n, percent),
         schema=_SETS_SCHEMA,
     )

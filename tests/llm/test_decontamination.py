@@ -59,22 +59,24 @@ def test_every_shared_window_is_found(spark, both_sizes, window, k):
     long = f"{prose(rng, 100_000)} {items[28][1]}"
     texts = numbered([items[25][1].upper(), *quoting, long, "No id, here! Another text", "la " * 500, "la " * 6])
     found = find_contamination(awkward_table(spark, texts), local_table(spark, items, ITEM_SCHEMA), window, k)
-    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == with_first_twice(every_window(texts, items, window))
+    expected = with_first_twice(every_window(texts, items, window))
+    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == expected
 
 
 def test_a_window_does_not_span_two_documents_and_clean_rows_stay_whole(spark):
     docs = awkward_table(spark, {1: "a b c d e", 2: "f g h i j", 3: "a b c d e f g h i j", 4: None})
-    kept = drop_contaminated(docs.coalesce(1).orderBy("doc_id"), local_table(spark, [(0, "a b c d e f g h i j k")], ITEM_SCHEMA))
+    benchmark = local_table(spark, [(0, "a b c d e f g h i j k")], ITEM_SCHEMA)
+    kept = drop_contaminated(docs.coalesce(1).orderBy("doc_id"), benchmark)
     assert kept.columns == ["doc_id", "text", *CLASHING]
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [1, 1, 2, 4]
 
 
 def test_the_sample_report(spark, sample_dir, sample_texts):
     items = [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist()]
-    expected = [
-        (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), n_hit > 0)
-        for doc_id, (n_words, n_hit, ids) in every_window(sample_texts, items).items()
-    ]
+    expected = []
+    for doc_id, (n_words, n_hit, ids) in every_window(sample_texts, items).items():
+        digest = hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+        expected.append((doc_id, n_words, n_hit, len(ids), digest, n_hit > 0))
     assert rows_of(contamination_report(spark, sample_dir).drop("spans")) == sorted(expected)
 
 

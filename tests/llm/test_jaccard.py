@@ -77,22 +77,25 @@ def test_similar_sets_share_a_signature_that_passes_the_filters(percent):
     for size in [1, 2, 5, 9, 10, 12, 17, 19, 24, 33, 36, 45, 70, 140, 300]:
         base = rng.sample(range(rng.choice([0, 500, 750]), 1200), size)
         for _ in range(25):
-            sets.append({*rng.sample(base, size - rng.randrange(size // 3 + 1)), *rng.sample(range(1200), rng.randrange(3))})
+            kept = rng.sample(base, size - rng.randrange(size // 3 + 1))
+            sets.append({*kept, *rng.sample(range(1200), rng.randrange(3))})
     owner = np.repeat(np.arange(len(sets)), [len(tokens) for tokens in sets])
     token = np.concatenate([sorted(tokens) for tokens in sets])
     signed = [{} for _ in sets]
-    for number, signature, limit in prefix_signatures(owner, mix(token), 1 + token // 80, np.bincount(owner), percent).T:
+    postings = prefix_signatures(owner, mix(token), 1 + token // 80, np.bincount(owner), percent)
+    for number, signature, limit in postings.T:
         signed[number][signature] = limit
     links = all_links(dict(enumerate(sets)), percent)
     assert links
     for a, b in links:
-        assert any(signed[a][key] >= len(sets[b]) and signed[b][key] >= len(sets[a]) for key in signed[a].keys() & signed[b])
+        shared = signed[a].keys() & signed[b].keys()
+        assert any(signed[a][key] >= len(sets[b]) and signed[b][key] >= len(sets[a]) for key in shared)
 
 
 def test_frequent_tokens_are_signed_only_in_combinations_whose_number_is_linear():
-    token = mix(np.arange(20_000))
+    owner, token = np.zeros(20_000, int), mix(np.arange(20_000))
     for level, singles in [(1, True), (6, False), (12, False)]:
-        _, signatures, _ = prefix_signatures(np.zeros(20_000, int), token, np.full(20_000, level), np.array([20_000]), 75)
+        _, signatures, _ = prefix_signatures(owner, token, np.full(20_000, level), np.array([20_000]), 75)
         assert (np.isin(signatures, token.view(np.int64)) == singles).all()
         assert 5000 < len(signatures) < 10 * 20_000
 

@@ -66,6 +66,7 @@ def test_ties_and_empty_tables(spark):
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    judged = language_report(spark, sample_dir).where("held_out").join(read_table(spark, sample_dir, "documents"), "doc_id")
+    held_out = language_report(spark, sample_dir).where("held_out")
+    judged = held_out.join(read_table(spark, sample_dir, "documents"), "doc_id")
     n_held_out, accuracy = judged.selectExpr("count(*)", "avg(int(lang_pred = lang))").first()
     assert n_held_out > 200 and accuracy >= 0.95

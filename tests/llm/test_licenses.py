@@ -38,13 +38,15 @@ def test_the_filters_lose_no_block(spark, both_sizes, percent):
             start += len(block)
         expected[doc_id] = (start, sorted(notices))
     found = scan_licenses(awkward_table(spark, texts), templates, threshold=percent / 100).collect()
-    assert sorted((row.doc_id, row.n_words, [notice[:4] for notice in row.notices]) for row in found) == with_first_twice(expected)
+    reported = [(row.doc_id, row.n_words, [notice[:4] for notice in row.notices]) for row in found]
+    assert sorted(reported) == with_first_twice(expected)
 
 
 def test_the_most_specific_notice_is_best_and_phrases_may_span_blocks(spark):
     texts = {1: WRAPPED_HEADER, 2: "Licensed under CC BY-NC 4.0.", 3: "I left MIT.\nLicense plates. mit", 4: "license"}
     found = sorted(scan_licenses(docs_table(spark, texts).coalesce(1)).collect())
-    assert [[notice.label for notice in row.notices if notice.best] for row in found] == [["lgpl", "reserved"], ["cc-by-nc"], [], []]
+    best = [[notice.label for notice in row.notices if notice.best] for row in found]
+    assert best == [["lgpl", "reserved"], ["cc-by-nc"], [], []]
     assert [list(map(tuple, row.mentions)) for row in found] == [[(22, "gpl")], [], [(2, "mit")], []]
 
 
@@ -58,7 +60,8 @@ def test_the_sample_report(spark, sample_dir, sample_texts):
         labels = set(places.values())
         declared = {label for label, wording in notices.items() if wording in " ".join(words)}
         ends = min(places, default=None), max(places, default=None)
-        expected.append((doc_id, len(words), len(places), *ends, ",".join(sorted(labels)), ",".join(sorted(labels | declared))))
+        listed = ",".join(sorted(labels)), ",".join(sorted(labels | declared))
+        expected.append((doc_id, len(words), len(places), *ends, *listed))
     assert rows_of(license_report(spark, sample_dir).drop("score")) == expected
 
 

@@ -38,10 +38,14 @@ PAGES = {
         "<div class='e'>Printed 2020</div>",
         ARTICLE,
     ),
-    "table layout": (f"<table><tr><td><ul>{LINKS}</ul><td class='x'><h1>Flood</h1>{BODY}<tr><td>Imprint</table>", ARTICLE),
+    "table layout": (
+        f"<table><tr><td><ul>{LINKS}</ul><td class='x'><h1>Flood</h1>{BODY}<tr><td>Imprint</table>",
+        ARTICLE,
+    ),
     "page inside a form": (f"<form><div><h1>Flood</h1>{BODY}</div><button>Send</button></form>", ARTICLE),
     "lists, code and links": (
-        f"<div><p>{FIRST}<ul><li>one<li>two</ul><div><pre>a  =\n 1</pre></div><p><a href='x'>Source</a><p>{SECOND}</div>",
+        f"<div><p>{FIRST}<ul><li>one<li>two</ul><div><pre>a  =\n 1</pre></div>"
+        f"<p><a href='x'>Source</a><p>{SECOND}</div>",
         f"{FIRST}\none\ntwo\na = 1\nSource\n{SECOND}",
     ),
     "inline markup": (

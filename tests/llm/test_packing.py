@@ -18,6 +18,7 @@ from gridheat.sources.tables import local_table
 from tests.llm.corpora import fold_case
 
 TEXTS = st.lists(st.none() | st.text("aaAb \n,\0é😀", max_size=40), max_size=6)
+RECORDS = st.lists(st.tuples(st.integers(0, 300), st.integers(-(2**63), 2**63 - 1) | st.integers(0, 9)))
 
 
 @settings(deadline=None)
@@ -31,7 +32,7 @@ def test_words_hash_alike_only_if_they_are_equal(texts, characters):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.tuples(st.integers(0, 300), st.integers(-(2**63), 2**63 - 1) | st.integers(0, 9))), min_size=1))
+@given(st.lists(RECORDS, min_size=1))
 def test_packed_records_come_back_unchanged(batches):
     columns = [np.array(records, np.int64).reshape(-1, 2).T.copy() for records in batches]
     packed = pa.Table.from_batches([pack(bucket, value=value) for bucket, value in columns])

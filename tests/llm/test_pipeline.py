@@ -38,7 +38,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     docs, kept = read_table(spark, folder, "documents"), []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == corpus_pipeline.COLUMNS
-        stage(spark, docs.selectExpr("*", "0 AS score", "0 AS ids", "0 AS spans"), folder).write.parquet(f"{folder}/{name}")
+        with_clashes = docs.selectExpr("*", "0 AS score", "0 AS ids", "0 AS spans")
+        stage(spark, with_clashes, folder).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
         kept.append(sorted(row.doc_id or 0 for row in docs.select("doc_id").collect()))
     assert kept == [[0, 1, 1, 4, 5, 6, 7], [1, 5, 6, 7], [1, 6, 7], [1, 6, 7], [1, 6, 7]]

@@ -7,7 +7,16 @@ import pytest
 
 from gridheat.llm.queries import repeat_report
 from gridheat.llm.repeats import remove_repeats
-from tests.llm.corpora import awkward_table, docs_table, edited, numbered, prose, rows_of, spaced_words, with_first_twice
+from tests.llm.corpora import (
+    awkward_table,
+    docs_table,
+    edited,
+    numbered,
+    prose,
+    rows_of,
+    spaced_words,
+    with_first_twice,
+)
 
 
 def remembering_scan(texts, window=20):
@@ -18,7 +27,8 @@ def remembering_scan(texts, window=20):
             if words[at : at + window] in seen:
                 removed.update(range(at, at + window))
             seen.add(words[at : at + window])
-        report[doc_id] = (len(words), len(removed), " ".join(word for at, word in enumerate(words) if at not in removed))
+        kept = [word for at, word in enumerate(words) if at not in removed]
+        report[doc_id] = (len(words), len(removed), " ".join(kept))
     return {doc_id: report[doc_id] for doc_id in texts}
 
 
@@ -31,7 +41,8 @@ def assert_same_as_scan(spark, texts, window, **options):
 def test_copies_quotes_and_periodic_texts_over_many_shards_and_lanes(spark, window):
     rng = random.Random(window)
     original, passage = prose(rng, 120), prose(rng, 30)
-    texts = [prose(rng, 50), *[original] * 30, original.upper(), original.replace(" ", "\n\t"), "é😀 " * 90, "a b c " * 40]
+    texts = [prose(rng, 50), *[original] * 30, original.upper(), original.replace(" ", "\n\t")]
+    texts += ["é😀 " * 90, "a b c " * 40]
     texts += [edited(rng, original, rng.randrange(6)) for _ in range(60)]
     texts += [f"{prose(rng, rng.randrange(5))} {passage} {prose(rng, rng.randrange(40), 2)}" for _ in range(60)]
     texts += [f"x{passage}", f"{passage}x", *(" ".join(passage.split()[:n]) for n in (19, 20, 21))]

@@ -20,7 +20,8 @@ FRAGMENTS = [
 ]
 PATTERNS = [
     *(rule.pattern for rule in RULES),
-    *("ab?cd(ef|g)*hij", "(ab){2,3}c", "a{5}b", "[ab][cd][ef]x+yz", "abc|d", "ab(?=c)cé.xyz", "(abc)?de{0}f", "a[^b]cd"),
+    *("ab?cd(ef|g)*hij", "(ab){2,3}c", "a{5}b", "[ab][cd][ef]x+yz", "abc|d"),
+    *("ab(?=c)cé.xyz", "(abc)?de{0}f", "a[^b]cd"),
 ]
 
 
