@@ -81,8 +81,8 @@ def pairwise_slopes(series: str) -> Column:
 def mann_kendall_s(series: str, tolerance: float = 0.0) -> Column:
     """The number of an array's rising pairs minus that of its falling ones, ignoring changes under `tolerance`."""
     direction = f"if(abs(later - earlier) < {tolerance}D, 0, int(signum(later - earlier)))"
-    by_later = f"transform({series}, (later, n) -> aggregate(slice({series}, 1, n), 0, (s, earlier) -> s + {direction}))"
-    return F.expr(f"aggregate({by_later}, 0, (s, part) -> s + part)")
+    since_earlier = f"aggregate(slice({series}, 1, n), 0, (s, earlier) -> s + {direction})"
+    return F.expr(f"aggregate(transform({series}, (later, n) -> {since_earlier}), 0, (s, part) -> s + part)")
 
 
 def mann_kendall_z(s: str, series: str, correct_ties: bool = True) -> Column:

@@ -46,7 +46,8 @@ def read_zone_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """Zone files as text columns. The caption is optional."""
     # The CSV reader would skip a record of empty fields, since a tab is white space.
     lines = spark.read.text(paths, recursiveFileLookup=True).where("trim(value) != ''")
-    return _unescaped(lines.select(F.inline(F.array(F.from_csv("value", ZONE_FILE_SCHEMA, {"sep": "\t", "escape": '"'})))))
+    record = F.from_csv("value", ZONE_FILE_SCHEMA, {"sep": "\t", "escape": '"'})
+    return _unescaped(lines.select(F.inline(F.array(record))))
 
 
 def read_trip_lines(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -71,7 +71,8 @@ def shuffled_rows(spark, run):
 def test_four_times_the_rows_in_one_bucket_shuffle_about_four_times_as_much(spark, as_if_large, search):
     def crowd(size):
         spot = "-73.98501D + rand({}) / 1e5 AS lon", "40.75501D + rand({} + 100) / 1e5 AS lat"
-        points, corners = (spark.range(size).selectExpr("id", *(axis.format(seed) for axis in spot)) for seed in (0, 50))
+        ids = spark.range(size)
+        points, corners = (ids.selectExpr("id", *(axis.format(seed) for axis in spot)) for seed in (0, 50))
         sites = corners.selectExpr("id AS site_id", "lon AS x1", "lat AS y1", "lon + 2e-7 AS x2", "lat + 2e-7 AS y2")
         return points.withColumn("pickup_ts", F.expr("TIMESTAMP_NTZ '2010-05-01 12:10:00'")), sites
 

@@ -72,7 +72,8 @@ def test_the_plain_join_on_text_gives_the_zone_counts(spark, awkward_dir):
 def test_no_task_of_the_join_view_gets_most_points_when_nothing_is_broadcast(spark, sample_dir, as_if_large):
     world = local_table(spark, [("-180,-90,180,90",)], "rectangle string")
     create_zone_pickups_view(read_table(spark, sample_dir, "trips"), world)
-    per_task = [count for (count,) in tuples(spark.sql("SELECT count(*) FROM zone_pickups GROUP BY spark_partition_id()"))]
+    counts = spark.sql("SELECT count(*) FROM zone_pickups GROUP BY spark_partition_id()")
+    per_task = [count for (count,) in tuples(counts)]
     # An even share is an eighth. The taxi stand adds a tenth, as equal points of one input partition stay together.
     assert max(per_task) < sum(per_task) / 3
 

@@ -63,7 +63,8 @@ def test_corrections_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_pat
 
 def test_one_correction_writes_one_row_and_an_older_one_never_revives_a_void(spark, awkward_dir, tmp_path):
     def correct(correction_id, kind):
-        table.apply_corrections(local_table(spark, [(correction_id, trip_id, None, kind, "t", "p")], SCHEMAS["trip_corrections"]))
+        correction = (correction_id, trip_id, None, kind, "t", "p")
+        table.apply_corrections(local_table(spark, [correction], SCHEMAS["trip_corrections"]))
 
     table = RestatedTrips(spark, str(tmp_path))
     table.load_trips(read_table(spark, awkward_dir, "trips"))

@@ -120,7 +120,8 @@ def test_alerts_refuse_trips_that_come_out_of_order(spark, inbox, tmp_path):
 
 def test_a_replay_in_twenty_small_batches_counts_every_trip_and_leaves_few_files(spark, awkward_dir, tmp_path):
     trips, job = read_table(spark, awkward_dir, "trips"), CellCountStream(spark, str(tmp_path))
-    trips = trips.selectExpr("trip_id", "received_at", "'2010-05-01 12:00:00' AS pickup_time", f"'{POINT}' AS pickup_point")
+    one_pickup = "'2010-05-01 12:00:00' AS pickup_time", f"'{POINT}' AS pickup_point"
+    trips = trips.selectExpr("trip_id", "received_at", *one_pickup)
     shared_folder(spark)
     checkpoints = list_names(spark, spark.sparkContext.getCheckpointDir())
     replay_trips(trips, job, delivery_bytes=measure_bytes(trips) // 20 + 1)
