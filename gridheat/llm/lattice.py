@@ -6,59 +6,88 @@ merges. BPE always makes the first merge that it can, so its result is the path
 dictionary order. The same fold therefore gives exactly the ids of either kind of model.
 
 A path is one list of integers: its cost or its merges, and then its tokens. The smaller list is the better path.
+Costs are counted against spelling a piece out, so stepping over a single character is free. These edges, which
+every lattice has, stay implicit, and the characters that the best path leaves over get their ids at the end.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridheat.llm.pieces import END_UNIT, ID_LIMIT, TOKEN, Vocabulary
+from gridheat.llm.pieces import END_SHIFT, LENGTH_SHIFT, TOKEN, Vocabulary
 from gridheat.llm.staging import attach
 
 
 def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the `ids` of each distinct `word` of 1 to 4095 characters. Rows partitioned by word are not shuffled."""
-    end, length = F.col("end"), F.col("length")
+    """Add the `ids` of each distinct `word` of 1 to 1000 characters. Rows partitioned by word are not shuffled."""
+    end, length, longest = F.col("end"), F.col("length"), max(map(len, vocabulary.ids))
     substrings = (
-        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(max(map(len, vocabulary.ids)))))))
+        words.selectExpr("*", "explode(sequence(1, length(word))) AS end")
+        .selectExpr("*", f"explode(sequence(least(end, 2), least(end, {longest}))) AS length")
         .withColumn("piece", F.substring("word", end - length + 1, length))
     )
     pieces = attach(substrings, vocabulary.piece_table(words.sparkSession), ["piece"], spread_by=["word"])
-    # A single character is an edge even if it is no piece. It is then spelt as bytes.
-    edges = pieces.where("steps IS NOT NULL OR length = 1")
-    lattice = edges.groupBy(*words.columns).agg(F.collect_list(F.struct("end", "length", "steps")).alias("edges"))
-    tokens = F.filter(_best_path(vocabulary), lambda step: step >= TOKEN)
-    return lattice.select(*words.columns, F.transform(tokens, lambda step: (step % ID_LIMIT).cast("int")).alias("ids"))
+    edge = F.when(F.col("steps").isNotNull(), F.struct(_offset(end).alias("offset"), "length", "steps"))
+    # The first character stays as a row, so that a word without edges is not lost.
+    edges = pieces.where("steps IS NOT NULL OR end = 1")
+    lattice = edges.groupBy(*words.columns).agg(F.collect_list(edge).alias("edges"))
+    chosen = lattice.withColumn("tokens", F.filter(_best_path(vocabulary), lambda step: step >= TOKEN))
+    return chosen.select(*words.columns, _ids(vocabulary).alias("ids"))
+
+
+def _offset(end: Column) -> Column:
+    """What moves a step to the place `end`."""
+    return F.shiftleft(end.cast("bigint"), END_SHIFT)
 
 
 def _best_path(vocabulary: Vocabulary) -> Column:
     """Fold over the word's characters, keeping the best path to each place so far, the latest first."""
-    extend, empty = (_add_merges, []) if vocabulary.by_merges else (_add_cost, [0])
+    extend = _add_merges if vocabulary.by_merges else _add_cost
 
-    def advance(best: Column, end: Column) -> Column:
-        def through(edge: Column) -> Column:
-            steps = F.coalesce(edge["steps"], _as_bytes(F.substring("word", end, 1), vocabulary))
-            return extend(F.element_at(best, edge["length"]), steps, end.cast("bigint") * END_UNIT)
+    def advance(best: Column, offset: Column) -> Column:
+        def better(path: Column, edge: Column) -> Column:
+            return F.least(path, extend(F.element_at(best, edge["length"]), edge["steps"], offset))
 
-        return F.array_prepend(best, F.array_min(F.transform(F.filter("edges", lambda edge: edge["end"] == end), through)))
+        return F.array_prepend(best, F.aggregate(F.filter("edges", lambda e: e["offset"] == offset), best[0], better))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length("word")), F.array(F.lit(empty).cast("array<bigint>")), advance)[0]
+    # Every path closes with a token just beyond the word, so that one which goes on sorts before one that stops.
+    closing = _offset(F.length("word") + 1) + (TOKEN | 1 << LENGTH_SHIFT)
+    start = F.array(closing) if vocabulary.by_merges else F.array(F.lit(0), closing)
+    offsets = F.sequence(_offset(F.lit(1)), _offset(F.length("word")), _offset(F.lit(1)))
+    return F.aggregate(offsets, F.array(start), advance)[0]
 
 
 def _add_merges(path: Column, steps: Column, offset: Column) -> Column:
-    longer = F.concat(path, F.transform(steps, lambda step: step + offset))
-    # A lone token belongs at the end, so there is nothing to sort.
-    return F.when(F.size(steps) == 1, longer).otherwise(F.sort_array(longer))
+    return F.sort_array(F.aggregate(steps, path, lambda longer, step: F.array_append(longer, step + offset)))
 
 
 def _add_cost(path: Column, steps: Column, offset: Column) -> Column:
-    tokens = F.transform(F.slice(steps, 2, F.size(steps)), lambda step: step + offset)
-    return F.concat(F.array(path[0] + steps[0]), F.slice(path, 2, F.size(path)), tokens)
+    return F.sort_array(F.concat(F.array(path[0] + steps[0], steps[1] + offset), F.slice(path, 2, F.size(path))))
+
+
+def _ids(vocabulary: Vocabulary) -> Column:
+    """The ids of a path's `tokens`, each after those of the single characters before it."""
+
+    def end_of(token: Column) -> Column:
+        return F.shiftright(token - TOKEN, END_SHIFT).cast("int")
+
+    def up_to(token: Column, number: Column) -> Column:
+        reached = F.coalesce(end_of(F.get("tokens", number - 1)), F.lit(0))
+        start = end_of(token) - F.shiftright(token, LENGTH_SHIFT).bitwiseAND(0xFF).cast("int")
+        places = F.sequence(reached + 1, start)
+        spelt = F.flatten(F.transform(places, lambda place: _character_ids(F.substring("word", place, 1), vocabulary)))
+        before = F.when(reached < start, spelt).otherwise(F.array())
+        own = token.bitwiseAND(2**LENGTH_SHIFT - 1).cast("int")
+        return F.when(number < F.size("tokens") - 1, F.array_append(before, own)).otherwise(before)
 
+    return F.flatten(F.transform("tokens", up_to))
 
-def _as_bytes(character: Column, vocabulary: Vocabulary) -> Column:
-    def token(octet: Column, number: Column) -> Column:
-        return F.conv(octet, 16, 10).cast("bigint") + number * ID_LIMIT + (TOKEN + vocabulary.first_byte_id)
 
-    tokens = F.transform(F.regexp_extract_all(F.hex(character), F.lit(".."), 0), token)
-    return tokens if vocabulary.by_merges else F.array_prepend(tokens, vocabulary.fallback_cost)
+def _character_ids(character: Column, vocabulary: Vocabulary) -> Column:
+    """A character's id, or the ids of its bytes if it is no piece."""
+    alphabet = {piece: number for piece, number in vocabulary.ids.items() if len(piece) == 1}
+    ids = F.from_json(F.lit(json.dumps([[number] for number in alphabet.values()])), "array<array<int>>")
+    octets = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
+    as_bytes = F.transform(octets, lambda octet: F.conv(octet, 16, 10).cast("int") + vocabulary.first_byte_id)
+    return F.coalesce(F.get(ids, F.position(character, F.lit("".join(alphabet))) - 1), as_bytes)

@@ -14,11 +14,11 @@ from gridheat.sources.tables import local_table
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # Each step of a path is one integer. Merges sort by rank, then by where they end, then by length, which is the order
-# of merging. Tokens sort after all merges: by where they end, then by byte number, with their id in the lowest bits.
-ID_LIMIT = 2**24
-END_UNIT = 2**28
+# of merging. Tokens sort after all merges and have their id in the lowest bits.
+LENGTH_SHIFT = 24
+END_SHIFT = 32
 TOKEN = 2**62
-_RANK_UNIT = 2**40
+_RANK_SHIFT = 42
 _COST_UNIT = 2**32
 
 _SPACE_MARK = "▁"
@@ -40,21 +40,18 @@ class Vocabulary:
     first_byte_id: int
     by_merges: bool
 
-    @property
-    def fallback_cost(self) -> int:
-        """A unigram model's cost of spelling a character as its bytes."""
-        return round((_FALLBACK_PENALTY - min(self.scores.values())) * _COST_UNIT)
-
     def piece_table(self, spark: SparkSession) -> DataFrame:
-        """Each `piece` with its `steps`, placed as if it ended at 0: its cost or its merges, and then its token."""
+        """Each `piece` of several characters, and its `steps` if it ends at 0: its cost or merges, then its token."""
+        pieces = [piece for piece in self.ids if len(piece) > 1]
         if self.by_merges:
             rank_of_score = {score: rank for rank, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
             ranks = {piece: rank_of_score[score] for piece, score in self.scores.items()}
-            merges = {piece: _merges(piece, ranks) for piece in self.ids}
-            steps = {piece: made for piece, made in merges.items() if len(made) == len(piece) - 1}
+            steps = {piece: made for piece in pieces if len(made := _merges(piece, ranks)) == len(piece) - 1}
         else:
-            steps = {piece: [round(-score * _COST_UNIT)] for piece, score in self.scores.items()}
-        rows = [(piece, [*own, TOKEN + self.ids[piece]]) for piece, own in steps.items()]
+            fallback = min(self.scores.values()) - _FALLBACK_PENALTY
+            spelt = {piece: sum(self.scores.get(character, fallback) for character in piece) for piece in pieces}
+            steps = {piece: [round((spelt[piece] - self.scores[piece]) * _COST_UNIT)] for piece in pieces}
+        rows = [(piece, [*own, TOKEN | len(piece) << LENGTH_SHIFT | self.ids[piece]]) for piece, own in steps.items()]
         return local_table(spark, rows, "piece string, steps array<bigint>")
 
     def bonds(self) -> np.ndarray:
@@ -98,5 +95,5 @@ def _merges(piece: str, ranks: Mapping[str, int]) -> list[int]:
     while options := [(ranks[piece[a:b]], a, b) for a, b in zip(cuts, cuts[2:], strict=False) if piece[a:b] in ranks]:
         rank, start, end = min(options)
         del cuts[cuts.index(start) + 1]
-        merges.append(rank * _RANK_UNIT + (end - len(piece)) * END_UNIT + end - start)
+        merges.append((rank << _RANK_SHIFT) + (end - len(piece) << END_SHIFT) + (end - start << LENGTH_SHIFT))
     return merges

@@ -38,8 +38,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] =
 
     Decoding gives the text back exactly. The ids are SentencePiece's own, with two exceptions: U+2581 in a text is
     spelt as bytes rather than read as a space, and no piece spans a forced cut (see `MAX_WORD_BYTES`). Of unigram
-    paths that tie, the one that cuts earlier wins. Null and empty texts have no ids, rows without an id are left
-    out, and a repeated row gets the same result again.
+    paths that tie, the one whose longer pieces end first wins. Null and empty texts have no ids, rows without
+    an id are left out, and a repeated row gets the same result again.
     """
     bonds = vocabulary.bonds()
     carried = [name for name in keep if name not in ("doc_id", "text", "ids")]
@@ -160,12 +160,15 @@ def _rare_ids(texts: DataFrame, tail: DataFrame, frequent: Broadcast, bonds: np.
 
     schema = "doc_id bigint, text_hash bigint, place bigint, word string"
     rare = store(_map_words(texts.select("doc_id", "text_hash", "text"), list_rare, schema, frequent, bonds))
-    in_order = F.sort_array(F.array_distinct(F.collect_list(F.struct("place", F.array_append("ids", _WORD_END).alias("ids")))))
-    # Every one of these words is in the tail, so none is hot.
-    return rare.join(tail, "word").groupBy("doc_id", "text_hash").agg(F.flatten(in_order["ids"]).alias("rare_ids"))
+    # Every one of these words is in the tail, so none is hot. Repeated rows are dropped in the join's own shuffle.
+    encoded = rare.repartition("word").distinct().join(tail, "word")
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.array_append("ids", _WORD_END).alias("ids"))))
+    return encoded.groupBy("doc_id", "text_hash").agg(F.flatten(in_order["ids"]).alias("rare_ids"))
 
 
-def _assemble(text_bounds: np.ndarray, entry: np.ndarray, frequent: _FrequentWords, rare_ids: np.ndarray) -> pa.ListArray:
+def _assemble(
+    text_bounds: np.ndarray, entry: np.ndarray, frequent: _FrequentWords, rare_ids: np.ndarray
+) -> pa.ListArray:
     """Each text's ids, from those of its frequent words and the next of `rare_ids` for each other word."""
     known, ends_word = entry >= 0, rare_ids == _WORD_END
     starts = frequent.bounds[entry[known]]

@@ -37,12 +37,13 @@ def test_ids_are_those_of_sentencepiece_whatever_is_broadcast(spark, vocabulary,
         found = rows_of(encode_texts(awkward_table(spark, texts), vocabulary, keep=["row"]))
     finally:
         spark.conf.unset(BROADCAST_BYTES)
-    assert found == with_first_twice({doc_id: ("other", processor.encode(text or "")) for doc_id, text in texts.items()})
+    expected = {doc_id: ("other", processor.encode(text or "")) for doc_id, text in texts.items()}
+    assert found == with_first_twice(expected)
 
 
 def test_any_text_comes_back_exactly(spark, vocabulary):
     rng = random.Random(0)
-    any_characters = "".join(chr(rng.choice([rng.randrange(0xD800), rng.randrange(0xE000, 0x110000)])) for _ in range(2000))
+    any_characters = "".join(chr(rng.randrange(*codes)) for codes in [(0, 0xD800), (0xE000, 0x110000)] * 1000)
     texts = numbered([any_characters, "a▁b ▁", "  two spaces ", "a" * 200_000, "на" * 500, "﻿mark"])
     encoded = encode_texts(docs_table(spark, texts), vocabulary)
     decoded = dict(encoded.select("doc_id", decode_ids("ids", vocabulary)).collect())
@@ -56,15 +57,18 @@ def test_a_unigram_model_gets_the_most_likely_of_all_segmentations(spark):
     ids = {piece: 256 + number for number, piece in enumerate(pieces)}
     unigram = Vocabulary([*(bytes([byte]) for byte in range(256)), *map(str.encode, pieces)], ids, scores, 0, False)
 
-    def segmentations(text):
-        steps = [(piece, -scores[piece], [ids[piece]]) for piece in pieces if text.startswith(piece)]
-        for piece, cost, head in steps or [(text[0], 0, list(text[0].encode()))]:
-            rest = segmentations(text[len(piece) :]) if text != piece else [(0, [])]
-            yield from ((cost + more, head + tail) for more, tail in rest)
+    def segmentations(text, start=0):
+        if start == len(text):
+            yield 0, [(start + 1, 1)], []
+            return
+        steps = [(len(piece), -scores[piece], [ids[piece]]) for piece in pieces if text.startswith(piece, start)]
+        for length, cost, head in steps or [(1, 0, list(text[start].encode()))]:
+            for more, longer, tail in segmentations(text, start + length):
+                yield cost + more, [(start + length, length)] * (length > 1) + longer, head + tail
 
     texts = {number: "".join(rng.choices("aaabbb é", k=rng.randrange(1, 11))) for number in range(200)}
     found = dict(encode_texts(docs_table(spark, texts), unigram).collect())
-    assert found == {doc_id: min(segmentations(f" {text}"))[1] for doc_id, text in texts.items()}
+    assert found == {doc_id: min(segmentations(f" {text}"))[2] for doc_id, text in texts.items()}
 
 
 def test_decoding_odd_ids(spark, vocabulary):
@@ -75,8 +79,8 @@ def test_decoding_odd_ids(spark, vocabulary):
 
 
 def test_the_sample_is_encoded_like_sentencepiece_does(spark, sample_dir, sample_texts, processor):
-    expected = [(doc_id, ids := processor.encode(text), len(ids), True) for doc_id, text in sorted(sample_texts.items())]
-    assert rows_of(token_ids(spark, sample_dir)) == expected
+    expected = [(doc_id, ids := processor.encode(text), len(ids), True) for doc_id, text in sample_texts.items()]
+    assert rows_of(token_ids(spark, sample_dir)) == sorted(expected)
 
 
 def test_no_documents_give_no_rows(spark, vocabulary):
