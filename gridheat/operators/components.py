@@ -1,10 +1,14 @@
-"""Connected components of grid cells, in a number of steps that does not depend on their shape."""
+"""Connected components: of grid cells in a fixed number of steps, and of any links by repeated hooking."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridheat.operators.kernels import label_components
+from gridheat.operators.kernels import label_components, label_each_batch
 from gridheat.operators.reuse import evaluate_once
+from gridheat.operators.skew import balanced_join
+from gridheat.sources.folders import checkpoint
 
 _FIRST_SPAN = 2**16
 _MERGED_PER_LEVEL = 128
@@ -30,3 +34,28 @@ def connected_components(edges: DataFrame, n_nodes: int, span: int = _FIRST_SPAN
         .join(merged.withColumnRenamed("node", "local_label"), "local_label", "left")
         .selectExpr("node", "coalesce(label, local_label) AS label")
     )
+
+
+def smallest_linked(links: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> DataFrame:
+    """For each `node` of the links `a`-`b` that can reach a smaller one, the smallest it can reach as its `label`.
+
+    Each step hangs every node under its smallest neighbour's smallest neighbour, and moves the other links up
+    likewise, until only stars are left. Paths halve in each step, and no task ever holds a whole component.
+    """
+    while True:
+        # What a batch condenses to depends on the order of rows. It is stored before any shuffle, which could
+        # otherwise mix parts of two attempts at a task.
+        condensed = store(links.mapInArrow(label_each_batch, "node bigint, label bigint").where("node != label"))
+        edges = store(condensed.distinct())
+        if _are_stars(edges):
+            return edges
+        parents = store(edges.groupBy("node").agg(F.min("label").alias("parent")))
+        lifted = balanced_join(edges, parents, ["node"], spread_by=["label"])
+        lifted = balanced_join(lifted, parents.toDF("label", "above_label"), ["label"], ["node"], "left")
+        links = lifted.selectExpr("IF(label = parent, node, parent) AS a", "coalesce(above_label, label) AS b")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a label has just that one edge."""
+    ends = edges.selectExpr("stack(2, node, true, label, false) AS (node, has_label)")
+    return ends.groupBy("node").agg(F.expr("any(has_label) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()

@@ -31,6 +31,31 @@ def label_components(edges: pa.Table) -> pa.Table:
     return pa.table({"node": nodes, "label": nodes[root]})
 
 
+def label_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`label_components` of every batch of edges on its own."""
+    for batch in batches:
+        yield from label_components(pa.table(batch)).to_batches()
+
+
+def dissolve_rectangles(pieces: pa.Table) -> pa.Table:
+    """Link each piece's site `a` to the first site `b` of its connected group, whose row has the group's `area`."""
+    x1, y1, x2, y2, site = (pieces[name].to_numpy() for name in ("x1", "y1", "x2", "y2", "site_id"))
+    reaches = (x1[:, None] <= x2) & (y1[:, None] <= y2)
+    first = label_components(pa.table(list(np.nonzero(np.tril(reaches & reaches.T))), ["a", "b"]))["label"].to_numpy()
+    areas = np.zeros(len(site))
+    for group in np.unique(first):
+        # The group's edges make a grid, on which running totals of the corners say how often each cell is covered.
+        own = first == group
+        xs, (left, right) = np.unique([x1[own], x2[own]], return_inverse=True)
+        ys, (bottom, top) = np.unique([y1[own], y2[own]], return_inverse=True)
+        corners = np.zeros((len(xs), len(ys)), np.int32)
+        np.add.at(corners, ([left, right], [bottom, top]), 1)
+        np.add.at(corners, ([left, right], [top, bottom]), -1)
+        column, row = np.nonzero(corners.cumsum(axis=0).cumsum(axis=1))
+        areas[group] = (np.diff(xs)[column] * np.diff(ys)[row]).sum()
+    return pa.table({"a": site, "b": site[first], "area": areas})
+
+
 def add_nearest_candidate(
     candidates: np.ndarray, features: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

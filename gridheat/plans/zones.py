@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridheat.functions.geometry import BOUNDS
 from gridheat.functions.text import strip_parens_sql
-from gridheat.operators import scoring, sites, spatial_join, zones
+from gridheat.operators import dissolve, scoring, sites, spatial_join, zones
 from gridheat.operators.parsing import parse_points
 from gridheat.plans.inputs import load_all_zones, load_pickups, load_points, load_routes, load_sites, load_zones
 from gridheat.sources.tables import read_table
@@ -83,6 +83,11 @@ def site_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.site_overlaps(load_sites(spark, data_dir))
 
 
+def dissolve_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping and adjoining sites merged into places, with their true area and their pickups counted once."""
+    return dissolve.dissolve_sites(load_sites(spark, data_dir), load_points(spark, data_dir))
+
+
 def nearest_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct trip's nearest site within about 50 metres, to recover pickups just outside one."""
     points = load_points(spark, data_dir).select("trip_id", "lon", "lat")
