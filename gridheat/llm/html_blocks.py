@@ -22,6 +22,8 @@ _UNSEEN = frozenset(
 _ENDS_OPEN = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS_OPEN |= {"tr": {"tr", "td", "th"}, **dict.fromkeys(HEADINGS, HEADINGS)}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
+_TAG_OPENING = re.compile(r"<[A-Za-z/!?]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -52,13 +54,21 @@ class Outline:
 def outline(html: str) -> Outline:
     """Read a page, however broken. Character references are decoded and white space becomes single spaces."""
     reader = _BlockReader()
-    # Browsers read `<![...]>` as a comment; the standard parser rejects the kinds that it does not know.
-    reader.feed(html.replace("<![", "<! ["))
+    reader.feed(_mended(html))
     reader.close()
     reader.end_block()
     return Outline(list(reader.paths), reader.blocks)
 
 
+def _mended(html: str) -> str:
+    """The page with the flaws that the standard parser fails or stalls on read as a browser reads them."""
+    html = _ENDLESS_NUMBER.sub("\ufffd", html.replace("<![", "<! ["))
+    if html.rfind("<!--") > html.rfind("-->"):
+        return f"{html}-->"
+    cut_off = _TAG_OPENING.search(html, html.rfind(">") + 1)
+    return html[: cut_off.start()] if cut_off else html
+
+
 class _Open(NamedTuple):
     tag: str
     path: int

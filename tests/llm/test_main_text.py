@@ -53,6 +53,9 @@ PAGES = {
         "Fish & chips! <p> café now",
     ),
     "unclosed tags": ("</div><article><p><b>One.<br><p>Two.</i></article><![odd[x]]><footer>No", "One.\nTwo."),
+    "cut off in a tag": ("<p>1 < 2, or so." + " <a href" * 50_000, "1 < 2, or so."),
+    "cut off in a comment": ("<p>Text." + "<!-- <b>no</b>" * 50_000, "Text."),
+    "impossible character": (f"<p>a&#{'9' * 5000};b&#xD800;", "a\ufffdb\ufffd"),
     "paths that tie": (f"<div class='a'>{FIRST}</div><div class='b'>{FIRST}</div>", f"{FIRST}\n{FIRST}"),
     "bare text": ("just words", "just words"),
     "no article": (f"<nav><ul>{LINKS}</ul></nav><footer>Imprint.</footer>", ""),
