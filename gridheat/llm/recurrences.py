@@ -22,7 +22,6 @@ SECTION = 512
 _TASK_BYTES = 2**23
 _WINDOW = ("hash", "doc_id", "start")
 _LINK = ("doc_id", "start", "source_id", "source_start")
-_EITHER = ("hash", *_LINK)
 
 
 def recurring_stretches(docs: DataFrame, window: int) -> DataFrame:
@@ -34,25 +33,26 @@ def recurring_stretches(docs: DataFrame, window: int) -> DataFrame:
     """
     n_buckets = task_count(docs.sparkSession, text_bytes(docs), _TASK_BYTES)
 
-    def packed_links(links: np.ndarray) -> pa.RecordBatch:
-        return pack(bucket_of(mix(links[0]), n_buckets), **dict(zip(_LINK, links, strict=True)))
-
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _TASK_BYTES):
             earliest, links = _link_to_earliest(_windows(batch, window))
+            # Settled or not, a window goes to the bucket of its hash. It is therefore not lost if a retried task
+            # sees its rows in another order and settles other windows.
             unsettled = pack(bucket_of(earliest[0], n_buckets), **dict(zip(_WINDOW, earliest, strict=True)))
-            both = [pa.table(unsettled), pa.table(packed_links(links))]
-            yield from pa.concat_tables(both, promote_options="default").to_batches()
+            settled = pack(bucket_of(links[0], n_buckets), **dict(zip(_LINK, links[1:], strict=True)))
+            yield from pa.concat_tables(map(pa.table, (unsettled, settled)), promote_options="default").to_batches()
+
+    def by_document(links: np.ndarray) -> pa.RecordBatch:
+        return pack(bucket_of(mix(links[0]), n_buckets), **dict(zip(_LINK, links, strict=True)))
 
     def compare_windows(loads: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
         earliest = np.empty((len(_WINDOW), 0), np.int64)
         for load in loads:
-            yield from load.filter(load["hash"].is_null()).drop_columns("hash").to_batches()
-            unsettled = load.filter(load["hash"].is_valid())
+            unsettled, settled = load.filter(load["hash"].is_valid()), load.filter(load["hash"].is_null())
             earliest, links = _link_to_earliest(np.hstack([earliest, [unpack(unsettled, name) for name in _WINDOW]]))
-            yield packed_links(links)
+            yield by_document(np.hstack([links[1:], [unpack(settled, name) for name in _LINK]]))
 
-    hashed = docs.mapInArrow(hash_windows, packed_schema(*_EITHER))
+    hashed = docs.mapInArrow(hash_windows, packed_schema("hash", *_LINK))
     linked = reduce_buckets(hashed, n_buckets, compare_windows, packed_schema(*_LINK))
     schema = "doc_id bigint, start int, source_id bigint, source_start int, n_windows int, n_joined int"
     return reduce_buckets(linked, n_buckets, _runs, schema)
@@ -66,18 +66,18 @@ def _windows(batch: pa.RecordBatch, window: int) -> np.ndarray:
 
 
 def _link_to_earliest(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The earliest window with each hash, and a link to it from every later one."""
+    """The earliest window with each hash, and every later one followed by the place of the earliest."""
     order = np.argsort(windows[0])
     sizes = run_lengths(run_starts(windows[0][order]))
     recurring = order[np.repeat(sizes > 1, sizes)]
     recurring = recurring[np.lexsort(windows[::-1, recurring])]
     is_first = run_starts(windows[0][recurring])
     later, source = recurring[~is_first], np.repeat(recurring[is_first], run_lengths(is_first) - 1)
-    links = np.vstack([windows[1:].take(later, axis=1), windows[1:].take(source, axis=1)])
+    links = np.vstack([windows.take(later, axis=1), windows[1:].take(source, axis=1)])
     stays = np.ones(windows.shape[1], bool)
     stays[later] = False
     # The windows of a repeated row are in the same place as their source, and not later.
-    return windows.compress(stays, axis=1), links.compress((links[:2] != links[2:]).any(axis=0), axis=1)
+    return windows.compress(stays, axis=1), links.compress((links[1:3] != links[3:]).any(axis=0), axis=1)
 
 
 def _runs(loads: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:

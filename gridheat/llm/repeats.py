@@ -41,7 +41,8 @@ def repeated_spans(docs: DataFrame, window: int = 20, automaton_words: int = 200
         dealt, n_tasks = _deal(cuts, automaton_words, store)
         # A large share of all documents has cuts, so they are never worth measuring for a broadcast.
         excerpts = texts.join(dealt.hint("merge"), "doc_id").select("doc_id", "cuts", _words().alias("words"))
-        excerpts = excerpts.select("doc_id", F.inline(F.transform("cuts", _with_text)))
+        fitting = F.filter("cuts", lambda cut: cut["end"] <= F.size("words"))
+        excerpts = excerpts.select("doc_id", F.inline(F.transform(fitting, _with_text)))
         found = excerpts.repartitionById(n_tasks, "task").groupBy("task", "shard")
         return settle(merge_spans(found.applyInArrow(_later_occurrences, "doc_id bigint, start bigint, end bigint")))
 
