@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridheat.llm.arrays import owners, sorted_distinct
-from gridheat.llm.components import smallest_linked
 from gridheat.llm.signatures import signed_sets
 from gridheat.llm.staging import Store, attach, settle, workspace
 from gridheat.llm.tables import documents, wrapped
+from gridheat.operators.components import smallest_linked
 from gridheat.operators.kernels import label_components
 from gridheat.operators.skew import spread_evenly
 
@@ -55,8 +55,9 @@ def similarity_groups(docs: DataFrame, n: int = 5, percent: int = 75, block_toke
         if not outsiders.isEmpty():
             bridges = _compare(outsiders, labelled, found.sets, percent, block_tokens, _spanning_links, store)
             labels = smallest_linked(bridges.union(labels), store)
-        groups = attach(found.membership, labels.toDF("representative", "label"), ["representative"], "left", ["doc_id"])
-        return settle(groups.select("doc_id", "n_shingles", F.coalesce("label", "representative").alias("component_id")))
+        components = labels.toDF("representative", "label")
+        groups = attach(found.membership, components, ["representative"], spread_by=["doc_id"])
+        return settle(groups.selectExpr("doc_id", "n_shingles", "coalesce(label, representative) AS component_id"))
 
 
 def similar_pairs(
@@ -118,7 +119,7 @@ def _may_match() -> Column:
     return F.expr("size <= other_max AND other_size <= max_partner")
 
 
-def _most_lenient(size: str, max_partner: str) -> list[Column]:
+def _most_lenient(size: str = "size", max_partner: str = "max_partner") -> list[Column]:
     return [F.min(size).alias("other_size"), F.max(max_partner).alias("other_max")]
 
 
@@ -131,10 +132,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _outsiders(labelled: DataFrame, store: Store) -> DataFrame:
     """The postings outside the largest component of their signature. Every missing link has one at an end."""
-    by_label = labelled.groupBy("signature", "label").agg(F.count("*").alias("n"), *_most_lenient("size", "max_partner"))
-    mixed = by_label.groupBy("signature").agg(
-        F.count("*").alias("n_labels"), F.max_by("label", "n").alias("largest"), *_most_lenient("other_size", "other_max")
-    )
+    by_label = labelled.groupBy("signature", "label").agg(F.count("*").alias("n"), *_most_lenient())
+    tally = F.count("*").alias("n_labels"), F.max_by("label", "n").alias("largest")
+    mixed = by_label.groupBy("signature").agg(*tally, *_most_lenient("other_size", "other_max"))
     compared = attach(labelled, store(mixed.where("n_labels > 1")), ["signature"], "inner", ["doc_id"])
     return compared.where((F.col("label") != F.col("largest")) & _may_match()).select(*labelled.columns)
 
@@ -153,13 +153,13 @@ def _compare(
     The signatures of one leader are handled together, so that a set travels once and not once per signature.
     Each task has one block of either side, and returns what `condense` makes of their links.
     """
-    asked = store(probes.groupBy("signature").agg(*_most_lenient("size", "max_partner")))
+    asked = store(probes.groupBy("signature").agg(*_most_lenient()))
     partners = attach(postings, asked, ["signature"], "inner", ["doc_id"]).where(_may_match())
     columns = ["leader", "doc_id", "label", "size"]
     sides = probes.select(*columns, F.lit(True).alias("probes")).union(partners.select(*columns, F.lit(False)))
     sides = store(sides.distinct())
-    weight = (F.col("size") + _SET_WEIGHT) / block_tokens
-    n_rows, n_columns = (F.ceil(F.sum(F.when(F.col("probes") == side, F.least(weight, F.lit(1))))) for side in (True, False))
+    weight = F.least((F.col("size") + _SET_WEIGHT) / block_tokens, F.lit(1))
+    n_rows, n_columns = (F.ceil(F.sum(F.when(F.col("probes") == side, weight))) for side in (True, False))
     blocks = store(sides.groupBy("leader").agg(n_rows.alias("n_rows"), n_columns.alias("n_columns")))
     members = attach(sides, blocks, ["leader"], spread_by=["doc_id"]).join(sets.drop("size"), "doc_id")
 
@@ -169,8 +169,12 @@ def _compare(
         copies = side.select("leader", "label", "size", "shared", own, every)
         return spread_evenly(copies.toDF(*copies.columns), "leader", "row", "column").groupBy("leader", "row", "column")
 
-    paired = dealt(members.where("probes"), "row", "column").cogroup(dealt(members.where("NOT probes"), "column", "row"))
-    return paired.applyInArrow(lambda left, right: condense(_block_links(left, right, percent)), "a bigint, b bigint")
+    def compare_blocks(left: pa.Table, right: pa.Table) -> pa.Table:
+        return condense(_block_links(left, right, percent))
+
+    by_row = dealt(members.where("probes"), "row", "column")
+    by_column = dealt(members.where("NOT probes"), "column", "row")
+    return by_row.cogroup(by_column).applyInArrow(compare_blocks, "a bigint, b bigint")
 
 
 def _block_links(left: pa.Table, right: pa.Table, percent: int) -> pa.Table:

@@ -1,6 +1,5 @@
-"""Word hashing, packed records and components."""
+"""Word hashing, packed records and workspaces."""
 
-import random
 import re
 
 import numpy as np
@@ -9,12 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridheat.llm.arrays import text_slices
-from gridheat.llm.components import smallest_linked
 from gridheat.llm.packing import pack, unpack
 from gridheat.llm.staging import workspace
 from gridheat.llm.words import ALPHANUMERIC, NON_SPACE, split_words
 from gridheat.sources.folders import list_names, shared_folder
-from gridheat.sources.tables import local_table
 from tests.llm.corpora import fold_case
 
 TEXTS = st.lists(st.none() | st.text("aaAb \n,\0é😀", max_size=40), max_size=6)
@@ -47,16 +44,6 @@ def test_slices_are_bounded_and_keep_every_text_whole():
     assert all(sum(map(len, part[:-1])) < 2000 for part in slices)
 
 
-def test_a_long_path_and_a_hot_node_become_two_components(spark):
-    rng = random.Random(1)
-    path = rng.sample(range(1000, 2000), 300)
-    links = [*zip(path, path[1:], strict=False), *((999, node) for node in range(5, 300)), (3, 3)]
-    rng.shuffle(links)
-    with workspace(spark, "test") as store:
-        labels = dict(smallest_linked(local_table(spark, links, "a bigint, b bigint"), store).collect())
-    assert labels == {node: min(path) for node in path if node != min(path)} | dict.fromkeys([*range(6, 300), 999], 5)
-
-
 def test_a_workspace_leaves_no_table_and_no_setting_behind(spark):
     before = list_names(spark, shared_folder(spark))
     with workspace(spark, "test") as store:
