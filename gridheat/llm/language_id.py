@@ -77,14 +77,12 @@ def identify_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     return docs.withColumns({"lang_pred": prediction["lang"], "score": prediction["score"]})
 
 
-def keep_identified(docs: DataFrame, prototypes: Prototypes, min_score: float | None = None) -> DataFrame:
+def keep_identified(docs: DataFrame, prototypes: Prototypes, min_score: float = 0.15) -> DataFrame:
     """The rows, unchanged, that `identify_language` gives a language with at least `min_score`.
 
-    By default that is twice the spread of the cosine between unrelated vectors, so that only texts go which
-    resemble no learned language at all.
+    A few sentences of a learned language score 0.5 or more. Other languages in the same alphabet and random letters
+    score about 0.1, and so may a text of one or two words.
     """
-    if min_score is None:
-        min_score = 2 / prototypes.vectors.shape[1] ** 0.5
     prediction = _prediction(docs, prototypes)
     return docs.where((prediction["lang"] != UNDETERMINED) & (prediction["score"] >= min_score))
 
