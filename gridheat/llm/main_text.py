@@ -27,6 +27,8 @@ _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 # The share of a region's ratios that reaches the regions directly around and inside it.
 _SPREAD = 0.2
 _MAX_LINK_SHARE = 0.6
+# Ratios count this many times as much inside an article, again inside the main element, and again under the title.
+_EMPHASIS = 3.0
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
@@ -47,18 +49,23 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
 def _main_text(page: Outline, threshold: float) -> str:
     if not page.blocks:
         return ""
-    path = np.array([block.path for block in page.blocks])
-    region = _regions(page.paths)
-    around = region[[step.parent for step in page.paths]]
+    path, tag = np.array([block.path for block in page.blocks]), np.array([step.tag for step in page.paths])
     length_ratio, punctuation_ratio = _path_ratios(page, path)
-    eligible = length_ratio > 0
-    fused = eligible * _smooth(length_ratio, region, around) * _smooth(punctuation_ratio, region, around)
+    eligible, region = length_ratio > 0, _regions(page.paths)
+    is_title = eligible & (tag == "h1") & (region > 0)
+    under_title = _inside(page.paths, np.isin(np.arange(len(tag)), region[is_title]))
+    marks = [_inside(page.paths, tag == "article"), _inside(page.paths, tag == "main"), under_title]
+    emphasis, around = _EMPHASIS ** np.sum(marks, axis=0), region[[step.parent for step in page.paths]]
+    smoothed = [_smooth(emphasis * ratio, region, around) for ratio in (length_ratio, punctuation_ratio)]
+    fused = eligible * np.prod(smoothed, axis=0)
     content = np.flatnonzero((eligible & (fused >= threshold * fused.max()))[path])
     if not len(content):
         return ""
-    # Figures, tables and code between content blocks belong to the article, as do the headings just before it.
+
+    # Figures, tables and code between content blocks belong to the article, as do its title and lead before them.
     first = content[0]
-    while first and (not eligible[path[first - 1]] or page.paths[path[first - 1]].tag in HEADINGS):
+    leads_in = ~eligible | (under_title if under_title[path[first]] else np.isin(tag, list(HEADINGS)))
+    while first and leads_in[path[first - 1]]:
         first -= 1
     return "\n".join(block.text for block in page.blocks[first : content[-1] + 1] if eligible[block.path])
 
@@ -83,14 +90,22 @@ def _path_ratios(page: Outline, path: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _furniture(paths: list[Step]) -> np.ndarray:
     """Which paths lead through an element that is marked as a menu, notice, advert, comment or the like."""
     holds_main, holds_article = _enclosing(paths, {"main"}), _enclosing(paths, {"article", "h1"})
-    marked, in_article = np.zeros((2, len(paths)), bool)
-    for number, (parent, tag, names) in enumerate(paths):
-        in_article[number] = in_article[parent] or tag in ("article", "main")
+    in_article = _inside(paths, np.array([step.tag in ("article", "main") for step in paths]))
+    marked = np.zeros(len(paths), bool)
+    for number, (_, tag, names) in enumerate(paths):
         page_header = not in_article[number] and "header" in (tag, *re.split(r"\s|\b(?:site|page)-", names))
         suspect = page_header or tag in _FURNITURE_TAGS or bool(_FURNITURE_NAME.search(_MODIFIER.sub("", names)))
         wraps_page = holds_main[number] or (tag == "form" and holds_article[number])
-        marked[number] = marked[parent] or (suspect and not wraps_page)
-    return marked
+        marked[number] = suspect and not wraps_page
+    return _inside(paths, marked)
+
+
+def _inside(paths: list[Step], marked: np.ndarray) -> np.ndarray:
+    """Which paths are marked or lead through one that is."""
+    inside = marked.tolist()
+    for number, step in enumerate(paths):
+        inside[number] |= inside[step.parent]
+    return np.array(inside)
 
 
 def _enclosing(paths: list[Step], tags: set[str]) -> list[bool]:

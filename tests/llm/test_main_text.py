@@ -42,6 +42,15 @@ PAGES = {
         f"<table><tr><td><ul>{LINKS}</ul><td class='x'><h1>Flood</h1>{BODY}<tr><td>Imprint</table>",
         ARTICLE,
     ),
+    "unmarked comments and a short lead": (
+        f"<div class='a'><h3>Latest</h3></div><div class='b'><h1>Flood</h1><div class='c'>In short.</div>"
+        f"<div class='d'>{BODY}</div></div><div class='e'>{f'<div>{COMMENT}</div>' * 4}</div>",
+        f"Flood\nIn short.\n{FIRST}\n{SECOND}",
+    ),
+    "a short article beside longer text": (
+        f"<div class='a'>{COMMENT}</div><article><h1>Flood</h1><p>Road closed.</p></article>",
+        "Flood\nRoad closed.",
+    ),
     "page inside a form": (f"<form><div><h1>Flood</h1>{BODY}</div><button>Send</button></form>", ARTICLE),
     "lists, code and links": (
         f"<div><p>{FIRST}<ul><li>one<li>two</ul><div><pre>a  =\n 1</pre></div>"
