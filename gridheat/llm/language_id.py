@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridheat.llm.arrays import GOLDEN, bounds_of, lists, mix, owners, run_starts, text_slices
-from gridheat.llm.tables import map_texts, whole_text
+from gridheat.llm.tables import map_texts, use_small_batches, whole_text
 
 UNDETERMINED = "und"
 
@@ -105,6 +105,7 @@ def _prediction(docs: DataFrame, prototypes: Prototypes) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([classify(part["text"]) for part in text_slices([pa.record_batch({"text": texts})])])
 
+    use_small_batches(docs.sparkSession)
     return predict(whole_text())
 
 

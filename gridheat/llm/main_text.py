@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridheat.llm.html_blocks import CONTAINERS, HEADINGS, Outline, Step, outline
-from gridheat.llm.tables import whole_text
+from gridheat.llm.tables import use_small_batches, whole_text
 
 # Tags, and words of class, id and role names, by which pages mark what is not their article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
@@ -43,6 +43,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array((_main_text(outline(html.as_py()), threshold) for html in htmls), pa.string())
 
+    use_small_batches(pages.sparkSession)
     return pages.withColumn("text", extract(whole_text("html")))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from gridheat.llm.arrays import bucket_of, mix, run_lengths, run_starts, text_slices
 from gridheat.llm.packing import pack, packed_schema, reduce_buckets, unpack
 from gridheat.llm.staging import task_count
-from gridheat.llm.tables import text_bytes
+from gridheat.llm.tables import text_bytes, use_small_batches
 from gridheat.llm.words import NON_SPACE, split_words
 
 # Sources are cut after every so many windows, so that a long one can be spread over shards.
@@ -52,6 +52,7 @@ def recurring_stretches(docs: DataFrame, window: int) -> DataFrame:
             earliest, links = _link_to_earliest(np.hstack([earliest, [unpack(unsettled, name) for name in _WINDOW]]))
             yield by_document(np.hstack([links[1:], [unpack(settled, name) for name in _LINK]]))
 
+    use_small_batches(docs.sparkSession)
     hashed = docs.mapInArrow(hash_windows, packed_schema("hash", *_LINK))
     linked = reduce_buckets(hashed, n_buckets, compare_windows, packed_schema(*_LINK))
     schema = "doc_id bigint, start int, source_id bigint, source_start int, n_windows int, n_joined int"

@@ -16,6 +16,8 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name`, kept in `data_dir` as the file or folder `<name>.parquet`."""
@@ -43,8 +45,19 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python 8 MiB at a time, unless it has chosen a size itself.
+
+    Every task leaves an off-heap buffer of a few batches behind until the next garbage collection. With Spark's
+    default of 64 MiB, these add up to a gigabyte per executor.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def map_texts(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType, n_bytes: int = 2**21
 ) -> DataFrame:
     """Apply a kernel to the rows in slices with about `n_bytes` of `text`, without a shuffle."""
+    use_small_batches(rows.sparkSession)
     return rows.mapInArrow(lambda batches: map(kernel, text_slices(batches, n_bytes)), schema)
