@@ -48,8 +48,8 @@ def text_bytes(docs: DataFrame) -> int:
 def use_small_batches(spark: SparkSession) -> None:
     """Have the session send texts to Python 8 MiB at a time, unless it has chosen a size itself.
 
-    Every task leaves an off-heap buffer of a few batches behind until the next garbage collection. With Spark's
-    default of 64 MiB, these add up to a gigabyte per executor.
+    A batch is copied several times outside the JVM's heap. At Spark's default of 64 MiB, that can take an executor
+    a gigabyte beyond its heap.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "8m")
