@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridheat.llm.decontamination import drop_contaminated
 from gridheat.llm.jaccard import drop_near_duplicates
 from gridheat.llm.language_id import keep_identified
-from gridheat.llm.queries import corpus_prototypes, encode_and_check
+from gridheat.llm.queries import corpus_prototypes, token_report
 from gridheat.llm.secret_scan import redact_secrets
 from gridheat.llm.tables import read_table
 from gridheat.sources.folders import new_folder
@@ -47,7 +47,7 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ids, none for a null text, and check that they decode to the text."""
-    return encode_and_check(docs)
+    return token_report(docs)
 
 
 STAGES = [

@@ -14,8 +14,8 @@ from gridheat.llm.pieces import load_vocabulary
 from gridheat.llm.repeats import remove_repeats
 from gridheat.llm.secret_scan import GENERIC_RULES, RULES, find_secrets
 from gridheat.llm.spans import or_empty
-from gridheat.llm.tables import read_table, whole_text
-from gridheat.llm.tokenization import decode_ids, encode_texts
+from gridheat.llm.tables import read_table
+from gridheat.llm.tokenization import encode_texts
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
-    return encode_and_check(read_table(spark, data_dir, "documents"))
+    return token_report(read_table(spark, data_dir, "documents"))
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,13 +120,10 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_groups(read_table(spark, data_dir, "documents"))
 
 
-def encode_and_check(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+def token_report(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """Per document: its `ids`, `n_tokens`, and as `round_trip` whether decoding them gives its text again."""
-    vocabulary = load_vocabulary(model_file)
-    encoded = encode_texts(docs.withColumn("checksum", F.xxhash64(whole_text())), vocabulary, keep=["checksum"])
-    round_trip = F.xxhash64(decode_ids("ids", vocabulary)) == F.col("checksum")
-    n_tokens = F.size("ids").cast("bigint")
-    return encoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), round_trip.alias("round_trip"))
+    encoded = encode_texts(docs, load_vocabulary(model_file))
+    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), "round_trip")
 
 
 def corpus_prototypes(docs: DataFrame) -> Prototypes:

@@ -4,9 +4,7 @@ Texts are cut into words wherever no piece can span the cut, so each distinct wo
 once. The ids of frequent words are broadcast, as many as fit. Those of the rest reach their documents by a join.
 """
 
-import json
-from base64 import b64encode
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +14,6 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from gridheat.llm.arrays import bounds_of, lists, owners, ranges, text_slices
 from gridheat.llm.lattice import segment_words
@@ -30,20 +27,20 @@ MAX_WORD_BYTES = 256
 
 _COUNTING_BYTES = 2**23
 _LATTICE_BYTES = 2**18
+_IDS_AT_ONCE = 2**20
 _WORD_END = -1
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ()) -> DataFrame:
-    """Per document: `doc_id`, the columns to `keep`, and the `ids` of its whole text, without control tokens.
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per document: the `ids` of its whole text, without control tokens, and whether they decode to it (`round_trip`).
 
-    Decoding gives the text back exactly. The ids are SentencePiece's own, with two exceptions: U+2581 in a text is
-    spelt as bytes rather than read as a space, and no piece spans a forced cut (see `MAX_WORD_BYTES`). Of unigram
-    paths that tie, the one whose longer pieces end first wins. Null and empty texts have no ids, rows without
-    an id are left out, and a repeated row gets the same result again.
+    The ids are SentencePiece's own, with two exceptions: U+2581 in a text is spelt as bytes rather than read as a
+    space, so that it comes back; and no piece spans a forced cut (see `MAX_WORD_BYTES`). Of unigram paths that tie,
+    the one whose longer pieces end first wins. Null and empty texts have no ids, rows without an id are left out,
+    and a repeated row gets the same result again.
     """
-    bonds = vocabulary.bonds()
-    carried = [name for name in keep if name not in ("doc_id", "text", "ids")]
-    texts = documents(docs, F.xxhash64("text").alias("text_hash"), F.struct("doc_id", *carried).alias("row"))
+    bonds, surfaces = vocabulary.bonds(), _surfaces(vocabulary)
+    texts = documents(docs, F.xxhash64("text").alias("text_hash"))
     with workspace(docs.sparkSession, "tokenization") as store:
         # Most distinct words occur once. Only one task needs each of those, so they are never broadcast.
         head, tail = split_by_count(_dictionary(texts, vocabulary, bonds, store), "word", "ids", min_count=2)
@@ -56,23 +53,26 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] =
     def encode(batch: pa.RecordBatch, words: pa.ListArray, entry: np.ndarray) -> pa.RecordBatch:
         rare_ids = batch["rare_ids"].flatten().to_numpy()
         ids = _assemble(words.offsets.to_numpy(), entry, _FrequentWords(**frequent.value), rare_ids)
-        return pa.RecordBatch.from_struct_array(batch["row"]).append_column("ids", ids)
+        round_trip = pc.equal(_spell(ids, surfaces), batch["text"].cast(pa.binary()))
+        return pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trip": round_trip})
 
-    schema = StructType(list(texts.schema["row"].dataType)).add("ids", ArrayType(IntegerType()))
-    return _map_words(texts.select("text", "row", "rare_ids"), encode, schema, frequent, bonds)
+    return _map_words(texts, encode, "doc_id bigint, ids array<int>, round_trip boolean", frequent, bonds)
 
 
 def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The text of a list of ids, in Spark's own functions.
+    """The text of a list of ids.
 
     Null is an empty list. Control, null and unknown ids add nothing, and bytes that are not UTF-8 become U+FFFD.
     """
-    # Spark folds this into one constant. It is written as Base64 because a byte piece alone is not valid text.
-    listed = json.dumps([b64encode(surface).decode() for surface in vocabulary.surfaces])
-    surfaces = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
-    spaced = F.make_valid_utf8(F.array_join(F.transform(ids, lambda number: F.get(surfaces, number)), ""))
-    unspaced = F.transform(F.array(spaced), lambda text: F.substr(text, text.startswith(" ").cast("int") + 1))
-    return F.coalesce(unspaced[0], F.lit(""))
+    surfaces = _surfaces(vocabulary)
+
+    @F.arrow_udf("binary")
+    def spell(sequences: pa.Array) -> pa.Array:
+        step = len(sequences) * _IDS_AT_ONCE // (len(sequences.values) + 1) + 1
+        return pa.concat_arrays([_spell(sequences[at : at + step], surfaces) for at in range(0, len(sequences), step)])
+
+    column = F.col(ids) if isinstance(ids, str) else ids
+    return F.make_valid_utf8(spell(column.cast("array<int>")).cast("string"))
 
 
 def cut_words(texts: pa.Array, bonds: np.ndarray) -> pa.ListArray:
@@ -99,6 +99,19 @@ def cut_words(texts: pa.Array, bonds: np.ndarray) -> pa.ListArray:
     return lists(counts, words)
 
 
+def _surfaces(vocabulary: Vocabulary) -> pa.BinaryArray:
+    """The bytes of each id, followed by those of any other number: none."""
+    return pa.array([*vocabulary.surfaces, b""])
+
+
+def _spell(sequences: pa.ListArray, surfaces: pa.BinaryArray) -> pa.BinaryArray:
+    """The bytes that each list of ids stands for, without the space that encoding puts first."""
+    numbers = sequences.flatten().fill_null(-1).to_numpy()
+    pieces = surfaces.take(np.minimum(numbers.view(np.uint32), len(surfaces) - 1))
+    spaced = pc.binary_join(lists(sequences.value_lengths().fill_null(0).to_numpy(), pieces), b"")
+    return pc.if_else(pc.starts_with(spaced, " "), pc.binary_replace_slice(spaced, 0, 1, ""), spaced)
+
+
 @dataclass(frozen=True)
 class _FrequentWords:
     """The `hashes` of words, and their `ids` end to end with the `bounds` of each word's."""
@@ -135,7 +148,7 @@ def _dictionary(texts: DataFrame, vocabulary: Vocabulary, bonds: np.ndarray, sto
 def _map_words(
     texts: DataFrame,
     kernel: Callable[[pa.RecordBatch, pa.ListArray, np.ndarray], pa.RecordBatch],
-    schema: str | StructType,
+    schema: str,
     frequent: Broadcast,
     bonds: np.ndarray,
 ) -> DataFrame:

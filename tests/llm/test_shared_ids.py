@@ -8,7 +8,7 @@ from gridheat.llm.decontamination import find_contamination
 from gridheat.llm.jaccard import similarity_groups
 from gridheat.llm.language_model import score_texts, train_model
 from gridheat.llm.licenses import scan_licenses
-from gridheat.llm.queries import encode_and_check
+from gridheat.llm.queries import token_report
 from gridheat.llm.repeats import remove_repeats
 from gridheat.llm.secret_scan import redact_secrets
 from gridheat.sources.tables import local_table
@@ -21,7 +21,7 @@ OPERATORS = {
     "licenses": scan_licenses,
     "repeats": remove_repeats,
     "secrets": redact_secrets,
-    "tokenization": lambda docs: encode_and_check(docs).where("round_trip"),
+    "tokenization": lambda docs: token_report(docs).where("round_trip"),
 }
 
 

@@ -34,10 +34,10 @@ def test_ids_are_those_of_sentencepiece_whatever_is_broadcast(spark, vocabulary,
     texts = numbered(texts)
     spark.conf.set(BROADCAST_BYTES, str(broadcast_bytes))
     try:
-        found = rows_of(encode_texts(awkward_table(spark, texts), vocabulary, keep=["row"]))
+        found = rows_of(encode_texts(awkward_table(spark, texts), vocabulary))
     finally:
         spark.conf.unset(BROADCAST_BYTES)
-    expected = {doc_id: ("other", processor.encode(text or "")) for doc_id, text in texts.items()}
+    expected = {doc_id: (processor.encode(text or ""), True) for doc_id, text in texts.items()}
     assert found == with_first_twice(expected)
 
 
@@ -67,7 +67,7 @@ def test_a_unigram_model_gets_the_most_likely_of_all_segmentations(spark):
                 yield cost + more, [(start + length, length)] * (length > 1) + longer, head + tail
 
     texts = {number: "".join(rng.choices("aaabbb é", k=rng.randrange(1, 11))) for number in range(200)}
-    found = dict(encode_texts(docs_table(spark, texts), unigram).collect())
+    found = dict(encode_texts(docs_table(spark, texts), unigram).select("doc_id", "ids").collect())
     assert found == {doc_id: min(segmentations(f" {text}"))[2] for doc_id, text in texts.items()}
 
 
