@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The folder name that Spark gives to a null or empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The names of files and folders that Spark's readers pass over.
+_HIDDEN_NAME = re.compile(r"\..*|_[^=]*|.*\._COPYING_")
 # The folders of the checkpoints made so far in the innermost `temporary_checkpoints` block.
 _TEMPORARY_CHECKPOINTS: ContextVar[list[str] | None] = ContextVar("temporary_checkpoints", default=None)
 
@@ -104,10 +106,16 @@ def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str
 def holds_data(spark: SparkSession, pattern: str) -> bool:
     """Whether a file, folder or glob pattern leads, at any depth, to a file that Spark reads and that is not empty."""
     file_system, path = _locate(spark, pattern)
-    if not file_system.globStatus(path):
-        return False
-    files = spark.read.text(pattern, recursiveFileLookup=True).inputFiles()
-    return any(file_system.getFileStatus(_locate(spark, unquote(file))[1]).getLen() for file in files)
+    pending = [match.getPath() for match in file_system.globStatus(path) or []]
+    while pending:
+        for entry in file_system.listStatus(pending.pop()):
+            if _HIDDEN_NAME.fullmatch(entry.getPath().getName()):
+                continue
+            if entry.isDirectory():
+                pending.append(entry.getPath())
+            elif entry.getLen():
+                return True
+    return False
 
 
 def read_text(spark: SparkSession, file: str) -> str:
