@@ -20,7 +20,7 @@ from gridheat.llm.staging import Store, attach, settle, workspace
 from gridheat.llm.tables import documents, wrapped
 from gridheat.operators.components import smallest_linked
 from gridheat.operators.kernels import label_components
-from gridheat.operators.skew import spread_evenly
+from gridheat.operators.skew import salted_join, spread_evenly
 
 # A set weighs this much besides its tokens, which bounds the number of sets in a block.
 _SET_WEIGHT = 128
@@ -102,7 +102,7 @@ def _candidates(docs: DataFrame, n: int, percent: int, store: Store) -> _Candida
     leaders = leaders.where("n_sets > 1").selectExpr(
         "signature", "n_sets", "best.doc_id AS leader", "best.size AS other_size", "best.max_partner AS other_max"
     )
-    followers = attach(postings.drop("typicality"), store(leaders), ["signature"], "inner", ["doc_id"])
+    followers = salted_join(postings.drop("typicality"), store(leaders), ["signature"], ["doc_id"])
     followers = followers.where("doc_id != leader").withColumn("may_match_leader", _may_match())
     followers = store(followers.where("may_match_leader OR n_sets > 2").drop("other_size", "other_max"))
     pairs = store(followers.where("may_match_leader").select("doc_id", "leader").distinct())
@@ -124,7 +124,7 @@ def _most_lenient(size: str = "size", max_partner: str = "max_partner") -> list[
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    led = attach(pairs, sets.toDF("leader", "other_size", "other_shared"), ["leader"], "inner", ["doc_id"])
+    led = salted_join(pairs, sets.toDF("leader", "other_size", "other_shared"), ["leader"], ["doc_id"])
     overlap = F.size(F.array_intersect("shared", "other_shared")).cast("bigint")
     similar = overlap * (100 + percent) >= percent * (F.col("size") + F.col("other_size"))
     return led.join(sets, "doc_id").where(similar).selectExpr("doc_id AS a", "leader AS b")
