@@ -4,12 +4,14 @@ A count is quantised to a level, 1 + floor(log2 count), and the key is inserted
 A lookup probes level after level until one is absent. It can overestimate by chance, and never underestimates.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
-from gridheat.llm.arrays import GOLDEN, bounds_of, bucket_of, mix, ranges
+from gridheat.llm.arrays import GOLDEN, bucket_of, mix, ranges
+
+EMPTY_SHARD = bytes(8)
 
 # All bits of an entry lie in one 64-bit cell, so that a probe is one memory access. About 1% are false positives.
 _BITS_PER_ENTRY = 12
@@ -25,9 +27,13 @@ class FrequencyFilter:
     bounds: np.ndarray
 
     @classmethod
-    def from_shards(cls, shards: Sequence[bytes]) -> "FrequencyFilter":
+    def from_shards(cls, shards: Iterable[bytes]) -> "FrequencyFilter":
         """Put together what `build_shard` made of each range of keys, in order."""
-        return cls(np.frombuffer(b"".join(shards), np.uint64), bounds_of([len(shard) // 8 for shard in shards]))
+        cells, bounds = bytearray(), [0]
+        for shard in shards:
+            cells += shard
+            bounds.append(len(cells) // 8)
+        return cls(np.frombuffer(cells, np.uint64), np.array(bounds))
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key, or 0 if it is absent."""

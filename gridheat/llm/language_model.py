@@ -9,11 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridheat.llm.arrays import GOLDEN, bucket_of, lists, mix, sorted_distinct
-from gridheat.llm.bloom import FrequencyFilter, build_shard, expected_counts
+from gridheat.llm.bloom import EMPTY_SHARD, FrequencyFilter, build_shard, expected_counts
 from gridheat.llm.packing import pack, packed_schema, reduce_buckets, unpack
 from gridheat.llm.routing import REPLY_SCHEMA, consult, replies
 from gridheat.llm.staging import attach, settle, split_by_count, task_count
@@ -33,7 +34,7 @@ _SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score d
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The filter's `shards` (`bucket`, `cells`), the exact `vocabulary` (`key`, `count`), and their sizes."""
+    """The filter's `shards` (`bucket`, `cells`) in order, the exact `vocabulary` (`key`, `count`), and their sizes."""
 
     order: int
     shards: DataFrame
@@ -77,15 +78,14 @@ def score_texts(docs: DataFrame, model: LanguageModel, broadcast_bytes: int = 2*
     """
     context, order = docs.sparkSession.sparkContext, model.order
     total = model.n_tokens + _ADDED_COUNT * (model.n_distinct + 1)
-    head, tail = split_by_count(model.vocabulary, "key", "count")
-    frequent = context.broadcast([column.to_numpy() for column in head.sort_by("key").columns])
+    frequent, tail = _broadcast_frequent(model.vocabulary)
     lists_rare = tail is not None
 
     def score(batch: pa.RecordBatch, grams: _Grams, levels: np.ndarray) -> pa.RecordBatch:
         return _scores(batch["doc_id"], grams, levels, *frequent.value, total, lists_rare)
 
     if model.filter_bytes <= broadcast_bytes:
-        bloom = context.broadcast(vars(_fetch_filter(model)))
+        bloom = context.broadcast(vars(FrequencyFilter.from_shards(_fetch_shards(model))))
 
         def probe_and_score(batch: pa.RecordBatch) -> pa.RecordBatch:
             grams = _Grams(batch["text"], order)
@@ -138,18 +138,27 @@ def _build_shard(loads: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([[bucket], [build_shard(keys, counts)], *tokens], ["bucket", "cells", "key", "count"])
 
 
-def _fetch_filter(model: LanguageModel) -> FrequencyFilter:
-    shards = [bytes(8)] * model.n_shards
+def _broadcast_frequent(vocabulary: DataFrame) -> tuple[Broadcast, DataFrame | None]:
+    """The sorted keys and the counts of as many frequent tokens as may be broadcast, and the rest if there is any."""
+    head, tail = split_by_count(vocabulary, "key", "count")
+    columns = [column.to_numpy() for column in head.sort_by("key").columns]
+    return vocabulary.sparkSession.sparkContext.broadcast(columns), tail
+
+
+def _fetch_shards(model: LanguageModel) -> Iterator[bytes]:
+    """The cells of every shard in turn, so that only one is on its way at a time."""
+    fetched = 0
     for bucket, cells in model.shards.toLocalIterator(prefetchPartitions=True):
-        shards[bucket] = cells
-    return FrequencyFilter.from_shards(shards)
+        yield from [*[EMPTY_SHARD] * (bucket - fetched), cells]
+        fetched = bucket + 1
+    yield from [EMPTY_SHARD] * (model.n_shards - fetched)
 
 
 def _probe_shards(questions: DataFrame, model: LanguageModel) -> DataFrame:
     """Answer packed keys where their shard is. The shard sorts first, and any number of questions stream past it."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = FrequencyFilter.from_shards([bytes(8)])
+        shard = FrequencyFilter.from_shards([EMPTY_SHARD])
         for rows in map(pa.table, batches):
             if cells := rows["cells"].drop_null().to_pylist():
                 shard = FrequencyFilter.from_shards(cells)
