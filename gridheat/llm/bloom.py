@@ -43,6 +43,8 @@ class FrequencyFilter:
         for level in range(1, _MAX_LEVEL + 1):
             cell, bits = _place(keys[rising], np.array([level]), n_cells[rising])
             rising = rising[self.cells[first[rising] + cell] & bits == bits]
+            if not len(rising):
+                break
             levels[rising] = level
         return levels
 
@@ -55,13 +57,21 @@ def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
     return cells.tobytes()
 
 
+def key_in_shard(keys: np.ndarray) -> np.ndarray:
+    """The half of each key that a shard reads; the other half has chosen the shard.
+
+    Among a shard's million keys or so, that adds one false positive to some twenty that the cells give anyway.
+    """
+    return keys.view(np.uint64) & 0xFFFFFFFF
+
+
 def expected_counts(levels: np.ndarray) -> np.ndarray:
     """The middle of the counts that each level stands for: 0, 1, 2.5, 5.5 and so on."""
     return np.append(0, (3 * 2.0 ** np.arange(_MAX_LEVEL) - 1) / 2)[levels]
 
 
 def _place(keys: np.ndarray, levels: np.ndarray, n_cells: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    entry = mix(keys.view(np.uint64) + levels.view(np.uint64) * GOLDEN)
+    entry = mix(key_in_shard(keys) + levels.view(np.uint64) * GOLDEN)
     bits = np.zeros(len(entry), np.uint64)
     for number in range(_BITS_SET):
         bits |= np.uint64(1) << (entry >> 6 * number & 63)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridheat.llm.arrays import GOLDEN, bucket_of, lists, mix, sorted_distinct
-from gridheat.llm.bloom import EMPTY_SHARD, FrequencyFilter, build_shard, expected_counts
+from gridheat.llm.bloom import EMPTY_SHARD, FrequencyFilter, build_shard, expected_counts, key_in_shard
 from gridheat.llm.packing import pack, packed_schema, reduce_buckets, unpack
 from gridheat.llm.routing import REPLY_SCHEMA, consult, replies
 from gridheat.llm.staging import attach, settle, split_by_count, task_count
@@ -97,7 +97,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, broadcast_bytes: int = 2*
 
         def ask(chunk: pa.RecordBatch) -> pa.RecordBatch:
             keys = sorted_distinct(_Grams(chunk["text"], order).all_keys())
-            return pack(bucket_of(keys, n_shards), key=keys)
+            return pack(bucket_of(keys, n_shards), key=key_in_shard(keys))
 
         scored = consult(
             documents(docs),

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gridheat.llm.bloom import FrequencyFilter, build_shard
+from gridheat.llm.bloom import FrequencyFilter, build_shard, key_in_shard
 from gridheat.llm.language_model import score_texts, train_model
 from gridheat.llm.queries import likelihood_report
 from gridheat.settings import BROADCAST_BYTES
@@ -95,6 +95,13 @@ def test_the_filter_never_underestimates_and_seldom_overestimates():
     assert excess.min() == 0 and (excess > 0).mean() < 0.02 and (bloom.levels(absent) > 0).mean() < 0.02
 
 
+def test_a_shard_answers_half_keys_as_it_answers_whole_ones():
+    rng = np.random.default_rng(1)
+    keys = rng.integers(-(2**63), 2**63, 20_000)
+    shard = FrequencyFilter.from_shards([build_shard(keys[::2], rng.zipf(2, 10_000))])
+    np.testing.assert_array_equal(shard.levels(key_in_shard(keys)), shard.levels(keys))
+
+
 def test_the_sample_report(spark, sample_dir, sample_texts):
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in sample_texts}
     training = [text for doc_id, text in sample_texts.items() if not held_out[doc_id]]
