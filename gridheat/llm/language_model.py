@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridheat.llm.arrays import GOLDEN, bucket_of, lists, mix, sorted_distinct
 from gridheat.llm.bloom import EMPTY_SHARD, FrequencyFilter, build_shard, expected_counts, key_in_shard
-from gridheat.llm.packing import pack, packed_schema, reduce_buckets, unpack
+from gridheat.llm.packing import map_buckets, pack, packed_schema, reduce_buckets, unpack
 from gridheat.llm.routing import REPLY_SCHEMA, consult, replies
 from gridheat.llm.staging import attach, settle, split_by_count, task_count
 from gridheat.llm.tables import documents, map_texts, text_bytes, whole_text
@@ -132,10 +132,9 @@ def _build_shard(loads: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
     for load in loads:
         keys, entry = np.unique(np.append(keys, unpack(load, "key")), return_inverse=True)
         counts, bucket = np.bincount(entry, np.append(counts, unpack(load, "count"))), load["bucket"][0]
-    if bucket is not None:
-        is_token = keys & 1 == 1
-        tokens = [lists([is_token.sum()], column[is_token].astype(np.int64)) for column in (keys, counts)]
-        yield pa.record_batch([[bucket], [build_shard(keys, counts)], *tokens], ["bucket", "cells", "key", "count"])
+    is_token = keys & 1 == 1
+    tokens = [lists([is_token.sum()], column[is_token].astype(np.int64)) for column in (keys, counts)]
+    yield pa.record_batch([[bucket], [build_shard(keys, counts)], *tokens], ["bucket", "cells", "key", "count"])
 
 
 def _broadcast_frequent(vocabulary: DataFrame) -> tuple[Broadcast, DataFrame | None]:
@@ -165,8 +164,8 @@ def _probe_shards(questions: DataFrame, model: LanguageModel) -> DataFrame:
             asked = rows.filter(rows["cells"].is_null())
             yield from replies(asked, shard.levels(unpack(asked, "key"))).to_batches()
 
-    together = questions.unionByName(model.shards, allowMissingColumns=True).repartitionById(model.n_shards, "bucket")
-    return together.sortWithinPartitions(F.col("cells").isNull()).mapInArrow(probe, REPLY_SCHEMA)
+    together = questions.unionByName(model.shards, allowMissingColumns=True)
+    return map_buckets(together, model.n_shards, probe, REPLY_SCHEMA, F.col("cells").isNull())
 
 
 def _scores(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridheat.llm.arrays import GOLDEN, bounds_of, lists, mix, ranges, run_lengths, run_starts
 from gridheat.llm.hnsw import EMPTY, WALKERS, Graph
-from gridheat.llm.staging import attach, settle
+from gridheat.llm.staging import attach, deal_groups, settle
 
 _INDEX_SCHEMA = (
     "dimensions int, shard int, degree int, node int, "
@@ -99,7 +99,7 @@ def _total(plan: DataFrame, n_tasks: Column) -> int:
 def _one_task_each(rows: DataFrame, keys: Sequence[str], number: Column, n_tasks: int) -> GroupedData:
     """Group by the keys, and deal the groups in turn by their number. Hashing would give some tasks several."""
     numbered = rows.withColumn("task", F.pmod(number + F.col("dimensions"), F.lit(n_tasks)))
-    return numbered.toDF(*numbered.columns).repartitionById(n_tasks, "task").groupBy("task", *keys)
+    return deal_groups(numbered.toDF(*numbered.columns), n_tasks, "task", *keys)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

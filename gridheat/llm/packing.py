@@ -4,14 +4,18 @@ A task packs all its records for one bucket into one row. Each column is kept as
 value, in the narrowest integer type that holds them.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gridheat.llm.arrays import bounds_of, run_lengths, run_starts
+from gridheat.llm.staging import max_tasks
 
 
 def packed_schema(*columns: str) -> str:
@@ -58,8 +62,34 @@ def reduce_buckets(
     schema: str,
     load: int = 2**21,
 ) -> DataFrame:
-    """Give each bucket a task, in which `reduce` streams through its rows, about `load` records at a time."""
-    return packed.repartitionById(n_buckets, "bucket").mapInArrow(lambda rows: reduce(_loads(rows, load)), schema)
+    """Have `reduce` stream through the rows of each bucket that has any, about `load` records at a time."""
+    return map_buckets(packed, n_buckets, lambda rows: reduce(_loads(rows, load)), schema)
+
+
+def map_buckets(
+    rows: DataFrame,
+    n_buckets: int,
+    kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    *order: Column,
+) -> DataFrame:
+    """Stream the rows of each `bucket`, in the given order, through a kernel. Its results are in order of bucket."""
+
+    def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in groupby(_cut_between_buckets(batches), lambda part: part["bucket"][0]):
+            yield from kernel(parts)
+
+    per_task = math.ceil(n_buckets / max_tasks(rows.sparkSession))
+    dealt = rows.repartitionById(math.ceil(n_buckets / per_task), F.expr(f"bucket div {per_task}").cast("int"))
+    if order or per_task > 1:
+        dealt = dealt.sortWithinPartitions("bucket", *order)
+    return dealt.mapInArrow(one_by_one, schema)
+
+
+def _cut_between_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = run_starts(batch["bucket"].to_numpy())
+        yield from map(batch.slice, np.flatnonzero(starts), run_lengths(starts))
 
 
 def _loads(batches: Iterable[pa.RecordBatch], load: int) -> Iterator[pa.Table]:

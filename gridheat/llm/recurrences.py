@@ -83,15 +83,13 @@ def _link_to_earliest(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _runs(loads: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
     """Join up the links of one bucket of documents, which has one link per word at most."""
-    parts = [[unpack(load, name) for name in _LINK] for load in loads]
-    if parts:
-        links = np.hstack(parts)
-        doc_id, start, source_id, source_start = links.take(np.lexsort(links[1::-1]), axis=1)
-        steps = np.arange(len(start))
-        opens = run_starts(doc_id, source_id, start - steps, source_start - steps, source_start // SECTION)
-        opens_chain = run_starts(doc_id, source_id, start - steps, source_start // SECTION)
-        n_joined = np.zeros(len(start), np.int32)
-        n_joined[opens_chain] = run_lengths(opens_chain)
-        columns = [doc_id[opens], start[opens].astype(np.int32), source_id[opens], source_start[opens].astype(np.int32)]
-        counts = [run_lengths(opens).astype(np.int32), n_joined[opens]]
-        yield pa.record_batch([*columns, *counts], [*_LINK, "n_windows", "n_joined"])
+    links = np.hstack([[unpack(load, name) for name in _LINK] for load in loads])
+    doc_id, start, source_id, source_start = links.take(np.lexsort(links[1::-1]), axis=1)
+    steps = np.arange(len(start))
+    opens = run_starts(doc_id, source_id, start - steps, source_start - steps, source_start // SECTION)
+    opens_chain = run_starts(doc_id, source_id, start - steps, source_start // SECTION)
+    n_joined = np.zeros(len(start), np.int32)
+    n_joined[opens_chain] = run_lengths(opens_chain)
+    columns = [doc_id[opens], start[opens].astype(np.int32), source_id[opens], source_start[opens].astype(np.int32)]
+    counts = [run_lengths(opens).astype(np.int32), n_joined[opens]]
+    yield pa.record_batch([*columns, *counts], [*_LINK, "n_windows", "n_joined"])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridheat.llm.arrays import bounds_of, run_starts
 from gridheat.llm.recurrences import SECTION, recurring_stretches
 from gridheat.llm.spans import between_spans, covered, merge_spans, or_empty
-from gridheat.llm.staging import Store, attach, settle, task_count, workspace
+from gridheat.llm.staging import Store, attach, deal_groups, settle, task_count, workspace
 from gridheat.llm.tables import documents
 from gridheat.llm.words import NON_SPACE
 
@@ -43,7 +43,7 @@ def repeated_spans(docs: DataFrame, window: int = 20, automaton_words: int = 200
         excerpts = texts.join(dealt.hint("merge"), "doc_id").select("doc_id", "cuts", _words().alias("words"))
         fitting = F.filter("cuts", lambda cut: cut["end"] <= F.size("words"))
         excerpts = excerpts.select("doc_id", F.inline(F.transform(fitting, _with_text)))
-        found = excerpts.repartitionById(n_tasks, "task").groupBy("task", "shard")
+        found = deal_groups(excerpts, n_tasks, "task", "shard")
         return settle(merge_spans(found.applyInArrow(_later_occurrences, "doc_id bigint, start bigint, end bigint")))
 
 

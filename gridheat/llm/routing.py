@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridheat.llm.arrays import lists
+from gridheat.llm.staging import deal_groups
 
 REPLY_SCHEMA = "chunk int, bucket int, answers array<tinyint>"
 
@@ -31,7 +32,7 @@ def consult(
     rows of all chunks into `replies`.
     """
     chunk = F.pmod(F.xxhash64("doc_id"), F.lit(n_chunks)).cast("int")
-    chunks = docs.select("doc_id", "text", chunk.alias("chunk")).repartitionById(n_chunks, "chunk").groupBy("chunk")
+    chunks = deal_groups(docs.select("doc_id", "text", chunk.alias("chunk")), n_chunks, "chunk")
 
     def ask_for(texts: pa.Table) -> pa.Table:
         questions = ask(_one_batch(texts))
@@ -42,8 +43,7 @@ def consult(
         return pa.table(conclude(_one_batch(texts), answers))
 
     answered = answer(chunks.applyInArrow(ask_for, f"{question_schema}, chunk int"))
-    returned = answered.repartitionById(n_chunks, "chunk").groupBy("chunk")
-    return chunks.cogroup(returned).applyInArrow(conclude_for, schema)
+    return chunks.cogroup(deal_groups(answered, n_chunks, "chunk")).applyInArrow(conclude_for, schema)
 
 
 def replies(questions: pa.Table, answers: np.ndarray) -> pa.Table:

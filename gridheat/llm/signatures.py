@@ -24,7 +24,7 @@ from gridheat.llm.arrays import (
 )
 from gridheat.llm.packing import pack, packed_schema, unpack
 from gridheat.llm.routing import REPLY_SCHEMA, consult, replies
-from gridheat.llm.staging import task_count
+from gridheat.llm.staging import deal_groups, task_count
 from gridheat.llm.tables import text_bytes
 from gridheat.llm.words import NON_SPACE, split_words
 
@@ -56,7 +56,7 @@ def signed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
         return replies(counts, np.log2(np.bincount(token, unpack(counts, "count")))[token])
 
     def by_bucket(counts: DataFrame) -> DataFrame:
-        return counts.repartitionById(n_chunks, "bucket").groupBy("bucket").applyInArrow(add_up, REPLY_SCHEMA)
+        return deal_groups(counts, n_chunks, "bucket").applyInArrow(add_up, REPLY_SCHEMA)
 
     return consult(
         docs,

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,8 @@ from gridheat.sources.folders import checkpoint, temporary_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+MAX_TASKS = "spark.gridheat.maxTasks"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -57,6 +59,16 @@ def task_count(spark: SparkSession, work: int, per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(work / per_task))
 
 
+def max_tasks(spark: SparkSession) -> int:
+    """The most partitions that a shuffle gets. Beyond it, a task works through several groups one after the other."""
+    return int(spark.conf.get(MAX_TASKS, "100000"))
+
+
+def deal_groups(rows: DataFrame, n_groups: int, number: str, *keys: str) -> GroupedData:
+    """Group by a `number` below `n_groups` and the keys. Numbers go to tasks in turn, more evenly than by hash."""
+    return rows.repartitionById(min(n_groups, max_tasks(rows.sparkSession)), number).groupBy(number, *keys)
+
+
 def attach(
     rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "left", spread_by: Sequence[str] = ()
 ) -> DataFrame:
