@@ -21,7 +21,7 @@ from gridheat.llm.staging import attach
 
 def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the `ids` of each distinct `word` of 1 to 1000 characters. Rows partitioned by word are not shuffled."""
-    end, length, longest = F.col("end"), F.col("length"), max(map(len, vocabulary.ids))
+    end, length, longest = F.col("end"), F.col("length"), vocabulary.longest
     substrings = (
         words.selectExpr("*", "explode(sequence(1, length(word))) AS end")
         .selectExpr("*", f"explode(sequence(least(end, 2), least(end, {longest}))) AS length")

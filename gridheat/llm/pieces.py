@@ -1,8 +1,9 @@
 """The pieces of a SentencePiece model, as the table that a lattice is joined to."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -40,17 +41,32 @@ class Vocabulary:
     first_byte_id: int
     by_merges: bool
 
+    @cached_property
+    def longest(self) -> int:
+        """The number of characters of the longest piece."""
+        return max(map(len, self.ids))
+
+    @cached_property
+    def ranks(self) -> dict[str, int]:
+        """For a BPE model, when each piece is merged. Pieces with equal scores share a rank."""
+        rank_of_score = {score: rank for rank, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
+        return {piece: rank_of_score[score] for piece, score in self.scores.items()}
+
+    @cached_property
+    def costs(self) -> dict[str, int]:
+        """For a unigram model, how much dearer each piece is than its characters, in fixed point."""
+        fallback = min(self.scores.values()) - _FALLBACK_PENALTY
+        spelt = {piece: sum(self.scores.get(character, fallback) for character in piece) for piece in self.ids}
+        return {piece: round((spelt[piece] - self.scores[piece]) * _COST_UNIT) for piece in self.ids}
+
     def piece_table(self, spark: SparkSession) -> DataFrame:
         """Each `piece` of several characters, and its `steps` if it ends at 0: its cost or merges, then its token."""
         pieces = [piece for piece in self.ids if len(piece) > 1]
         if self.by_merges:
-            rank_of_score = {score: rank for rank, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
-            ranks = {piece: rank_of_score[score] for piece, score in self.scores.items()}
-            steps = {piece: made for piece in pieces if len(made := _merges(piece, ranks)) == len(piece) - 1}
+            made = {piece: _merge_steps(piece, self.ranks) for piece in pieces}
+            steps = {piece: own for piece, own in made.items() if len(own) == len(piece) - 1}
         else:
-            fallback = min(self.scores.values()) - _FALLBACK_PENALTY
-            spelt = {piece: sum(self.scores.get(character, fallback) for character in piece) for piece in pieces}
-            steps = {piece: [round((spelt[piece] - self.scores[piece]) * _COST_UNIT)] for piece in pieces}
+            steps = {piece: [self.costs[piece]] for piece in pieces}
         rows = [(piece, [*own, TOKEN | len(piece) << LENGTH_SHIFT | self.ids[piece]]) for piece, own in steps.items()]
         return local_table(spark, rows, "piece string, steps array<bigint>")
 
@@ -89,11 +105,17 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     return Vocabulary(surfaces, ids, scores, first_byte_id, all(score.is_integer() for score in scores.values()))
 
 
-def _merges(piece: str, ranks: Mapping[str, int]) -> list[int]:
-    """The merges that BPE makes in the text of one piece."""
-    cuts, merges = list(range(len(piece) + 1)), []
-    while options := [(ranks[piece[a:b]], a, b) for a, b in zip(cuts, cuts[2:], strict=False) if piece[a:b] in ranks]:
+def merges(text: str, ranks: Mapping[str, int]) -> Iterator[tuple[int, int, int]]:
+    """The rank, start and end of each merge that BPE makes in a text as short as a piece or two."""
+    cuts = list(range(len(text) + 1))
+    while options := [(ranks[text[a:b]], a, b) for a, b in zip(cuts, cuts[2:], strict=False) if text[a:b] in ranks]:
         rank, start, end = min(options)
         del cuts[cuts.index(start) + 1]
-        merges.append((rank << _RANK_SHIFT) + (end - len(piece) << END_SHIFT) + (end - start << LENGTH_SHIFT))
-    return merges
+        yield rank, start, end
+
+
+def _merge_steps(piece: str, ranks: Mapping[str, int]) -> list[int]:
+    return [
+        (rank << _RANK_SHIFT) + (end - len(piece) << END_SHIFT) + (end - start << LENGTH_SHIFT)
+        for rank, start, end in merges(piece, ranks)
+    ]

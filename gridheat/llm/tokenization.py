@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from gridheat.llm.arrays import bounds_of, lists, owners, ranges, text_slices
 from gridheat.llm.lattice import segment_words
+from gridheat.llm.long_words import segment_long_words
 from gridheat.llm.pieces import Vocabulary
 from gridheat.llm.staging import Store, attach, settle, split_by_count, task_count, workspace
 from gridheat.llm.tables import documents, map_texts
 from gridheat.llm.words import hash_spans, spaced_bytes
 
-# A run this long without any place to cut is cut anyway, since a word's lattice costs the square of its length.
-MAX_WORD_BYTES = 256
-
+# The fold's cost grows with the square of a word's length, so longer words get the same ids from `long_words`.
+_FOLDED_BYTES = 256
 _COUNTING_BYTES = 2**23
 _LATTICE_BYTES = 2**18
 _IDS_AT_ONCE = 2**20
@@ -34,10 +34,9 @@ _WORD_END = -1
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per document: the `ids` of its whole text, without control tokens, and whether they decode to it (`round_trip`).
 
-    The ids are SentencePiece's own, with two exceptions: U+2581 in a text is spelt as bytes rather than read as a
-    space, so that it comes back; and no piece spans a forced cut (see `MAX_WORD_BYTES`). Of unigram paths that tie,
-    the one whose longer pieces end first wins. Null and empty texts have no ids, rows without an id are left out,
-    and a repeated row gets the same result again.
+    The ids are SentencePiece's own, except that U+2581 in a text is spelt as bytes rather than read as a space, so
+    that it comes back. Of unigram paths that tie, the one whose longer pieces end first wins. Null and empty texts
+    have no ids, rows without an id are left out, and a repeated row gets the same result again.
     """
     bonds, surfaces = vocabulary.bonds(), _surfaces(vocabulary)
     texts = documents(docs, F.xxhash64("text").alias("text_hash"))
@@ -85,14 +84,6 @@ def cut_words(texts: pa.Array, bonds: np.ndarray) -> pa.ListArray:
     cuts[bounds] = True
     offsets = np.flatnonzero(cuts)
 
-    n_forced = (np.diff(offsets) - 1) // MAX_WORD_BYTES
-    if len(long := np.flatnonzero(n_forced)):
-        forced = np.repeat(offsets[long], n_forced[long]) + MAX_WORD_BYTES * ranges(1, n_forced[long])
-        while (inside_character := raw[forced] & 0xC0 == 0x80).any():
-            forced -= inside_character
-        cuts[forced] = True
-        offsets = np.flatnonzero(cuts)
-
     counts = np.zeros(len(texts), np.int64)
     counts[has_text] = np.diff(np.searchsorted(offsets, bounds))
     words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
@@ -141,8 +132,14 @@ def _dictionary(texts: DataFrame, vocabulary: Vocabulary, bonds: np.ndarray, sto
 
     counted = map_texts(texts.select("text"), count_words, "word string, count bigint", _COUNTING_BYTES)
     words = store(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    n_tasks = task_count(texts.sparkSession, words.agg(F.sum(F.octet_length("word"))).first()[0] or 0, _LATTICE_BYTES)
-    return store(segment_words(words.repartition(n_tasks, "word"), vocabulary))
+    size = F.octet_length("word")
+    sides = size <= _FOLDED_BYTES, size > _FOLDED_BYTES
+    totals = words.agg(*(F.sum(F.when(side, size)) for side in sides)).first()
+    usual, long = (
+        words.where(side).repartition(task_count(texts.sparkSession, total or 0, _LATTICE_BYTES), "word")
+        for side, total in zip(sides, totals, strict=True)
+    )
+    return store(segment_words(usual, vocabulary).union(segment_long_words(long, vocabulary)))
 
 
 def _map_words(

@@ -41,6 +41,16 @@ def test_ids_are_those_of_sentencepiece_whatever_is_broadcast(spark, vocabulary,
     assert found == with_first_twice(expected)
 
 
+def test_unbroken_runs_of_any_length_get_the_ids_of_sentencepiece(spark, vocabulary, processor):
+    rng = random.Random(2)
+    letters = [piece for piece in vocabulary.ids if piece.isalpha() and piece.islower()]
+    texts = [unit * n for unit in ["a", "=", " ", "-=", "на", "的", "ing"] for n in (255, 256, 257, 1001)]
+    texts += ["".join(rng.choices(units, k=2000)) for units in ("ab", "aenrst", "=-*", " a", "的一😀", letters)]
+    texts = numbered([*texts, "the" * 70_000])
+    expected = [(doc_id, processor.encode(text or ""), True) for doc_id, text in texts.items()]
+    assert rows_of(encode_texts(docs_table(spark, texts), vocabulary)) == sorted(expected)
+
+
 def test_any_text_comes_back_exactly(spark, vocabulary):
     rng = random.Random(0)
     any_characters = "".join(chr(rng.randrange(*codes)) for codes in [(0, 0xD800), (0xE000, 0x110000)] * 1000)
@@ -50,7 +60,9 @@ def test_any_text_comes_back_exactly(spark, vocabulary):
     assert decoded == {doc_id: text or "" for doc_id, text in texts.items()}
 
 
-def test_a_unigram_model_gets_the_most_likely_of_all_segmentations(spark):
+@pytest.mark.parametrize("folded_bytes", [256, 0], ids=["folded", "as long words"])
+def test_a_unigram_model_gets_the_most_likely_of_all_segmentations(spark, monkeypatch, folded_bytes):
+    monkeypatch.setattr("gridheat.llm.tokenization._FOLDED_BYTES", folded_bytes)
     rng = random.Random(1)
     pieces = sorted({" ", "a", "b", " a", *("".join(rng.choices("ab", k=rng.randrange(2, 5))) for _ in range(15))})
     scores = {piece: -rng.randrange(1, 12) / 4 for piece in pieces}
