@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from gridheat.llm.decontamination import drop_contaminated
 from gridheat.llm.jaccard import drop_near_duplicates
-from gridheat.llm.language_id import keep_identified
-from gridheat.llm.queries import corpus_prototypes, token_report
+from gridheat.llm.language_id import keep_identified, learn_prototypes
+from gridheat.llm.queries import token_report
 from gridheat.llm.secret_scan import redact_secrets
 from gridheat.llm.tables import read_table
 from gridheat.sources.folders import new_folder
@@ -22,9 +22,13 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or resemble none of the corpus's languages.
 
-    A row is judged by its text alone, so nulls in other columns and repeated rows pass unchanged.
+    The languages are learned from all labelled rows, so that a rare one is not lost. If there are none, every text
+    with a letter stays. A row is judged by its text alone, so nulls in other columns and repeated rows pass unchanged.
     """
-    return keep_identified(docs.select(COLUMNS), corpus_prototypes(docs))
+    prototypes = learn_prototypes(docs)
+    if not prototypes.languages:
+        return docs.select(COLUMNS).where(F.col("text").rlike(r"\p{L}"))
+    return keep_identified(docs.select(COLUMNS), prototypes)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

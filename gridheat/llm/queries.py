@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridheat.llm.decontamination import find_contamination
 from gridheat.llm.jaccard import similarity_groups
-from gridheat.llm.language_id import Prototypes, identify_language, learn_prototypes
+from gridheat.llm.language_id import identify_language, learn_prototypes
 from gridheat.llm.language_model import score_texts, train_model
 from gridheat.llm.licenses import scan_licenses
 from gridheat.llm.main_text import extract_main_text
@@ -105,9 +105,9 @@ def likelihood_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from three quarters of them so that the rest measure accuracy."""
-    docs = read_table(spark, data_dir, "documents")
-    identified = identify_language(docs, corpus_prototypes(docs))
-    return identified.select("doc_id", _in_fold(2, of=4).alias("held_out"), "lang_pred", "score")
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    identified = identify_language(docs, learn_prototypes(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,11 +126,6 @@ def token_report(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), "round_trip")
 
 
-def corpus_prototypes(docs: DataFrame) -> Prototypes:
-    """The language prototypes of the documents that `language_report` does not hold out."""
-    return learn_prototypes(docs.where(~_in_fold(2, of=4)))
-
-
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
 

@@ -7,6 +7,7 @@ from gridheat.llm.pieces import load_vocabulary
 from gridheat.llm.tables import SCHEMAS, read_table
 from gridheat.llm.tokenization import decode_ids
 from gridheat.sources.tables import local_table
+from tests.llm.corpora import rows_of
 
 WORDS = "the other weather there rather nice think thing better one they that river road morning spring".split()
 
@@ -47,6 +48,20 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert decoded == {1: texts[1], 6: f"{sentence(6)} [REDACTED]", 7: texts[7]}
 
 
+def test_languages_with_a_single_document_stay(spark):
+    alphabets = ["abcde", "абвгд", "αβγδε", "אבגדה", "აბგდე", "աբգդե", "กขคงจ", "あいうえお", "一二三四五"]
+    texts = [" ".join("".join(random.Random(n).choices(letters, k=5)) for n in range(30)) for letters in alphabets]
+    rows = [(number, text, f"lang{number}", None, None) for number, text in enumerate(texts)]
+    kept = corpus_pipeline.keep_known_languages(spark, local_table(spark, rows, SCHEMAS["documents"]), "")
+    assert rows_of(kept) == rows
+
+
+def test_a_corpus_without_language_labels_keeps_its_texts(spark):
+    rows = [(number, text, None, None, None) for number, text in enumerate([sentence(1), "日本語", "12 !", "", None])]
+    kept = corpus_pipeline.keep_known_languages(spark, local_table(spark, rows, SCHEMAS["documents"]), "")
+    assert rows_of(kept) == rows[:2]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))
     assert (result.columns, result.collect()) == (["doc_id", "ids", "n_tokens", "round_trip"], [])
