@@ -13,7 +13,8 @@ from gridheat.jobs.analyses import SCORED_CELL_REPORT_SCHEMA, ZONE_REPORT_SCHEMA
 from gridheat.operators.parsing import parse_pickups, parse_points
 from gridheat.operators.scoring import hot_cells
 from gridheat.operators.skew import spread_evenly
-from gridheat.operators.zones import hot_zones
+from gridheat.operators.spatial_join import TiledRectangles
+from gridheat.operators.zones import count_in_tiled_zones, distinct_rectangles
 from gridheat.sources.delimited import csv_writer, read_csv, with_line_numbers
 from gridheat.sources.folders import list_names, partition_folders
 from gridheat.sources.store import Journal
@@ -96,8 +97,9 @@ def cell_backfill(spark: SparkSession, output: str) -> Backfill:
 
 def zone_backfill(zones: DataFrame, output: str) -> Backfill:
     """A backfill of each file's counts in the parsed `zones`. Malformed trips are skipped."""
+    tiles = TiledRectangles(distinct_rectangles(zones))
 
     def analyse(trips: DataFrame) -> DataFrame:
-        return hot_zones(parse_points(trips, "skip"), zones, by=["source_file"])
+        return count_in_tiled_zones(parse_points(trips, "skip"), tiles, by=["source_file"])
 
     return Backfill(zones.sparkSession, output, analyse, "rectangle", ZONE_REPORT_SCHEMA)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridheat.functions.geometry import (
@@ -66,14 +66,31 @@ class TiledRectangles:
 
         `match` is the smallest struct of the `order` columns among those rectangles, or null.
         """
-        index = self._index
-        if index.is_small and not index.is_crowded and len(index.levels) <= _MAX_LIST_JOINS:
+        if self._has_short_lists:
             return self._match_from_lists(points, order, lon, lat)
         pairs = self.join_points(points.select(lon, lat).distinct(), lon, lat)
         first = F.min(F.struct(*order)).alias("match")
         matches = pairs.groupBy(lon, lat).agg(first, F.sum("copies").alias("n_matches"))
         return salted_join(points, checkpoint(matches), [lon, lat], points.columns, "left").fillna(0, ["n_matches"])
 
+    def count_by_depth(self, points: DataFrame, by: str) -> tuple[DataFrame, Column]:
+        """Partial counts `n_points` per value of `by` and `depth` above 0, and the number of all points.
+
+        A point's depth is the total `copies` of the rectangles with that value that contain it.
+        """
+        if self._has_short_lists:
+            found, names = self._with_lists(points.select("lon", "lat"), [by], "lon", "lat")
+            boxes = F.concat(*(F.coalesce(name, F.array()) for name in names)).alias("boxes")
+            # Points under the same rectangles are combined before the shuffle.
+            covers = found.select(boxes).selectExpr(f"boxes.match.{by} AS keys", "boxes.copies")
+            groups = covers.groupBy("keys", "copies").agg(F.count("*").alias("n_points"))
+            depth = f"aggregate(zip_with(keys, copies, (key, n) -> if(key <=> {by}, n, 0)), 0L, (a, b) -> a + b)"
+            depths = groups.withColumn(by, F.explode(F.array_distinct("keys"))).withColumn("depth", F.expr(depth))
+        else:
+            groups = count_by_position(points)
+            depths = self.join_points(groups).groupBy(*groups.columns, by).agg(F.sum("copies").alias("depth"))
+        return depths.select(by, "depth", "n_points"), groups.agg(F.sum("n_points")).scalar()
+
     def touching_pairs(self, key: str, by: Sequence[str] = ()) -> DataFrame:
         """One row for each unordered pair of a group's rectangles that share at least one point.
 
@@ -101,8 +118,12 @@ class TiledRectangles:
             .select(*columns, *renamed.values())
         )
 
-    def _match_from_lists(self, points: DataFrame, order: Sequence[str], lon: str, lat: str) -> DataFrame:
-        """Fetch each level's rectangles as one short array per point, so that no rows need regrouping."""
+    @property
+    def _has_short_lists(self) -> bool:
+        return self._index.is_small and not self._index.is_crowded and len(self._index.levels) <= _MAX_LIST_JOINS
+
+    def _with_lists(self, points: DataFrame, order: Sequence[str], lon: str, lat: str) -> tuple[DataFrame, list[str]]:
+        """Add a short array per level of the rectangles around each point, without a shuffle; and name the arrays."""
         boxes = F.sort_array(F.collect_list(F.struct(F.struct(*order).alias("match"), "copies", *BOUNDS)))
         lists = F.broadcast(self._index.listings.groupBy("_tile").agg(boxes))
         names = {level: f"_boxes_{level}" for level in self._index.levels}
@@ -112,8 +133,12 @@ class TiledRectangles:
             fetched = fetched.join(lists.toDF(f"_tile_{level}", name), on_tile, "left")
         inside = contains_sql([f"box.{bound}" for bound in BOUNDS], lon, lat)
         found = fetched.withColumns({name: F.expr(f"filter({name}, box -> {inside})") for name in names.values()})
-        first = ", ".join(f"get({name}, 0).match" for name in names.values())
-        count = " + ".join(f"coalesce(aggregate({name}.copies, 0L, (a, b) -> a + b), 0)" for name in names.values())
+        return found, list(names.values())
+
+    def _match_from_lists(self, points: DataFrame, order: Sequence[str], lon: str, lat: str) -> DataFrame:
+        found, names = self._with_lists(points, order, lon, lat)
+        first = ", ".join(f"get({name}, 0).match" for name in names)
+        count = " + ".join(f"coalesce(aggregate({name}.copies, 0L, (a, b) -> a + b), 0)" for name in names)
         return found.selectExpr(*points.columns, f"least({first}, NULL) AS match", f"{count} AS n_matches")
 
 

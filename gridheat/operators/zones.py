@@ -29,7 +29,11 @@ def hot_zones(points: DataFrame, zones: DataFrame, by: Sequence[str] = ()) -> Da
 
     A point counts in every zone that contains it, and a text that is listed twice gets twice the count.
     """
-    tiles = TiledRectangles(distinct_rectangles(zones))
+    return count_in_tiled_zones(points, TiledRectangles(distinct_rectangles(zones)), by)
+
+
+def count_in_tiled_zones(points: DataFrame, tiles: TiledRectangles, by: Sequence[str] = ()) -> DataFrame:
+    """`hot_zones` on `distinct_rectangles` that are tiled already, for jobs that count in them again and again."""
     if by:
         hits = tiles.join_points(points.selectExpr(*by, "lon", "lat", "1 AS n_points"))
     else:
@@ -85,14 +89,8 @@ def zone_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def zone_coverage(points: DataFrame, zones: DataFrame) -> DataFrame:
     """Per `zone_file`, how many points (`n_trips`, `share`) lie in exactly `depth` of its zones."""
-    positions = count_by_position(points)
-    total = positions.agg(F.sum("n_points")).scalar()
     shapes = zones.groupBy("zone_file", *BOUNDS).agg(F.count("*").alias("copies"))
-    covered = (
-        join_points(positions, shapes)
-        .groupBy("lon", "lat", "n_points", "zone_file")
-        .agg(F.sum("copies").alias("depth"))
-    )
+    covered, total = TiledRectangles(shapes).count_by_depth(points, "zone_file")
     # All points start at depth 0 for every file, and the covered ones move from there to their depth.
     start = zones.select("zone_file").distinct().select("zone_file", F.lit(0), total)
     moves = covered.selectExpr("zone_file", "stack(2, depth, n_points, 0L, -n_points) AS (depth, n_trips)")
