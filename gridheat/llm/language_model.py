@@ -140,8 +140,11 @@ def _build_shard(loads: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
 def _broadcast_frequent(vocabulary: DataFrame) -> tuple[Broadcast, DataFrame | None]:
     """The sorted keys and the counts of as many frequent tokens as may be broadcast, and the rest if there is any."""
     head, tail = split_by_count(vocabulary, "key", "count")
-    columns = [column.to_numpy() for column in head.sort_by("key").columns]
-    return vocabulary.sparkSession.sparkContext.broadcast(columns), tail
+    # NumPy hands freed memory back at once. Arrow's pool would still hold it while the filter is fetched.
+    keys, counts = (np.concatenate([np.empty(0, np.int64), *column.chunks]) for column in head.columns)
+    counts = counts[np.argsort(keys)]
+    keys.sort()
+    return vocabulary.sparkSession.sparkContext.broadcast([keys, counts]), tail
 
 
 def _fetch_shards(model: LanguageModel) -> Iterator[bytes]:
