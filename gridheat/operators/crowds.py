nearest_site: shuffle pickups once when sites are many

Symptom: once the sites outgrow a broadcast, nearest_site's cost jumps: 46 MB shuffled on 0.09 GB of input, 2482 MB on 0.79 GB.
Evidence: every pickup was shuffled four times: to drop copies (443 MB), to sort it along a curve (891 MB), to meet its sites, and to pick the best of what was already one answer (610 MB).
Fix: where a tile's sites fit one search, deal its pickups out by hash, drop copies inside that one shuffle, size the tasks by the row count, and regroup only if a pickup can get several answers.
Effect: at 1 GB of input CPU 813 -> 610 s, shuffle 2.45 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.25 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 201 -> 203 MB; at 6 GB of input CPU 8521 -> 1892 s, shuffle 22.81 -> 3.73 GB, spill 115.32 -> 0.00 GB, read 1.69 -> 1.49 GB, longest task 68 -> 9 s, peak JVM execution memory of a task 1246 -> 275 MB; with hot keys, at 1 GB of input CPU 752 -> 544 s, shuffle 2.45 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.25 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 203 MB.

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import StructType
@@ -47,22 +47,32 @@ class Pieces:
 
     A piece is named by the columns `key`. `extents` has its `_low_<axis>` and `_high_<axis>`, and the `totals` that
     were asked for. The points are read several times, so they should be cheap to compute.
+
+    Where every piece can afford all boxes of its bucket, pieces need not be `compact`. The points are then dealt out
+    by hash, which takes no shuffle, and each piece has the extent of its bucket and no totals.
     """
 
-    def __init__(self, points: DataFrame, bucket: str, axes: Sequence[str], *totals: Column) -> None:
+    def __init__(
+        self, points: DataFrame, bucket: str, axes: Sequence[str], *totals: Column, compact: bool = True
+    ) -> None:
         spark = points.sparkSession
-        # A row costs about ten times as much in a search as in a join.
-        self._limit = max(1, settings.rows_per_task(spark) // 10)
+        self._limit = _rows_per_search(spark)
         self._bucket, self._columns, self.key = bucket, points.columns, [bucket, "_piece"]
         extent = [F.expr(f"{end}({axis}) AS _{name}_{axis}") for axis in axes for end, name in _ENDS]
         buckets = checkpoint(points.groupBy(bucket).agg(F.count("*").alias("_n_rows"), *extent))
         n_rows, size = buckets.agg(F.sum("_n_rows"), total_bytes(buckets)).first()
-        on_curve = balanced_join(points, buckets, [bucket], axes, lookup_bytes=size).select(
-            *points.columns, _z_order(axes).alias("_z"), F.xxhash64(*points.columns).alias("_tie")
-        )
-        n_ranges = max(spark.sparkContext.defaultParallelism, math.ceil((n_rows or 0) / self._limit))
+        # Dealt pieces are half as large, which leaves a task the memory to drop copies among their points.
+        piece_rows = self._limit if compact else math.ceil(self._limit / 2)
+        self._n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil((n_rows or 0) / piece_rows))
+        measured, tie = balanced_join(points, buckets, [bucket], axes, lookup_bytes=size), F.xxhash64(*points.columns)
+        if not compact:
+            n_pieces = F.ceil(F.col("_n_rows") / piece_rows)
+            self._points = measured.select(*points.columns, F.pmod(tie, n_pieces).alias("_piece"))
+            self.extents = buckets.withColumn("_piece", F.explode(F.sequence(F.lit(0), n_pieces - 1))).drop("_n_rows")
+            return
+        on_curve = measured.select(*points.columns, _z_order(axes).alias("_z"), tie.alias("_tie"))
         # Range boundaries come from a sample, so they are fixed by a checkpoint before being used twice.
-        ranges = on_curve.repartitionByRange(n_ranges, bucket, "_z", "_tie")
+        ranges = on_curve.repartitionByRange(self._n_tasks, bucket, "_z", "_tie")
         self._points = checkpoint(ranges.select(*points.columns, F.spark_partition_id().alias("_piece")))
         self.extents = checkpoint(self._points.groupBy(*self.key).agg(*extent, *totals))
 
@@ -83,26 +93,33 @@ class Pieces:
         )
 
     def ask_boxes(self, boxes: DataFrame, search: Search, answer_schema: str) -> DataFrame:
-        """Add to each point what `search(points, boxes)` finds for it, once per queue of its piece's boxes."""
+        """Add to each distinct point what `search(points, boxes)` finds for it, once per queue of its piece's boxes."""
         schema = StructType([*self._points.select(*self._columns).schema, *StructType.fromDDL(answer_schema)])
         asked, names = self._columns, schema.names
-        return self._paired(boxes).applyInArrow(
+        return self._paired(boxes, distinct=True).applyInArrow(
             lambda queue, piece: pa.table([*piece.select(asked).columns, *search(piece, queue)], names), schema
         )
 
-    def _paired(self, boxes: DataFrame) -> PandasCogroupedOps:
+    def _paired(self, boxes: DataFrame, distinct: bool = False) -> PandasCogroupedOps:
         """Cut each piece's boxes into queues that fit a task, and give each queue a copy of the piece."""
         boxes = checkpoint(boxes)
         queues = checkpoint(boxes.groupBy(*self.key).agg(F.ceil(F.count("*") / self._limit).alias("_queues")))
         size, task = measure_bytes(queues), [*self.key, "_queue"]
 
-        def dealt(side: DataFrame, queue: Column) -> GroupedData:
+        def dealt(side: DataFrame, queue: Column) -> DataFrame:
             rows = balanced_join(side, queues, self.key, side.columns, lookup_bytes=size).withColumn("_queue", queue)
             # Both sides may stem from one table; `toDF` gives their columns identities of their own.
-            return spread_evenly(rows.toDF(*rows.columns), *task).groupBy(*task)
+            return spread_evenly(rows.toDF(*rows.columns).drop("_queues"), *task, at_least=self._n_tasks)
 
         one, every = F.pmod(F.xxhash64(*boxes.columns), "_queues"), F.expr("explode(sequence(0, _queues - 1))")
-        return dealt(boxes, one).cogroup(dealt(self._points, every))
+        # Copies of a point share a piece, so dropping them here takes no shuffle of its own.
+        points = dealt(self._points, every)
+        return dealt(boxes, one).groupBy(*task).cogroup((points.distinct() if distinct else points).groupBy(*task))
+
+
+def fit_one_queue(boxes: DataFrame, bucket: str) -> bool:
+    """Whether the boxes of every bucket are few enough to be searched at once."""
+    return boxes.groupBy(bucket).count().where(F.col("count") > _rows_per_search(boxes.sparkSession)).isEmpty()
 
 
 def count_in_boxes(
@@ -124,6 +141,11 @@ def count_in_boxes(
     return reached.where(covered).select(*boxes.columns, "_count").union(searched.drop("_piece"))
 
 
+def _rows_per_search(spark: SparkSession) -> int:
+    # A row costs about ten times as much in a search as in a join.
+    return max(1, settings.rows_per_task(spark) // 10)
+
+
 def _z_order(axes: Sequence[str]) -> Column:
     """A point's place on a Z-order curve through its bucket. Reading bits in a larger base spreads them apart."""
     steps, base = 2 ** (60 // len(axes)) - 1, 2 ** len(axes)

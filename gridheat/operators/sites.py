@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridheat.functions.geometry import BOUNDS, contains, tile_level_sql, touches
-from gridheat.operators.crowds import Pieces
+from gridheat.operators.crowds import Pieces, fit_one_queue
 from gridheat.operators.cube import add_counts
 from gridheat.operators.kernels import find_nearest
 from gridheat.operators.shapes import distinct_shapes
@@ -48,22 +48,8 @@ def nearest_sites(points: DataFrame, sites: DataFrame, max_distance: float = 0.0
 
     Ties go to the smallest id. The distance is in degrees, and 0 inside the site.
     """
-    # The search box is a little wider than the reach, so that the exact test alone decides.
-    search_box = [f"({bound} {sign} {1.001 * max_distance}D)" for bound, sign in zip(BOUNDS, "--++")]
-    shapes, points = distinct_shapes(sites, "site_id"), points.distinct()
-    index = TileIndex(list_on_tiles(shapes, search_box))
-    if index.is_crowded:
-        points, (quiet, crowded) = checkpoint(points), index.split()
-        candidates = _gaps_by_join(quiet, points).union(_gaps_by_search(crowded, points))
-    elif index.is_small:
-        candidates = _gaps_by_join(index, points)
-    else:
-        # Points have to be shuffled anyway. Searching a few large tiles then beats joining many small ones.
-        coarser = f"greatest({tile_level_sql(search_box)}, {index.levels[0] + 1})"
-        candidates = _gaps_by_search(TileIndex(list_on_tiles(shapes, search_box, coarser)), checkpoint(points))
-    in_reach = candidates.where(F.col("gap") <= max_distance**2)
-    nearest = in_reach.groupBy(*points.columns).agg(F.expr("min(struct(gap, site_id)) AS best"))
-    return nearest.selectExpr(*points.columns, "best.site_id", "sqrt(best.gap) AS distance")
+    in_reach = _nearest_gaps(points, distinct_shapes(sites, "site_id"), max_distance)
+    return in_reach.selectExpr(*points.columns, "site_id", "sqrt(gap) AS distance")
 
 
 def greedy_cover(points: DataFrame, sites: DataFrame, count: int = 20) -> DataFrame:
@@ -107,17 +93,47 @@ def _greedy_choices(points: DataFrame, sites: DataFrame, count: int) -> list[tup
     return chosen
 
 
+def _nearest_gaps(points: DataFrame, shapes: DataFrame, max_distance: float) -> DataFrame:
+    """Each distinct point with the `site_id` of its nearest shape in reach, and the squared distance `gap` to it."""
+    # The search box is a little wider than the reach, so that the exact test alone decides.
+    search_box = [f"({bound} {sign} {1.001 * max_distance}D)" for bound, sign in zip(BOUNDS, "--++")]
+    in_reach = F.col("gap") <= max_distance**2
+    index = TileIndex(list_on_tiles(shapes, search_box))
+    if not index.is_small:
+        # Points have to be shuffled anyway. Searching a few large tiles then beats joining many small ones.
+        coarser = f"greatest({tile_level_sql(search_box)}, {index.levels[0] + 1})"
+        coarse = TileIndex(list_on_tiles(checkpoint(shapes), search_box, coarser))
+        one_queue = fit_one_queue(coarse.listings, "_tile")
+        if one_queue or not index.is_crowded:
+            found = _gaps_by_search(coarse, checkpoint(points), one_queue).where(in_reach)
+            # A point gets one answer per level and queue. Only if there are several must they be brought together.
+            return found if one_queue and len(coarse.levels) == 1 else _least_gaps(found)
+    if index.is_crowded:
+        points, (quiet, crowded) = checkpoint(points.distinct()), index.split()
+        searched = _gaps_by_search(crowded, points, fit_one_queue(crowded.listings, "_tile"))
+        return _least_gaps(_gaps_by_join(quiet, points).union(searched).where(in_reach))
+    return _least_gaps(_gaps_by_join(index, points.distinct()).where(in_reach))
+
+
+def _least_gaps(candidates: DataFrame) -> DataFrame:
+    """Each distinct point's row with the smallest `gap`, ties to the smallest `site_id`."""
+    point = candidates.drop("gap", "site_id").columns
+    return candidates.groupBy(*point).agg(F.expr("min(struct(gap, site_id)) AS best")).select(*point, "best.*")
+
+
 def _gaps_by_join(index: TileIndex, points: DataFrame) -> DataFrame:
     """Each point with the `site_id` of every site on its tiles, and the squared distance `gap` to it."""
     return index.look_up(points).select(*points.columns, _squared_gap("{}", "{}"), "site_id")
 
 
-def _gaps_by_search(index: TileIndex, points: DataFrame) -> DataFrame:
-    """Like `_gaps_by_join`, but with little more than the nearest site of each tile.
+def _gaps_by_search(index: TileIndex, points: DataFrame, one_queue: bool) -> DataFrame:
+    """Like `_gaps_by_join`, but for distinct points and with little more than the nearest site of each tile.
 
-    A site only goes to the pieces of a tile where, at its best, it is no worse than another site at its worst.
+    A site only goes to the pieces of a tile where, at its best, it is no worse than another site at its worst. If
+    the sites of every tile fit `one_queue` anyway, sorting the points into compact pieces costs more than it saves.
     """
-    pieces, sites = Pieces(index.locate(points), "_tile", ["lon", "lat"]), index.listings.drop(*TILE)
+    pieces = Pieces(index.locate(points), "_tile", ["lon", "lat"], compact=not one_queue)
+    sites = index.listings.drop(*TILE)
     best, worst = (F.struct(_squared_gap(*ends), "site_id") for ends in permutations(["_high_{}", "_low_{}"]))
     bars = pieces.meet(sites).groupBy(*pieces.key).agg(F.min(worst).alias("bar"))
     pieces.annotate(bars.selectExpr(*pieces.key, "bar.gap AS bar_gap", "bar.site_id AS bar_site"))

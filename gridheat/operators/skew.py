@@ -89,12 +89,13 @@ def _hot_keys(rows: DataFrame, lookup: DataFrame, key: Column) -> DataFrame:
     return counts.agg(parts.alias("_parts")).where("_parts > 1").orderBy(F.desc("_parts")).limit(_MAX_HOT_KEYS)
 
 
-def spread_evenly(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def spread_evenly(rows: DataFrame, *keys: Column | str, at_least: int = 1) -> DataFrame:
     """Deal rows to all cores, ahead of a step that does far more work per row than their size suggests.
 
     Rows with equal `keys` stay together. If they are already grouped by those columns, pass their hash:
     otherwise Spark skips the shuffle, and may then merge the small partitions into one task.
+    A caller that knows how many rows there are can ask for `at_least` so many partitions.
     """
     spark = rows.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(max(partitions, at_least), *keys)

@@ -81,6 +81,26 @@ def test_four_times_the_rows_in_one_bucket_shuffle_about_four_times_as_much(spar
     assert large < 5.5 * small
 
 
+def scattered(spark, size, seed):
+    """Rows with an `id` and a position in a square of 0.02 degrees. Every fifth is at the same spot."""
+    lon, lat = f"-73.99D + rand({seed}) / 50", f"40.74D + rand({seed + 100}) / 50"
+    spot = f"if(id % 5 = 0, -73.985D, {lon}) AS lon", f"if(id % 5 = 0, 40.755D, {lat}) AS lat"
+    return spark.range(size, numPartitions=4).selectExpr("id", *spot)
+
+
+@pytest.mark.parametrize("max_partners", [3, 1000], ids=["crowded", "quiet"])
+def test_the_search_among_many_sites_shuffles_points_once_and_spreads_a_busy_spot(spark, as_if_large, max_partners):
+    # A row per tile may be broadcast, but the sites may not.
+    spark.conf.set(settings.BROADCAST_BYTES, "10000")
+    spark.conf.set(settings.ROWS_PER_TASK, "10000")
+    spark.conf.set(settings.MAX_PARTNERS, max_partners)
+    bounds = "lon AS x1", "lat AS y1", "lon + 2e-4 AS x2", "lat + 2e-4 AS y2"
+    points, sites = scattered(spark, 40_000, 0), scattered(spark, 300, 50).selectExpr("id AS site_id", *bounds)
+    assert shuffled_rows(spark, lambda: nearest_sites(points, sites).toArrow()) < 1.3 * 40_000
+    per_task = nearest_sites(points, sites).groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in tuples(per_task)) < 4000
+
+
 @pytest.mark.parametrize("text_length, strategy", [(10, "broadcast"), (10**6, "merge")])
 def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, text_length, strategy):
     lookup = spark.range(100).selectExpr("id", f"repeat(string(id), {text_length}) AS text")

@@ -109,6 +109,33 @@ def test_nearest_among_densely_overlapping_sites(spark, overrides):
     assert_same_rows(nearest.select("point_id", "site_id", "distance"), expected)
 
 
+@pytest.mark.parametrize("wide_sites", [[], [(9, -73.5, 40.0, -72.5, 41.0)]], ids=["one size", "two sizes"])
+@pytest.mark.parametrize(
+    "overrides",
+    [{MAX_PARTNERS: 1}, {BROADCAST_BYTES: -1}, {BROADCAST_BYTES: -1, ROWS_PER_TASK: 10}],
+    ids=["few but crowded", "many", "several queues"],
+)
+def test_nearest_for_repeated_null_and_far_off_rows(spark, overrides, wide_sites):
+    spark = spark.newSession()
+    for key, value in overrides.items():
+        spark.conf.set(key, value)
+    kerb, overlapping = (-74.0, 40.75, -73.9998, 40.7502), (-73.9999, 40.75, -73.9997, 40.7502)
+    sites = [(3, *kerb), (2, *kerb), (1, *overlapping), (4, 0.0, 0.0, 0.0, 0.0), (5, *kerb[::-1]), (6, *[None] * 4)]
+    matched = [(1, -74.0, 40.75, 2), (1, -73.9999, 40.75, 1), (None, -73.9997, 40.75, 1), (2, 0.0, 0.0, 4)]
+    others = [(2, -0.0, 0.0), (3, None, None), (4, 1e300, -1e300), (5, -74.0006, 40.75), (6, -73.0, 40.5)]
+    points = local_table(spark, [row[:3] for row in matched] * 2 + others, POINTS)
+    sites = local_table(spark, sites + wide_sites, f"site_id bigint, {BOUNDS}")
+    expected = matched + [(6, -73.0, 40.5, 9)] * len(wide_sites)
+    assert_same_rows(nearest_sites(points, sites), [(*row, 0.0) for row in expected])
+
+
+@pytest.mark.parametrize("n_points, n_sites", [(0, 1), (1, 0)])
+def test_nearest_without_points_or_without_sites(spark, as_if_large, n_points, n_sites):
+    points = local_table(spark, [(1, 0.0, 0.0)] * n_points, POINTS)
+    sites = local_table(spark, [(1, 0.0, 0.0, 1.0, 1.0)] * n_sites, f"site_id bigint, {BOUNDS}")
+    assert nearest_sites(points, sites).collect() == []
+
+
 @pytest.mark.parametrize("digits", [1, 3])
 def test_pruned_search_equals_trying_every_site(digits):
     rng = np.random.default_rng(digits)
