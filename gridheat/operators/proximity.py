@@ -1,12 +1,15 @@
 """Counting pairs of pickups that are close together, without listing the pairs."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
+from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridheat import settings
 from gridheat.functions.clock import wall_seconds
 from gridheat.functions.geometry import packed_key_sql
 from gridheat.operators.crowds import Crowds, count_in_boxes
@@ -16,6 +19,8 @@ from gridheat.sources.folders import checkpoint
 
 # A bucket is this many reaches long on every axis, so a pickup is within reach of 3.4 on average.
 _BUCKET_REACHES = 4
+# A hair over one reach in bucket lengths, so that rounding never hides a bucket.
+_MARGIN = 1.001 / _BUCKET_REACHES
 
 # With this many cells to a radius, moving two points to their cells' centres changes their distance
 # by less than a tenth of the radius.
@@ -32,15 +37,18 @@ def count_companions(pickups: DataFrame, degrees: float = 0.001, seconds: int =
     """
     reaches = {"lon": degrees, "lat": degrees, "_second": seconds}
     places = {axis: f"{axis} / {_BUCKET_REACHES * reach}D" for axis, reach in reaches.items()}
-    rows = checkpoint(pickups.withColumn("_second", wall_seconds(F.col("pickup_ts"))))
-    residents = rows.withColumn("_bucket", F.expr(packed_key_sql(*(f"floor({place})" for place in places.values()))))
-    visitors = _visit_buckets(rows, places)
-
-    if crowds := Crowds(visitors, "_bucket"):
-        quiet, crowded = zip(crowds.split(residents, rows.columns), crowds.split(visitors, rows.columns))
-        counted = _count_by_join(*quiet, reaches).union(_count_by_ranges(*crowded, reaches))
+    rows = _with_second(checkpoint(pickups))
+    residents = _with_bucket(rows, places)
+
+    # Residents are far fewer than visits, so only the visits from buckets that are full of residents are counted.
+    if full := Crowds(residents, "_bucket"):
+        _, packed = full.split(residents, rows.columns)
+        crowds = Crowds(_visit_buckets(packed.drop("_bucket"), places), "_bucket")
+        quiet, crowded = crowds.split(residents, rows.columns)
+        _, visitors = crowds.split(_visit_buckets(rows, places), rows.columns)
+        counted = _count_by_join(quiet, rows, places, reaches).unionByName(_count_by_ranges(crowded, visitors, reaches))
     else:
-        counted = _count_by_join(residents, visitors, reaches)
+        counted = _count_by_join(residents, rows, places, reaches)
     return counted.selectExpr(*pickups.columns, "_count - 1 AS n_companions")
 
 
@@ -79,22 +87,50 @@ def pair_distance_curve(points: DataFrame, radii_milli: Sequence[int] = (2, 5, 1
     )
 
 
+def _with_second(pickups: DataFrame) -> DataFrame:
+    return pickups.withColumn("_second", wall_seconds(F.col("pickup_ts")))
+
+
+def _with_bucket(rows: DataFrame, places: dict[str, str]) -> DataFrame:
+    return rows.withColumn("_bucket", F.expr(packed_key_sql(*(f"floor({place})" for place in places.values()))))
+
+
 def _visit_buckets(rows: DataFrame, places: dict[str, str]) -> DataFrame:
     """Each row once for every `_bucket` that it is within reach of, given its place in bucket lengths."""
-    # The margin is a hair over one reach, so that rounding never hides a bucket.
-    margin = 1.001 / _BUCKET_REACHES
     visits = rows
     for axis, place in places.items():
-        buckets = f"sequence(floor({place} - {margin}), floor({place} + {margin}))"
+        buckets = f"sequence(floor({place} - {_MARGIN}), floor({place} + {_MARGIN}))"
         visits = visits.selectExpr("*", f"explode({buckets}) AS _bucket_{axis}")
     return visits.selectExpr(*rows.columns, packed_key_sql(*(f"_bucket_{axis}" for axis in places)) + " AS _bucket")
 
 
-def _count_by_join(residents: DataFrame, visitors: DataFrame, reaches: dict[str, float]) -> DataFrame:
-    others = visitors.selectExpr("_bucket", *(f"{axis} AS _other_{axis}" for axis in reaches))
+def _count_by_join(
+    residents: DataFrame, rows: DataFrame, places: dict[str, str], reaches: dict[str, float]
+) -> DataFrame:
+    """Add to each resident the `_count` of `rows` within reach.
+
+    A block of adjoining buckets shares a task. A row is shuffled once to every task that it is within reach of, by
+    default 1.3 on average, and is only there copied for each bucket that it visits.
+    """
+    spark, corners = rows.sparkSession, list(product((-_MARGIN, _MARGIN), repeat=len(places)))
+    # A row visits at most one bucket per corner of its reach. A block fits a task even if all its buckets are full.
+    task_rows = settings.rows_per_task(spark) / len(corners)
+    block_side = max(1, round(math.cbrt(task_rows / max(1, settings.max_partners(spark)))))
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / task_rows))
+
+    def task_at(offsets: Sequence[float]) -> Column:
+        block = (f"floor(({place} + {offset}) / {block_side})" for place, offset in zip(places.values(), offsets))
+        return F.pmod(F.hash(*map(F.expr, block)), n_tasks)
+
+    # Sides that are partitioned by id on one of the join keys are not shuffled again for the others.
+    homes = residents.withColumn("_task", task_at([0] * len(places))).drop("_second", "_bucket")
+    homes = _with_bucket(_with_second(homes.repartitionById(n_tasks, "_task")), places)
+    sent = rows.select(*reaches, F.explode(F.array_distinct(F.array(*map(task_at, corners)))).alias("_task"))
+    visitors = _visit_buckets(sent.repartitionById(n_tasks, "_task"), places)
+    others = visitors.withColumnsRenamed({axis: f"_other_{axis}" for axis in reaches})
     in_reach = " AND ".join(f"abs({axis} - _other_{axis}) <= {reach}D" for axis, reach in reaches.items())
-    pairs = residents.join(others.hint("merge"), "_bucket").where(in_reach)
-    return pairs.groupBy(*residents.columns).agg(F.count("*").alias("_count"))
+    pairs = others.join(homes.hint("merge"), ["_bucket", "_task"]).where(in_reach)
+    return pairs.groupBy(*homes.columns).agg(F.count("*").alias("_count")).drop("_task")
 
 
 def _count_by_ranges(residents: DataFrame, visitors: DataFrame, reaches: dict[str, float]) -> DataFrame:

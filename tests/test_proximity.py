@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from gridheat.operators.kernels import count_within_reach
 from gridheat.operators.proximity import count_companions, pair_distance_curve
 from gridheat.plans import maps
+from gridheat.settings import MAX_PARTNERS, ROWS_PER_TASK
 from gridheat.sources.tables import local_table
 from tests.support import assert_same_rows, run_duckdb, tuples
 
@@ -54,6 +55,30 @@ def test_companions_in_quiet_and_in_crowded_buckets(spark, both_sizes):
     assert_same_rows(counted.select("trip_id", "n_companions"), expected)
 
 
+def test_companions_across_blocks_and_beside_a_crowd(spark):
+    spark = spark.newSession()
+    spark.conf.set(ROWS_PER_TASK, 2000)
+    spark.conf.set(MAX_PARTNERS, 30)
+    rng = np.random.default_rng(5)
+    rows = rng.integers(-20, 21, (2500, 3)) * np.array(list(REACHES.values())) / 2
+    rows[:500] = 0
+    epoch = datetime(1970, 1, 1)
+    pickups = [(index, lon, lat, epoch + timedelta(seconds=t)) for index, (lon, lat, t) in enumerate(rows.tolist())]
+    counted = count_companions(local_table(spark, pickups, PICKUPS))
+    expected = enumerate((within_reach(rows, rows).sum(axis=1) - 1).tolist())
+    assert_same_rows(counted.select("trip_id", "n_companions"), expected)
+
+
+def test_companions_of_rows_with_nulls_and_repeated_ids(spark, both_sizes):
+    noon = datetime(2010, 3, 1, 12)
+    together = [(1, -74.0, 40.75, noon), (1, -74.0005, 40.75, noon), (None, -74.0, 40.75, noon)]
+    alone = [(2, 1e300, -1e300, noon), (3, -74.0, 40.75, datetime(9999, 12, 31))]
+    unplaced = [(4, None, 40.75, noon), (5, -74.0, None, noon), (6, -74.0, 40.75, None)]
+    counted = count_companions(local_table(spark, together + alone + unplaced, PICKUPS))
+    assert_same_rows(counted, [(*row, 2) for row in together] + [(*row, 0) for row in alone])
+    assert count_companions(local_table(spark, [], PICKUPS)).collect() == []
+
+
 def test_pair_distance_curve(spark, data_dir):
     radii = [2, 5, 10, 20, 50, 100]
     bands = ", ".join(f"count(*) FILTER (gap <= {factor * radius / 1000})" for radius in radii for factor in (0.9, 1.1))

@@ -101,6 +101,12 @@ def test_the_search_among_many_sites_shuffles_points_once_and_spreads_a_busy_spo
     assert max(count for _, count in tuples(per_task)) < 4000
 
 
+def test_companions_are_counted_without_shuffling_a_row_for_every_bucket_it_visits(spark):
+    time = F.expr("TIMESTAMP_NTZ '2010-05-01 00:00:00' + INTERVAL 97 SECONDS * id")
+    pickups = scattered(spark, 20_000, 0).withColumn("pickup_ts", time)
+    assert shuffled_rows(spark, lambda: count_companions(pickups).toArrow()) < 3.6 * 20_000
+
+
 @pytest.mark.parametrize("text_length, strategy", [(10, "broadcast"), (10**6, "merge")])
 def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, text_length, strategy):
     lookup = spark.range(100).selectExpr("id", f"repeat(string(id), {text_length}) AS text")
