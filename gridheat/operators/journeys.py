dropoff_waits: find most waits in one shuffle by cell and span of days

Symptom: dropoff_waits writes 334 MB and reads 409 MB of shuffle for 0.09 GB of input.
Evidence: every pickup and drop-off was shuffled three times before any wait was known: to merge equal events (75 MB, read twice), into ranges (90 MB) and for the window (90 MB).
Fix: shuffle events once by cell and span of a few days and match them there; only drop-offs still waiting and each span's first pickup go through the ranges, and waits are ranked in ranges only if a group outgrows a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 752 -> 558 s, shuffle 2.86 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 3311 -> 2231 s, shuffle 15.34 -> 4.62 GB, spill 0.16 -> 0.00 GB, read 3.45 -> 3.45 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 923 -> 407 MB; with hot keys, at 1 GB of input CPU 796 -> 657 s, shuffle 2.86 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 638 -> 268 MB.

@@ -1,13 +1,14 @@
 """What both ends of trips show: the corridors that demand travels along, and how long a freed cab waits."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridheat import settings
 from gridheat.functions.clock import wall_seconds
 from gridheat.grid import CITY_MAP, STUDY_PERIOD, Grid, Period
 from gridheat.operators.cube import place_in_grid
 from gridheat.operators.ordering import running_minimum, running_sums
-from gridheat.operators.skew import balanced_join
+from gridheat.operators.skew import balanced_join, spread_evenly
 from gridheat.sources.folders import checkpoint
 
 
@@ -40,24 +41,58 @@ def waits_for_next_pickup(events: DataFrame, grid: Grid = CITY_MAP, period: Peri
     """Per cell and `hour_of_day` of the drop-offs, the seconds until the cell's first strictly later pickup.
 
     `events` have `lon`, `lat`, their time as `pickup_ts`, and `is_dropoff`. Of `n_dropoffs`, `n_waits` are followed
-    by a pickup, and `median_wait` and `p90_wait` are exact nearest-rank quantiles of those. Both the search and
-    the ranking run in ranges, so a busy cell is spread over many tasks.
+    by a pickup, and `median_wait` and `p90_wait` are exact nearest-rank quantiles of those. The search runs in
+    spans of a few days, so a busy cell is spread over many tasks, and equal waits are merged before they are ranked.
     """
     placed = place_in_grid(events, grid).where(F.year("pickup_ts").between(period.first_year, period.last_year))
     second = wall_seconds(F.col("pickup_ts")).alias("second")
-    moments = placed.groupBy("x", "y", F.hour("pickup_ts").alias("hour_of_day"), second, "is_dropoff").count()
-    moments = moments.withColumn("pickup_second", F.when(~F.col("is_dropoff"), F.col("second")))
+    pickup_second = F.when(~F.col("is_dropoff"), F.col("second"))
     # Going back in time, a drop-off comes before the pickups of its own second, and so does not see them.
     backwards = [F.desc("second"), F.desc("is_dropoff")]
-    matched = running_minimum(moments, backwards, {"next_pickup": "pickup_second"}, ["x", "y"]).where("is_dropoff")
+    in_spans = checkpoint(_waits_in_spans(placed.select("x", "y", second, "is_dropoff"), pickup_second, backwards))
+    left_over = in_spans.where("wait IS NULL").drop("wait").withColumn("pickup_second", pickup_second)
+    matched = running_minimum(left_over, backwards, {"next_pickup": "pickup_second"}, ["x", "y"]).where("is_dropoff")
 
     group = ["x", "y", "hour_of_day"]
-    waits = checkpoint(matched.groupBy(*group, F.expr("next_pickup - second AS wait")).agg(F.sum("count").alias("n")))
-    totals = waits.groupBy(*group).agg(F.sum("n").alias("n_dropoffs"), F.expr("sum(nvl2(wait, n, 0)) AS n_waits"))
-    ranked = running_sums(waits, [F.asc_nulls_last("wait")], {"reached": "n"}, group)
+    across_spans = checkpoint(matched.selectExpr(*group, "next_pickup - second AS wait", "n"))
+    waits = in_spans.where("wait IS NOT NULL").select(*across_spans.columns).union(across_spans)
+    counts = "sum(n) AS n_dropoffs", "sum(nvl2(wait, n, 0)) AS n_waits", "count(*) AS n_rows"
+    sizes = checkpoint(waits.groupBy(*group).agg(*map(F.expr, counts)))
+    totals, (largest,) = sizes.drop("n_rows"), sizes.agg(F.max("n_rows")).first()
+    ranked = running_sums(waits, [F.asc_nulls_last("wait")], {"reached": "n"}, group, largest)
 
     def quantile(tenths: int) -> Column:
         return F.min(F.when(10 * F.col("reached") >= tenths * F.col("n_waits"), F.col("wait")))
 
     by_group = balanced_join(ranked, totals, group, spread_by=["wait"]).groupBy(*totals.columns)
     return by_group.agg(quantile(5).alias("median_wait"), quantile(9).alias("p90_wait"))
+
+
+def _waits_in_spans(events: DataFrame, pickup_second: Column, backwards: list[Column]) -> DataFrame:
+    """The number `n` of drop-offs per cell, `hour_of_day` and `wait`, where that ends in the same span of time.
+
+    The other drop-offs keep their `second` and have no wait yet. So does the first pickup of each span and cell,
+    the only one that can end the wait of a drop-off from an earlier span.
+    """
+    spark = events.sparkSession
+    # Once equal events are merged, a cell has at most two rows a second, so its span always fits a task.
+    span = F.floor(F.col("second") / max(1, settings.rows_per_task(spark) // 2))
+    # Trips have two ends, so these get twice the usual number of tasks.
+    dealt = spread_evenly(events, "x", "y", span, at_least=2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    moments = dealt.groupBy("x", "y", span.alias("span"), "second", "is_dropoff").count()
+    in_span = Window.partitionBy("x", "y", "span").orderBy(*backwards)
+    next_pickup, first_pickup = (
+        F.min(pickup_second).over(in_span.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
+    )
+    matched = moments.withColumns({"next_pickup": next_pickup, "first_pickup": first_pickup})
+    kept = matched.where(F.col("is_dropoff") | (pickup_second == F.col("first_pickup"))).selectExpr(
+        "x",
+        "y",
+        "int(pmod(second, 86400) div 3600) AS hour_of_day",
+        "is_dropoff",
+        "if(is_dropoff, next_pickup - second, NULL) AS wait",
+        "if(is_dropoff AND next_pickup IS NOT NULL, NULL, second) AS second",
+        "count",
+    )
+    return kept.groupBy(*kept.drop("count").columns).agg(F.sum("count").alias("n"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridheat import settings
 from gridheat.grid import CITY_MAP
 from gridheat.operators.cube import place_in_grid
+from gridheat.operators.journeys import waits_for_next_pickup
 from gridheat.operators.kernels import label_components
 from gridheat.operators.ordering import running_minimum, running_sums, slice_number, with_position
 from gridheat.operators.proximity import count_companions
@@ -107,6 +108,12 @@ def test_companions_are_counted_without_shuffling_a_row_for_every_bucket_it_visi
     assert shuffled_rows(spark, lambda: count_companions(pickups).toArrow()) < 3.6 * 20_000
 
 
+def test_the_ends_of_trips_are_shuffled_once_to_find_their_waits(spark):
+    time = F.expr("TIMESTAMP_NTZ '2010-05-01 00:00:00' + INTERVAL 97 SECONDS * id")
+    events = scattered(spark, 40_000, 0).withColumns({"pickup_ts": time, "is_dropoff": F.expr("id % 2 = 0")})
+    assert shuffled_rows(spark, lambda: waits_for_next_pickup(events).toArrow()) < 1.5 * 40_000
+
+
 @pytest.mark.parametrize("text_length, strategy", [(10, "broadcast"), (10**6, "merge")])
 def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, text_length, strategy):
     lookup = spark.range(100).selectExpr("id", f"repeat(string(id), {text_length}) AS text")
