@@ -42,11 +42,15 @@ def count_companions(pickups: DataFrame, degrees: float = 0.001, seconds: int =
 
     # Residents are far fewer than visits, so only the visits from buckets that are full of residents are counted.
     if full := Crowds(residents, "_bucket"):
-        _, packed = full.split(residents, rows.columns)
-        crowds = Crowds(_visit_buckets(packed.drop("_bucket"), places), "_bucket")
+        loose, packed = (side.drop("_bucket") for side in full.split(residents, rows.columns))
+        visits = _visit_buckets(packed, places)
+        crowds = Crowds(visits, "_bucket")
+        # Of a full bucket, only the few rows that visit a quiet one take part in the join.
+        strays, _ = crowds.split(visits, rows.columns)
+        guests = loose.unionByName(checkpoint(strays.drop("_bucket").distinct()))
         quiet, crowded = crowds.split(residents, rows.columns)
         _, visitors = crowds.split(_visit_buckets(rows, places), rows.columns)
-        counted = _count_by_join(quiet, rows, places, reaches).unionByName(_count_by_ranges(crowded, visitors, reaches))
+        counted = _count_by_join(quiet, guests, places, reaches).unionByName(_count_by_ranges(crowded, visitors, reaches))
     else:
         counted = _count_by_join(residents, rows, places, reaches)
     return counted.selectExpr(*pickups.columns, "_count - 1 AS n_companions")

@@ -6,6 +6,7 @@ import subprocess
 import sys
 import uuid
 from collections import defaultdict
+from unittest.mock import patch
 
 import pytest
 from pyspark import cloudpickle
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridheat import settings
 from gridheat.grid import CITY_MAP
+from gridheat.operators import proximity
 from gridheat.operators.cube import place_in_grid
 from gridheat.operators.journeys import waits_for_next_pickup
 from gridheat.operators.kernels import label_components
@@ -108,6 +110,13 @@ def test_companions_are_counted_without_shuffling_a_row_for_every_bucket_it_visi
     assert shuffled_rows(spark, lambda: count_companions(pickups).toArrow()) < 3.6 * 20_000
 
 
+def test_a_crowd_of_pickups_stays_out_of_the_join(spark):
+    time = F.expr("TIMESTAMP_NTZ '2010-05-01 00:00:00' + INTERVAL 97 SECONDS * if(id % 5 = 0, 0, id + 100)")
+    with patch.object(proximity, "_count_by_join", wraps=proximity._count_by_join) as join:
+        count_companions(scattered(spark, 10_000, 0).withColumn("pickup_ts", time))
+    assert [side.count() for side in join.call_args.args[:2]] == [8000, 8000]
+
+
 def test_the_ends_of_trips_are_shuffled_once_to_find_their_waits(spark):
     time = F.expr("TIMESTAMP_NTZ '2010-05-01 00:00:00' + INTERVAL 97 SECONDS * id")
     events = scattered(spark, 40_000, 0).withColumns({"pickup_ts": time, "is_dropoff": F.expr("id % 2 = 0")})
